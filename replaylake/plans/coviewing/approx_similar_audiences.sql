@@ -1,0 +1,13 @@
+WITH watched AS (
+    SELECT user_id, coalesce(video_id, archive_id) AS content_id, count(*) AS n_rows
+    FROM viewings
+    WHERE user_id IS NOT NULL AND coalesce(video_id, archive_id) IS NOT NULL
+    GROUP BY ALL
+), audiences AS (
+    SELECT *, count(*) OVER (PARTITION BY content_id) AS audience FROM watched
+)
+SELECT a.content_id AS video1, b.content_id AS video2, count(*) / (a.audience + b.audience - count(*)) AS similarity
+FROM audiences a JOIN audiences b ON a.user_id = b.user_id AND a.content_id < b.content_id
+WHERE a.audience >= 10 AND b.audience >= 10
+GROUP BY a.content_id, b.content_id, a.audience, b.audience
+HAVING 10 * count(*) >= 3 * (a.audience + b.audience - count(*))
