@@ -79,6 +79,16 @@ def row_rules(table: Table) -> dict[str, Column]:
     return rules
 
 
+def date_rules(table: Table, now: datetime) -> dict[str, Column]:
+    """The rules on times that a row must obey when it is written to a table, by name."""
+    rules = {
+        "videos": {"too_short": too_short(), "unreleased": unreleased(now)},
+        "archived_videos": {"bad_dates": not_archivable(now)},
+        "viewings": {"future": future_viewing()},
+    }
+    return rules.get(table.name, {})
+
+
 def dates_reversed() -> Column:
     return F.col("expires_at") <= F.col("released_at")
 

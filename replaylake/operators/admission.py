@@ -16,6 +16,7 @@ from replaylake.operators.ordering import Order, number_rows
 from replaylake.sources.schema import TABLES, Table
 from replaylake.sources.snapshots import Snapshot
 
+# Parents are checked in this order.
 _UNKNOWN_PARENT = {
     "videos": "unknown_video",
     "archived_videos": "unknown_video",
@@ -50,12 +51,12 @@ def refuse(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 def refuse_unknown(rows: DataFrame, table: Table, site: Snapshot) -> DataFrame:
     """Refuse the rows for `table` that name a user, video, show or category which `site` lacks."""
-    for field in table.fields:
-        if field.parent:
-            parent_ids = site[field.parent].select(TABLES[field.parent].id_column)
+    by_parent = {field.parent: field for field in table.fields}
+    for parent, outcome in _UNKNOWN_PARENT.items():
+        if field := by_parent.get(parent):
             needed = F.lit(field.required) | F.col(field.name).isNotNull()
-            rows = mark_known(rows, field.name, parent_ids, "known")
-            rows = refuse(rows, {_UNKNOWN_PARENT[field.parent]: needed & ~F.col("known")}).drop("known")
+            rows = mark_known(rows, field.name, site[parent].select(TABLES[parent].id_column), "known")
+            rows = refuse(rows, {outcome: needed & ~F.col("known")}).drop("known")
     return rows
 
 

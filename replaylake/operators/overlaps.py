@@ -16,6 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from replaylake.functions.rules import holds
 from replaylake.operators.joins import join_summary, mark_known
 from replaylake.operators.ordering import top_per_group
 from replaylake.session import materialize, spread
@@ -29,19 +30,28 @@ _MOST_SET_ASIDE = 32
 
 
 def overlapping_pairs(
-    entries: DataFrame, min_overlap: int, *, min_similarity: float = 0, long_history: int = LONG_HISTORY
+    entries: DataFrame,
+    min_overlap: int,
+    *,
+    min_similarity: float = 0,
+    ties_up_to: int | None = None,
+    long_history: int = LONG_HISTORY,
 ) -> DataFrame:
     """Every pair of videos with at least `min_overlap`, as `content_id`, `other_id` and `overlap`.
 
     `content_id` is the one with the smaller audience. With weights of 1, `min_similarity` also sets the
     least share of the two audiences together that must have watched both.
+
+    With `ties_up_to`, `content_id` is the lower id instead, and if it is above that id, the pair needs more
+    than `min_overlap`.
     """
+    least = F.lit(min_overlap) + holds(F.col("content_id") > ties_up_to).cast("int")
     similarity = Fraction(str(min_similarity))
     share = similarity / (1 + similarity)
 
     def needed(combined_audience: Column) -> Column:
         dividend = combined_audience * share.numerator + (share.denominator - 1)
-        return F.greatest(F.lit(min_overlap), F.call_function("div", dividend, F.lit(share.denominator)))
+        return F.greatest(least, F.call_function("div", dividend, F.lit(share.denominator)))
 
     # `reach` is the most that an entry can add to any overlap, and `potential` its sum over a video.
     histories = entries.groupBy("user_id").agg(F.count("*").alias("length"), F.max("weight").alias("heaviest"))
@@ -63,14 +73,14 @@ def overlapping_pairs(
     )
     rows = materialize(join_summary(rows, tiers, ["content_id", "tier"]).drop("heaviest", "tier", "reach"))
 
-    smaller_first = (F.col("potential") < F.col("other_potential")) | (
-        (F.col("potential") == F.col("other_potential")) & (F.col("content_id") < F.col("other_id"))
-    )
+    in_order = F.col("content_id") < F.col("other_id")
+    if ties_up_to is None:
+        in_order = F.col("potential") < F.col("other_potential") + in_order.cast("int")
     pair_needs = needed(F.col("potential") + F.col("other_potential"))
     partners = _as_partners(rows, F.col("potential").alias("other_potential"))
     candidates = (
         _meet(rows.where(~F.col("aside")), partners, long_history)
-        .where(smaller_first & (F.col("potential") >= pair_needs))
+        .where(in_order & (F.col("potential") >= pair_needs))
         .groupBy(*_PAIR, (pair_needs - F.col("reach_aside")).alias("least_overlap"))
         .agg(_overlap())
         .where(F.col("overlap") >= F.col("least_overlap"))
@@ -97,9 +107,14 @@ def top_pairs(entries: DataFrame, k: int, *, tolerance: float = 0) -> DataFrame:
         .agg(_overlap())
     )
     known = materialize(_best(by_id(among_leaders), k))
-    n_known, mark = known.agg(F.count("*"), F.min("overlap")).first()
-    min_overlap = 1 if n_known < k else math.ceil(mark * (1 + tolerance))
-    return _best(known.unionByName(by_id(overlapping_pairs(entries, min_overlap))).distinct(), k)
+    last = _best(known, k).offset(k - 1).first()
+    if last is None:
+        better = overlapping_pairs(entries, 1)
+    elif tolerance:
+        better = overlapping_pairs(entries, math.floor(last.overlap * (1 + tolerance)) + 1)
+    else:
+        better = overlapping_pairs(entries, last.overlap, ties_up_to=last.video1)
+    return _best(known.unionByName(by_id(better)).distinct(), k)
 
 
 def top_partners(entries: DataFrame, partner_ids: DataFrame, k: int, *, long_history: int = LONG_HISTORY) -> DataFrame:

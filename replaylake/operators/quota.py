@@ -10,6 +10,11 @@ from replaylake.policy import FAVOURITE_QUOTA
 from replaylake.session import materialize
 
 
+def favourites_held(favourites: DataFrame) -> DataFrame:
+    """How many rows each user has. Repeated and archived favourites count like any other."""
+    return favourites.groupBy("user_id").agg(F.count("*").alias("n_held"))
+
+
 def apply_quota(
     favourites: DataFrame,
     *,
@@ -17,7 +22,7 @@ def apply_quota(
     held: DataFrame | None = None,
     quota: int = FAVOURITE_QUOTA,
 ) -> DataFrame:
-    """Add `over_quota` to each row. `held` gives the `n_held` rows that a `user_id` already has.
+    """Add `over_quota` to each row. `held` gives the `favourites_held` before these rows.
 
     A user's `eligible` rows are taken by `added_at`, `video_id` and `archive_id`, nulls last. Only the
     first row that no longer fits is looked for, so a flood from one user is never ranked in full.

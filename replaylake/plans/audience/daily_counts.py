@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import first_match
-from replaylake.functions.times import at, day_of
+from replaylake.functions.times import MICROSECOND, at, day_of
 from replaylake.operators.viewing_log import distinct_viewings
 from replaylake.policy import LAST_RUN
 from replaylake.session import fresh_folder, materialize
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
 
-_CELL = ("content_id", "view_day")
+_TABLE = "daily_view_counts"
+_CELL = ["content_id", "view_day"]
 
 
 def merge_daily_view_counts(
@@ -21,40 +22,41 @@ def merge_daily_view_counts(
     """Bring `daily_view_counts` up to date, and return it with what the merges did to each row.
 
     The first run counts what arrived before `last_run`. After that, each day's arrivals are added to
-    the days on which they were watched, however long ago that was. Every merge is published together
-    with the arrival time it reached, so a restart goes on from there and counts nothing twice.
+    the days on which they were watched, and only those days are rewritten. Every merge is published
+    together with the arrival time it reached, so a restart goes on from there and counts nothing twice.
     """
     output_dir = output_dir or fresh_folder(spark)
-    viewings = open_site(spark, source)["viewings"].withColumn("view_day", day_of("viewed_at"))
-    viewings = distinct_viewings(viewings, *_CELL, "logged_at").dropna(subset=list(_CELL))
+    viewings = open_site(spark, source).by_day("viewings")
+    viewings = distinct_viewings(viewings, *_CELL, "logged_at").dropna(subset=_CELL)
     stored = latest_snapshot(spark, output_dir) or _start_table(viewings, output_dir, last_run)
 
     arrivals = materialize(
-        viewings.where(F.col("logged_at") > at(datetime.fromisoformat(stored.notes["merged_through"])))
+        viewings.where(F.col("logged_at") >= at(datetime.fromisoformat(stored.notes["merged_until"])))
         .groupBy(day_of("logged_at").alias("arrival_day"), *_CELL)
         .agg(F.count("*").alias("n_views"), F.max("logged_at").alias("logged_at"))
     )
-    for day, merged_through in sorted(arrivals.groupBy("arrival_day").agg(F.max("logged_at")).collect()):
-        added = arrivals.where(F.col("arrival_day") == day).select(*_CELL, "n_views", F.col("n_views").alias("n_merged"))
+    calendar = arrivals.groupBy("arrival_day").agg(F.max("logged_at"), F.collect_set("view_day"))
+    for arrival_day, last_arrival, view_days in sorted(calendar.collect()):
+        added = arrivals.where(F.col("arrival_day") == arrival_day)
         merged = (
-            stored["daily_view_counts"]
-            .unionByName(added)
+            stored[_TABLE]
+            .where(F.col("view_day").isin(view_days))
+            .unionByName(added.select(*_CELL, "n_views", F.col("n_views").alias("n_merged")))
             .groupBy(*_CELL)
             .agg(F.sum("n_views").alias("n_views"), F.sum("n_merged").alias("n_merged"))
         )
-        stored = _publish(merged, output_dir, merged_through)
+        with Draft(spark, output_dir, stored, by_day=[_TABLE]) as stored:
+            stored.replace_days(_TABLE, merged)
+            stored.notes["merged_until"] = (last_arrival + MICROSECOND).isoformat()
 
-    outcome = first_match({"kept": F.col("n_merged") == 0, "inserted": F.col("n_merged") == F.col("n_views")}, "updated")
-    return stored["daily_view_counts"].withColumn("outcome", outcome)
+    n_merged = F.col("n_merged")
+    outcome = first_match({"kept": n_merged == 0, "inserted": n_merged == F.col("n_views")}, "updated")
+    return stored[_TABLE].withColumn("outcome", outcome)
 
 
 def _start_table(viewings: DataFrame, output_dir: str, last_run: datetime) -> Snapshot:
     counts = viewings.where(F.col("logged_at") < at(last_run)).groupBy(*_CELL).agg(F.count("*").alias("n_views"))
-    return _publish(counts.withColumn("n_merged", F.lit(0).cast("long")), output_dir, last_run - datetime.resolution)
-
-
-def _publish(counts: DataFrame, output_dir: str, merged_through: datetime) -> Snapshot:
-    with Draft(counts.sparkSession, output_dir) as draft:
-        draft.write("daily_view_counts", counts)
-        draft.notes["merged_through"] = merged_through.isoformat()
+    with Draft(viewings.sparkSession, output_dir, by_day=[_TABLE]) as draft:
+        draft.write_all({_TABLE: counts.withColumn("n_merged", F.lit(0).cast("long"))})
+        draft.notes["merged_until"] = last_run.isoformat()
     return draft

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.links import content_id
-from replaylake.functions.times import day_of, following_days, seconds_between, within
+from replaylake.functions.times import following_days, seconds_between
 from replaylake.operators.catalogue import catalogue, content_categories
 from replaylake.operators.joins import join_summary
 from replaylake.policy import FIRST_DAY, NOW, POPULARITY_PERIOD
@@ -31,9 +31,9 @@ def approx_trailing_reach(
     """
     site = open_site(spark, source)
     daily = (
-        site["viewings"]
-        .where(within("viewed_at", first_day, now.date()) & F.col("user_id").isNotNull())
-        .select("user_id", content_id(), day_of("viewed_at").alias("view_day"))
+        site.viewings_from(first_day, now.date())
+        .where(F.col("user_id").isNotNull())
+        .select("user_id", content_id(), "view_day")
         .join(content_categories(site), "content_id")
         .groupBy("category_id", "view_day")
         .agg(F.hll_sketch_agg("user_id", sketch_bits).alias("viewers"))

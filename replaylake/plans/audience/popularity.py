@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.text import list_in_order
-from replaylake.functions.times import DAY, at, day_of, days_from, following_days, within
+from replaylake.functions.times import DAY, at, days_from, following_days
 from replaylake.operators.catalogue import content_categories
 from replaylake.operators.ordering import top_per_group
 from replaylake.operators.rate_limit import apply_rate_limit
@@ -30,9 +30,8 @@ def popularity_backtest(
     The days run from the first with a full `period` of history to the last finished one.
     """
     site = open_site(spark, source)
-    in_scope = site["viewings"].where(within("viewed_at", first_day, now.date()))
     daily = materialize(
-        distinct_viewings(in_scope.withColumn("view_day", day_of("viewed_at")), "content_id", "view_day")
+        distinct_viewings(site.viewings_from(first_day, now.date()), "content_id", "view_day")
         .groupBy("content_id", "view_day")
         .agg(F.count("*").alias("n_views"))
         .join(content_categories(site), "content_id")

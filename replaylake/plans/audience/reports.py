@@ -22,7 +22,7 @@ def category_views(
     `n_views_with_archived` counts archived videos too. A video counts once for each of its links.
     """
     site = open_site(spark, source)
-    recent = site.viewings_since(now - period).groupBy(content_id()).agg(F.count("*").alias("n_recent"))
+    recent = site.viewings_from(now - period).groupBy(content_id()).agg(F.count("*").alias("n_recent"))
     links = site["video_categories"].withColumn("content_id", content_id())
     linked_as_live = F.col("video_id").isNotNull() & F.col("is_live")
     by_category = (

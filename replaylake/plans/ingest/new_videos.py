@@ -2,10 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.functions.rules import invalid, not_archivable, too_short, unreleased
+from replaylake.functions.rules import date_rules, invalid
 from replaylake.operators.admission import accepted, if_accepted, refuse, refuse_taken, require_all_accepted, settle
 from replaylake.operators.catalogue import catalogue_rows
 from replaylake.policy import NOW
@@ -25,7 +25,7 @@ def ingest_videos(
     refusal raises `BatchRefused` and nothing is written.
     """
     site = open_site(spark, source)
-    requests = _refuse_taken_ids(materialize(screen_live_additions(site, now)), site)
+    requests = _refuse_taken_ids(materialize(screen_additions(site, VIDEOS, now)), site)
     decided = _store(settle(requests), site, VIDEOS, output_dir, strict)
     return decided.select("request_id", "outcome", "code", *if_accepted("title", "released_at", "expires_at", "multilingual"))
 
@@ -40,26 +40,18 @@ def ingest_archived_videos(
     refusal raises `BatchRefused` and nothing is written.
     """
     site = open_site(spark, source)
-    requests = _refuse_taken_ids(materialize(screen_archive_additions(site, now)), site)
+    requests = _refuse_taken_ids(materialize(screen_additions(site, ARCHIVED_VIDEOS, now)), site)
     requests = refuse_taken(requests, ["title"], site["archived_videos"], REQUEST_ORDER, "title_taken")
     decided = _store(settle(requests), site, ARCHIVED_VIDEOS, output_dir, strict)
     return decided.select("request_id", "outcome", "code", *if_accepted("title", "released_at", "multilingual"))
 
 
-def screen_live_additions(site: Snapshot, now: datetime) -> DataFrame:
-    """The `add_video` requests as rows, with an `outcome` for those that are wrong in themselves."""
-    return _screen(site, "add_video", {"too_short": too_short(), "unreleased": unreleased(now)}, now)
-
-
-def screen_archive_additions(site: Snapshot, now: datetime) -> DataFrame:
-    """The `add_archived` requests as rows, with an `outcome` for those that are wrong in themselves."""
-    return _screen(site, "add_archived", {"bad_dates": not_archivable(now)}, now)
-
-
-def _screen(site: Snapshot, kind: str, date_rules: dict[str, Column], now: datetime) -> DataFrame:
+def screen_additions(site: Snapshot, table: Table, now: datetime) -> DataFrame:
+    """The requests to add to a video table as rows, with an `outcome` for those that are wrong in themselves."""
+    kind = "add_video" if table is VIDEOS else "add_archived"
     requests = read_new_rows(requests_of(site, kind), VIDEO_ATTRIBUTES, now)
     incomplete = F.col("content_id").isNull() | invalid(VIDEO_ATTRIBUTES)
-    return refuse(requests, {"malformed": F.col("malformed"), **date_rules, "invalid": incomplete})
+    return refuse(requests, {"malformed": F.col("malformed"), **date_rules(table, now), "invalid": incomplete})
 
 
 def _refuse_taken_ids(requests: DataFrame, site: Snapshot) -> DataFrame:

@@ -17,7 +17,7 @@ from replaylake.operators.folds import State, fold_in_order
 from replaylake.operators.joins import join_summary, stack
 from replaylake.operators.ordering import look_back, top_per_group
 from replaylake.operators.video_edits import VIDEO_STRUCT, Video, apply_edit, as_events, values_of, video_of
-from replaylake.plans.ingest.new_videos import screen_archive_additions, screen_live_additions
+from replaylake.plans.ingest.new_videos import screen_additions
 from replaylake.plans.journal.conflicts import walk_until_consistent
 from replaylake.plans.journal.shows import ShowHistory
 from replaylake.policy import GUARANTEED_REPLAY
@@ -92,7 +92,7 @@ def replay_videos(site: Snapshot, shows: ShowHistory, now: datetime) -> VideoHis
 
 
 def _screened_requests(site: Snapshot, now: datetime) -> DataFrame:
-    additions = stack([screen_live_additions(site, now), screen_archive_additions(site, now)])
+    additions = stack(screen_additions(site, table, now) for table in _SIDES.values())
     edits = read_payloads(requests_of(site, "edit_video"), VIDEO_ATTRIBUTES)
     moves = requests_of(site, "delete_video", "delete_archived").select(*_EVENT_ORDER, "kind")
     requests = stack([as_events(additions, "kind", "outcome"), as_events(edits, "kind", "malformed"), moves])

@@ -21,7 +21,7 @@ def user_home_feed(spark: SparkSession, source: Source, *, now: datetime = NOW,
     """
     site = open_site(spark, source)
     popularity = materialize(
-        site.viewings_since(now - POPULARITY_PERIOD)
+        site.viewings_from(now - POPULARITY_PERIOD)
         .join(site["videos"], "video_id", "left_semi")
         .groupBy("video_id")
         .agg(F.count_distinct("view_id").alias("popularity"))

@@ -27,7 +27,7 @@ def category_top_videos(
     Uploads that look the same to a viewer count as one video. Ties go by title and the other details.
     """
     site = open_site(spark, source)
-    recent = site.viewings_since(now - period).groupBy("video_id").agg(F.count("*").alias("n_views"))
+    recent = site.viewings_from(now - period).groupBy("video_id").agg(F.count("*").alias("n_views"))
     scores = (
         join_summary(site["video_categories"], recent.join(site["videos"], "video_id"), "video_id")
         .groupBy("category_id", *CARD_COLUMNS)

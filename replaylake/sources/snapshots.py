@@ -1,27 +1,29 @@
 """Sets of Parquet tables that are read together and published together.
 
 A move between the catalogue and the archive changes six tables, and Parquet has no commit across
-tables. So a job writes into a folder of its own and then adds one small manifest, which says where
-every table is. Readers follow the newest manifest and never see half a run. Tables that the job did
-not change stay where they are and are not copied.
+tables. So each run writes into folders of its own and then adds one small manifest, which says where
+every table is. Readers follow the newest manifest and never see half a run. What the run did not change
+stays where it is and is not copied.
 
     output/_manifests/0000000002.json
-    output/run-0000000002-1f0c9a7e/videos/part-....parquet
-    output/run-0000000002-1f0c9a7e/viewings/view_day=2024-01-30/part-....parquet
+    output/videos/run=0000000002-1f0c9a7e/part-....parquet
+    output/viewings/run=0000000002-1f0c9a7e/view_day=2024-01-30/part-....parquet
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime
 from functools import partial, reduce
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from replaylake.functions.times import at, day_of
+from replaylake.functions.times import at, day_of, within
 from replaylake.session import fresh_folder, side_by_side
 from replaylake.sources.files import Folder
 from replaylake.sources.schema import TABLES
@@ -31,7 +33,7 @@ _MANIFESTS = "_manifests"
 
 @dataclass(frozen=True)
 class Location:
-    """Where a table's files are. The folders in `daily` are split by the day of `viewed_at`."""
+    """Where a table's files are: in `flat` folders, and in `daily` ones that each hold one `view_day`."""
 
     schema: dict
     flat: list[str] = field(default_factory=list)
@@ -43,43 +45,48 @@ class Location:
         return self.flat + self.daily
 
 
+@dataclass
 class Snapshot:
-    """Tables by name, and the `notes` in which jobs record their progress in a folder."""
+    """Tables by name. A published one has its `folder` and `version`, and `notes` on how far a job has come."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        locations: Mapping[str, Location],
-        notes: Mapping | None = None,
-        folder: str | None = None,
-        version: int = 0,
-    ):
-        self.spark = spark
-        self.locations = dict(locations)
-        self.notes = dict(notes or {})
-        self.folder = folder
-        self.version = version
+    spark: SparkSession
+    locations: dict[str, Location] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+    folder: str | None = None
+    version: int = 0
 
     def __contains__(self, name: str) -> bool:
         return name in self.locations
 
     def __getitem__(self, name: str) -> DataFrame:
         location = self.locations[name]
-        return self.by_day(name).drop("view_day") if location.daily else self._read_flat(location)
+        if location.daily:
+            return self.by_day(name).select(*StructType.fromJson(location.schema).names)
+        return self._read_flat(location)
 
     def by_day(self, name: str) -> DataFrame:
-        """A table of viewings with `view_day` added. Filters on it skip whole folders."""
+        """A table of viewings with its `view_day`. Filters on that column skip whole folders."""
         location = self.locations[name]
-        schema = StructType.fromJson(location.schema).add("view_day", DateType())
-        parts = [self.spark.read.schema(schema).parquet(path) for path in location.daily]
-        if location.flat:
-            parts.append(self._read_flat(location).withColumn("view_day", day_of("viewed_at")))
+        schema = StructType.fromJson(location.schema)
+        if "view_day" not in schema.names:
+            schema.add("view_day", DateType())
+        by_table_folder = defaultdict(list)
+        for path in location.daily:
+            by_table_folder[dirname(dirname(path))].append(path)
+        parts = [
+            self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).drop("run")
+            for folder, paths in by_table_folder.items()
+        ]
+        if location.flat or not parts:
+            parts.append(_with_day(self._read_flat(location)))
         return reduce(DataFrame.unionByName, parts)
 
-    def viewings_since(self, start: datetime) -> DataFrame:
-        """The viewings from `start` on, read without opening the folders of earlier days."""
-        recent = (F.col("view_day") >= day_of(at(start))) & (F.col("viewed_at") >= at(start))
-        return self.by_day("viewings").where(recent).drop("view_day")
+    def viewings_from(self, start: datetime | date, end: datetime | date | None = None) -> DataFrame:
+        """The viewings from `start` until before `end`, with `view_day`. Other days' folders are not opened."""
+        viewings = self.by_day("viewings").where(F.col("view_day") >= day_of(at(start)))
+        if end is None:
+            return viewings.where(F.col("viewed_at") >= at(start))
+        return viewings.where((F.col("view_day") <= day_of(at(end))) & within("viewed_at", start, end))
 
     def _read_flat(self, location: Location) -> DataFrame:
         schema = StructType.fromJson(location.schema)
@@ -115,22 +122,33 @@ def open_site(spark: SparkSession, source: Source) -> Snapshot:
     )
 
 
+def with_empty_tables(snapshot: Snapshot, schemas: Mapping[str, StructType | str]) -> Snapshot:
+    """The snapshot with some tables added or emptied. Their schemas may be given as DDL."""
+    empty = {
+        name: Location((StructType.fromDDL(schema) if isinstance(schema, str) else schema).jsonValue())
+        for name, schema in schemas.items()
+    }
+    return Snapshot(snapshot.spark, snapshot.locations | empty, snapshot.notes, snapshot.folder, snapshot.version)
+
+
 class Draft(Snapshot):
     """The next snapshot of `folder`, published when its `with` block ends without an error.
 
     It starts with the tables of `base`, and each table can be written to once. Reading a table gives
     its current state, so later steps build on written files rather than on ever longer plans. Tables
-    named in `by_day`, and those that were stored that way, are written in folders by day of `viewed_at`.
+    named in `by_day`, and those that were stored that way, are written in folders by day of viewing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None, base: Snapshot | None = None, by_day: Iterable[str] = ()):
+    def __init__(
+        self, spark: SparkSession, folder: str | None, base: Snapshot | None = None, by_day: Iterable[str] = ()
+    ):
         self._root = Folder(spark, folder or fresh_folder(spark))
-        base = base or Snapshot(spark, {})
+        base = base or Snapshot(spark)
         in_place = base.folder == self._root.path
         version = (base.version if in_place else _latest_version(self._root)) + 1
-        super().__init__(spark, base.locations, base.notes if in_place else {}, self._root.path, version)
+        super().__init__(spark, dict(base.locations), dict(base.notes) if in_place else {}, self._root.path, version)
         self._by_day = {*by_day, *(name for name, location in self.locations.items() if location.daily)}
-        self._run_path = f"{self._root.path}/run-{self.version:010d}-{uuid.uuid4().hex[:8]}"
+        self._run = f"run={version:010d}-{uuid.uuid4().hex[:8]}"
 
     def __enter__(self) -> "Draft":
         return self
@@ -149,38 +167,49 @@ class Draft(Snapshot):
         self.locations[name] = self._store(name, rows)
         return self[name]
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without touching its stored files, and return the added rows."""
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table without touching its stored files."""
         added = self._store(name, rows)
         stored = self.locations.get(name, Location(added.schema))
-        self.locations[name] = Location(stored.schema, stored.flat + added.flat, stored.daily + added.daily)
-        return Snapshot(self.spark, {name: added})[name]
+        self.locations[name] = replace(stored, flat=stored.flat + added.flat, daily=stored.daily + added.daily)
+
+    def replace_days(self, name: str, rows: DataFrame) -> None:
+        """In a table kept by day, replace the days that occur in `rows` and keep all others."""
+        written = self._store(name, rows)
+        days = set(map(basename, written.daily))
+        kept = [path for path in self.locations[name].daily if basename(path) not in days]
+        self.locations[name] = replace(written, daily=kept + written.daily)
 
     def write_all(
         self, tables: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
     ) -> None:
         """Replace `tables` and add the rows in `append`, all side by side."""
-        writes = [partial(self.write, name, rows) for name, rows in (tables or {}).items()]
-        appends = [partial(self.append, name, rows) for name, rows in (append or {}).items()]
-        side_by_side(self.spark, writes + appends)
+        tables, append = tables or {}, append or {}
+        actions = [partial(self._store, name, rows) for name, rows in tables.items()]
+        actions += [partial(self.append, name, rows) for name, rows in append.items()]
+        self.locations.update(zip(tables, side_by_side(self.spark, actions)))
 
     def write_lines(self, name: str, lines: DataFrame) -> None:
         """Write a single text column as UTF-8 files, with a line feed after each row."""
-        path = f"{self._run_path}/{name}"
+        path = f"{self.folder}/{name}/{self._run}"
         lines.write.text(path)
         self.locations[name] = Location(lines.toDF("value").schema.jsonValue(), [path], format="text")
 
     def _store(self, name: str, rows: DataFrame) -> Location:
         if name in TABLES:
             rows = rows.select(*TABLES[name].columns)
-        path = f"{self._run_path}/{name}"
-        if name in self._by_day:
-            # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
-            dated = rows.withColumn("view_day", day_of("viewed_at")).hint("rebalance", "view_day")
-            dated.write.partitionBy("view_day").parquet(path)
-            return Location(rows.schema.jsonValue(), daily=[path])
-        rows.write.parquet(path)
-        return Location(rows.schema.jsonValue(), flat=[path])
+        path = f"{self.folder}/{name}/{self._run}"
+        if name not in self._by_day:
+            rows.write.parquet(path)
+            return Location(rows.schema.jsonValue(), flat=[path])
+        # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
+        _with_day(rows).hint("rebalance", "view_day").write.partitionBy("view_day").parquet(path)
+        days = (entry for entry in self._root.names_in(f"{name}/{self._run}") if entry.startswith("view_day="))
+        return Location(rows.schema.jsonValue(), daily=[f"{path}/{day}" for day in days])
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows if "view_day" in rows.columns else rows.withColumn("view_day", day_of("viewed_at"))
 
 
 def _manifest_name(version: int) -> str:

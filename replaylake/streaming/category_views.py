@@ -13,7 +13,7 @@ from replaylake.operators.joins import join_summary, stack
 from replaylake.policy import POPULARITY_PERIOD
 from replaylake.session import fresh_folder, materialize
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
-from replaylake.streaming.exactly_once import advance_clock, publish_batches, starting_with
+from replaylake.streaming.exactly_once import advance_clock, publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 PATIENCE = timedelta(hours=24)
@@ -69,7 +69,7 @@ def start_category_views(
             )
             draft.write("window_counts", _by_window(draft["category_days"]))
 
-    return publish_batches(counts, output_dir, update, base=starting_with(site.spark, _TABLES), every=every)
+    return publish_batches(counts, output_dir, _TABLES, update, every=every)
 
 
 def stream_category_views(

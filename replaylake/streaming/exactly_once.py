@@ -3,13 +3,12 @@
 from collections.abc import Callable, Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from replaylake.functions.times import event_time
-from replaylake.sources.snapshots import Draft, Location, Snapshot, latest_snapshot
+from replaylake.sources.snapshots import Draft, Snapshot, latest_snapshot, with_empty_tables
 
 
 def first_deliveries(viewings: DataFrame) -> DataFrame:
@@ -28,15 +27,10 @@ def checkpointed(stream: DataFrame, folder: str, every: str | None) -> DataStrea
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def starting_with(spark: SparkSession, empty_tables: Mapping[str, str], site: Snapshot | None = None) -> Snapshot:
-    """The tables that a job has before its first batch: empty ones, given as DDL, and those of `site`."""
-    empty = {name: Location(StructType.fromDDL(ddl).jsonValue()) for name, ddl in empty_tables.items()}
-    return Snapshot(spark, (site.locations if site else {}) | empty)
-
-
 def publish_batches(
     stream: DataFrame,
     output_dir: str,
+    tables: Mapping[str, str],
     update: Callable[[DataFrame, Draft], None],
     *,
     base: Snapshot | None = None,
@@ -44,12 +38,13 @@ def publish_batches(
 ) -> StreamingQuery:
     """Start a query that publishes one snapshot per micro-batch, made by `update` from the one before.
 
-    A new `output_dir` starts from `base`. All of a batch's tables appear together with its number. Spark
-    repeats the last batch after a stop, and that number tells whether it has already taken effect.
+    A new `output_dir` starts with the `tables`, given as DDL and empty, beside those of `base`. All that a
+    batch writes appears together with its number. Spark repeats the last batch after a stop, and that number
+    tells whether it has already taken effect.
     """
     spark = stream.sparkSession
     if latest_snapshot(spark, output_dir) is None:
-        Draft(spark, output_dir, base).publish()
+        Draft(spark, output_dir, with_empty_tables(base or Snapshot(spark), tables)).publish()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         previous = latest_snapshot(spark, output_dir)
@@ -58,8 +53,8 @@ def publish_batches(
             batch.write.format("noop").mode("append").save()
             return
         with Draft(spark, output_dir, previous) as draft:
-            update(batch, draft)
             draft.notes["batch_id"] = batch_id
+            update(batch, draft)
 
     return checkpointed(stream, f"{output_dir}/_checkpoint", every).outputMode("update").foreachBatch(publish).start()
 

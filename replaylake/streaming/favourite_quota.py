@@ -8,14 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from replaylake.functions.times import at
 from replaylake.operators.joins import stack
-from replaylake.operators.quota import apply_quota
+from replaylake.operators.quota import apply_quota, favourites_held
 from replaylake.policy import FAVOURITE_QUOTA, FAVOURITES_STREAMED_FROM, REFUSAL_CODES
-from replaylake.session import fresh_folder
+from replaylake.session import fresh_folder, materialize
 from replaylake.sources.schema import FAVOURITES
 from replaylake.sources.snapshots import Draft, Source, latest_snapshot, open_site
-from replaylake.streaming.exactly_once import publish_batches, starting_with
+from replaylake.streaming.exactly_once import publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
+_FAVOURITE = "user_id bigint, video_id bigint, archive_id bigint, added_at timestamp_ntz"
+_TABLES = {
+    "accepted_favourites": _FAVOURITE,
+    "refused_favourites": f"{_FAVOURITE}, code int",
+    "favourites_held": "user_id bigint, n_held bigint",
+}
+
 
 def start_favourite_quota(
     favourites: DataFrame, stored: DataFrame, output_dir: str, *, quota: int = FAVOURITE_QUOTA, every: str | None = None
@@ -25,24 +32,19 @@ def start_favourite_quota(
     Each user's count starts from their `stored` rows. It is kept in the `favourites_held` table and not in
     Spark's state, so it never times out, and a flood from one user is shared among all tasks.
     """
-    spark = favourites.sparkSession
-    if latest_snapshot(spark, output_dir) is None:
-        columns = FAVOURITES.schema.toDDL()
-        outputs = starting_with(spark, {"accepted_favourites": columns, "refused_favourites": f"{columns}, code int"})
-        with Draft(spark, output_dir, outputs) as opening:
-            opening.write("favourites_held", _held(stored))
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        held = draft["favourites_held"]
+        held = draft["favourites_held"] if draft.notes["batch_id"] else materialize(favourites_held(stored))
         decided = apply_quota(batch, held=held, quota=quota)
         accepted = decided.where(~F.col("over_quota")).select(*FAVOURITES.columns)
         refused = decided.where("over_quota").select(*FAVOURITES.columns, F.lit(REFUSAL_CODES["quota"]).alias("code"))
+        now_held = held.unionByName(favourites_held(accepted)).groupBy("user_id").agg(F.sum("n_held").alias("n_held"))
         draft.write_all(
-            {"favourites_held": held.unionByName(_held(accepted)).groupBy("user_id").agg(F.sum("n_held").alias("n_held"))},
+            {"favourites_held": now_held},
             append={"accepted_favourites": accepted, "refused_favourites": refused},
         )
 
-    return publish_batches(favourites, output_dir, update, every=every)
+    return publish_batches(favourites, output_dir, _TABLES, update, every=every)
 
 
 def stream_favourite_quota(
@@ -75,10 +77,6 @@ def stream_favourite_quota(
             F.count_if(refused).alias("n_refused"),
             F.min(F.when(refused, F.col("added_at"))).alias("first_refused_at"),
         )
-        .join(_held(stored), "user_id", "left")
+        .join(favourites_held(stored), "user_id", "left")
         .select("user_id", F.zeroifnull("n_held").alias("n_stored"), "n_accepted", "n_refused", "first_refused_at")
     )
-
-
-def _held(favourites: DataFrame) -> DataFrame:
-    return favourites.groupBy("user_id").agg(F.count("*").alias("n_held"))

@@ -17,7 +17,7 @@ from replaylake.operators.joins import join_summary, stack
 from replaylake.operators.ordering import look_back
 from replaylake.session import fresh_folder, materialize
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
-from replaylake.streaming.exactly_once import advance_clock, clock_of, publish_batches, starting_with
+from replaylake.streaming.exactly_once import advance_clock, clock_of, publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 MATCH_PERIOD = timedelta(days=7)
@@ -53,7 +53,7 @@ def start_favourite_matching(
         advance_clock(draft, rows, "logged_at")
         _match(rows.dropna(subset=list(_PAIR)), _horizon(draft), draft)
 
-    return publish_batches(rows, output_dir, update, base=starting_with(rows.sparkSession, _TABLES), every=every)
+    return publish_batches(rows, output_dir, _TABLES, update, every=every)
 
 
 def finish_favourite_matching(spark: SparkSession, output_dir: str) -> Snapshot:

@@ -18,7 +18,7 @@ from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.policy import RATE_PERIOD
 from replaylake.session import fresh_folder, materialize
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
-from replaylake.streaming.exactly_once import advance_clock, first_deliveries, publish_batches, starting_with
+from replaylake.streaming.exactly_once import advance_clock, first_deliveries, publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 PATIENCE = timedelta(minutes=10)
@@ -49,7 +49,7 @@ def start_rate_limit(
             _decide(attempts.drop("logged_at"), clock - patience, draft)
 
     attempts = refuse(first_deliveries(viewings.drop("video_id", "archive_id")), rules)
-    return publish_batches(attempts, output_dir, update, base=starting_with(viewings.sparkSession, _TABLES), every=every)
+    return publish_batches(attempts, output_dir, _TABLES, update, every=every)
 
 
 def finish_rate_limit(spark: SparkSession, output_dir: str) -> Snapshot:

@@ -11,7 +11,7 @@ from replaylake.operators.ordering import top_per_group
 from replaylake.policy import POPULARITY_PERIOD, VIDEOS_PER_CATEGORY
 from replaylake.session import fresh_folder, materialize
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
-from replaylake.streaming.exactly_once import advance_clock, first_deliveries, publish_batches, starting_with
+from replaylake.streaming.exactly_once import advance_clock, first_deliveries, publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 _TABLES = {
@@ -42,7 +42,7 @@ def start_top_videos(
             draft.write_all({"video_days": days, "top_videos": _rank(days, site, k)})
 
     arrivals = first_deliveries(viewings.drop("archive_id", "user_id"))
-    return publish_batches(arrivals, output_dir, update, base=starting_with(site.spark, _TABLES), every=every)
+    return publish_batches(arrivals, output_dir, _TABLES, update, every=every)
 
 
 def stream_category_top_videos(

@@ -10,7 +10,7 @@ from replaylake.operators.joins import mark_known
 from replaylake.session import fresh_folder, materialize
 from replaylake.sources.requests import requests_of
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
-from replaylake.streaming.exactly_once import publish_batches, starting_with
+from replaylake.streaming.exactly_once import publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 _STAMPED = "struct<requested_at: timestamp_ntz, request_id: bigint, value: string>"
@@ -36,7 +36,7 @@ def start_user_edits(requests: DataFrame, site: Snapshot, output_dir: str, *, ev
         )
 
     edits = requests.where(F.col("kind") == "edit_user")
-    return publish_batches(edits, output_dir, update, base=starting_with(site.spark, _TABLES, site), every=every)
+    return publish_batches(edits, output_dir, _TABLES, update, base=site, every=every)
 
 
 def stream_user_edits(
