@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from copy import deepcopy
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
@@ -12,28 +13,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from replaylake.operators.ordering import Order, sorted_slices
+from replaylake.operators.ordering import Order, count_slices, sorted_slices
 
 State = dict[str, Any]
 Step = Callable[[State, dict], Sequence]
 
 
-def fold_in_order(rows: DataFrame, key: str, order: Order, step: Step, adds: str) -> DataFrame:
+def fold_in_order(
+    rows: DataFrame, key: str, order: Order, step: Step, adds: str, *, reads: Sequence[str] | None = None
+) -> DataFrame:
     """Walk each key's rows in order, and add to every row the columns that the DDL `adds` declares.
 
     `step(state, row)` updates the state and returns the row's added values. The state is a small dict that
     is empty at a key's first row; entries may be changed but not removed. `key` must not be null.
+    `reads` names the columns that the step needs, if not all, so that the others stay in Arrow form.
 
     The sorted rows are cut into even slices, and each task streams through one slice. Where a key runs
     on from one slice into the next, the state at the boundary is settled first.
     """
     sliced = sorted_slices(rows, [key, *order]).drop("position")
-    openings = _settle_boundaries(sliced, key, step)
+    new_walk = partial(_Walk, key, step, sliced.columns if reads is None else ["slice", key, *reads])
+    openings = _settle_boundaries(sliced, key, new_walk) if count_slices(sliced) > 1 else {}
     added = StructType.fromDDL(adds)
     arrow_fields = to_arrow_schema(added)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk = _Walk(key, step, openings)
+        walk = new_walk(openings)
         for batch in batches:
             if results := walk.through(batch):
                 for field, values in zip(arrow_fields, zip(*results)):
@@ -46,14 +51,14 @@ def fold_in_order(rows: DataFrame, key: str, order: Order, step: Step, adds: str
 class _Walk:
     """One task's pass over sorted rows. `states` holds the state reached so far in each slice."""
 
-    def __init__(self, key: str, step: Step, openings: Mapping[int, State]):
-        self.key, self.step, self.openings = key, step, openings
+    def __init__(self, key: str, step: Step, columns: Sequence[str], openings: Mapping[int, State]):
+        self.key, self.step, self.columns, self.openings = key, step, columns, openings
         self.current_key = None
         self.states: dict[int, State] = {}
 
     def through(self, batch: pa.RecordBatch) -> list[Sequence]:
         results = []
-        for row in batch.to_pylist():
+        for row in batch.select(self.columns).to_pylist():
             number = row["slice"]
             if number not in self.states:
                 self.states[number] = deepcopy(self.openings.get(number, {}))
@@ -64,7 +69,7 @@ class _Walk:
         return results
 
 
-def _settle_boundaries(sliced: DataFrame, key: str, step: Step) -> dict[int, State]:
+def _settle_boundaries(sliced: DataFrame, key: str, new_walk: Callable[..., _Walk]) -> dict[int, State]:
     """The state in which each slice finds its first key, for the slices that continue one.
 
     All slices are walked at once from a guess, and the states they end in give the next guess. When a
@@ -80,7 +85,8 @@ def _settle_boundaries(sliced: DataFrame, key: str, step: Step) -> dict[int, Sta
 
     unsettled = [left for left, _ in crossings]
     while unsettled:
-        closings |= _closing_states(sliced, key, step, unsettled, {number: openings[number] for number in relays})
+        walk = new_walk({number: openings[number] for number in relays})
+        closings |= _closing_states(sliced, unsettled, walk)
         guess = {}
         for left, right in crossings:
             state = closings[left.slice]
@@ -100,17 +106,14 @@ def _rebase(closing: Any, opening: Any, new_opening: Any) -> Any:
     return closing
 
 
-def _closing_states(
-    sliced: DataFrame, key: str, step: Step, slices: Sequence[Row], openings: Mapping[int, State]
-) -> dict[int, State]:
-    """Walk only the last key of each of `slices`, and return the states that they end in."""
+def _closing_states(sliced: DataFrame, slices: Sequence[Row], walk: _Walk) -> dict[int, State]:
+    """The states that `slices` end in. Each task takes its own copy of `walk` through a slice's last key."""
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk = _Walk(key, step, openings)
         for batch in batches:
             walk.through(batch)
         yield pa.record_batch({"states": [cloudpickle.dumps(walk.states)]})
 
     last_keys = F.map_from_arrays(F.lit([bounds.slice for bounds in slices]), F.lit([bounds.last for bounds in slices]))
-    closed = sliced.where(F.col(key) == last_keys[F.col("slice")]).mapInArrow(close, "states binary").collect()
+    closed = sliced.where(F.col(walk.key) == last_keys[F.col("slice")]).mapInArrow(close, "states binary").collect()
     return {number: state for row in closed for number, state in cloudpickle.loads(row.states).items()}

@@ -38,6 +38,10 @@ def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumns(labels))
 
 
+def count_slices(sliced: DataFrame) -> int:
+    return max(sliced.rdd.getNumPartitions(), 1)
+
+
 def look_back(
     rows: DataFrame,
     keys: Sequence[str],
@@ -62,6 +66,12 @@ def look_back(
         }
 
     values = {**sums, **latest}
+    n_slices = count_slices(sliced)
+    in_slice = sliced.repartitionById(n_slices, "slice").withColumns(over_earlier_rows(values, [*keys, "slice"], "position"))
+    in_slice = in_slice.withColumns({name: F.zeroifnull(name) for name in sums})
+    if n_slices == 1:
+        return in_slice.drop("slice", "position")
+
     slice_totals = sliced.groupBy(*keys, "slice").agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max_by(value, F.when(value.isNotNull(), F.col("position"))).alias(name) for name, value in latest.items()),
@@ -75,11 +85,9 @@ def look_back(
     )
     # Only the first group of a slice can have begun earlier, so this is at most one row per slice.
     carried = F.broadcast(carried.where("continues").drop("continues"))
-
-    in_slice = sliced.withColumns(over_earlier_rows(values, [*keys, "slice"], "position"))
     return (
         join_summary(in_slice, carried, [*keys, "slice"], "left")
-        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"carried.{name}") for name in sums})
+        .withColumns({name: F.col(name) + F.zeroifnull(f"carried.{name}") for name in sums})
         .withColumns({name: F.coalesce(name, f"carried.{name}") for name in latest})
         .drop("slice", "position", "carried")
     )

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import holds
-from replaylake.operators.joins import join_summary, mark_known
-from replaylake.operators.ordering import top_per_group
+from replaylake.operators.joins import join_summary
 from replaylake.session import materialize, spread
 
 # Longer histories are set aside whenever possible, and otherwise split into tiles of about this size.
@@ -26,7 +25,7 @@ LONG_HISTORY = 512
 
 _PAIR = ("content_id", "other_id")
 _TIERS_PER_DOUBLING = 4
-_MOST_SET_ASIDE = 32
+_LEADERS = 100
 
 
 def overlapping_pairs(
@@ -85,9 +84,15 @@ def overlapping_pairs(
         .agg(_overlap())
         .where(F.col("overlap") >= F.col("least_overlap"))
     )
-    completed = _add_viewers(candidates, rows.where("aside"), partners, F.max("reach_aside").alias("reach_aside"))
-    qualifies = F.col("overlap") >= F.col("least_overlap") + F.zeroifnull("reach_aside")
-    return completed.where(qualifies).select(*_PAIR, "overlap")
+    return (
+        join_summary(candidates, rows.where("aside"), "content_id", "left")
+        .join(partners, ["user_id", "other_id"], "left")
+        .groupBy(*candidates.columns)
+        .agg(_overlap("overlap_aside"), F.max("reach_aside").alias("reach_aside"))
+        .withColumn("overlap", F.col("overlap") + F.zeroifnull("overlap_aside"))
+        .where(F.col("overlap") >= F.col("least_overlap") + F.zeroifnull("reach_aside"))
+        .select(*_PAIR, "overlap")
+    )
 
 
 def top_pairs(entries: DataFrame, k: int, *, tolerance: float = 0) -> DataFrame:
@@ -97,60 +102,32 @@ def top_pairs(entries: DataFrame, k: int, *, tolerance: float = 0) -> DataFrame:
     rules out nearly every other video. With a `tolerance`, other pairs are only looked for if they beat
     that mark by more than this fraction of it.
     """
-    volumes = entries.groupBy("content_id").agg(F.sum(F.col("weight") ** 2).alias("volume"))
-    leaders = volumes.orderBy(F.desc("volume"), "content_id").limit(k + 20).select("content_id")
-    leading = materialize(entries.join(F.broadcast(leaders), "content_id"))
+    videos = materialize(
+        entries.groupBy("content_id").agg(
+            F.sum("weight").alias("total"), F.max("weight").alias("heaviest"), F.sum(F.col("weight") ** 2).alias("volume")
+        )
+    )
+    leaders = F.broadcast(videos.orderBy(F.desc("volume"), "content_id").limit(k + _LEADERS).select("content_id"))
+    leading = spread(entries.join(leaders, "content_id"), "user_id")
     among_leaders = (
         leading.join(_as_partners(leading), "user_id")
         .where(F.col("content_id") < F.col("other_id"))
         .groupBy(*_PAIR)
         .agg(_overlap())
     )
-    known = materialize(_best(by_id(among_leaders), k))
-    last = _best(known, k).offset(k - 1).first()
-    if last is None:
-        better = overlapping_pairs(entries, 1)
-    elif tolerance:
-        better = overlapping_pairs(entries, math.floor(last.overlap * (1 + tolerance)) + 1)
-    else:
-        better = overlapping_pairs(entries, last.overlap, ties_up_to=last.video1)
-    return _best(known.unionByName(by_id(better)).distinct(), k)
-
+    known = _best(materialize(_best(by_id(among_leaders), k)), k)
 
-def top_partners(entries: DataFrame, partner_ids: DataFrame, k: int, *, long_history: int = LONG_HISTORY) -> DataFrame:
-    """For each `content_id`, the `k` videos of `partner_ids` it shares most viewers with. Weights must be 1.
-
-    Returns `content_id`, `other_id`, `overlap` and `place`; ties go to the lower id.
-
-    No overlap is too small to qualify here, so a partner may be due to long histories alone. But videos
-    that set aside the same viewers have the same best partners among those, so one video finds them for all.
-    """
-    entries = mark_known(entries, "content_id", partner_ids, "is_partner")
-    histories = entries.where("is_partner").groupBy("user_id").agg(F.count("*").alias("length"))
-    rows = materialize(join_summary(entries, histories, "user_id"))
-    partners = _as_partners(rows.where("is_partner"))
-    strongest = [F.desc("overlap"), "other_id"]
-
-    def overlaps_of(probes: DataFrame) -> DataFrame:
-        return _meet(probes, partners, long_history).groupBy(*_PAIR).agg(_overlap())
-
-    long = rows.where(F.col("length") > long_history)
-    if long.isEmpty():
-        overlaps = overlaps_of(rows)
-    else:
-        aside = materialize(top_per_group(long, ["content_id"], [F.desc("length"), "user_id"], _MOST_SET_ASIDE))
-        viewer_sets = aside.groupBy("content_id").agg(F.sort_array(F.collect_list("user_id")).alias("viewers"))
-        examples = viewer_sets.groupBy("viewers").agg(F.min("content_id").alias("content_id"))
-        best = top_per_group(overlaps_of(aside.join(examples, "content_id", "left_semi")), ["content_id"], strongest, k + 1)
-        best = best.join(examples, "content_id").select("viewers", "other_id", F.lit(0).alias("overlap"))
-        candidates = (
-            overlaps_of(rows.join(aside, ["user_id", "content_id"], "left_anti"))
-            .unionByName(join_summary(viewer_sets, best, "viewers").drop("viewers"))
-            .groupBy(*_PAIR)
-            .agg(F.sum("overlap").alias("overlap"))
-        )
-        overlaps = _add_viewers(candidates, aside, _as_partners(long.where("is_partner")))
-    return top_per_group(overlaps.where(F.col("content_id") != F.col("other_id")), ["content_id"], strongest, k)
+    min_overlap, ties_up_to = 1, None
+    if (last := known.offset(k - 1).first()) and tolerance:
+        min_overlap = math.floor(last.overlap * (1 + tolerance)) + 1
+    elif last:
+        min_overlap, ties_up_to = last.overlap, last.video1
+    contenders = videos.where(F.col("total") * videos.agg(F.max("heaviest")).scalar() >= min_overlap)
+    if contenders.join(leaders, "content_id", "left_anti").isEmpty():
+        return known
+    contending = materialize(entries.join(contenders, "content_id", "left_semi"))
+    others = overlapping_pairs(contending, min_overlap, ties_up_to=ties_up_to)
+    return _best(known.unionByName(by_id(others)).distinct(), k)
 
 
 def frequent_triples(entries: DataFrame, pairs: DataFrame, min_overlap: int) -> DataFrame:
@@ -187,8 +164,8 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.orderBy(F.desc("overlap"), "video1", "video2").limit(k)
 
 
-def _overlap() -> Column:
-    return F.sum(F.col("weight") * F.col("other_weight")).alias("overlap")
+def _overlap(name: str = "overlap") -> Column:
+    return F.sum(F.col("weight") * F.col("other_weight")).alias(name)
 
 
 def _as_partners(rows: DataFrame, *extra: Column) -> DataFrame:
@@ -202,15 +179,3 @@ def _meet(probes: DataFrame, partners: DataFrame, tile_size: int) -> DataFrame:
     probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     partners = partners.withColumn("tile", F.pmod(F.xxhash64("other_id"), n_tiles)).drop("length")
     return spread(probes, "user_id", "tile").join(partners, ["user_id", "tile"])
-
-
-def _add_viewers(candidates: DataFrame, aside: DataFrame, partners: DataFrame, *aggregates: Column) -> DataFrame:
-    """Complete each candidate's `overlap` with those viewers set aside who also watched the other video."""
-    return (
-        join_summary(candidates, aside, "content_id", "left")
-        .join(partners, ["user_id", "other_id"], "left")
-        .groupBy(*candidates.columns)
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("found"), *aggregates)
-        .withColumn("overlap", F.col("overlap") + F.zeroifnull("found"))
-        .drop("found")
-    )

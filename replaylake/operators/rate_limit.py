@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replaylake.functions.text import list_in_order
+from replaylake.functions.rules import holds
 from replaylake.functions.times import DAY, MICROSECOND, day_of, microseconds, midnight_of
 from replaylake.operators.folds import State, Step, fold_in_order
 from replaylake.operators.joins import join_summary, stack
@@ -38,50 +38,53 @@ def apply_rate_limit(
     timed = F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull()
     subject = timed if eligible is None else timed & eligible
 
-    # Attempt number limit + 1 of an instant is always refused, and later ones share its fate.
-    events = top_per_group(attempts.where(subject).select(*_INSTANT, "view_id"), _INSTANT, ["view_id"], limit + 1)
-    events = events.withColumn("n_stored", F.lit(0).cast("long"))
+    # No more than `limit` attempts of one instant can be accepted, and all later ones fare alike.
+    events = top_per_group(attempts.where(subject).select(*_INSTANT, "view_id"), _INSTANT, ["view_id"], limit)
+    events = events.withColumn("n_stored", F.lit(0))
     if stored is not None:
-        counts = stored.where(timed).groupBy(*_INSTANT).agg(F.count("*").alias("n_stored"))
-        events = stack([events, counts.withColumn("place", F.lit(0))])
-
-    close = _close_to_another(events, period).withColumn("clock", microseconds("viewed_at"))
-    walked = fold_in_order(close, "user_id", ["clock", "place"], _admit(limit, period), "n_recent long")
-    instants = (
-        walked.where(F.col("place") > 0)
-        .groupBy(*_INSTANT)
-        .agg(list_in_order("view_id", "place").alias("view_ids"), list_in_order("n_recent", "place").alias("counts"))
+        events = stack([events, stored.where(timed).groupBy(*_INSTANT).agg(F.count("*").alias("n_stored"))])
+    instants = materialize(
+        _contested(events.withColumn("day", day_of("viewed_at")), limit, period)
+        .groupBy("day", *_INSTANT)
+        .agg(F.collect_list("view_id").alias("first_ids"), F.sum("n_stored").alias("n_stored"))
+        .withColumns({"clock": microseconds("viewed_at"), "n_attempts": F.size("first_ids")})
+    )
+    walked = fold_in_order(
+        instants, "user_id", ["clock"], _admit(limit, period), "n_before long", reads=["clock", "n_stored", "n_attempts"]
     )
 
-    place = F.nullif(F.array_position("view_ids", F.col("view_id")), F.lit(0)).cast("int")
-    n_recent = F.when(subject, F.element_at("counts", F.coalesce(place, F.lit(-1))))
+    room = F.greatest(limit - F.col("n_before"), F.lit(0))
+    n_ahead = sum(holds(F.get("first_ids", n) < F.col("view_id")).cast("int") for n in range(limit))
     return (
-        join_summary(attempts, materialize(instants), _INSTANT, "left")
-        .withColumn("n_recent", F.zeroifnull(n_recent))
+        join_summary(attempts, materialize(walked.select(*_INSTANT, "first_ids", "n_before")), _INSTANT, "left")
+        .withColumn("n_recent", F.zeroifnull(F.when(subject, F.col("n_before") + F.least(n_ahead, room))))
         .withColumn("over_limit", F.col("n_recent") >= limit)
-        .drop("view_ids", "counts")
+        .drop("first_ids", "n_before")
     )
 
 
-def _close_to_another(events: DataFrame, period: timedelta) -> DataFrame:
-    """The events within `period` of another of the same user, or of a midnight, beyond which none is sought."""
-    same_day = Window.partitionBy("user_id", day_of("viewed_at")).orderBy("viewed_at")
-    before = F.coalesce(F.lag("viewed_at").over(same_day), midnight_of("viewed_at"))
-    after = F.coalesce(F.lead("viewed_at").over(same_day), midnight_of("viewed_at") + DAY)
+def _contested(events: DataFrame, limit: int, period: timedelta) -> DataFrame:
+    """The events that may have another of the same user within `period`.
+
+    Neighbours are sought within the day, so an event near midnight is kept to be safe.
+    """
+    same_day = Window.partitionBy("user_id", "day").orderBy("viewed_at")
+    before = F.coalesce(F.lag("viewed_at").over(same_day), midnight_of("day"))
+    after = F.coalesce(F.lead("viewed_at").over(same_day), midnight_of("day") + DAY)
     nearest = F.least(F.col("viewed_at") - before, after - F.col("viewed_at"))
-    return events.withColumn("nearest", nearest).where(F.col("nearest") <= period).drop("nearest")
+    return events.withColumn("nearest", nearest).where((F.col("nearest") <= period) | (F.col("place") == limit))
 
 
 def _admit(limit: int, period: timedelta) -> Step:
-    """The state is the user's counted viewings within the period, as (clock, how many) pairs."""
+    """A step that gives the viewings an instant's first attempt meets. It remembers (clock, count) pairs."""
     reach = period // MICROSECOND
 
-    def step(state: State, event: dict) -> tuple[int]:
-        recent = [(clock, count) for clock, count in state.get("recent", ()) if clock >= event["clock"] - reach]
-        n_recent = sum(count for _, count in recent)
-        if event["n_stored"] or n_recent < limit:
-            recent.append((event["clock"], event["n_stored"] or 1))
+    def step(state: State, instant: dict) -> tuple[int]:
+        recent = [(clock, count) for clock, count in state.get("recent", ()) if clock >= instant["clock"] - reach]
+        n_before = sum(count for _, count in recent) + instant["n_stored"]
+        if n_counted := instant["n_stored"] + min(instant["n_attempts"], max(limit - n_before, 0)):
+            recent.append((instant["clock"], n_counted))
         state["recent"] = recent
-        return (n_recent,)
+        return (n_before,)
 
     return step

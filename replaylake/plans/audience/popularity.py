@@ -2,11 +2,11 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replaylake.functions.text import list_in_order
-from replaylake.functions.times import DAY, at, days_from, following_days
+from replaylake.functions.times import DAY, at, days_from
 from replaylake.operators.catalogue import content_categories
 from replaylake.operators.ordering import top_per_group
 from replaylake.operators.rate_limit import apply_rate_limit
@@ -37,12 +37,7 @@ def popularity_backtest(
         .join(content_categories(site), "content_id")
     )
     cell = ["category_id", "view_day"]
-    trailing = (
-        daily.withColumn("view_day", F.explode(following_days("view_day", period.days)))
-        .where(F.col("view_day").between(first_day + period, now.date() - DAY))
-        .groupBy(*cell, "content_id")
-        .agg(F.sum("n_views").alias("popularity"))
-    )
+    trailing = _trailing_totals(daily, period.days).where(F.col("view_day").between(first_day + period, now.date() - DAY))
     lists = (
         top_per_group(trailing, cell, [F.desc("popularity"), "content_id"], k)
         .join(daily, [*cell, "content_id"], "left")
@@ -78,3 +73,22 @@ def spam_inflated_videos(
         )
         .where(F.col("n_refused") > 0)
     )
+
+
+def _trailing_totals(daily: DataFrame, n_days: int) -> DataFrame:
+    """Each video's `popularity` in the `n_days` before every `view_day` on which it has any.
+
+    A day's count enters the total once and leaves it once, so it is not copied into every window.
+    """
+    enters_and_leaves = F.array(
+        F.struct(F.date_add("view_day", 1).alias("since"), F.col("n_views").alias("change")),
+        F.struct(F.date_add("view_day", n_days + 1).alias("since"), (-F.col("n_views")).alias("change")),
+    )
+    timeline = Window.partitionBy("content_id", "category_id").orderBy("since")
+    return (
+        daily.select("content_id", "category_id", F.inline(enters_and_leaves))
+        .withColumns({"popularity": F.sum("change").over(timeline), "until": F.lead("since").over(timeline)})
+        .where((F.col("popularity") > 0) & (F.col("until") > F.col("since")))
+        .withColumn("day_number", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until") - 1)))
+        .select("content_id", "category_id", F.date_from_unix_date("day_number").alias("view_day"), "popularity")
+    )

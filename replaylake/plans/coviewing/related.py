@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.components import connected_components
-from replaylake.operators.joins import join_summary, stack
-from replaylake.operators.overlaps import by_id, frequent_triples, overlapping_pairs, top_partners
+from replaylake.operators.joins import stack
+from replaylake.operators.overlaps import by_id, frequent_triples, overlapping_pairs
+from replaylake.operators.partners import top_partners
 from replaylake.plans.coviewing.audiences import audience_entries, audience_sizes
 from replaylake.session import materialize
 from replaylake.sources.snapshots import Source, open_site

@@ -14,7 +14,9 @@ from replaylake.sources.files import Folder
 from replaylake.sources.schema import TIME
 
 MIN_DELIVERIES = 3
-_ROWS_PER_TASK = 250_000
+# A delivery has one file per task, as far as these sizes allow.
+_FEWEST_ROWS_PER_FILE = 20_000
+_MOST_ROWS_PER_FILE = 250_000
 
 
 class Feed:
@@ -42,14 +44,15 @@ class Feed:
 
     def _cut(self, rows: DataFrame, arrival: str, min_deliveries: int) -> None:
         clock = microseconds(arrival) if rows.schema[arrival].dataType == TIME else F.col(arrival)
-        n_deliveries = max(min_deliveries, math.ceil(rows.count() / _ROWS_PER_TASK / parallelism(rows.sparkSession)))
+        n_rows, first, last = rows.agg(F.count("*"), F.min(clock), F.max(clock)).first()
+        n_files = min(parallelism(rows.sparkSession), 1 + n_rows // (min_deliveries * _FEWEST_ROWS_PER_FILE))
+        n_deliveries = max(min_deliveries, math.ceil(n_rows / (n_files * _MOST_ROWS_PER_FILE)))
         delivery = F.lit(0)
-        first, last = rows.agg(F.min(clock), F.max(clock)).first()
         if first != last:
             bucket = F.width_bucket(clock, F.lit(first), F.lit(last), F.lit(n_deliveries))
             delivery = F.least(bucket, F.lit(n_deliveries))
         attempt = f"cutting-{uuid.uuid4().hex}"
-        numbered = rows.withColumn("delivery", delivery).hint("rebalance", "delivery")
+        numbered = rows.repartition(n_files).withColumn("delivery", delivery)
         numbered.write.partitionBy("delivery").parquet(f"{self._folder.path}/{attempt}")
         self._folder.move(attempt, "waiting")
 

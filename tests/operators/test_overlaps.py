@@ -9,7 +9,8 @@ from math import prod
 import pytest
 from pyspark.sql import functions as F
 
-from replaylake.operators.overlaps import by_id, frequent_triples, overlapping_pairs, top_pairs, top_partners
+from replaylake.operators.overlaps import by_id, frequent_triples, overlapping_pairs, top_pairs
+from replaylake.operators.partners import top_partners
 from tests.support.compare import tuples
 
 
@@ -56,9 +57,9 @@ def test_top_pairs(spark, weighted):
 
 
 def test_top_pairs_finds_a_pair_outside_the_most_watched_videos(spark):
-    loners = [{video: 1} for video in range(40) for _ in range(6)]
-    histories = [*loners, {0: 1, 1: 1}, *[{100: 1, 101: 1}] * 3]
-    assert tuples(top_pairs(as_entries(spark, histories), 1, tolerance=0.08)) == [(100, 101, 3)]
+    loners = [{video: 1} for video in range(400) for _ in range(6)]
+    histories = [*loners, {0: 1, 1: 1}, *[{1000: 1, 1001: 1}] * 3]
+    assert tuples(top_pairs(as_entries(spark, histories), 1, tolerance=0.08)) == [(1000, 1001, 3)]
 
 
 @pytest.mark.parametrize("long_history", [2, 22, 100])
@@ -69,7 +70,7 @@ def test_top_partners(spark, long_history):
     for video in range(60):
         partners = [(-overlaps[min(video, other), max(video, other)], other) for other in range(0, 60, 2)]
         expected += [(video, place, other, -n) for place, (n, other) in enumerate(sorted(partners)[:3], 1) if n]
-    found = top_partners(as_entries(spark, histories), spark.range(0, 60, 2), 3, long_history=long_history)
+    found = top_partners(as_entries(spark, histories), spark.range(0, 60, 2), 3, long_history=long_history, most_per_tally=200)
     assert tuples(found, "content_id", "place", "other_id", "overlap") == expected
 
 
