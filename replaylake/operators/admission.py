@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import default_value, first_match, refusal_code
-from replaylake.operators.joins import join_summary, mark_known, stack
+from replaylake.operators.joins import mark_known, skew_join, stack
 from replaylake.operators.ordering import Order, number_rows
 from replaylake.sources.schema import TABLES, Table
 from replaylake.sources.snapshots import Snapshot
@@ -78,7 +78,7 @@ def refuse_taken(rows: DataFrame, columns: Sequence[str], stored: DataFrame, ord
         .where((F.col("n_claims") > 1) & F.col("first_turn").isNotNull())
     )
     taken = F.col("is_stored") | (turn != F.col("first_turn"))
-    joined = join_summary(rows, contested, columns, "left")
+    joined = skew_join(rows, contested, columns, "left")
     return refuse(joined, {outcome: taken}).drop("n_claims", "is_stored", "first_turn")
 
 
@@ -87,6 +87,11 @@ def settle(rows: DataFrame, outcome: str = "accepted") -> DataFrame:
     return rows.fillna({"outcome": outcome}).withColumn("code", refusal_code())
 
 
+def refused_requests(requests: DataFrame) -> DataFrame:
+    """The id and `outcome` of each request that a step refused. Payloads can hold secrets and are left out."""
+    return requests.where(~undecided()).select("request_id", "outcome")
+
+
 def require_all_accepted(decided: DataFrame) -> None:
     """Raise `BatchRefused`, with a count for each outcome, if any row was refused."""
     counts = dict(decided.where(~accepted()).groupBy("outcome").count().collect())

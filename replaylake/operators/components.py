@@ -7,8 +7,8 @@ edges, and its number of passes grows only with the logarithm of a chain's lengt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replaylake.operators.joins import join_summary
-from replaylake.session import materialize
+from replaylake.operators.joins import skew_join
+from replaylake.session import materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = materialize_as_table(edges.where(F.col("high") != F.col("low")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_as_table(_small_star(_large_star(edges)))
 
     members = edges.toDF("id", "component")
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
-    everyone = join_summary(members, sizes, "component").unionByName(sizes.withColumn("id", F.col("component")))
+    everyone = skew_join(members, sizes, "component").unionByName(sizes.withColumn("id", F.col("component")))
     return everyone.select("id", "component", "size")
 
 
@@ -34,13 +34,13 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on its lowest one."""
-    joined = join_summary(edges, _lowest_neighbours(edges, "low"), "low", "left")
+    joined = skew_join(edges, _lowest_neighbours(edges, "low"), "low", "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    joined = join_summary(edges, _lowest_neighbours(edges, "high"), "high")
+    joined = skew_join(edges, _lowest_neighbours(edges, "high"), "high")
     hung = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(hung.alias("high"), F.col("lowest").alias("low")).distinct()
 

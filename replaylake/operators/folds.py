@@ -90,8 +90,11 @@ def _settle_boundaries(sliced: DataFrame, key: str, new_walk: Callable[..., _Wal
         guess = {}
         for left, right in crossings:
             state = closings[left.slice]
-            guess[right.slice] = _rebase(state, openings[left.slice], guess[left.slice]) if left.slice in relays else state
-        unsettled = [left for left, _ in crossings if left.slice in relays and guess[left.slice] != openings[left.slice]]
+            if left.slice in relays:
+                state = _rebase(state, openings[left.slice], guess[left.slice])
+            guess[right.slice] = state
+        changed = {number for number in relays if guess[number] != openings[number]}
+        unsettled = [left for left, _ in crossings if left.slice in changed]
         openings = guess
     return openings
 

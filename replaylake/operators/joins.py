@@ -1,6 +1,5 @@
 """Joins in the shapes that adaptive execution can broadcast when small and split when skewed."""
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -13,21 +12,27 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate over `keys`. Null keys match each other, as they do in a grouping.
+def skew_join(
+    rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner", *, nulls_match: bool = False
+) -> DataFrame:
+    """An inner or left join on `keys` in which adaptive execution can always split a hot key over many tasks.
 
-    A plain join would reuse the aggregate's partitioning, and Spark splits a hot key only where both
-    sides come straight from a shuffle. The null-safe comparison gives the summary a shuffle of its own.
+    Spark splits a hot key only if both sides come straight from a shuffle and no later step counts on the
+    join's partitioning. With a plain join, that fails next to any aggregate on the same key. A null-safe
+    comparison is partitioned differently from aggregates, so this join neither borrows nor lends a shuffle.
     """
-    aliases = {key: f"summary_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
-    same_keys = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
-    return rows.join(summary.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+    keys = [keys] if isinstance(keys, str) else keys
+    aliases = {key: f"joined_{key}" for key in keys}
+    conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    if not nulls_match:
+        conditions += [F.col(column).isNotNull() for column in (*aliases, *aliases.values())]
+    return rows.join(other.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
 def mark_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: whether `column` is among `ids`, a single column that holds no value twice."""
-    listed = ids.toDF(column).where(F.col(column).isNotNull()).withColumn(flag, F.lit(True))
-    return join_summary(rows, listed, column, "left").withColumn(flag, F.col(flag).isNotNull())
+    listed = ids.toDF(column).withColumn(flag, F.lit(True))
+    return skew_join(rows, listed, column, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def with_counts(rows: DataFrame, key: str, counted: Mapping[str, DataFrame], only: Column | None = None) -> DataFrame:
@@ -36,12 +41,23 @@ def with_counts(rows: DataFrame, key: str, counted: Mapping[str, DataFrame], onl
     Rows for which `only` does not hold get 0.
     """
     wanted = (rows if only is None else rows.where(only)).select(key)
-    tagged = stack(frame.select(key, F.lit(name).alias("counted")) for name, frame in counted.items())
-    tagged = tagged.join(wanted, key, "left_semi")
-    counts = tagged.groupBy(key).agg(*(F.count_if(F.col("counted") == name).alias(name) for name in counted))
+    counts = skew_join(_tagged(counted, key), wanted, key, "left_semi").groupBy(key).agg(*_counts(counted))
     return rows.join(counts, key, "left").fillna(0, list(counted))
 
 
+def count_rows(counted: Mapping[str, DataFrame]) -> DataFrame:
+    """A single row with one column per entry of `counted`: that frame's number of rows."""
+    return _tagged(counted).agg(*_counts(counted))
+
+
 def of_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     """The rows whose `user_id` is in `users`, or all rows if no users are named."""
-    return rows if users is None else rows.join(users.select("user_id"), "user_id", "left_semi")
+    return rows if users is None else skew_join(rows, users.select("user_id"), "user_id", "left_semi")
+
+
+def _tagged(frames: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    return stack(frame.select(*columns, F.lit(name).alias("counted")) for name, frame in frames.items())
+
+
+def _counts(names: Iterable[str]) -> list[Column]:
+    return [F.count_if(F.col("counted") == name).alias(name) for name in names]

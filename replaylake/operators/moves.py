@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.operators.admission import refuse, refuse_taken
-from replaylake.operators.joins import mark_known
+from replaylake.operators.joins import mark_known, skew_join
 from replaylake.sources.schema import ARCHIVED_VIDEOS, VIDEO_LINK_TABLES, VIDEOS, Table
 from replaylake.sources.snapshots import Snapshot
 
@@ -32,7 +32,7 @@ def movable(tables: Tables, direction: Direction) -> DataFrame:
 
 def episodes_of(tables: Tables, shows: DataFrame, direction: Direction) -> DataFrame:
     """The distinct `content_id`s that `shows` link to on the side that `direction` starts from."""
-    links = tables["episodes"].join(shows, "show_id", "left_semi")
+    links = skew_join(tables["episodes"], shows, "show_id", "left_semi")
     return links.select(F.col(direction.origin.id_column).alias("content_id")).distinct()
 
 

@@ -7,13 +7,14 @@ Each slice is worked on alone, and only a group's totals cross from one slice to
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from replaylake.operators.joins import join_summary
+from replaylake.operators.joins import skew_join
 from replaylake.session import materialize
 
 Order = Sequence[Column | str]
+Named = Mapping[str, Column]
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, place: str = "place") -> DataFrame:
@@ -47,8 +48,8 @@ def look_back(
     keys: Sequence[str],
     order: Order,
     *,
-    sums: Mapping[str, Column] | None = None,
-    latest: Mapping[str, Column] | None = None,
+    sums: Named | None = None,
+    latest: Named | None = None,
 ) -> DataFrame:
     """Add columns that describe the rows before each row in its group, the row itself left out.
 
@@ -57,40 +58,18 @@ def look_back(
     """
     sums, latest = sums or {}, latest or {}
     sliced = sorted_slices(rows, [*keys, *order])
-
-    def over_earlier_rows(values: Mapping[str, Column], group: Sequence[str], position: str) -> dict[str, Column]:
-        earlier = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-        return {
-            name: (F.sum(value) if name in sums else F.last(value, ignorenulls=True)).over(earlier)
-            for name, value in values.items()
-        }
-
-    values = {**sums, **latest}
     n_slices = count_slices(sliced)
-    in_slice = sliced.repartitionById(n_slices, "slice").withColumns(over_earlier_rows(values, [*keys, "slice"], "position"))
-    in_slice = in_slice.withColumns({name: F.zeroifnull(name) for name in sums})
-    if n_slices == 1:
-        return in_slice.drop("slice", "position")
-
-    slice_totals = sliced.groupBy(*keys, "slice").agg(
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-        *(F.max_by(value, F.when(value.isNotNull(), F.col("position"))).alias(name) for name, value in latest.items()),
-    )
-    from_earlier_slices = over_earlier_rows({name: F.col(name) for name in values}, keys, "slice")
-    carried = slice_totals.select(
-        *keys,
-        "slice",
-        F.struct(*(value.alias(name) for name, value in from_earlier_slices.items())).alias("carried"),
-        (F.row_number().over(Window.partitionBy(*keys).orderBy("slice")) > 1).alias("continues"),
-    )
-    # Only the first group of a slice can have begun earlier, so this is at most one row per slice.
-    carried = F.broadcast(carried.where("continues").drop("continues"))
-    return (
-        join_summary(in_slice, carried, [*keys, "slice"], "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"carried.{name}") for name in sums})
-        .withColumns({name: F.coalesce(name, f"carried.{name}") for name in latest})
-        .drop("slice", "position", "carried")
-    )
+    in_slice = Window.partitionBy(*keys, "slice").orderBy("position")
+    result = sliced.repartitionById(n_slices, "slice").withColumns(_over_earlier_rows(in_slice, sums, latest))
+    if n_slices > 1:
+        # Only the first group of a slice can have begun earlier, so this is at most one row per slice.
+        carried = F.broadcast(_carried_into_slices(sliced, keys, sums, latest))
+        result = (
+            skew_join(result, carried, [*keys, "slice"], "left", nulls_match=True)
+            .withColumns({name: F.col(name) + F.zeroifnull(f"carried.{name}") for name in sums})
+            .withColumns({name: F.coalesce(name, f"carried.{name}") for name in latest})
+        )
+    return result.drop("slice", "position", "carried")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -106,4 +85,27 @@ def with_place(rows: DataFrame, column: str, *, descending: bool) -> DataFrame:
     rows = materialize(rows)
     ties = rows.groupBy(column).agg(F.count("*").alias("n_tied"))
     ahead = look_back(ties, [], [F.desc(column) if descending else column], sums={"n_ahead": F.col("n_tied")})
-    return join_summary(rows, ahead.select(column, (F.col("n_ahead") + 1).alias("place")), column)
+    return skew_join(rows, ahead.select(column, (F.col("n_ahead") + 1).alias("place")), column, nulls_match=True)
+
+
+def _over_earlier_rows(window: WindowSpec, sums: Named, latest: Named) -> dict[str, Column]:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        **{name: F.zeroifnull(F.sum(value).over(earlier)) for name, value in sums.items()},
+        **{name: F.last(value, ignorenulls=True).over(earlier) for name, value in latest.items()},
+    }
+
+
+def _carried_into_slices(sliced: DataFrame, keys: Sequence[str], sums: Named, latest: Named) -> DataFrame:
+    """For each group that continues in a `slice`, what it has `carried` over from its earlier slices."""
+    totals = sliced.groupBy(*keys, "slice").agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max_by(value, F.when(value.isNotNull(), F.col("position"))).alias(name) for name, value in latest.items()),
+    )
+    group = Window.partitionBy(*keys).orderBy("slice")
+    before = _over_earlier_rows(group, {name: F.col(name) for name in sums}, {name: F.col(name) for name in latest})
+    return (
+        totals.withColumns({**before, "continues": F.row_number().over(group) > 1})
+        .where("continues")
+        .select(*keys, "slice", F.struct(*before).alias("carried"))
+    )

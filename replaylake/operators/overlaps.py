@@ -1,7 +1,7 @@
 """Exact overlaps between the audiences of videos, without pairing up everything each user watched.
 
-All functions take `entries`: one row per `user_id` and `content_id`, with a `weight`. The overlap of two
-videos is the sum, over their common viewers, of the product of the two weights. With weights of 1 it is
+All functions take materialized `entries`: one row per `user_id` and `content_id`, with a `weight`. The overlap
+of two videos is the sum, over their common viewers, of the product of the two weights. With weights of 1 it is
 the number of common viewers.
 
 A history of n videos holds n * n pairs, so the longest histories cause most of the work. As in prefix
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import holds
-from replaylake.operators.joins import join_summary
-from replaylake.session import materialize, spread
+from replaylake.operators.joins import skew_join
+from replaylake.session import materialize, tasks_for
 
 # Longer histories are set aside whenever possible, and otherwise split into tiles of about this size.
 LONG_HISTORY = 512
@@ -54,7 +54,7 @@ def overlapping_pairs(
 
     # `reach` is the most that an entry can add to any overlap, and `potential` its sum over a video.
     histories = entries.groupBy("user_id").agg(F.count("*").alias("length"), F.max("weight").alias("heaviest"))
-    rows = join_summary(entries, histories, "user_id").withColumns(
+    rows = skew_join(entries, histories, "user_id").withColumns(
         {"reach": F.col("weight") * F.col("heaviest"), "tier": F.floor(F.log2("length") * _TIERS_PER_DOUBLING)}
     )
     video = Window.partitionBy("content_id")
@@ -70,7 +70,7 @@ def overlapping_pairs(
         .where(F.col("potential") >= min_overlap)
         .drop("reach")
     )
-    rows = materialize(join_summary(rows, tiers, ["content_id", "tier"]).drop("heaviest", "tier", "reach"))
+    rows = materialize(skew_join(rows, tiers, ["content_id", "tier"]).drop("heaviest", "tier", "reach"))
 
     in_order = F.col("content_id") < F.col("other_id")
     if ties_up_to is None:
@@ -85,7 +85,7 @@ def overlapping_pairs(
         .where(F.col("overlap") >= F.col("least_overlap"))
     )
     return (
-        join_summary(candidates, rows.where("aside"), "content_id", "left")
+        skew_join(candidates, rows.where("aside"), "content_id", "left")
         .join(partners, ["user_id", "other_id"], "left")
         .groupBy(*candidates.columns)
         .agg(_overlap("overlap_aside"), F.max("reach_aside").alias("reach_aside"))
@@ -104,11 +104,13 @@ def top_pairs(entries: DataFrame, k: int, *, tolerance: float = 0) -> DataFrame:
     """
     videos = materialize(
         entries.groupBy("content_id").agg(
-            F.sum("weight").alias("total"), F.max("weight").alias("heaviest"), F.sum(F.col("weight") ** 2).alias("volume")
+            F.sum("weight").alias("total"),
+            F.max("weight").alias("heaviest"),
+            F.sum(F.col("weight") ** 2).alias("volume"),
         )
     )
     leaders = F.broadcast(videos.orderBy(F.desc("volume"), "content_id").limit(k + _LEADERS).select("content_id"))
-    leading = spread(entries.join(leaders, "content_id"), "user_id")
+    leading = entries.join(leaders, "content_id").repartition(tasks_for(entries), "user_id")
     among_leaders = (
         leading.join(_as_partners(leading), "user_id")
         .where(F.col("content_id") < F.col("other_id"))
@@ -125,7 +127,7 @@ def top_pairs(entries: DataFrame, k: int, *, tolerance: float = 0) -> DataFrame:
     contenders = videos.where(F.col("total") * videos.agg(F.max("heaviest")).scalar() >= min_overlap)
     if contenders.join(leaders, "content_id", "left_anti").isEmpty():
         return known
-    contending = materialize(entries.join(contenders, "content_id", "left_semi"))
+    contending = materialize(skew_join(entries, contenders, "content_id", "left_semi"))
     others = overlapping_pairs(contending, min_overlap, ties_up_to=ties_up_to)
     return _best(known.unionByName(by_id(others)).distinct(), k)
 
@@ -138,16 +140,16 @@ def frequent_triples(entries: DataFrame, pairs: DataFrame, min_overlap: int) ->
     """
     links = pairs.select(*_PAIR)
     triangles = (
-        spread(links, *_PAIR)
-        .join(links.toDF("other_id", "third_id"), "other_id")
+        links.repartition(tasks_for(entries), *_PAIR)
+        .transform(skew_join, links.toDF("other_id", "third_id"), "other_id")
         .join(links.toDF("content_id", "third_id"), ["content_id", "third_id"], "left_semi")
     )
     viewers = entries.select("user_id", "content_id")
     return (
-        spread(viewers, "user_id", "content_id")
-        .join(links, "content_id")
+        viewers.repartition(tasks_for(entries), "user_id", "content_id")
+        .transform(skew_join, links, "content_id")
         .join(viewers.toDF("user_id", "other_id"), ["user_id", "other_id"], "left_semi")
-        .join(materialize(triangles), list(_PAIR))
+        .transform(skew_join, materialize(triangles), _PAIR)
         .join(viewers.toDF("user_id", "third_id"), ["user_id", "third_id"], "left_semi")
         .groupBy(*_PAIR, "third_id")
         .agg(F.count("*").alias("overlap"))
@@ -176,6 +178,6 @@ def _as_partners(rows: DataFrame, *extra: Column) -> DataFrame:
 def _meet(probes: DataFrame, partners: DataFrame, tile_size: int) -> DataFrame:
     """Bring each probe together with the partners of its user, a tile of the history per join key."""
     n_tiles = F.ceil(F.col("length") / tile_size)
-    probes = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    copies = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     partners = partners.withColumn("tile", F.pmod(F.xxhash64("other_id"), n_tiles)).drop("length")
-    return spread(probes, "user_id", "tile").join(partners, ["user_id", "tile"])
+    return copies.repartition(tasks_for(probes), "user_id", "tile").join(partners, ["user_id", "tile"])

@@ -12,10 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replaylake.operators.joins import join_summary
+from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import top_per_group
 from replaylake.operators.overlaps import LONG_HISTORY
-from replaylake.session import materialize, spread
+from replaylake.session import materialize, tasks_for
 
 # A video whose viewers' histories hold more ids than this is tallied in parts.
 MOST_PER_TALLY = 500_000
@@ -41,41 +41,39 @@ def top_partners(
     same viewers have the same best partners among them, so one video finds those for all.
     """
     entries = entries.select("user_id", "content_id")
-    partners = entries.join(partner_ids.toDF("content_id"), "content_id", "left_semi").select("user_id", "content_id")
-    partners = partners.withColumnRenamed("content_id", "other_id")
+    partners = skew_join(entries.toDF("user_id", "other_id"), partner_ids.toDF("other_id"), "other_id")
     histories = materialize(partners.groupBy("user_id").agg(F.count("*").alias("length")))
     tiles = (
-        join_summary(partners, histories, "user_id")
+        skew_join(partners, histories, "user_id")
         .groupBy("user_id", F.pmod(F.xxhash64("other_id"), F.ceil(F.col("length") / long_history)).alias("tile"))
         .agg(F.collect_list("other_id").alias("other_ids"))
     )
     # A video is its own best partner, so one more is kept until the end.
-    best_of = partial(_best_partners, tiles=tiles, k=k + 1, most_per_tally=most_per_tally)
-    viewers = join_summary(entries, histories, "user_id").withColumn("aside", F.lit(False))
-
-    long = histories.where(F.col("length") > long_history)
-    if long.isEmpty():
-        overlaps = _added_up(best_of(viewers))
-    else:
-        longest = top_per_group(viewers.where(F.col("length") > long_history), ["content_id"], [F.desc("length"), "user_id"], _MOST_SET_ASIDE)
-        aside = materialize(longest.drop("place"))
-        others = viewers.join(aside, ["user_id", "content_id"], "left_anti")
-        candidates = best_of(others.unionByName(aside.withColumn("aside", F.lit(True))))
-
-        viewer_sets = aside.groupBy("content_id").agg(F.sort_array(F.collect_list("user_id")).alias("viewers"))
-        examples = viewer_sets.groupBy("viewers").agg(F.min("content_id").alias("content_id"))
-        shared = _strongest(_added_up(best_of(aside.join(examples, "content_id", "left_semi"))), k + 1)
-        shared = shared.join(examples, "content_id").select("viewers", "other_id", F.lit(0).alias("overlap"))
-        candidates = _added_up(candidates.unionByName(join_summary(viewer_sets, shared, "viewers").drop("viewers")))
-
-        found = partners.join(long, "user_id", "left_semi").withColumn("found", F.lit(True))
-        overlaps = (
-            join_summary(candidates, aside, "content_id", "left")
-            .join(found, ["user_id", "other_id"], "left")
-            .groupBy(*_PAIR)
-            .agg((F.max("overlap") + F.count("found")).alias("overlap"))
-        )
-    return _strongest(overlaps.where(F.col("content_id") != F.col("other_id")), k)
+    best_of = partial(_best_partners, tiles=tiles, k=k + 1, most_per_tally=most_per_tally, n_tasks=tasks_for(entries))
+    viewers = skew_join(entries, histories, "user_id").withColumn("aside", F.lit(False))
+    is_other, is_long = F.col("content_id") != F.col("other_id"), F.col("length") > long_history
+    if histories.where(is_long).isEmpty():
+        return _strongest(_added_up(best_of(viewers)).where(is_other), k)
+
+    longest_first = [F.desc("length"), "user_id"]
+    aside = materialize(top_per_group(viewers.where(is_long), ["content_id"], longest_first, _MOST_SET_ASIDE))
+    others = viewers.join(aside, ["user_id", "content_id"], "left_anti")
+    tallied = best_of(stack([others, aside.withColumn("aside", F.lit(True))]))
+
+    viewer_sets = aside.groupBy("content_id").agg(F.sort_array(F.collect_list("user_id")).alias("viewers"))
+    examples = viewer_sets.groupBy("viewers").agg(F.min("content_id").alias("content_id"))
+    shared = _strongest(_added_up(best_of(aside.join(examples, "content_id", "left_semi"))), k + 1)
+    shared = shared.join(examples, "content_id").select("viewers", "other_id", F.lit(0).alias("overlap"))
+
+    found = skew_join(partners, histories.where(is_long), "user_id", "left_semi").withColumn("found", F.lit(True))
+    overlaps = (
+        _added_up(stack([tallied, skew_join(viewer_sets, shared, "viewers")]))
+        .transform(skew_join, aside, "content_id", "left")
+        .join(found, ["user_id", "other_id"], "left")
+        .groupBy(*_PAIR)
+        .agg((F.max("overlap") + F.count("found")).alias("overlap"))
+    )
+    return _strongest(overlaps.where(is_other), k)
 
 
 def _added_up(overlaps: DataFrame) -> DataFrame:
@@ -86,17 +84,18 @@ def _strongest(overlaps: DataFrame, k: int) -> DataFrame:
     return top_per_group(overlaps, ["content_id"], [F.desc("overlap"), "other_id"], k)
 
 
-def _best_partners(viewers: DataFrame, tiles: DataFrame, k: int, most_per_tally: int) -> DataFrame:
+def _best_partners(viewers: DataFrame, tiles: DataFrame, k: int, most_per_tally: int, n_tasks: int) -> DataFrame:
     """The partners that can be among a video's best `k`, with their `overlap` in the viewers not set `aside`.
 
     A video that is tallied in parts has a row per part and partner.
     """
-    n_ids = F.sum(F.when(~F.col("aside"), F.col("length")))
-    videos = viewers.groupBy("content_id").agg(F.count_if("aside").alias("n_aside"), F.ceil(n_ids / most_per_tally).alias("n_parts"))
-    probes = join_summary(viewers.where(~F.col("aside")), videos, "content_id")
-    received = join_summary(probes, tiles, "user_id")
+    n_parts = F.ceil(F.sum(F.when(~F.col("aside"), F.col("length"))) / most_per_tally)
+    videos = viewers.groupBy("content_id").agg(F.count_if("aside").alias("n_aside"), n_parts.alias("n_parts"))
+    probes = skew_join(viewers.where(~F.col("aside")), videos, "content_id")
     return (
-        spread(received.withColumn("part", F.pmod(F.xxhash64("user_id", "tile"), "n_parts")), "content_id", "part")
+        skew_join(probes, tiles, "user_id")
+        .withColumn("part", F.pmod(F.xxhash64("user_id", "tile"), "n_parts"))
+        .repartition(n_tasks, "content_id", "part")
         .groupBy("content_id", "part", "n_parts", "n_aside")
         .agg(F.flatten(F.collect_list("other_ids")).alias("other_ids"))
         .mapInArrow(partial(_tally, k), "content_id long, other_id long, overlap long")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import holds
-from replaylake.operators.joins import join_summary
+from replaylake.operators.joins import skew_join
 from replaylake.operators.ordering import top_per_group
 from replaylake.policy import FAVOURITE_QUOTA
 from replaylake.session import materialize
@@ -46,7 +46,7 @@ def apply_quota(
     first_refused = leading.where(F.col("place") == room + 1).select("user_id", turn.alias("first_refused"))
 
     return (
-        join_summary(favourites, materialize(first_refused), "user_id", "left")
+        skew_join(favourites, materialize(first_refused), "user_id", "left")
         .withColumn("over_quota", holds(eligible & (turn >= F.col("first_refused"))))
         .drop("serial", "first_refused")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from replaylake.functions.rules import holds
 from replaylake.functions.times import DAY, MICROSECOND, day_of, microseconds, midnight_of
 from replaylake.operators.folds import State, Step, fold_in_order
-from replaylake.operators.joins import join_summary, stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import top_per_group
 from replaylake.policy import RATE_LIMIT, RATE_PERIOD
 from replaylake.session import materialize
@@ -49,14 +49,13 @@ def apply_rate_limit(
         .agg(F.collect_list("view_id").alias("first_ids"), F.sum("n_stored").alias("n_stored"))
         .withColumns({"clock": microseconds("viewed_at"), "n_attempts": F.size("first_ids")})
     )
-    walked = fold_in_order(
-        instants, "user_id", ["clock"], _admit(limit, period), "n_before long", reads=["clock", "n_stored", "n_attempts"]
-    )
+    needed = ["clock", "n_stored", "n_attempts"]
+    walked = fold_in_order(instants, "user_id", ["clock"], _admit(limit, period), "n_before long", reads=needed)
 
     room = F.greatest(limit - F.col("n_before"), F.lit(0))
     n_ahead = sum(holds(F.get("first_ids", n) < F.col("view_id")).cast("int") for n in range(limit))
     return (
-        join_summary(attempts, materialize(walked.select(*_INSTANT, "first_ids", "n_before")), _INSTANT, "left")
+        skew_join(attempts, materialize(walked.select(*_INSTANT, "first_ids", "n_before")), _INSTANT, "left")
         .withColumn("n_recent", F.zeroifnull(F.when(subject, F.col("n_before") + F.least(n_ahead, room))))
         .withColumn("over_limit", F.col("n_recent") >= limit)
         .drop("first_ids", "n_before")

@@ -16,7 +16,7 @@ from replaylake.operators.admission import (
     undecided,
 )
 from replaylake.operators.catalogue import catalogue_rows
-from replaylake.operators.joins import join_summary
+from replaylake.operators.joins import skew_join
 from replaylake.operators.quota import apply_quota, favourites_held
 from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.session import materialize
@@ -65,7 +65,7 @@ def decide_updates(changes: DataFrame, table: Table, site: Snapshot, now: dateti
         own_id = F.col(table.id_column)
         holders = site[table.name].groupBy(*columns).agg(F.min(own_id).alias("lowest"), F.max(own_id).alias("highest"))
         held_by_another = (F.col("lowest") != own_id) | (F.col("highest") != own_id)
-        rows = refuse(join_summary(rows, holders, columns, "left"), {f"{rule}_taken": held_by_another})
+        rows = refuse(skew_join(rows, holders, columns, "left"), {f"{rule}_taken": held_by_another})
         rows = refuse_taken(materialize(rows.drop("lowest", "highest")), columns, no_rows, key, f"{rule}_taken")
     return settle(rows).select(*table.columns, "outcome", "code")
 

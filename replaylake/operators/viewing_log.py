@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.links import content_id
+from replaylake.operators.joins import skew_join
 
 
 def distinct_viewings(viewings: DataFrame, *columns: str) -> DataFrame:
@@ -34,5 +35,5 @@ def drop_watched(offers: DataFrame, viewings: DataFrame, video_column: str, offe
 
     `offered` lists the videos that can occur, so that the rest of the log is not shuffled by user.
     """
-    seen = viewings.withColumn("content_id", content_id()).join(offered, video_column, "left_semi")
+    seen = skew_join(viewings.withColumn("content_id", content_id()), offered, video_column, "left_semi")
     return offers.join(seen.select("user_id", video_column).distinct(), ["user_id", video_column], "left_anti")

@@ -5,10 +5,11 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from replaylake.functions.records import one_row_each
 from replaylake.functions.rules import holds
 from replaylake.functions.times import DAY, at, day_of, days_from, midnight_of, period_number
 from replaylake.operators.catalogue import catalogue, dated_episodes
-from replaylake.operators.joins import stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import look_back, number_rows
 from replaylake.operators.viewing_log import distinct_viewings, watched
 from replaylake.policy import FIRST_DAY, NOW
@@ -35,7 +36,7 @@ def viewing_sessions(spark: SparkSession, source: Source, *, gap: timedelta = ti
         .select("user_id", "period", F.count_if("opens_session").over(in_time_order).cast("int").alias("session_no"))
     )
     return (
-        viewings.join(periods, ["user_id", "period"])
+        skew_join(viewings, periods, ["user_id", "period"])
         .groupBy("user_id", "session_no")
         .agg(
             F.min("viewed_at").alias("started_at"),
@@ -57,14 +58,10 @@ def peak_concurrent_viewings(
     site = open_site(spark, source)
     lengths = catalogue(site).where(F.col("duration_min") > 0).select("content_id", "duration_min")
     ends_at = F.col("viewed_at") + F.make_dt_interval(mins="duration_min")
-    start_and_end = F.array(
-        F.struct(F.col("viewed_at").alias("instant"), F.lit(1).alias("change")),
-        F.struct(ends_at.alias("instant"), F.lit(-1).alias("change")),
-    )
     changes = (
         distinct_viewings(site["viewings"].where(F.col("viewed_at") < at(now.date())), "content_id", "viewed_at")
-        .join(lengths, "content_id")
-        .select(F.inline(start_and_end))
+        .transform(skew_join, lengths, "content_id")
+        .select(one_row_each({"instant": F.col("viewed_at"), "change": 1}, {"instant": ends_at, "change": -1}))
         .where(F.col("instant") < at(now.date()))
     )
     days = spark.range(1).select(F.explode(days_from(first_day, now.date() - DAY)).alias("day"))
@@ -87,10 +84,11 @@ def episode_retention(spark: SparkSession, source: Source) -> DataFrame:
     site = open_site(spark, source)
     episodes = number_rows(dated_episodes(site), ["show_id"], ["released_at", "content_id"], "episode_no")
     episodes = episodes.select("show_id", F.col("episode_no").cast("int"), "content_id")
+    # One user's part of one show: never more rows than the show has episodes.
     progress = Window.partitionBy("show_id", "user_id").orderBy("episode_no")
     audiences = (
         watched(site["viewings"])
-        .join(episodes, "content_id")
+        .transform(skew_join, episodes, "content_id")
         .withColumn("saw_previous", F.lag("episode_no").over(progress) == F.col("episode_no") - 1)
         .withColumn("saw_all", F.row_number().over(progress) == F.col("episode_no"))
         .groupBy("show_id", "episode_no")

@@ -39,8 +39,7 @@ def merge_daily_view_counts(
     for arrival_day, last_arrival, view_days in sorted(calendar.collect()):
         added = arrivals.where(F.col("arrival_day") == arrival_day)
         merged = (
-            stored[_TABLE]
-            .where(F.col("view_day").isin(view_days))
+            stored.on_days(_TABLE, view_days)
             .unionByName(added.select(*_CELL, "n_views", F.col("n_views").alias("n_merged")))
             .groupBy(*_CELL)
             .agg(F.sum("n_views").alias("n_views"), F.sum("n_merged").alias("n_merged"))

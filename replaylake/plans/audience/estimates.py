@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from replaylake.functions.links import content_id
 from replaylake.functions.times import following_days, seconds_between
 from replaylake.operators.catalogue import catalogue, content_categories
-from replaylake.operators.joins import join_summary
+from replaylake.operators.joins import skew_join
 from replaylake.policy import FIRST_DAY, NOW, POPULARITY_PERIOD
 from replaylake.sources.snapshots import Source, open_site
 
@@ -34,7 +34,7 @@ def approx_trailing_reach(
         site.viewings_from(first_day, now.date())
         .where(F.col("user_id").isNotNull())
         .select("user_id", content_id(), "view_day")
-        .join(content_categories(site), "content_id")
+        .transform(skew_join, content_categories(site), "content_id")
         .groupBy("category_id", "view_day")
         .agg(F.hll_sketch_agg("user_id", sketch_bits).alias("viewers"))
     )
@@ -57,7 +57,7 @@ def approx_replay_delay(spark: SparkSession, source: Source, *, accuracy: int =
     viewings = site["viewings"].where(F.col("viewed_at") <= F.col("logged_at")).select(content_id(), "viewed_at")
     delay = seconds_between("released_at", "viewed_at")
     return (
-        join_summary(viewings, releases, "content_id")
+        skew_join(viewings, releases, "content_id")
         .where(F.col("released_at") <= F.col("viewed_at"))
         .groupBy("category_id")
         .agg(

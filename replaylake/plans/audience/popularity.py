@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from replaylake.functions.records import one_row_each
 from replaylake.functions.text import list_in_order
 from replaylake.functions.times import DAY, at, days_from
 from replaylake.operators.catalogue import content_categories
@@ -37,7 +38,8 @@ def popularity_backtest(
         .join(content_categories(site), "content_id")
     )
     cell = ["category_id", "view_day"]
-    trailing = _trailing_totals(daily, period.days).where(F.col("view_day").between(first_day + period, now.date() - DAY))
+    days_tested = first_day + period, now.date() - DAY
+    trailing = _trailing_totals(daily, period.days).where(F.col("view_day").between(*days_tested))
     lists = (
         top_per_group(trailing, cell, [F.desc("popularity"), "content_id"], k)
         .join(daily, [*cell, "content_id"], "left")
@@ -46,7 +48,7 @@ def popularity_backtest(
     )
     return (
         site["categories"]
-        .select("category_id", F.explode(days_from(first_day + period, now.date() - DAY)).alias("view_day"))
+        .select("category_id", F.explode(days_from(*days_tested)).alias("view_day"))
         .join(lists, cell, "left")
         .join(daily.groupBy(*cell).agg(F.sum("n_views").alias("n_views")), cell, "left")
         .select(*cell, F.coalesce("top_ids", F.array()).alias("top_ids"), "n_views", "n_hits")
@@ -80,13 +82,11 @@ def _trailing_totals(daily: DataFrame, n_days: int) -> DataFrame:
 
     A day's count enters the total once and leaves it once, so it is not copied into every window.
     """
-    enters_and_leaves = F.array(
-        F.struct(F.date_add("view_day", 1).alias("since"), F.col("n_views").alias("change")),
-        F.struct(F.date_add("view_day", n_days + 1).alias("since"), (-F.col("n_views")).alias("change")),
-    )
+    enters = {"since": F.date_add("view_day", 1), "change": F.col("n_views")}
+    leaves = {"since": F.date_add("view_day", n_days + 1), "change": -F.col("n_views")}
     timeline = Window.partitionBy("content_id", "category_id").orderBy("since")
     return (
-        daily.select("content_id", "category_id", F.inline(enters_and_leaves))
+        daily.select("content_id", "category_id", one_row_each(enters, leaves))
         .withColumns({"popularity": F.sum("change").over(timeline), "until": F.lead("since").over(timeline)})
         .where((F.col("popularity") > 0) & (F.col("until") > F.col("since")))
         .withColumn("day_number", F.explode(F.sequence(F.unix_date("since"), F.unix_date("until") - 1)))

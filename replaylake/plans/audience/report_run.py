@@ -42,7 +42,9 @@ def audience_report_run(
                 lambda: run.write("coviewed_pairs", coviewed_pairs(spark, site)),
             ],
         )
-    return stack(
-        run[name].agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"), F.zeroifnull(F.sum(column)).alias("total"))
-        for name, column in _TOTALLED.items()
-    )
+    return stack(_summary(name, run[name]) for name in _TOTALLED)
+
+
+def _summary(name: str, report: DataFrame) -> DataFrame:
+    total = F.zeroifnull(F.sum(_TOTALLED[name]))
+    return report.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"), total.alias("total"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.links import content_id
 from replaylake.operators.catalogue import catalogue_rows, content_categories, whereabouts
-from replaylake.operators.joins import join_summary, stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import with_place
 from replaylake.operators.viewing_log import distinct_viewings
 from replaylake.policy import NOW, POPULARITY_PERIOD
@@ -26,7 +26,7 @@ def category_views(
     links = site["video_categories"].withColumn("content_id", content_id())
     linked_as_live = F.col("video_id").isNotNull() & F.col("is_live")
     by_category = (
-        join_summary(links, recent.join(whereabouts(site), "content_id"), "content_id")
+        skew_join(links, recent.join(whereabouts(site), "content_id"), "content_id")
         .groupBy("category_id")
         .agg(F.sum(F.when(linked_as_live, F.col("n_recent"))).alias("n_live"), F.sum("n_recent").alias("n_all"))
     )
@@ -34,7 +34,8 @@ def category_views(
         site["categories"]
         .join(by_category, "category_id", "left")
         .groupBy("category_name")
-        .agg(F.sum(F.zeroifnull("n_live")).alias("n_views"), F.sum(F.zeroifnull("n_all")).alias("n_views_with_archived"))
+        .agg(F.sum("n_live").alias("n_views"), F.sum("n_all").alias("n_views_with_archived"))
+        .fillna(0)
     )
     return with_place(by_name, "n_views", descending=True).orderBy("place", "category_name")
 
@@ -75,7 +76,7 @@ def country_gap(spark: SparkSession, source: Source, *, first: str = "France", s
     viewers = site["site_users"].where(country.isin(first, second)).select("user_id", (country == first).alias("first"))
     by_video = (
         site["viewings"]
-        .join(viewers, "user_id")
+        .transform(skew_join, viewers, "user_id")
         .groupBy(content_id())
         .agg(F.count_if("first").alias("n_first"), F.count_if(~F.col("first")).alias("n_second"))
     )
@@ -101,7 +102,7 @@ def audience_by_country_and_category(spark: SparkSession, source: Source) -> Dat
     links_and_any = stack([links, links.select("content_id").distinct()])
     cells = (
         distinct_viewings(site["viewings"], "user_id", "content_id")
-        .join(links_and_any, "content_id")
+        .transform(skew_join, links_and_any, "content_id")
         .groupBy("user_id", "category_id")
         .agg(F.count("*").alias("n_views"))
         .join(site["site_users"], "user_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.links import content_id
 from replaylake.operators.catalogue import catalogue_rows
-from replaylake.operators.joins import join_summary, mark_known
+from replaylake.operators.joins import mark_known, skew_join
 from replaylake.session import materialize
 from replaylake.sources.snapshots import Snapshot, Source, open_site
 
@@ -46,8 +46,8 @@ def breakout_episodes(spark: SparkSession, source: Source, *, factor: float = 2)
     return (
         _watched_episodes(site)
         .where(F.col("n_views") * F.col("n_episodes") >= factor * F.col("show_views"))
-        .join(site["shows"].select("show_id", F.col("title").alias("show_title")), "show_id")
-        .join(catalogue_rows(site), "content_id")
+        .transform(skew_join, site["shows"].select("show_id", F.col("title").alias("show_title")), "show_id")
+        .transform(skew_join, catalogue_rows(site), "content_id")
         .select("show_id", "show_title", "content_id", "title", "description", "n_views")
     )
 
@@ -69,7 +69,7 @@ def breakout_episodes_vs_others(spark: SparkSession, source: Source, *, factor:
 def _episode_views(site: Snapshot) -> DataFrame:
     """Every episode link with the `n_views` of its video, null if unwatched."""
     counts = views_per_video(site.spark, site).where(F.col("content_id").isNotNull())
-    return join_summary(site["episodes"].select("show_id", content_id()), counts, "content_id", "left")
+    return skew_join(site["episodes"].select("show_id", content_id()), counts, "content_id", "left")
 
 
 def _show_totals(episode_views: DataFrame) -> DataFrame:
@@ -81,4 +81,4 @@ def _show_totals(episode_views: DataFrame) -> DataFrame:
 def _watched_episodes(site: Snapshot) -> DataFrame:
     """The watched episode links, each with the totals of its show."""
     episode_views = materialize(_episode_views(site))
-    return join_summary(episode_views.where(F.col("n_views") > 0), _show_totals(episode_views), "show_id")
+    return skew_join(episode_views.where(F.col("n_views") > 0), _show_totals(episode_views), "show_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.rules import all_matches, dates_reversed, not_archivable, refusal_code, too_short, unreleased
 from replaylake.operators.catalogue import catalogue
-from replaylake.operators.joins import stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.viewing_log import distinct_viewings
 from replaylake.policy import NOW
 from replaylake.sources.schema import TABLES
@@ -38,7 +38,7 @@ def audit_replay_period(spark: SparkSession, source: Source) -> DataFrame:
     site = open_site(spark, source)
     return (
         distinct_viewings(site["viewings"].where(F.col("viewed_at").isNotNull()), "content_id", "viewed_at")
-        .join(catalogue(site), "content_id")
+        .transform(skew_join, catalogue(site), "content_id")
         .groupBy("content_id")
         .agg(
             F.count("*").alias("n_views"),

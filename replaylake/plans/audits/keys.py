@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.components import connected_components
-from replaylake.operators.joins import join_summary, stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.sources.schema import SITE_USERS, STORED_TABLES, Table
 from replaylake.sources.snapshots import Snapshot, Source, open_site
 
@@ -50,5 +50,5 @@ def _shared_values(site: Snapshot, table: Table, rule: str) -> DataFrame:
     columns = table.unique[rule]
     rows = site[table.name].select(F.col(table.id_column).alias("row_id"), *columns).dropna()
     groups = rows.groupBy(*columns).agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_rows"))
-    members = join_summary(rows, groups.where(F.col("n_rows") > 1), columns)
+    members = skew_join(rows, groups.where(F.col("n_rows") > 1), columns)
     return members.select(F.lit(rule).alias("rule"), "row_id", "first_id", "n_rows")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.links import bad_reference
+from replaylake.functions.records import one_row_each
 from replaylake.operators.joins import stack
 from replaylake.sources.schema import ENTITY_TABLES, STORED_TABLES, VIDEO_LINK_TABLES, Table
 from replaylake.sources.snapshots import Snapshot, Source, open_site
@@ -33,8 +34,7 @@ def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     Each table is read once for all its columns, and ids are counted before they are looked up.
     """
     site = open_site(spark, source)
-    children = (table for table in STORED_TABLES if any(field.parent for field in table.fields))
-    held = stack(_held_ids(site, table) for table in children)
+    held = stack(_held_ids(site, table) for table in STORED_TABLES if table.parents)
     existing = stack(
         site[table.name].select(F.lit(table.name).alias("parent"), F.col(table.id_column).alias("id"))
         for table in ENTITY_TABLES
@@ -48,10 +48,9 @@ def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _held_ids(site: Snapshot, table: Table) -> DataFrame:
-    ids = [
-        F.struct(F.lit(field.name).alias("column_name"), F.lit(field.parent).alias("parent"), F.col(field.name).alias("id"))
+    ids = (
+        {"table_name": table.name, "column_name": field.name, "parent": field.parent, "id": F.col(field.name)}
         for field in table.fields
         if field.parent
-    ]
-    rows = site[table.name].select(F.lit(table.name).alias("table_name"), F.inline(F.array(ids)))
-    return rows.where(F.col("id").isNotNull())
+    )
+    return site[table.name].select(one_row_each(*ids)).where(F.col("id").isNotNull())

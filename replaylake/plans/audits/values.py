@@ -1,10 +1,11 @@
 """Audits of single values. Each reads every table once and shuffles nothing."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replaylake.functions.records import one_row_each
 from replaylake.functions.rules import any_of, too_wide, unlisted
 from replaylake.operators.joins import stack
 from replaylake.sources.schema import ENTITY_TABLES, Field, Table
@@ -26,7 +27,7 @@ def audit_text_widths(spark: SparkSession, source: Source) -> DataFrame:
         open_site(spark, source),
         checked=lambda field: field.width is not None,
         wrong=too_wide,
-        details=lambda field: [F.length(field.name).alias("n_chars"), F.lit(field.width).alias("max_chars")],
+        details=lambda field: {"n_chars": F.length(field.name), "max_chars": field.width},
     )
 
 
@@ -36,7 +37,7 @@ def audit_allowed_values(spark: SparkSession, source: Source) -> DataFrame:
         open_site(spark, source),
         checked=lambda field: bool(field.allowed),
         wrong=unlisted,
-        details=lambda field: [F.col(field.name).alias("bad_value")],
+        details=lambda field: {"bad_value": F.col(field.name)},
     )
 
 
@@ -44,22 +45,15 @@ def _findings(
     site: Snapshot,
     checked: Callable[[Field], bool],
     wrong: Callable[[Field], Column],
-    details: Callable[[Field], Iterable[Column]] = lambda field: (),
+    details: Callable[[Field], dict] = lambda field: {},
 ) -> DataFrame:
     """One row for each value of a `checked` column that is `wrong`, with where it is and its `details`."""
 
     def of_table(table: Table) -> DataFrame:
         fields = [field for field in table.fields if checked(field)]
-        checks = [
-            F.struct(wrong(field).alias("wrong"), F.lit(field.name).alias("column_name"), *details(field))
-            for field in fields
-        ]
-        return (
-            site[table.name]
-            .where(any_of(wrong(field) for field in fields))
-            .select(F.lit(table.name).alias("table_name"), F.col(table.id_column).alias("row_id"), F.inline(F.array(checks)))
-            .where("wrong")
-            .drop("wrong")
-        )
+        row = {"table_name": table.name, "row_id": F.col(table.id_column)}
+        values = ({**row, "column_name": field.name, **details(field), "wrong": wrong(field)} for field in fields)
+        faulty_rows = site[table.name].where(any_of(map(wrong, fields)))
+        return faulty_rows.select(one_row_each(*values)).where("wrong").drop("wrong")
 
     return stack(of_table(table) for table in ENTITY_TABLES if any(map(checked, table.fields)))

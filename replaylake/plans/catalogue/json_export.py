@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from replaylake.functions.rules import first_match
 from replaylake.functions.text import video_json
 from replaylake.operators.catalogue import catalogue_rows
-from replaylake.operators.joins import join_summary
+from replaylake.operators.joins import skew_join
 from replaylake.sources.requests import requested_ids, requests_of
 from replaylake.sources.snapshots import Draft, Source, open_site
 
@@ -32,7 +32,7 @@ def video_json_lookup(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("n_found"), F.min(video_json()).alias("video_json"))
     )
     n_found = F.col("n_found")
-    return join_summary(requests_of(site, "get_video"), answers, "content_id", "left").select(
+    return skew_join(requests_of(site, "get_video"), answers, "content_id", "left").select(
         "request_id",
         "content_id",
         first_match({"not_found": n_found.isNull(), "ambiguous": n_found > 1}, "ok").alias("outcome"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.components import connected_components
-from replaylake.operators.joins import stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.overlaps import by_id, frequent_triples, overlapping_pairs
 from replaylake.operators.partners import top_partners
 from replaylake.plans.coviewing.audiences import audience_entries, audience_sizes
@@ -39,7 +39,7 @@ def approx_similar_audiences(
     """
     entries = audience_entries(open_site(spark, source))
     sizes = materialize(audience_sizes(entries).where(F.col("audience") >= min_audience))
-    pairs = overlapping_pairs(entries.join(sizes, "content_id", "left_semi"), 1, min_similarity=min_similarity)
+    pairs = overlapping_pairs(skew_join(entries, sizes, "content_id", "left_semi"), 1, min_similarity=min_similarity)
     sized = pairs.join(sizes, "content_id").join(sizes.toDF("other_id", "other_audience"), "other_id")
     similarity = F.col("overlap") / (F.col("audience") + F.col("other_audience") - F.col("overlap"))
     return by_id(sized).select("video1", "video2", similarity.alias("similarity"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import invalid
-from replaylake.operators.admission import assign_ids, refuse, refuse_taken, undecided
+from replaylake.operators.admission import assign_ids, refuse, refuse_taken, refused_requests, undecided
 from replaylake.operators.joins import stack
 from replaylake.policy import NOW
 from replaylake.session import materialize
@@ -31,9 +31,8 @@ def register_users(
     requests = materialize(requests)
 
     accounts = assign_ids(requests.where(undecided()), "user_id", site["site_users"], REQUEST_ORDER)
-    refused = requests.where(~undecided()).select("request_id", "outcome")
     with Draft(spark, output_dir, site) as draft:
-        draft.write_all({"refused_requests": refused}, append={"site_users": accounts})
+        draft.write_all({"refused_requests": refused_requests(requests)}, append={"site_users": accounts})
     return stack([accounts.withColumn("outcome", F.lit("accepted")), draft["refused_requests"]]).select(
         "request_id", "outcome", "user_id", "email", "registered_at", "newsletter"
     )

@@ -59,7 +59,7 @@ def load_consistent_site(
     """
     raw = open_site(spark, source)
     empty = with_empty_tables(raw, {table.name: table.schema for table in STORED_TABLES})
-    needs = TopologicalSorter({table.name: {field.parent for field in table.fields} - {None} for table in STORED_TABLES})
+    needs = TopologicalSorter({table.name: table.parents for table in STORED_TABLES})
     # An id that both video tables hold stays with the live video.
     needs.add("archived_videos", "videos")
     needs.prepare()
@@ -94,7 +94,8 @@ def repair_listed_values(
         changes = site[table.name].where(is_off).withColumns(corrected).select(*table.key, *corrected)
         decided = materialize(decide_updates(changes, table, site, now))
         _store_updates(decided, table, draft)
-        return decided.select(F.lit(table.name).alias("table_name"), F.col(table.id_column).alias("row_id"), "outcome", "code")
+        row_id = F.col(table.id_column).alias("row_id")
+        return decided.select(F.lit(table.name).alias("table_name"), row_id, "outcome", "code")
 
     tables = (table for table in ENTITY_TABLES if any(field.allowed for field in table.fields))
     with Draft(spark, output_dir, site) as draft:

@@ -27,7 +27,8 @@ def ingest_videos(
     site = open_site(spark, source)
     requests = _refuse_taken_ids(materialize(screen_additions(site, VIDEOS, now)), site)
     decided = _store(settle(requests), site, VIDEOS, output_dir, strict)
-    return decided.select("request_id", "outcome", "code", *if_accepted("title", "released_at", "expires_at", "multilingual"))
+    stored_values = if_accepted("title", "released_at", "expires_at", "multilingual")
+    return decided.select("request_id", "outcome", "code", *stored_values)
 
 
 def ingest_archived_videos(

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.links import bad_reference
 from replaylake.functions.rules import first_match
-from replaylake.operators.admission import accepted, refuse, refuse_unknown, require_all_accepted, settle, undecided
+from replaylake.operators.admission import (
+    accepted,
+    refuse,
+    refuse_unknown,
+    refused_requests,
+    require_all_accepted,
+    settle,
+    undecided,
+)
 from replaylake.operators.joins import stack
 from replaylake.operators.quota import apply_quota
 from replaylake.policy import FAVOURITE_QUOTA
@@ -66,7 +74,6 @@ def merge_subscriptions(spark: SparkSession, source: Source, output_dir: str | N
         .select(*SUBSCRIPTIONS.key, outcome.alias("outcome"), F.zeroifnull("n_requests").alias("n_requests"))
     )
     with Draft(spark, output_dir, site) as draft:
-        refused = requests.where(~undecided()).select("request_id", "outcome")
-        draft.write_all({"subscription_outcomes": pairs, "refused_requests": refused})
+        draft.write_all({"subscription_outcomes": pairs, "refused_requests": refused_requests(requests)})
         draft.write("subscriptions", draft["subscription_outcomes"].where(F.col("outcome").isin("added", "kept")))
     return draft["subscription_outcomes"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import dates_reversed, default_value, invalid
-from replaylake.operators.admission import refuse, refuse_unknown, undecided
+from replaylake.operators.admission import refuse, refuse_unknown, refused_requests, undecided
 from replaylake.operators.ordering import top_per_group
 from replaylake.policy import NOW
 from replaylake.session import materialize
@@ -40,7 +40,7 @@ def upsert_shows(
     kept = site["shows"].join(winners, "show_id", "left_anti").withColumn("outcome", F.lit("kept"))
     merged = materialize(submitted.unionByName(kept))
     with Draft(spark, output_dir, site) as draft:
-        draft.write_all({"shows": merged, "refused_requests": requests.where(~undecided()).select("request_id", "outcome")})
+        draft.write_all({"shows": merged, "refused_requests": refused_requests(requests)})
     return merged
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.functions.rules import refusal_code
+from replaylake.operators.admission import settle
 from replaylake.operators.folds import State, fold_in_order
 from replaylake.operators.joins import stack
 from replaylake.operators.ordering import top_per_group
@@ -29,19 +29,9 @@ def update_videos(
     requests = requests_of(site, "edit_video")
     stored = site["videos"].withColumnRenamed("video_id", "content_id")
     edited_ids = requested_ids(site, "edit_video", "content_id")
-    edits = read_payloads(requests.where(F.col("content_id").isNotNull()), VIDEO_ATTRIBUTES)
-    events = stack([as_events(stored.join(edited_ids, "content_id")), as_events(edits, "malformed")])
-
-    def step(video: State, event: dict) -> tuple:
-        if event["request_id"] is None:
-            video.update(video_of(event))
-            return None, values_of(video)
-        return apply_edit(video, event, now), values_of(video)
-
-    walked = fold_in_order(materialize(events), "content_id", REQUEST_ORDER, step, f"outcome string, video {VIDEO_STRUCT}")
-    walked = materialize(walked.where(F.col("outcome").isNotNull()).select("content_id", *REQUEST_ORDER, "outcome", "video"))
-    unaddressed = requests.where(F.col("content_id").isNull()).select("request_id", F.lit("unknown_video").alias("outcome"))
-    decided = stack([walked, unaddressed]).withColumn("code", refusal_code())
+    is_addressed = F.col("content_id").isNotNull()
+    walked = materialize(_walk_edits(stored.join(edited_ids, "content_id"), requests.where(is_addressed), now))
+    decided = settle(stack([walked, requests.where(~is_addressed).select("request_id")]), "unknown_video")
 
     final = top_per_group(walked.where(F.col("video").isNotNull()), ["content_id"], latest_first(), 1)
     videos = stored.join(edited_ids, "content_id", "left_anti").unionByName(final.select("content_id", "video.*"))
@@ -49,3 +39,17 @@ def update_videos(
     with Draft(spark, output_dir, site) as draft:
         draft.write_all({"videos": videos.withColumnRenamed("content_id", "video_id"), "refused_requests": refused})
     return decided.select("request_id", "outcome", "code", "video.title", "video.released_at", "video.expires_at")
+
+
+def _walk_edits(videos: DataFrame, requests: DataFrame, now: datetime) -> DataFrame:
+    """Each request's `outcome` and the `video` after it. A stored row has no request id, and so comes first."""
+
+    def step(video: State, event: dict) -> tuple:
+        if event["request_id"] is None:
+            video.update(video_of(event))
+            return None, None
+        return apply_edit(video, event, now), values_of(video)
+
+    events = materialize(stack([as_events(videos), as_events(read_payloads(requests, VIDEO_ATTRIBUTES), "malformed")]))
+    walked = fold_in_order(events, "content_id", REQUEST_ORDER, step, f"outcome string, video {VIDEO_STRUCT}")
+    return walked.where(F.col("request_id").isNotNull()).select("content_id", *REQUEST_ORDER, "outcome", "video")

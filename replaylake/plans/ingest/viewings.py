@@ -9,7 +9,7 @@ from replaylake.functions.links import bad_reference
 from replaylake.functions.rules import future_viewing
 from replaylake.functions.times import at, day_of
 from replaylake.operators.admission import accepted, refuse, refuse_unknown, require_all_accepted, settle, undecided
-from replaylake.operators.joins import stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.policy import LAST_RUN, RATE_PERIOD
 from replaylake.session import fresh_folder, materialize
@@ -64,21 +64,19 @@ def append_viewings(batch: DataFrame, log: Snapshot, output_dir: str) -> Snapsho
     touches are read, and no stored file changes. Viewings that the log has seen before are skipped.
     """
     touched = F.explode(F.array(day_of("viewed_at"), day_of(F.col("viewed_at") - RATE_PERIOD)))
-    days = [day for (day,) in batch.select(touched).distinct().collect()]
-    nearby = log.by_day("viewings").where(F.col("view_day").isin(days) | F.col("view_day").isNull())
+    nearby = log.on_days("viewings", [day for (day,) in batch.select(touched).distinct().collect()])
 
     seen = stack([nearby, log["refused_viewings"]]) if "refused_viewings" in log else nearby
     fresh = materialize(batch.distinct().join(seen.select("view_id"), "view_id", "left_anti"))
-    stored = nearby.join(fresh.select("user_id", touched.alias("view_day")).distinct(), ["user_id", "view_day"])
+    stored = skew_join(nearby, fresh.select("user_id", touched.alias("view_day")).distinct(), ["user_id", "view_day"])
     decided = settle(refuse(apply_rate_limit(fresh, stored=stored), {"rate_limit": F.col("over_limit")}))
+    added = {
+        "viewings": decided.where(accepted()),
+        "refused_viewings": _refused(decided),
+        "viewing_decisions": decided.select("view_id", "n_recent", accepted().alias("accepted"), "code", "logged_at"),
+    }
     with Draft(log.spark, output_dir, log, by_day=["viewings"]) as draft:
-        draft.write_all(
-            append={
-                "viewings": decided.where(accepted()),
-                "refused_viewings": _refused(decided),
-                "viewing_decisions": decided.select("view_id", "n_recent", accepted().alias("accepted"), "code", "logged_at"),
-            }
-        )
+        draft.write_all(append=added)
     return draft
 
 

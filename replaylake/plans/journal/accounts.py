@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from replaylake.functions.rules import holds
 from replaylake.operators.account_edits import apply_changes, as_changes, merge_changes, screen_edits
 from replaylake.operators.admission import assign_ids, refuse, refuse_taken, settle, undecided
-from replaylake.operators.joins import join_summary, stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.plans.ingest.accounts import screen_registrations
 from replaylake.session import materialize
 from replaylake.sources.requests import REQUEST_ORDER, requests_of, turn
@@ -40,7 +40,7 @@ def replay_accounts(site: Snapshot, now: datetime) -> AccountHistory:
     accounts = stack([stored, added.select(*SITE_USERS.columns, turn().alias("opened"))])
     openings = accounts.select("user_id", "opened")
     closings = (
-        deletions.join(openings, "user_id")
+        skew_join(deletions, openings, "user_id")
         .where(~holds(turn() < F.col("opened")))
         .groupBy("user_id")
         .agg(F.min(turn()).alias("closed"))
@@ -49,7 +49,8 @@ def replay_accounts(site: Snapshot, now: datetime) -> AccountHistory:
 
     edits = materialize(screen_edits(refuse_absent_users(requests_of(site, "edit_user"), lifetimes)))
     surviving = accounts.join(lifetimes.where(F.col("closed").isNotNull()), "user_id", "left_anti")
-    decided = [settle(registrations), settle(edits, "applied"), settle(refuse_absent_users(deletions, lifetimes), "deleted")]
+    deletions = refuse_absent_users(deletions, lifetimes)
+    decided = [settle(registrations), settle(edits, "applied"), settle(deletions, "deleted")]
     return AccountHistory(
         outcomes=stack(requests.select("request_id", "outcome") for requests in decided),
         site_users=apply_changes(surviving, merge_changes(as_changes(edits.where(undecided())))),
@@ -59,7 +60,7 @@ def replay_accounts(site: Snapshot, now: datetime) -> AccountHistory:
 
 def refuse_absent_users(requests: DataFrame, lifetimes: DataFrame) -> DataFrame:
     """Refuse the requests whose account does not exist when their turn comes."""
-    joined = join_summary(requests, lifetimes.withColumn("exists", F.lit(True)), "user_id", "left")
+    joined = skew_join(requests, lifetimes.withColumn("exists", F.lit(True)), "user_id", "left")
     absent = F.col("exists").isNull() | (turn() < F.col("opened")) | (turn() > F.col("closed"))
     return refuse(joined, {"unknown_user": absent}).drop("exists", "opened", "closed")
 
@@ -73,6 +74,6 @@ def _registrations(site: Snapshot, deletions: DataFrame, now: datetime) -> DataF
     requests = screen_registrations(site, now)
     for rule, columns in SITE_USERS.unique.items():
         freed = leaving.groupBy(*columns).agg(F.max("closed").alias("freed"))
-        requests = refuse(join_summary(requests, freed, columns, "left"), {f"{rule}_taken": turn() < F.col("freed")})
+        requests = refuse(skew_join(requests, freed, columns, "left"), {f"{rule}_taken": turn() < F.col("freed")})
         requests = refuse_taken(materialize(requests.drop("freed")), columns, staying, REQUEST_ORDER, f"{rule}_taken")
     return requests

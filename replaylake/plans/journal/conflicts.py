@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import holds
-from replaylake.session import materialize
+from replaylake.session import materialize, materialize_as_table
 
 
 def walk_until_consistent(
@@ -26,7 +26,7 @@ def walk_until_consistent(
     flagged = events.withColumn("blocked", F.lit(False))
     while True:
         walked = materialize(walk(flagged))
-        blocked = materialize(find_blocked(walked).select(*key))
+        blocked = materialize_as_table(find_blocked(walked).select(*key))
         either = blocked.unionByName(walked.where("blocked").select(*key))
         if either.groupBy(*key).count().where(F.col("count") == 1).isEmpty():
             return walked

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.admission import settle
-from replaylake.operators.joins import stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.plans.journal.accounts import replay_accounts
 from replaylake.plans.journal.shows import replay_shows
 from replaylake.plans.journal.subscriptions import replay_subscriptions
@@ -37,10 +37,10 @@ def replay_request_journal(
     )
 
     def without_deleted_users(rows: DataFrame) -> DataFrame:
-        return rows.join(accounts.deleted, "user_id", "left_anti")
+        return skew_join(rows, accounts.deleted, "user_id", "left_anti")
 
     def without_deleted_categories(rows: DataFrame) -> DataFrame:
-        return rows.join(shows.deleted_categories, "category_id", "left_anti")
+        return skew_join(rows, shows.deleted_categories, "category_id", "left_anti")
 
     outcomes = stack([accounts.outcomes, shows.outcomes, subscription_outcomes, videos.outcomes])
     requests = settle(site["site_requests"].join(outcomes, "request_id", "left"), "left_pending")
@@ -51,7 +51,7 @@ def replay_request_journal(
         "subscriptions": subscriptions,
         "categories": without_deleted_categories(site["categories"]),
         "user_categories": without_deleted_categories(without_deleted_users(site["user_categories"])),
-        "episodes": videos.repoint(site["episodes"].join(shows.deletions, "show_id", "left_anti")),
+        "episodes": videos.repoint(skew_join(site["episodes"], shows.deletions, "show_id", "left_anti")),
         "video_categories": videos.repoint(site["video_categories"]),
         "favourites": videos.repoint(without_deleted_users(site["favourites"])),
         "viewings": videos.repoint(anonymise(site["viewings"], accounts.deleted)),

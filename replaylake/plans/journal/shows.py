@@ -10,15 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replaylake.functions.rules import first_match, holds, invalid
+from replaylake.functions.rules import first_match, holds
 from replaylake.operators.admission import refuse, undecided
 from replaylake.operators.folds import State, fold_in_order
-from replaylake.operators.joins import join_summary, mark_known, stack
+from replaylake.operators.joins import mark_known, skew_join, stack
 from replaylake.operators.ordering import look_back, top_per_group
 from replaylake.plans.ingest.shows import screen_show_records
 from replaylake.plans.journal.conflicts import walk_until_consistent
+from replaylake.plans.lifecycle.requested_moves import screen_status_changes
 from replaylake.session import materialize
-from replaylake.sources.requests import REQUEST_ORDER, latest_first, read_payloads, requests_of, turn
+from replaylake.sources.requests import REQUEST_ORDER, latest_first, requests_of, turn
 from replaylake.sources.schema import SHOWS
 from replaylake.sources.snapshots import Snapshot
 
@@ -44,11 +45,11 @@ class ShowHistory:
 def replay_shows(site: Snapshot, now: datetime) -> ShowHistory:
     requests = materialize(_screened_requests(site, now))
     sound = requests.where(undecided())
-    stored = site["shows"].join(sound, "show_id", "left_semi").withColumn("kind", F.lit("stored"))
+    stored = site["shows"].join(sound.select("show_id").distinct(), "show_id").withColumn("kind", F.lit("stored"))
 
     def too_late_for_category(walked: DataFrame) -> DataFrame:
         puts = walked.where(F.col("kind") == "put_show")
-        return join_summary(puts, _category_deletions(site, walked), "category_id").where(turn() > F.col("deleted"))
+        return skew_join(puts, _category_deletions(site, walked), "category_id").where(turn() > F.col("deleted"))
 
     events = walk_until_consistent(
         stack([stored, sound]).select("show_id", *REQUEST_ORDER, "kind", "status", "category_id"),
@@ -67,11 +68,9 @@ def replay_shows(site: Snapshot, now: datetime) -> ShowHistory:
 
 
 def _screened_requests(site: Snapshot, now: datetime) -> DataFrame:
-    status = SHOWS.only("status")
-    changes = read_payloads(requests_of(site, "show_status"), status)
-    changes = refuse(changes, {"malformed": F.col("malformed"), "invalid": invalid(status)})
-    requests = stack([screen_show_records(site, now), changes, requests_of(site, "delete_show")])
-    return refuse(requests, {"unknown_show": F.col("show_id").isNull()}).select(*REQUEST_ORDER, "kind", *SHOWS.columns, "outcome")
+    requests = stack([screen_show_records(site, now), screen_status_changes(site), requests_of(site, "delete_show")])
+    requests = refuse(requests, {"unknown_show": F.col("show_id").isNull()})
+    return requests.select(*REQUEST_ORDER, "kind", *SHOWS.columns, "outcome")
 
 
 def _step(show: State, event: dict) -> tuple:
@@ -113,8 +112,8 @@ def _category_deletions(site: Snapshot, events: DataFrame) -> DataFrame:
     """The turn at which each category is `deleted`: its first request at which no video or show has it."""
     attempts = (
         requests_of(site, "delete_category")
-        .join(site["categories"], "category_id", "left_semi")
-        .join(site["video_categories"].select("category_id").distinct(), "category_id", "left_anti")
+        .transform(skew_join, site["categories"], "category_id", "left_semi")
+        .transform(skew_join, site["video_categories"].select("category_id").distinct(), "category_id", "left_anti")
         .select("category_id", *REQUEST_ORDER)
     )
     puts = _accepted_puts(events)
@@ -135,9 +134,10 @@ def _category_deletions(site: Snapshot, events: DataFrame) -> DataFrame:
 
 
 def _category_outcomes(site: Snapshot, deletions: DataFrame) -> DataFrame:
-    requests = mark_known(requests_of(site, "delete_category"), "category_id", site["categories"].select("category_id"), "known")
+    requests = requests_of(site, "delete_category")
+    requests = mark_known(requests, "category_id", site["categories"].select("category_id"), "known")
     rules = {"unknown_category": ~F.col("known") | (turn() > F.col("deleted")), "deleted": turn() == F.col("deleted")}
-    return join_summary(requests, deletions, "category_id", "left").withColumn("outcome", first_match(rules, "in_use"))
+    return skew_join(requests, deletions, "category_id", "left").withColumn("outcome", first_match(rules, "in_use"))
 
 
 def _final_shows(stored: DataFrame, requests: DataFrame, events: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.operators.admission import refuse, settle
-from replaylake.operators.joins import join_summary, mark_known, stack
+from replaylake.operators.joins import mark_known, skew_join, stack
 from replaylake.operators.ordering import look_back, top_per_group
 from replaylake.plans.journal.accounts import AccountHistory, refuse_absent_users
 from replaylake.plans.journal.shows import ShowHistory
@@ -27,9 +27,9 @@ def replay_subscriptions(site: Snapshot, accounts: AccountHistory, shows: ShowHi
     wishes = stack([stored, requests.where(F.col("outcome") == "applied")])
     standing = top_per_group(wishes, SUBSCRIPTIONS.key, latest_first(), 1).where(F.col("kind") == "subscribe")
     subscriptions = (
-        join_summary(standing, shows.deletions, "show_id", "left")
+        skew_join(standing, shows.deletions, "show_id", "left")
         .where(F.col("last_deleted").isNull() | (turn() > F.col("last_deleted")))
-        .join(accounts.deleted, "user_id", "left_anti")
+        .transform(skew_join, accounts.deleted, "user_id", "left_anti")
     )
     return requests.select("request_id", "outcome"), subscriptions
 

@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.links import content_id
-from replaylake.functions.rules import holds
+from replaylake.functions.rules import first_match, holds
 from replaylake.operators.admission import refuse, undecided
 from replaylake.operators.folds import State, fold_in_order
-from replaylake.operators.joins import join_summary, stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import look_back, top_per_group
 from replaylake.operators.video_edits import VIDEO_STRUCT, Video, apply_edit, as_events, values_of, video_of
 from replaylake.plans.ingest.new_videos import screen_additions
@@ -51,7 +51,7 @@ class VideoHistory:
         for column in ("video_id", "archive_id"):
             departure = F.struct(F.col(column).alias("left_at"), "content_id", "ends_live").alias(f"from_{column}")
             departures = journeys.where(F.col(column).isNotNull()).select(F.col("content_id").alias(column), departure)
-            links = join_summary(links, departures, column, "left")
+            links = skew_join(links, departures, column, "left")
         followed = F.least("from_video_id", "from_archive_id")
         stays = followed.isNull()
         return links.withColumns(
@@ -67,7 +67,9 @@ def replay_videos(site: Snapshot, shows: ShowHistory, now: datetime) -> VideoHis
     sound = requests.where(undecided()).drop("outcome")
     touched = sound.select("content_id").distinct()
     stored = {side: site[table.name].withColumnRenamed(table.id_column, "content_id") for side, table in _SIDES.items()}
-    openings = (as_events(rows.join(touched, "content_id")).withColumn("kind", F.lit(side)) for side, rows in stored.items())
+    openings = (
+        as_events(rows.join(touched, "content_id")).withColumn("kind", F.lit(side)) for side, rows in stored.items()
+    )
     events = walk_until_consistent(
         stack([*openings, sound]),
         ["request_id", "content_id"],
@@ -102,19 +104,22 @@ def _screened_requests(site: Snapshot, now: datetime) -> DataFrame:
 def _episode_moves(site: Snapshot, shows: ShowHistory) -> DataFrame:
     """One event per episode for each status request, but no activation while another of its shows is archived."""
 
-    def is_archived(status: str):
+    def is_archived(status: str) -> Column:
         return holds(F.col(status) == "ARCHIVE").cast("int")
 
-    kind = F.when(F.col("new_status") == "ARCHIVE", "show_archived").when(F.col("new_status") == "ACTIVE", "show_activated")
+    status = F.col("new_status")
     changes = shows.events.where(F.col("outcome").isin("applied", "deleted")).select(
-        "show_id", *REQUEST_ORDER, kind.alias("kind"), (is_archived("new_status") - is_archived("old_status")).alias("change")
+        "show_id",
+        *REQUEST_ORDER,
+        first_match({"show_archived": status == "ARCHIVE", "show_activated": status == "ACTIVE"}).alias("kind"),
+        (is_archived("new_status") - is_archived("old_status")).alias("change"),
     )
     at_start = site["shows"].where(F.col("status") == "ARCHIVE").select("show_id", F.lit(1).alias("change"))
     links = site["episodes"].select("show_id", content_id()).dropna().distinct()
     per_episode = (
-        join_summary(stack([at_start, changes]), shows.deletions, "show_id", "left")
+        skew_join(stack([at_start, changes]), shows.deletions, "show_id", "left")
         .where(~holds(turn() > F.col("first_deleted")))
-        .join(links, "show_id")
+        .transform(skew_join, links, "show_id")
     )
     counted = look_back(per_episode, ["content_id"], REQUEST_ORDER, sums={"n_archived_shows": F.col("change")})
     is_free = F.col("n_archived_shows") + F.col("change") == 0
@@ -126,7 +131,7 @@ def _title_clashes(events: DataFrame, archive: DataFrame) -> DataFrame:
     """The events that would bring a title into the archive while it is held there."""
     outcome, is_addition = F.col("outcome"), F.col("kind") == "add_archived"
     enters = (outcome == "archived") | (is_addition & (outcome == "accepted"))
-    title = F.when(is_addition, F.col("values.title")).when(enters, F.col("archived.title")).otherwise(F.col("live.title"))
+    title = F.when(is_addition, F.col("values")).when(enters, F.col("archived")).otherwise(F.col("live"))["title"]
     change = F.when(enters, 1).when(outcome == "title_taken", 0).when(outcome == "restored", -1)
     entries = events.select(*_EVENT_ORDER, title.alias("title"), change.alias("change")).dropna()
     held = archive.groupBy("title").agg(F.count("*").alias("change")).join(entries.select("title").distinct(), "title")

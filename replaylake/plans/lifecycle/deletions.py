@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import first_match
-from replaylake.operators.joins import mark_known, with_counts
+from replaylake.operators.joins import mark_known, skew_join, with_counts
 from replaylake.sources.requests import requested_ids
 from replaylake.sources.snapshots import Draft, Snapshot, Source, open_site
 
@@ -40,12 +40,12 @@ def delete_shows(spark: SparkSession, source: Source, output_dir: str | None = N
     numbers of rows removed.
     """
     site = open_site(spark, source)
-    stored = site["shows"].select("show_id", F.col("category_id").isNotNull().alias("has_category"))
-    outcome = first_match({"unknown_show": F.col("has_category").isNull(), "has_category": F.col("has_category")}, "deleted")
+    outcome = F.when(F.col("category_id").isNotNull(), "has_category").otherwise("deleted")
+    stored = site["shows"].select("show_id", outcome.alias("outcome"))
     outcomes = requested_ids(site, "delete_show", "show_id").join(stored, "show_id", "left")
     deleted = F.col("outcome") == "deleted"
     with Draft(spark, output_dir, site) as draft:
-        outcomes = draft.write("show_outcomes", outcomes.select("show_id", outcome.alias("outcome")))
+        outcomes = draft.write("show_outcomes", outcomes.fillna({"outcome": "unknown_show"}))
         draft.write_all(_without(site, ["shows", "episodes", "subscriptions"], outcomes.where(deleted), "show_id"))
     counted = {"n_episodes": site["episodes"], "n_subscriptions": site["subscriptions"]}
     return with_counts(outcomes, "show_id", counted, only=deleted)
@@ -58,8 +58,8 @@ def delete_categories(spark: SparkSession, source: Source, output_dir: str | Non
     `category_outcomes` with what holds each category and the number of follows removed.
     """
     site = open_site(spark, source)
-    requested = requested_ids(site, "delete_category", "category_id")
-    requested = with_counts(requested, "category_id", {"n_video_links": site["video_categories"], "n_shows": site["shows"]})
+    holders = {"n_video_links": site["video_categories"], "n_shows": site["shows"]}
+    requested = with_counts(requested_ids(site, "delete_category", "category_id"), "category_id", holders)
     requested = mark_known(requested, "category_id", site["categories"].select("category_id"), "known")
     in_use = F.col("n_video_links") + F.col("n_shows") > 0
     outcome = first_match({"unknown_category": ~F.col("known"), "in_use": in_use}, "deleted")
@@ -78,4 +78,4 @@ def anonymise(viewings: DataFrame, user_ids: DataFrame) -> DataFrame:
 
 
 def _without(site: Snapshot, names: Iterable[str], deleted: DataFrame, key: str) -> dict[str, DataFrame]:
-    return {name: site[name].join(deleted.select(key), key, "left_anti") for name in names}
+    return {name: skew_join(site[name], deleted.select(key), key, "left_anti") for name in names}

@@ -1,6 +1,5 @@
 """The nightly jobs: archive what has expired and release what is due."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from replaylake.functions.rules import available, expired, too_short
 from replaylake.functions.times import at, day_of, midnights
 from replaylake.operators.admission import refuse
-from replaylake.operators.joins import mark_known, stack, with_counts
+from replaylake.operators.joins import count_rows, mark_known, with_counts
 from replaylake.operators.moves import (
     TO_ARCHIVE,
     TO_LIVE,
@@ -108,7 +107,7 @@ def _run_night(site: Snapshot, output_dir: str, night: datetime) -> Snapshot:
             "n_live": draft["videos"],
             "n_live_viewings": draft["viewings"].where(F.col("video_id").isNotNull()),
         }
-        draft.append("nights", _row_counts(counted).select(day_of(at(night)).alias("night"), "*"))
+        draft.append("nights", count_rows(counted).select(day_of(at(night)).alias("night"), "*"))
         draft.notes["night"] = night.isoformat()
     return draft
 
@@ -134,8 +133,3 @@ def _with_link_counts(outcomes: DataFrame, site: Snapshot, direction: Direction,
     counted = {_LINK_COUNTS[name]: ids for name, ids in linked_ids(site, direction).items()}
     report = with_counts(outcomes, "content_id", counted, only=F.col("outcome") == moved)
     return report.withColumnRenamed("content_id", direction.origin.id_column)
-
-
-def _row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    tagged = stack(frame.select(F.lit(name).alias("counted")) for name, frame in frames.items())
-    return tagged.agg(*(F.count_if(F.col("counted") == name).alias(name) for name in frames))

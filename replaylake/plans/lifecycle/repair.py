@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from replaylake.functions.links import bad_reference, content_id
 from replaylake.functions.rules import holds
 from replaylake.operators.catalogue import whereabouts
-from replaylake.operators.joins import join_summary, stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.sources.schema import VIDEO_LINK_TABLES
 from replaylake.sources.snapshots import Draft, Source, open_site
 
@@ -39,7 +39,7 @@ def repoint_stale_references(spark: SparkSession, source: Source, output_dir: st
 
 def _swap_ids(links: DataFrame, stale: DataFrame) -> DataFrame:
     as_stored = [F.when(F.col("moved_to") != column, F.col("content_id")).alias(column) for column in _LINK]
-    marked = join_summary(links, stale.select(*as_stored, F.lit(True).alias("is_stale")), _LINK, "left")
+    marked = skew_join(links, stale.select(*as_stored, F.lit(True).alias("is_stale")), _LINK, "left", nulls_match=True)
     swapped = {
         column: F.when(holds(F.col("is_stale")), F.col(other)).otherwise(F.col(column))
         for column, other in zip(_LINK, reversed(_LINK))

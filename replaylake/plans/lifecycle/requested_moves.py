@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import available, expired, holds, invalid, too_short
-from replaylake.operators.admission import refuse, settle, undecided
+from replaylake.operators.admission import refuse, refused_requests, settle, undecided
 from replaylake.operators.joins import mark_known, stack, with_counts
 from replaylake.operators.moves import (
     TO_ARCHIVE,
@@ -59,7 +59,8 @@ def set_show_status(
     `refused_requests`. Returns each episode's `direction`, `outcome` and number of link rows rewritten.
     """
     site = open_site(spark, source)
-    requests = materialize(_status_requests(site))
+    requests = mark_known(screen_status_changes(site), "show_id", site["shows"].select("show_id"), "known")
+    requests = materialize(refuse(requests, {"unknown_show": ~F.col("known")}))
     last_status = F.max_by("status", turn()).alias("new_status")
     changes = requests.where(undecided()).groupBy("show_id").agg(last_status)
     shows = site["shows"].join(changes, "show_id", "left").withColumn("status", F.coalesce("new_status", "status"))
@@ -74,9 +75,9 @@ def set_show_status(
         (TO_LIVE, episodes("ACTIVE", TO_LIVE).where(_due(now)).join(withheld, "content_id", "left_anti")),
     ]
     outcomes = stack(
-        refuse_clashes(videos, site, direction).select("content_id", F.lit(direction.name).alias("direction"), "outcome")
+        refuse_clashes(videos, site, direction).withColumn("direction", F.lit(direction.name))
         for direction, videos in candidates
-    )
+    ).select("content_id", "direction", "outcome")
 
     moved = F.col("outcome") == "moved"
     with Draft(spark, output_dir, site) as draft:
@@ -86,20 +87,19 @@ def set_show_status(
             own = outcomes.where(F.col("direction") == direction.name)
             tables = move_videos(tables, own.where(moved), direction)
             reports.append(_with_link_total(own, site, direction, moved))
-        refused = requests.where(~undecided()).select("request_id", "outcome")
-        draft.write_all({**tables, "shows": shows, "refused_requests": refused})
+        draft.write_all({**tables, "shows": shows, "refused_requests": refused_requests(requests)})
     return stack(reports)
 
 
-def _due(now: datetime) -> Column:
-    return available(now) & ~too_short()
-
-
-def _status_requests(site: Snapshot) -> DataFrame:
+def screen_status_changes(site: Snapshot) -> DataFrame:
+    """The `show_status` requests with their `status`, and an `outcome` for those that name no listed one."""
     fields = SHOWS.only("status")
     requests = read_payloads(requests_of(site, "show_status"), fields)
-    requests = mark_known(requests, "show_id", site["shows"].select("show_id"), "known")
-    return refuse(requests, {"unknown_show": ~F.col("known"), "malformed": F.col("malformed"), "invalid": invalid(fields)})
+    return refuse(requests, {"malformed": F.col("malformed"), "invalid": invalid(fields)})
+
+
+def _due(now: datetime) -> Column:
+    return available(now) & ~too_short()
 
 
 def _move_requested(
@@ -108,9 +108,10 @@ def _move_requested(
     stored = movable(site, direction).withColumn("exists", F.lit(True))
     videos = requested_ids(site, kind, "content_id").join(stored, "content_id", "left")
     videos = refuse_clashes(refuse(videos, {"unknown_video": F.col("exists").isNull(), **rules}), site, direction)
+    outcomes = settle(videos, success).select("content_id", "outcome", "code")
     moved = F.col("outcome") == success
     with Draft(site.spark, output_dir, site) as draft:
-        outcomes = draft.write(f"{direction.name}_outcomes", settle(videos, success).select("content_id", "outcome", "code"))
+        outcomes = draft.write(f"{direction.name}_outcomes", outcomes)
         draft.write_all(move_videos(site, outcomes.where(moved), direction))
     return _with_link_total(outcomes, site, direction, moved)
 

@@ -16,6 +16,7 @@ from replaylake.session import materialize
 from replaylake.sources.snapshots import Draft, Source, open_site
 
 _VOCABULARY_SIZE = 100_000
+_WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def learned_video_categories(
@@ -34,20 +35,26 @@ def learned_video_categories(
     """
     site = open_site(spark, source)
     labels = content_categories(site).groupBy("content_id").agg(F.collect_list("category_id").alias("labels"))
-    subset = first_match({"unlabelled": F.col("labels").isNull(), "train": F.col("released_at") < at(now - test_period)}, "test")
-    words = F.split(F.lower(F.concat_ws(" ", "title", "description")), r"[^\p{L}\p{M}\p{N}]+")
+    is_old = F.col("released_at") < at(now - test_period)
     videos = materialize(
-        catalogue(site).join(labels, "content_id", "left").select("content_id", "labels", subset.alias("subset"), words.alias("words"))
+        catalogue(site)
+        .join(labels, "content_id", "left")
+        .select(
+            "content_id",
+            "labels",
+            first_match({"unlabelled": F.col("labels").isNull(), "train": is_old}, "test").alias("subset"),
+            F.split(F.lower(F.concat_ws(" ", "title", "description")), _WORD_BREAK).alias("words"),
+        )
     )
     trains = F.col("subset") == "train"
     examples = videos.where(trains).select("words", F.explode("labels").alias("category_id"))
     predicted = _classify(videos.where(~trains), examples).select("content_id", "subset", "predicted_category_id")
 
-    is_right = F.array_contains("labels", F.col("predicted_category_id"))
+    right_share = F.avg(F.array_contains("labels", F.col("predicted_category_id")).cast("int"))
     with Draft(spark, output_dir) as draft:
         predicted = draft.write("predictions", predicted)
         tested = predicted.where(F.col("subset") == "test").join(videos.select("content_id", "labels"), "content_id")
-        draft.write("quality", tested.agg(F.count("*").alias("n_tested"), F.avg(is_right.cast("int")).alias("right_share")))
+        draft.write("quality", tested.agg(F.count("*").alias("n_tested"), right_share.alias("right_share")))
     return predicted
 
 

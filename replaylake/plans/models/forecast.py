@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from replaylake.functions.rules import holds
 from replaylake.functions.times import DAY, within
 from replaylake.operators.catalogue import catalogue
+from replaylake.operators.joins import skew_join
 from replaylake.operators.viewing_log import distinct_viewings
 from replaylake.policy import FIRST_DAY, GUARANTEED_REPLAY, NOW
 from replaylake.session import materialize
@@ -37,9 +38,10 @@ def first_week_views_forecast(
     videos = materialize(_first_weeks(catalogue(site).where(trains | is_tested), site["viewings"]))
 
     forecasts = _predict(videos.where(is_tested), videos.where(trains))
+    forecasts = forecasts.select("content_id", "first_day_views", "first_week_views", "forecast")
     truth = F.log1p("first_week_views")
     with Draft(spark, output_dir) as draft:
-        forecasts = draft.write("forecasts", forecasts.select("content_id", "first_day_views", "first_week_views", "forecast"))
+        forecasts = draft.write("forecasts", forecasts)
         quality = forecasts.agg(
             F.count("*").alias("n_videos"),
             F.sqrt(F.avg((F.log1p("forecast") - truth) ** 2)).alias("log_error"),
@@ -54,7 +56,7 @@ def _first_weeks(videos: DataFrame, viewings: DataFrame) -> DataFrame:
     age = F.col("logged_at") - F.col("released_at")
     counts = (
         distinct_viewings(viewings, "content_id", "user_id", "logged_at")
-        .join(videos, "content_id")
+        .transform(skew_join, videos, "content_id")
         .where((age >= timedelta(0)) & (age < GUARANTEED_REPLAY))
         .groupBy("content_id")
         .agg(

@@ -21,9 +21,14 @@ _LOOKBACKS = (3, 7, 14, ACTIVE_DAYS, 56)
 
 
 def viewer_lapse_risk(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, now: datetime = NOW, cut: datetime | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    now: datetime = NOW,
+    cut: datetime | None = None,
 ) -> DataFrame:
-    """Publish and return `lapse_risks`: for accounts active in the four weeks before `cut`, the `risk` of two idle weeks.
+    """Publish and return `lapse_risks`: each recently active account's `risk` of two idle weeks from `cut` on.
 
     A logistic regression learns from the same question asked two weeks earlier, whose answers are all known
     by the cut. The cut defaults to two weeks before `now`, so that `lapsed` is known too and `quality` can give
@@ -90,5 +95,7 @@ def _quality(risks: DataFrame) -> DataFrame:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     area = evaluator.evaluate(_labelled(risks)) if 0 < n_lapsed < n_viewers else None
     return risks.agg(
-        F.count("*").alias("n_viewers"), F.count_if("lapsed").alias("n_lapsed"), F.lit(area).cast("double").alias("area_under_roc")
+        F.count("*").alias("n_viewers"),
+        F.count_if("lapsed").alias("n_lapsed"),
+        F.lit(area).cast("double").alias("area_under_roc"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.catalogue import content_categories
+from replaylake.operators.joins import skew_join
 from replaylake.operators.ordering import number_rows
 from replaylake.operators.viewing_log import watched
 from replaylake.session import materialize
@@ -22,32 +23,34 @@ def viewer_taste_segments(
     """
     site = open_site(spark, source)
     axes = number_rows(site["categories"].select("category_id"), [], ["category_id"], "axis")
-    links = content_categories(site).join(axes, "category_id")
+    links = skew_join(content_categories(site), axes, "category_id")
+    counts = F.map_from_entries(F.collect_list(F.struct("axis", "n_videos")))
     profiles = materialize(
         watched(site["viewings"])
-        .join(links, "content_id")
+        .transform(skew_join, links, "content_id")
         .groupBy("user_id", "axis")
         .agg(F.count("*").alias("n_videos"))
         .groupBy("user_id")
-        .agg(F.sum("n_videos").alias("n_links"), F.map_from_entries(F.collect_list(F.struct("axis", "n_videos"))).alias("counts"))
+        .agg(F.sum("n_videos").alias("n_links"), counts.alias("counts"))
     )
     members = _cluster(profiles, site["categories"].count(), n_segments, seed)
     with Draft(spark, output_dir) as draft:
-        draft.write_all({"viewer_segments": members.select("user_id", "n_links", "segment"), "segments": _describe(members, axes)})
-    return draft["viewer_segments"]
+        draft.write("segments", _describe(members, axes))
+        return draft.write("viewer_segments", members.select("user_id", "n_links", "segment"))
 
 
 def _cluster(profiles: DataFrame, n_axes: int, n_segments: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    shares = F.transform(F.sequence(F.lit(1), F.lit(n_axes)), lambda axis: F.zeroifnull(F.col("counts")[axis]) / F.col("n_links"))
+    axes = F.sequence(F.lit(1), F.lit(n_axes))
+    shares = F.transform(axes, lambda axis: F.zeroifnull(F.col("counts")[axis]) / F.col("n_links"))
     points = profiles.withColumn("features", array_to_vector(shares))
     return KMeans(k=n_segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points).transform(points)
 
 
 def _describe(members: DataFrame, axes: DataFrame) -> DataFrame:
     sizes = members.groupBy("segment").agg(F.count("*").alias("n_viewers"))
-    centre = F.map_from_entries(F.sort_array(F.collect_list(F.struct("category_id", F.col("total") / F.col("n_viewers")))))
+    centre = F.map_from_entries(F.collect_list(F.struct("category_id", F.col("total") / F.col("n_viewers"))))
     return (
         members.select("segment", "n_links", F.explode("counts").alias("axis", "n_videos"))
         .groupBy("segment", "axis")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.catalogue import released_since
-from replaylake.operators.joins import join_summary, of_users, stack
+from replaylake.operators.joins import of_users, skew_join, stack
 from replaylake.operators.ordering import top_per_group
 from replaylake.operators.viewing_log import drop_watched
 from replaylake.policy import NEW_EPISODE_PERIOD, NOW, POPULARITY_PERIOD, VIDEOS_PER_CATEGORY
@@ -22,23 +22,23 @@ def user_home_feed(spark: SparkSession, source: Source, *, now: datetime = NOW,
     site = open_site(spark, source)
     popularity = materialize(
         site.viewings_from(now - POPULARITY_PERIOD)
-        .join(site["videos"], "video_id", "left_semi")
+        .transform(skew_join, site["videos"], "video_id", "left_semi")
         .groupBy("video_id")
         .agg(F.count_distinct("view_id").alias("popularity"))
     )
     by_popularity = [F.desc("popularity"), "video_id"]
 
-    in_category = join_summary(site["video_categories"].select("category_id", "video_id").distinct(), popularity, "video_id")
-    hits = top_per_group(in_category, ["category_id"], by_popularity, VIDEOS_PER_CATEGORY)
+    links = site["video_categories"].select("category_id", "video_id").distinct()
+    hits = top_per_group(links.join(popularity, "video_id"), ["category_id"], by_popularity, VIDEOS_PER_CATEGORY)
     recent = released_since(site, now - NEW_EPISODE_PERIOD).select("video_id")
-    episodes = site["episodes"].join(recent, "video_id").select("show_id", "video_id").distinct()
-    episodes = join_summary(episodes, popularity, "video_id", "left")
+    episodes = skew_join(site["episodes"], recent, "video_id").select("show_id", "video_id").distinct()
+    episodes = skew_join(episodes, popularity, "video_id", "left")
 
     candidates = (
         stack(
             [
-                site["subscriptions"].distinct().join(episodes, "show_id").withColumn("is_new", F.lit(True)),
-                join_summary(site["user_categories"].distinct(), hits, "category_id").withColumn("is_new", F.lit(False)),
+                skew_join(site["subscriptions"].distinct(), episodes, "show_id").withColumn("is_new", F.lit(True)),
+                skew_join(site["user_categories"].distinct(), hits, "category_id").withColumn("is_new", F.lit(False)),
             ]
         )
         .groupBy("user_id", "video_id")

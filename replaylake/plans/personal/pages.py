@@ -9,7 +9,7 @@ from replaylake.functions.links import content_id
 from replaylake.functions.rules import expired, expiring
 from replaylake.functions.text import list_in_order
 from replaylake.operators.catalogue import LIVE_STATUS, catalogue, dated_episodes
-from replaylake.operators.joins import of_users
+from replaylake.operators.joins import of_users, skew_join
 from replaylake.operators.ordering import look_back, number_rows
 from replaylake.operators.viewing_log import distinct_viewings, drop_watched
 from replaylake.policy import EXPIRY_NOTICE, NOW
@@ -20,16 +20,15 @@ def user_favourites(spark: SparkSession, source: Source, *, users: DataFrame | N
     """Each user's distinct favourite videos, with their availability and expiry."""
     site = open_site(spark, source)
     favourites = of_users(site["favourites"], users).select("user_id", content_id()).distinct()
-    return favourites.join(catalogue(site), "content_id").select("user_id", "content_id", "title", "status", "expires_at")
+    return skew_join(favourites, catalogue(site).select("content_id", "title", "status", "expires_at"), "content_id")
 
 
 def user_history(spark: SparkSession, source: Source, *, users: DataFrame | None = None) -> DataFrame:
     """Each user's viewings of stored videos, live or archived, numbered from the newest. Undated ones come last."""
     site = open_site(spark, source)
     viewings = of_users(site["viewings"].where(F.col("user_id").isNotNull()), users)
-    titled = distinct_viewings(viewings, "user_id", "viewed_at", "content_id").join(
-        catalogue(site).select("content_id", "title", "status"), "content_id"
-    )
+    viewings = distinct_viewings(viewings, "user_id", "viewed_at", "content_id")
+    titled = skew_join(viewings, catalogue(site).select("content_id", "title", "status"), "content_id")
     history = number_rows(titled, ["user_id"], [F.desc_nulls_last("viewed_at"), F.desc("view_id")], "place")
     return history.select("user_id", "place", "view_id", "viewed_at", "content_id", "title", "status")
 
@@ -40,7 +39,7 @@ def expiring_favourite_alerts(
     """For each account that has any, its unwatched favourites that are about to expire, soonest first."""
     site = open_site(spark, source)
     leaving = site["videos"].where(expiring(now, notice)).select(F.col("video_id").alias("content_id"), "expires_at")
-    urgent = site["favourites"].select("user_id", content_id()).join(leaving, "content_id").distinct()
+    urgent = skew_join(site["favourites"].select("user_id", content_id()), leaving, "content_id").distinct()
     return (
         drop_watched(urgent, site["viewings"], "content_id", leaving)
         .groupBy("user_id")
@@ -69,15 +68,15 @@ def next_episode_to_watch(spark: SparkSession, source: Source, *, now: datetime
         latest={"next_id": watchable_id},
     )
     places = episodes.select("show_id", "content_id", "n_later")
-    steps = episodes.join(places.toDF("show_id", "next_id", "n_after_next"), ["show_id", "next_id"])
+    steps = skew_join(episodes, places.toDF("show_id", "next_id", "n_after_next"), ["show_id", "next_id"])
     return (
         site["viewings"]
         .where(F.col("user_id").isNotNull())
         .select("user_id", content_id())
-        .join(places, "content_id")
+        .transform(skew_join, places, "content_id")
         .groupBy("user_id", "show_id")
         .agg(F.min("n_later").alias("n_later"))
-        .join(steps, ["show_id", "n_later"])
+        .transform(skew_join, steps, ["show_id", "n_later"])
         .select(
             "user_id",
             "show_id",

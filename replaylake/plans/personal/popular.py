@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.text import render, text_in_order
 from replaylake.operators.catalogue import CARD_COLUMNS
-from replaylake.operators.joins import join_summary, of_users
+from replaylake.operators.joins import of_users, skew_join
 from replaylake.operators.ordering import top_per_group
 from replaylake.plans.personal import wording
 from replaylake.policy import NOW, POPULARITY_PERIOD, VIDEOS_PER_CATEGORY
@@ -29,7 +29,7 @@ def category_top_videos(
     site = open_site(spark, source)
     recent = site.viewings_from(now - period).groupBy("video_id").agg(F.count("*").alias("n_views"))
     scores = (
-        join_summary(site["video_categories"], recent.join(site["videos"], "video_id"), "video_id")
+        skew_join(site["video_categories"], recent.join(site["videos"], "video_id"), "video_id")
         .groupBy("category_id", *CARD_COLUMNS)
         .agg(F.sum("n_views").alias("n_views"))
     )
@@ -46,7 +46,7 @@ def recommend_videos(
     """For each account, the top videos of every category it follows, whether already watched or not."""
     site = open_site(spark, source)
     lists = category_top_videos(spark, site, now=now).join(site["categories"], "category_id")
-    return join_summary(_follows(site, users), lists, "category_id").select(
+    return skew_join(_follows(site, users), lists, "category_id").select(
         "user_id", "category_id", "category_name", "place", *CARD_COLUMNS, "n_views"
     )
 
@@ -72,7 +72,7 @@ def recommendation_report(
     section = F.concat(render(wording.CATEGORY_HEADING), F.coalesce("items", F.lit(wording.CATEGORY_EMPTY)))
     sections = site["categories"].join(items, "category_id", "left").select("category_id", section.alias("section"))
     bodies = (
-        join_summary(_follows(site, users), sections, "category_id")
+        skew_join(_follows(site, users), sections, "category_id")
         .groupBy("user_id")
         .agg(text_in_order("section", "category_id").alias("body"))
     )

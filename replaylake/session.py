@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
@@ -52,6 +53,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """`materialize` for loops that join their last result to itself.
+
+    A checkpoint keeps its plan's size estimate, which every such join squares until planning grinds to a halt.
+    A written table has its real size.
+    """
+    path = fresh_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time, so that small ones do not wait for large ones."""
     with ThreadPoolExecutor() as pool:
@@ -59,13 +71,25 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [future.result() for future in futures]
 
 
-def parallelism(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def tasks_for(materialized: DataFrame) -> int:
+    """The number of tasks for a step that does far more work than the size of its input suggests.
 
+    Adaptive execution sizes tasks by their input, and would leave cores idle on such a step.
+    """
+    return max(materialized.rdd.getNumPartitions(), materialized.sparkSession.sparkContext.defaultParallelism)
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` at full parallelism, ahead of a step that makes far more rows than it reads.
 
-    Adaptive execution sizes tasks by their input, and would give such a step too few of them.
-    """
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -61,6 +61,10 @@ class Table:
     def id_column(self) -> str:
         return self.key[0]
 
+    @property
+    def parents(self) -> set[str]:
+        return {column.parent for column in self.fields if column.parent}
+
     @property
     def links_video(self) -> bool:
         return {"video_id", "archive_id"} <= set(self.columns)

@@ -13,7 +13,7 @@ stays where it is and is not copied.
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from functools import partial, reduce
@@ -29,6 +29,7 @@ from replaylake.sources.files import Folder
 from replaylake.sources.schema import TABLES
 
 _MANIFESTS = "_manifests"
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,14 @@ class Snapshot:
             parts.append(_with_day(self._read_flat(location)))
         return reduce(DataFrame.unionByName, parts)
 
+    def on_days(self, name: str, days: Collection[date | None]) -> DataFrame:
+        """A table's rows of the given days, where None stands for undated. Other folders are not even listed."""
+        folders = {f"view_day={day or _UNDATED}" for day in days}
+        stored = self.locations[name]
+        chosen = replace(stored, daily=[path for path in stored.daily if basename(path) in folders])
+        wanted = F.col("view_day").isin(list(days)) | (F.col("view_day").isNull() & F.lit(None in days))
+        return Snapshot(self.spark, {name: chosen}).by_day(name).where(wanted)
+
     def viewings_from(self, start: datetime | date, end: datetime | date | None = None) -> DataFrame:
         """The viewings from `start` until before `end`, with `view_day`. Other days' folders are not opened."""
         viewings = self.by_day("viewings").where(F.col("view_day") >= day_of(at(start)))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from replaylake.functions.links import content_id
 from replaylake.functions.rules import holds
 from replaylake.functions.times import at, day_of, event_time, following_days, midnight_of
-from replaylake.operators.joins import join_summary, stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.policy import POPULARITY_PERIOD
 from replaylake.session import fresh_folder, materialize
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
@@ -86,12 +86,12 @@ def stream_category_views(
 def _by_category(days: DataFrame, site: Snapshot) -> DataFrame:
     links = (
         site["video_categories"]
-        .join(site["videos"], "video_id", "left_semi")
+        .transform(skew_join, site["videos"], "video_id", "left_semi")
         .groupBy(content_id(), "category_id")
         .agg(F.count("*").alias("n_links"))
     )
     return (
-        join_summary(days, links, "content_id")
+        skew_join(days, links, "content_id")
         .join(site["categories"], "category_id")
         .groupBy("day", "category_name")
         .agg(F.sum(F.col("n_rows") * F.col("n_links")).alias("n_views"))

@@ -7,13 +7,14 @@ forgotten as soon as the favourites stream has passed it.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from replaylake.functions.links import content_id
+from replaylake.functions.records import one_row_each
 from replaylake.functions.times import at
-from replaylake.operators.joins import join_summary, stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import look_back
 from replaylake.session import fresh_folder, materialize
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
@@ -23,11 +24,12 @@ from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 MATCH_PERIOD = timedelta(days=7)
 
 _PAIR = ("user_id", "content_id")
-_MATCHES = "user_id bigint, content_id bigint, added_at timestamp_ntz, n_views bigint, first_watched_at timestamp_ntz"
+_FAVOURITE = "user_id bigint, content_id bigint, added_at timestamp_ntz"
+_MATCH = f"{_FAVOURITE}, n_views bigint, first_watched_at timestamp_ntz"
 _TABLES = {
-    "matches": _MATCHES,
-    "open_matches": _MATCHES,
-    "waiting_rows": "user_id bigint, content_id bigint, added_at timestamp_ntz, view_id bigint, logged_at timestamp_ntz",
+    "matches": _MATCH,
+    "open_matches": _MATCH,
+    "waiting_rows": f"{_FAVOURITE}, view_id bigint, logged_at timestamp_ntz",
 }
 
 
@@ -75,7 +77,7 @@ def stream_favourite_then_watched(
     return finish_favourite_matching(spark, output_dir)["matches"]
 
 
-def _row_time():
+def _row_time() -> Column:
     return F.coalesce("added_at", "logged_at")
 
 
@@ -98,14 +100,12 @@ def _match(rows: DataFrame, horizon: datetime, draft: Draft) -> None:
 
 def _count_viewings(matches: DataFrame, viewings: DataFrame) -> DataFrame:
     """Add `viewings` to the matches, by reading each pair's timeline backwards and marking both ends of each week."""
-    viewings = join_summary(viewings, matches.select(*_PAIR).distinct(), _PAIR, "left_semi").distinct()
-    ends = F.array(
-        F.struct((F.col("added_at") + MATCH_PERIOD).alias("moment"), F.lit(-1).alias("sign")),
-        F.struct(F.col("added_at").alias("moment"), F.lit(1).alias("sign")),
-    )
+    viewings = skew_join(viewings, matches.select(*_PAIR).distinct(), _PAIR, "left_semi").distinct()
+    week_start = {"moment": F.col("added_at"), "sign": 1}
+    week_end = {"moment": F.col("added_at") + MATCH_PERIOD, "sign": -1}
     timeline = stack(
         [
-            matches.select("*", F.inline(ends)),
+            matches.select("*", one_row_each(week_start, week_end)),
             viewings.select(*_PAIR, "logged_at", F.col("logged_at").alias("moment"), F.lit(0).alias("sign")),
         ]
     )

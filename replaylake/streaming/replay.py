@@ -4,19 +4,19 @@ import math
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from replaylake.functions.times import microseconds
-from replaylake.session import parallelism
+from replaylake.session import shuffle_partitions, temporary_settings
 from replaylake.sources.files import Folder
 from replaylake.sources.schema import TIME
 
 MIN_DELIVERIES = 3
-# A delivery has one file per task, as far as these sizes allow.
-_FEWEST_ROWS_PER_FILE = 20_000
-_MOST_ROWS_PER_FILE = 250_000
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 250_000
 
 
 class Feed:
@@ -27,11 +27,13 @@ class Feed:
     """
 
     def __init__(self, rows: DataFrame, arrival: str, folder: str, min_deliveries: int = MIN_DELIVERIES):
-        self._folder = Folder(rows.sparkSession, folder)
+        spark, n_rows = rows.sparkSession, rows.count()
+        self.n_tasks = _tasks_per_delivery(spark, n_rows // min_deliveries)
+        self._folder = Folder(spark, folder)
         if not self._folder.has("waiting"):
-            self._cut(rows, arrival, min_deliveries)
+            self._cut(rows, arrival, max(min_deliveries, math.ceil(n_rows / (self.n_tasks * _MOST_ROWS_PER_TASK))))
         self._folder.make("delivered")
-        reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(f"{self._folder.path}/delivered")
 
     def deliver_next(self) -> bool:
@@ -42,18 +44,16 @@ class Feed:
             self._folder.move(f"waiting/delivery={min(numbers)}", f"delivered/{min(numbers)}")
         return bool(numbers)
 
-    def _cut(self, rows: DataFrame, arrival: str, min_deliveries: int) -> None:
+    def _cut(self, rows: DataFrame, arrival: str, n_deliveries: int) -> None:
+        """Cut at quantiles, so that a busy period makes more deliveries and not larger ones."""
         clock = microseconds(arrival) if rows.schema[arrival].dataType == TIME else F.col(arrival)
-        n_rows, first, last = rows.agg(F.count("*"), F.min(clock), F.max(clock)).first()
-        n_files = min(parallelism(rows.sparkSession), 1 + n_rows // (min_deliveries * _FEWEST_ROWS_PER_FILE))
-        n_deliveries = max(min_deliveries, math.ceil(n_rows / (n_files * _MOST_ROWS_PER_FILE)))
-        delivery = F.lit(0)
-        if first != last:
-            bucket = F.width_bucket(clock, F.lit(first), F.lit(last), F.lit(n_deliveries))
-            delivery = F.least(bucket, F.lit(n_deliveries))
+        timed = rows.withColumn("clock", clock.cast("double"))
+        starts = timed.approxQuantile("clock", [n / n_deliveries for n in range(n_deliveries)], 0.05 / n_deliveries)
+        cuts = Bucketizer(splits=sorted({-math.inf, 0.0, *starts, math.inf}), inputCol="clock", outputCol="delivery")
+        numbered = cuts.transform(timed).select(*rows.columns, F.col("delivery").cast("int"))
+
         attempt = f"cutting-{uuid.uuid4().hex}"
-        numbered = rows.repartition(n_files).withColumn("delivery", delivery)
-        numbered.write.partitionBy("delivery").parquet(f"{self._folder.path}/{attempt}")
+        numbered.repartition(self.n_tasks).write.partitionBy("delivery").parquet(f"{self._folder.path}/{attempt}")
         self._folder.move(attempt, "waiting")
 
 
@@ -62,18 +62,35 @@ def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery | Sequence[
 
     The job runs at least once, in case an earlier replay stopped after its last delivery.
     """
+    spark = feeds[0].stream.sparkSession
+    # Adaptive execution does not size a stream's state, and no batch is needed just to advance the watermark.
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(feed.n_tasks for feed in feeds)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
 
     def deliver() -> bool:
         return any([feed.deliver_next() for feed in feeds])
 
+    def catch_up() -> None:
+        with temporary_settings(spark, settings):
+            started = start()
+        _await_all([started] if isinstance(started, StreamingQuery) else started)
+
     deliver()
-    _run_to_end(start())
+    catch_up()
     while deliver():
-        _run_to_end(start())
+        catch_up()
+
+
+def _tasks_per_delivery(spark: SparkSession, n_rows: int) -> int:
+    """Enough to keep the cores busy, without tiny tasks, and no more than the session is set up for."""
+    n_cores = spark.sparkContext.defaultParallelism
+    needed = min(math.ceil(n_rows / _MOST_ROWS_PER_TASK), shuffle_partitions(spark))
+    return max(1, needed, min(n_cores, n_rows // _FEWEST_ROWS_PER_TASK))
 
 
-def _run_to_end(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    queries = [started] if isinstance(started, StreamingQuery) else started
+def _await_all(queries: Sequence[StreamingQuery]) -> None:
     try:
         for query in queries:
             query.awaitTermination()

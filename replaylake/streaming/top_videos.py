@@ -57,8 +57,12 @@ def stream_category_top_videos(
 
 
 def _rank(video_days: DataFrame, site: Snapshot, k: int) -> DataFrame:
-    totals = video_days.groupBy("video_id").agg(F.sum("n_views").alias("n_views"))
     links = site["video_categories"].join(site["categories"], "category_id", "left_semi")
-    scores = totals.join(site["videos"], "video_id", "left_semi").join(links.select("category_id", "video_id").distinct(), "video_id")
+    scores = (
+        video_days.groupBy("video_id")
+        .agg(F.sum("n_views").alias("n_views"))
+        .join(site["videos"], "video_id", "left_semi")
+        .join(links.select("category_id", "video_id").distinct(), "video_id")
+    )
     top = top_per_group(scores, ["category_id"], [F.desc("n_views"), "video_id"], k)
     return top.select("category_id", "place", "video_id", "n_views")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from replaylake.operators.account_edits import apply_changes, as_changes, merge_changes, screen_edits
-from replaylake.operators.admission import refuse, undecided
+from replaylake.operators.admission import refuse, refused_requests, undecided
 from replaylake.operators.joins import mark_known
 from replaylake.session import fresh_folder, materialize
 from replaylake.sources.requests import requests_of
@@ -20,7 +20,9 @@ _TABLES = {
 }
 
 
-def start_user_edits(requests: DataFrame, site: Snapshot, output_dir: str, *, every: str | None = None) -> StreamingQuery:
+def start_user_edits(
+    requests: DataFrame, site: Snapshot, output_dir: str, *, every: str | None = None
+) -> StreamingQuery:
     """Publish `site` after every micro-batch, with the edits so far in `site_users` and the `refused_requests`.
 
     `account_changes` remembers which request set each value, so an older request that arrives later loses.
@@ -32,7 +34,7 @@ def start_user_edits(requests: DataFrame, site: Snapshot, output_dir: str, *, ev
         changes = merge_changes(draft["account_changes"].unionByName(as_changes(edits.where(undecided()))))
         draft.write_all(
             {"account_changes": changes, "site_users": apply_changes(draft["site_users"], changes)},
-            append={"refused_requests": edits.where(~undecided()).select("request_id", "outcome")},
+            append={"refused_requests": refused_requests(edits)},
         )
 
     edits = requests.where(F.col("kind") == "edit_user")

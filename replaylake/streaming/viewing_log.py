@@ -1,5 +1,7 @@
 """Landing the stream of viewings in a log by day."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from replaylake.functions.links import bad_reference
 from replaylake.functions.rules import first_match, future_viewing
 from replaylake.functions.times import day_of
 from replaylake.operators.joins import stack
-from replaylake.session import fresh_folder
+from replaylake.session import fresh_folder, shuffle_partitions
 from replaylake.sources.schema import VIEWINGS
 from replaylake.sources.snapshots import Source, open_site
 from replaylake.streaming.exactly_once import checkpointed, first_deliveries
@@ -23,12 +25,17 @@ def start_viewing_log(viewings: DataFrame, output_dir: str, *, every: str | None
     reason = first_match({"bad_reference": bad_reference(), "future": future_viewing()})
     sound = first_deliveries(viewings.where(reason.isNull())).withColumn("view_day", day_of("viewed_at"))
     faulty = first_deliveries(viewings.where(reason.isNotNull())).withColumn("reason", reason)
-    # A few tasks per day: neither a small file from every task, nor all of today in one.
-    sound = sound.repartition("view_day", F.hour("logged_at") % 2)
-    return [
-        checkpointed(sound, f"{output_dir}/_checkpoint/log", every).partitionBy("view_day").start(f"{output_dir}/log", "parquet"),
-        checkpointed(faulty, f"{output_dir}/_checkpoint/quarantine", every).start(f"{output_dir}/quarantine", "parquet"),
-    ]
+    # Most viewings are of their day of arrival and need all tasks. The late ones are a few each for many days,
+    # and would leave a tiny file per task and day.
+    n_tasks = shuffle_partitions(viewings.sparkSession)
+    n_files = F.when(F.col("view_day") == day_of("logged_at"), n_tasks).otherwise(math.ceil(n_tasks / 16))
+    sound = sound.repartition("view_day", F.pmod(F.xxhash64("view_id"), n_files))
+
+    def land(rows: DataFrame, name: str, folders: list[str]) -> StreamingQuery:
+        writer = checkpointed(rows, f"{output_dir}/_checkpoint/{name}", every)
+        return writer.start(f"{output_dir}/{name}", "parquet", partitionBy=folders)
+
+    return [land(sound, "log", ["view_day"]), land(faulty, "quarantine", [])]
 
 
 def stream_viewings_to_log(

@@ -22,13 +22,13 @@ def solve_walk(edges: list[tuple], damping: float) -> dict[int, float]:
     return dict(zip(nodes, shares))
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
-    chain = random.Random(2).sample(range(1000, 1200), 200)
-    star = [(2500, leaf) for leaf in range(2000, 2100)]
-    links = [*pairwise(chain), *star, (1, 2), (2, 3), (3, 1), (2, 1), (9, 9)]
-    expected = [(n, 1, 3) for n in (1, 2, 3)] + [(n, 1000, 200) for n in sorted(chain)]
-    expected += [(n, 2000, 101) for n in (*range(2000, 2100), 2500)]
-    assert tuples(connected_components(spark.createDataFrame(links, "a long, b long"))) == expected
+def test_components_of_long_chains_a_star_and_a_ring(spark):
+    shuffled, ascending, leaves = random.Random(2).sample(range(100, 300), 200), range(1000, 9000), range(500, 600)
+    star, ring = [(700, leaf) for leaf in leaves], pairwise([1, 2, 3, 1, 1, 2])
+    links = [*pairwise(shuffled), *pairwise(ascending), *star, *ring]
+    groups = [shuffled, ascending, [*leaves, 700], [1, 2, 3]]
+    expected = sorted((n, lowest, len(group)) for group, lowest in zip(groups, map(min, groups)) for n in group)
+    assert tuples(connected_components(spark.createDataFrame([*links, (9, 9)], "a long, b long"))) == expected
 
 
 def test_walk_with_a_split_hub_dead_ends_and_a_trap(spark):

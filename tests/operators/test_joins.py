@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from replaylake.operators.joins import join_summary, mark_known
+from replaylake.operators.joins import mark_known, skew_join
 from tests.support.compare import tuples
 
 
@@ -13,9 +13,10 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, configure, cap
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 5 == 0, F.col("id")).otherwise(1))
+    mostly_one = F.when(F.col("id") % 5 == 0, F.col("id")).otherwise(1)
+    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", mostly_one)
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
-    regrouped = join_summary(rows, sizes, "key").groupBy("key").agg(F.max(F.col("id") + F.col("size")))
+    regrouped = skew_join(rows, sizes, "key").groupBy("key").agg(F.max(F.col("id") + F.col("size")))
     assert len(regrouped.collect()) == 12_001
     regrouped.explain()
     assert "skew=true" in capsys.readouterr().out

@@ -53,7 +53,8 @@ def test_overlapping_pairs(spark, weighted, min_overlap, min_similarity):
 def test_top_pairs(spark, weighted):
     histories = random_histories(weighted=weighted)
     expected = sorted(every_overlap(histories).items(), key=lambda entry: (-entry[1], entry[0]))[:7]
-    assert [tuple(row) for row in top_pairs(as_entries(spark, histories), 7).collect()] == [(*pair, n) for pair, n in expected]
+    found = top_pairs(as_entries(spark, histories), 7).collect()
+    assert [((row.video1, row.video2), row.overlap) for row in found] == expected
 
 
 def test_top_pairs_finds_a_pair_outside_the_most_watched_videos(spark):
@@ -70,7 +71,9 @@ def test_top_partners(spark, long_history):
     for video in range(60):
         partners = [(-overlaps[min(video, other), max(video, other)], other) for other in range(0, 60, 2)]
         expected += [(video, place, other, -n) for place, (n, other) in enumerate(sorted(partners)[:3], 1) if n]
-    found = top_partners(as_entries(spark, histories), spark.range(0, 60, 2), 3, long_history=long_history, most_per_tally=200)
+    found = top_partners(
+        as_entries(spark, histories), spark.range(0, 60, 2), 3, long_history=long_history, most_per_tally=200
+    )
     assert tuples(found, "content_id", "place", "other_id", "overlap") == expected
 
 

@@ -12,22 +12,33 @@ from tests.support.rows import archived, day, show, user, video, viewing
 
 def test_inserts_fill_defaults_and_take_ids_after_both_video_tables(spark, make_site, output):
     site = open_site(spark, make_site(videos=[video(3)], archived_videos=[archived(8)]))
-    rows = spark.createDataFrame([video(0, title="B"), video(0, title="A"), video(0, title="C", video_type="Clip")], VIDEOS.schema)
+    rows = spark.createDataFrame(
+        [video(0, title="B"), video(0, title="A"), video(0, title="C", video_type="Clip")], VIDEOS.schema
+    )
     rows = rows.drop("video_id", "released_at", "multilingual")
     with pytest.raises(BatchRefused, match="video_type_unlisted: 1"):
         insert_rows(site, "videos", rows, output, strict=True)
 
     insert_rows(site, "videos", rows, output)
     added = open_site(spark, output)["videos"].where("video_id > 3")
-    assert tuples(added, "video_id", "title", "released_at", "multilingual") == [(9, "A", NOW, "N"), (10, "B", NOW, "N")]
+    assert tuples(added, "video_id", "title", "released_at", "multilingual") == [
+        (9, "A", NOW, "N"),
+        (10, "B", NOW, "N"),
+    ]
 
 
 def test_inserts_meet_the_stored_rows_in_keys_and_limits(spark, make_site, output):
     favourite = {"user_id": 1, "video_id": 1, "added_at": day(-1)}
     stored = [viewing(n, 1, 1, day(-1, n)) for n in (1, 2)]
-    site = open_site(spark, make_site(site_users=[user(1)], videos=[video(1)], viewings=stored, favourites=[favourite] * 299))
+    site = open_site(
+        spark, make_site(site_users=[user(1)], videos=[video(1)], viewings=stored, favourites=[favourite] * 299)
+    )
 
-    viewings = [viewing(2, 1, 1, day(-1, 3)), viewing(3, 1, 9, day(-1, 4)), *(viewing(n, 1, 1, day(-1, 5)) for n in (4, 5))]
+    viewings = [
+        viewing(2, 1, 1, day(-1, 3)),
+        viewing(3, 1, 9, day(-1, 4)),
+        *(viewing(n, 1, 1, day(-1, 5)) for n in (4, 5)),
+    ]
     decided = insert_rows(site, "viewings", spark.createDataFrame(viewings, VIEWINGS.schema), output)
     assert column(decided, "outcome", by="view_id") == ["id_taken", "unknown_video", "accepted", "rate_limit"]
 
@@ -38,9 +49,18 @@ def test_inserts_meet_the_stored_rows_in_keys_and_limits(spark, make_site, outpu
 def test_a_refused_update_leaves_the_old_row(spark, make_site, output):
     site = open_site(spark, make_site(site_users=[user(n) for n in range(1, 6)]))
     emails = ["user1@mail.test", "user1@mail.test", "new@mail.test", "new@mail.test", None, "other@mail.test"]
-    decided = update_rows(site, "site_users", spark.createDataFrame(list(enumerate(emails, 1)), "user_id long, email string"), output)
+    decided = update_rows(
+        site, "site_users", spark.createDataFrame(list(enumerate(emails, 1)), "user_id long, email string"), output
+    )
 
-    assert column(decided, "outcome", by="user_id") == ["accepted", "email_taken", "accepted", "email_taken", "email_missing", "unknown_row"]
+    assert column(decided, "outcome", by="user_id") == [
+        "accepted",
+        "email_taken",
+        "accepted",
+        "email_taken",
+        "email_missing",
+        "unknown_row",
+    ]
     assert "password_hash" not in decided.columns
     expected = [user(1), user(2), user(3, email="new@mail.test"), user(4), user(5)]
     assert bag(open_site(spark, output)["site_users"]) == bag(expected)

@@ -34,7 +34,8 @@ from tests.support.rows import archived, day, journal, read_site, request, user,
 def test_published_table_and_refusals_equal_one_request_at_a_time(spark, awkward_site, output, job, table, kinds):
     tables = read_site(awkward_site)
     model = RowByRowSite(tables | {"site_requests": [row for row in tables["site_requests"] if row["kind"] in kinds]})
-    refused = {n: outcome for n, outcome in model.apply_journal().items() if outcome not in ("accepted", "applied", "inserted", "updated")}
+    successes = {"accepted", "applied", "inserted", "updated"}
+    refused = {n: outcome for n, outcome in model.apply_journal().items() if outcome not in successes}
 
     job(spark, awkward_site, output)
     published = open_site(spark, output)
@@ -60,15 +61,21 @@ def test_strict_mode_writes_nothing_if_a_row_is_refused(spark, awkward_site, out
 
 def test_replay_must_last_more_than_a_week(spark, make_site):
     periods = [(day(-7), day(0)), (day(-7), day(0, 1)), (day(1), day(10))]
-    requests = (request("add_video", video(0, released_at=a, expires_at=b), content_id=n) for n, (a, b) in enumerate(periods))
+    requests = (
+        request("add_video", video(0, released_at=a, expires_at=b), content_id=n) for n, (a, b) in enumerate(periods)
+    )
     decided = ingest_videos(spark, make_site(site_requests=journal(*requests)))
     assert column(decided, "code", by="request_id") == [-20109, None, -20110]
 
 
 def test_the_archive_takes_expired_and_upcoming_videos_only(spark, make_site, output):
     periods = [(day(0), day(1)), (day(-7), day(0)), (day(1), day(8)), (day(1), day(9))]
-    requests = (request("add_archived", video(n, released_at=a, expires_at=b), content_id=n) for n, (a, b) in enumerate(periods))
-    decided = ingest_archived_videos(spark, make_site(archived_videos=[archived(9)], site_requests=journal(*requests)), output)
+    requests = (
+        request("add_archived", video(n, released_at=a, expires_at=b), content_id=n) for n, (a, b) in enumerate(periods)
+    )
+    decided = ingest_archived_videos(
+        spark, make_site(archived_videos=[archived(9)], site_requests=journal(*requests)), output
+    )
     assert column(decided, "code", by="request_id") == [-20106, None, -20106, None]
     assert tuples(open_site(spark, output)["archived_videos"], "archive_id") == [(1,), (3,), (9,)]
 
@@ -85,7 +92,10 @@ def test_viewings_land_by_day_and_a_rerun_stores_none_twice(spark, make_site, ou
     log = open_site(spark, output)
     assert tuples(log["viewings"], "view_id") == [(1,), (2,), (3,), (6,)]
     assert any("/view_day=2024-01-30/" in path for path in log["viewings"].inputFiles())
-    assert tuples(log["refused_viewings"], "view_id", "outcome", "code") == [(4, "rate_limit", -20105), (5, "future", -20108)]
+    assert tuples(log["refused_viewings"], "view_id", "outcome", "code") == [
+        (4, "rate_limit", -20105),
+        (5, "future", -20108),
+    ]
 
 
 def test_a_back_dated_viewing_meets_stored_ones_and_is_appended_once(spark, make_site, output):
@@ -93,7 +103,11 @@ def test_a_back_dated_viewing_meets_stored_ones_and_is_appended_once(spark, make
     batch = [viewing(n, 1, 1, seen, logged_at=day(-1)) for n, seen in enumerate([day(-30, 10), day(-30, 58), None], 5)]
     site = make_site(viewings=stored + batch)
     for _ in range(2):
-        assert tuples(append_new_viewings(spark, site, output)) == [(5, 4, False, -20105), (6, 2, True, None), (7, 0, True, None)]
+        assert tuples(append_new_viewings(spark, site, output)) == [
+            (5, 4, False, -20105),
+            (6, 2, True, None),
+            (7, 0, True, None),
+        ]
         log = open_site(spark, output)
         first_files = log["viewings"].select("view_id", F.input_file_name().contains("run=0000000001"))
         assert tuples(first_files) == [(1, True), (2, True), (3, True), (4, True), (6, False), (7, False)]

@@ -24,7 +24,9 @@ def model(awkward_site) -> RowByRowSite:
 
 
 def assert_published(spark, output, model, awkward_site):
-    assert stored_tables(open_site(spark, output)) == stored_tables(model.tables()) != stored_tables(read_site(awkward_site))
+    published = stored_tables(open_site(spark, output))
+    assert published == stored_tables(model.tables())
+    assert published != stored_tables(read_site(awkward_site))
 
 
 @pytest.mark.parametrize(

@@ -74,13 +74,16 @@ def test_categories_are_learned_without_the_test_labels(spark, sample_site, tabl
     assert tuples(open_site(spark, output)["quality"]) == [(len(tested), pytest.approx(right_share))]
 
     relabelled = [row | {"category_id": 1} if content(row) in tested else row for row in tables["video_categories"]]
-    assert tuples(learned_video_categories(spark, make_site(**tables | {"video_categories": relabelled}))) == predictions
+    blind = learned_video_categories(spark, make_site(**tables | {"video_categories": relabelled}))
+    assert tuples(blind) == predictions
 
 
 def test_segments_are_tight_and_described(spark, sample_site, tables, output):
     labels, histories = labels_of(tables), first_arrivals(tables)
     axes = sorted(row["category_id"] for row in tables["categories"])
-    counts = {user_id: Counter(label for video in videos for label in labels[video]) for user_id, videos in histories.items()}
+    counts = {
+        user_id: Counter(label for video in videos for label in labels[video]) for user_id, videos in histories.items()
+    }
     members = tuples(viewer_taste_segments(spark, sample_site, output))
     assert [row[:2] for row in members] == sorted((user_id, n.total()) for user_id, n in counts.items() if n)
 
@@ -99,8 +102,10 @@ def test_lapse_risk_ranks_well_without_seeing_past_the_cut(spark, sample_site, t
     risks = viewer_lapse_risk(spark, sample_site, output).toPandas().set_index("user_id")
     accounts = {row["user_id"] for row in tables["site_users"]}
     viewings = {row["view_id"]: row for row in tables["viewings"] if row["user_id"] in accounts}.values()
-    assert risks.n_recent_views.to_dict() == Counter(row["user_id"] for row in viewings if day(-42) <= row["logged_at"] < day(-14))
-    assert set(risks.index[risks.lapsed]) == set(risks.index) - {row["user_id"] for row in viewings if row["logged_at"] >= day(-14)}
+    recent = Counter(row["user_id"] for row in viewings if day(-42) <= row["logged_at"] < day(-14))
+    returned = {row["user_id"] for row in viewings if row["logged_at"] >= day(-14)}
+    assert risks.n_recent_views.to_dict() == recent
+    assert set(risks.index[risks.lapsed]) == recent.keys() - returned
 
     margins = risks.risk[risks.lapsed].values[:, None] - risks.risk[~risks.lapsed].values
     area = (1 + np.sign(margins).mean()) / 2
@@ -122,7 +127,9 @@ def test_forecast_is_close_without_seeing_past_the_first_day(spark, sample_site,
         return (row["logged_at"] - releases[content(row)]).days if content(row) in releases else None
 
     for name, ages in (("first_day_views", range(1)), ("first_week_views", range(7))):
-        counts = Counter({row["view_id"]: content(row) for row in tables["viewings"] if age_in_days(row) in ages}.values())
+        counts = Counter(
+            {row["view_id"]: content(row) for row in tables["viewings"] if age_in_days(row) in ages}.values()
+        )
         assert forecasts[name].to_dict() == {video: counts[video] for video in releases}
     truth = np.log1p(forecasts.first_week_views)
     error = np.sqrt(np.mean((np.log1p(forecasts.forecast) - truth) ** 2))

@@ -37,7 +37,11 @@ def test_category_views_start_exactly_two_weeks_back(spark, make_site):
         videos=[video(1)],
         archived_videos=[archived(2)],
         video_categories=[{"category_id": 1, "video_id": 1}] * 2 + [{"category_id": 1, "archive_id": 2}],
-        viewings=[viewing(1, 1, 1, day(-14)), viewing(2, 1, 1, day(-14, -1)), viewing(3, 1, None, day(-1), archive_id=2)],
+        viewings=[
+            viewing(1, 1, 1, day(-14)),
+            viewing(2, 1, 1, day(-14, -1)),
+            viewing(3, 1, None, day(-1), archive_id=2),
+        ],
     )
     assert [tuple(row) for row in category_views(spark, site).collect()] == [("Drama", 2, 3, 1), ("Unused", 0, 0, 2)]
     assert tuples(category_views(spark, site, now=day(-1)))[0] == ("Drama", 4, 5, 1)
@@ -114,7 +118,9 @@ def test_report_run_publishes_the_five_reports_in_order(spark, sample_site, outp
 
 def test_daily_counts_resume_without_counting_a_day_twice(spark, make_site, output, stop_at_publish):
     arrivals = [(-9, -9), (-5, -5), (-5, -3), (-3, -3), (-3, -2), (-5, -1)]
-    site = make_site(viewings=[viewing(n, 1, 7, day(seen), logged_at=day(came)) for n, (seen, came) in enumerate(arrivals)])
+    site = make_site(
+        viewings=[viewing(n, 1, 7, day(seen), logged_at=day(came)) for n, (seen, came) in enumerate(arrivals)]
+    )
     stop_at_publish(3, afterwards=True)
     with pytest.raises(InterruptedError):
         merge_daily_view_counts(spark, site, output)

@@ -57,7 +57,8 @@ def test_the_log_resumes_between_deliveries(spark, awkward_site, output, monkeyp
 def test_a_viewing_waits_for_stragglers_and_is_decided_once(spark, tmp_path, output):
     def deliver(*rows):
         spark.createDataFrame(rows, VIEWINGS.schema).coalesce(1).write.parquet(f"{tmp_path}/inbox", mode="append")
-        start_rate_limit(spark.readStream.schema(VIEWINGS.schema).parquet(f"{tmp_path}/inbox"), output).awaitTermination()
+        inbox = spark.readStream.schema(VIEWINGS.schema).parquet(f"{tmp_path}/inbox")
+        start_rate_limit(inbox, output).awaitTermination()
         return tuples(open_site(spark, output)["decisions"], "view_id", "outcome")
 
     prompt = [viewing(n, 1, 1, day(-1, 10 * n)) for n in (1, 2, 3)]
@@ -73,5 +74,7 @@ def test_a_viewing_waits_for_stragglers_and_is_decided_once(spark, tmp_path, out
 
 def test_dropped_viewings_are_counted(spark, make_site, output):
     times = [None, day(5), day(-2, -1), day(-2), day(-1)]
-    stream_category_views(spark, make_site(viewings=[viewing(n, 1, 1, t, logged_at=day(-1)) for n, t in enumerate(times)]), output)
+    stream_category_views(
+        spark, make_site(viewings=[viewing(n, 1, 1, t, logged_at=day(-1)) for n, t in enumerate(times)]), output
+    )
     assert tuples(open_site(spark, output)["dropped_viewings"]) == [(day(-1).date(), 3)]

@@ -76,7 +76,8 @@ class _Generator(random.Random):
         rows = []
         for _ in range(420):
             user_id = self.choice([1, self.some_id(USER_IDS), self.some_id(USER_IDS)])
-            moment = self.boundary([*BOUNDARY_DAYS[:9], -self.randrange(1, 91)]) - timedelta(seconds=self.choice([0, 70]))
+            moment = self.boundary([*BOUNDARY_DAYS[:9], -self.randrange(1, 91)])
+            moment -= timedelta(seconds=self.choice([0, 70]))
             for _ in range(self.choice([1, 1, 2, 5, 12])):
                 moment += timedelta(seconds=self.choice([0, 0, 1, 10, 20, 30, 60, 61, 7200, 7201]))
                 delay = self.odd(0, 5, 600, 601, 86_400, 86_401, 20 * 86_400, rate=0.3) or 0

@@ -77,7 +77,8 @@ def histories(*videos_by_user: list[int]) -> list[dict]:
 
 
 def request(kind: str, payload: dict | str | None = None, **columns) -> dict:
-    return {"kind": kind, "payload": json.dumps(payload, default=str) if isinstance(payload, dict) else payload} | columns
+    text = json.dumps(payload, default=str) if isinstance(payload, dict) else payload
+    return {"kind": kind, "payload": text} | columns
 
 
 def journal(*requests: dict) -> list[dict]:
