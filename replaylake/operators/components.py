@@ -4,11 +4,13 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 edges, and its number of passes grows only with the logarithm of a chain's length.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.operators.joins import skew_join
-from replaylake.session import materialize_as_table
+from replaylake.session import materialize, materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +20,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize_as_table(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    # A checkpoint is quicker, and a table now and then is enough to keep the size estimates in hand.
+    cuts = cycle([materialize, materialize, materialize, materialize_as_table])
     while not _only_stars(edges):
-        edges = materialize_as_table(_small_star(_large_star(edges)))
+        edges = next(cuts)(_small_star(_large_star(edges)))
 
     members = edges.toDF("id", "component")
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from replaylake.operators.admission import refuse, refuse_taken
 from replaylake.operators.joins import mark_known, skew_join
+from replaylake.operators.rewrites import update_where
 from replaylake.sources.schema import ARCHIVED_VIDEOS, VIDEO_LINK_TABLES, VIDEOS, Table
 from replaylake.sources.snapshots import Snapshot
 
-Tables = Snapshot | Mapping[str, DataFrame]
+Tables = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,12 @@ TO_ARCHIVE = Direction("archive", VIDEOS, ARCHIVED_VIDEOS)
 TO_LIVE = Direction("live", ARCHIVED_VIDEOS, VIDEOS)
 
 
+def video_tables(site: Snapshot) -> Tables:
+    """The six tables that a move changes."""
+    tables = {name: site[name] for name in ("videos", "archived_videos", "episodes", "favourites", "video_categories")}
+    return tables | {"viewings": site.by_day("viewings")}
+
+
 def movable(tables: Tables, direction: Direction) -> DataFrame:
     """The videos on the side that `direction` starts from, under `content_id`."""
     return tables[direction.origin.name].withColumnRenamed(direction.origin.id_column, "content_id")
@@ -49,8 +56,8 @@ def refuse_clashes(videos: DataFrame, tables: Tables, direction: Direction) -> D
     return videos
 
 
-def move_videos(tables: Tables, moving: DataFrame, direction: Direction) -> dict[str, DataFrame]:
-    """Both video tables and the four link tables after moving each distinct `content_id` of `moving`."""
+def move_videos(tables: Tables, moving: DataFrame, direction: Direction) -> Tables:
+    """The `video_tables` after moving each distinct `content_id` of `moving`."""
     old, new = direction.origin.id_column, direction.destination.id_column
     ids = moving.select(F.col("content_id").alias(old))
     origin = tables[direction.origin.name]
@@ -69,6 +76,5 @@ def linked_ids(tables: Tables, direction: Direction) -> dict[str, DataFrame]:
 
 
 def _repoint(links: DataFrame, ids: DataFrame, old: str, new: str) -> DataFrame:
-    moves = F.col("moves")
-    rewritten = {new: F.when(moves, F.col(old)).otherwise(F.col(new)), old: F.when(~moves, F.col(old))}
-    return mark_known(links, old, ids, "moves").withColumns(rewritten).drop("moves")
+    marked = mark_known(links, old, ids, "moves")
+    return update_where(marked, F.col("moves"), {new: F.col(old), old: None}).drop("moves")

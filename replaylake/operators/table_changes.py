@@ -16,7 +16,7 @@ from replaylake.operators.admission import (
     undecided,
 )
 from replaylake.operators.catalogue import catalogue_rows
-from replaylake.operators.joins import skew_join
+from replaylake.operators.joins import of_users, skew_join
 from replaylake.operators.quota import apply_quota, favourites_held
 from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.session import materialize
@@ -39,7 +39,9 @@ def decide_inserts(rows: DataFrame, table: Table, site: Snapshot, now: datetime)
     for rule, columns in table.unique.items():
         rows = refuse_taken(materialize(rows), columns, site[table.name], table.key, f"{rule}_taken")
     if table is VIEWINGS:
-        rows = apply_rate_limit(materialize(rows), eligible=undecided(), stored=site[table.name])
+        rows = materialize(rows)
+        users = rows.select("user_id").distinct()
+        rows = apply_rate_limit(rows, eligible=undecided(), stored=of_users(site[table.name], users))
         rows = refuse(rows, {"rate_limit": F.col("over_limit")})
     if table is FAVOURITES:
         rows = apply_quota(rows, eligible=undecided(), held=favourites_held(site[table.name]))

@@ -46,7 +46,6 @@ def breakout_episodes(spark: SparkSession, source: Source, *, factor: float = 2)
     return (
         _watched_episodes(site)
         .where(F.col("n_views") * F.col("n_episodes") >= factor * F.col("show_views"))
-        .transform(skew_join, site["shows"].select("show_id", F.col("title").alias("show_title")), "show_id")
         .transform(skew_join, catalogue_rows(site), "content_id")
         .select("show_id", "show_title", "content_id", "title", "description", "n_views")
     )
@@ -62,7 +61,6 @@ def breakout_episodes_vs_others(spark: SparkSession, source: Source, *, factor:
         .where((n_others > 0) & (F.col("n_views") * n_others >= factor * views_of_others))
         .select("show_id", "content_id", "n_views", (views_of_others / n_others).alias("others_mean"))
         .distinct()
-        .join(site["shows"], "show_id", "left_semi")
     )
 
 
@@ -79,6 +77,8 @@ def _show_totals(episode_views: DataFrame) -> DataFrame:
 
 
 def _watched_episodes(site: Snapshot) -> DataFrame:
-    """The watched episode links, each with the totals of its show."""
+    """The watched episode links, each with the title and totals of its show, if that is stored."""
     episode_views = materialize(_episode_views(site))
-    return skew_join(episode_views.where(F.col("n_views") > 0), _show_totals(episode_views), "show_id")
+    shows = site["shows"].select("show_id", F.col("title").alias("show_title"))
+    totals = _show_totals(episode_views).join(shows, "show_id")
+    return skew_join(episode_views.where(F.col("n_views") > 0), totals, "show_id")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from replaylake.operators.admission import settle
 from replaylake.operators.joins import skew_join, stack
+from replaylake.operators.rewrites import anonymise
 from replaylake.plans.journal.accounts import replay_accounts
 from replaylake.plans.journal.shows import replay_shows
 from replaylake.plans.journal.subscriptions import replay_subscriptions
 from replaylake.plans.journal.videos import replay_videos
-from replaylake.plans.lifecycle.deletions import anonymise
 from replaylake.policy import NOW
 from replaylake.session import side_by_side
 from replaylake.sources.snapshots import Draft, Source, open_site
@@ -54,7 +54,7 @@ def replay_request_journal(
         "episodes": videos.repoint(skew_join(site["episodes"], shows.deletions, "show_id", "left_anti")),
         "video_categories": videos.repoint(site["video_categories"]),
         "favourites": videos.repoint(without_deleted_users(site["favourites"])),
-        "viewings": videos.repoint(anonymise(site["viewings"], accounts.deleted)),
+        "viewings": videos.repoint(anonymise(site.by_day("viewings"), accounts.deleted)),
         "site_requests": requests.where(F.col("outcome") == "left_pending"),
         "request_outcomes": requests.select("request_id", "kind", "outcome", "code"),
         "video_moves": videos.moves,

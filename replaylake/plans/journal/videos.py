@@ -16,6 +16,7 @@ from replaylake.operators.admission import refuse, undecided
 from replaylake.operators.folds import State, fold_in_order
 from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import look_back, top_per_group
+from replaylake.operators.rewrites import update_where
 from replaylake.operators.video_edits import VIDEO_STRUCT, Video, apply_edit, as_events, values_of, video_of
 from replaylake.plans.ingest.new_videos import screen_additions
 from replaylake.plans.journal.conflicts import walk_until_consistent
@@ -53,13 +54,11 @@ class VideoHistory:
             departures = journeys.where(F.col(column).isNotNull()).select(F.col("content_id").alias(column), departure)
             links = skew_join(links, departures, column, "left")
         followed = F.least("from_video_id", "from_archive_id")
-        stays = followed.isNull()
-        return links.withColumns(
-            {
-                "video_id": F.when(stays, F.col("video_id")).when(followed["ends_live"], followed["content_id"]),
-                "archive_id": F.when(stays, F.col("archive_id")).when(~followed["ends_live"], followed["content_id"]),
-            }
-        )
+        new_ids = {
+            "video_id": F.when(followed["ends_live"], followed["content_id"]),
+            "archive_id": F.when(~followed["ends_live"], followed["content_id"]),
+        }
+        return update_where(links, followed.isNotNull(), new_ids)
 
 
 def replay_videos(site: Snapshot, shows: ShowHistory, now: datetime) -> VideoHistory:
@@ -116,11 +115,9 @@ def _episode_moves(site: Snapshot, shows: ShowHistory) -> DataFrame:
     )
     at_start = site["shows"].where(F.col("status") == "ARCHIVE").select("show_id", F.lit(1).alias("change"))
     links = site["episodes"].select("show_id", content_id()).dropna().distinct()
-    per_episode = (
-        skew_join(stack([at_start, changes]), shows.deletions, "show_id", "left")
-        .where(~holds(turn() > F.col("first_deleted")))
-        .transform(skew_join, links, "show_id")
-    )
+    links = skew_join(links, shows.deletions, "show_id", "left")
+    per_episode = skew_join(stack([at_start, changes]), materialize(links), "show_id")
+    per_episode = per_episode.where(~holds(turn() > F.col("first_deleted")))
     counted = look_back(per_episode, ["content_id"], REQUEST_ORDER, sums={"n_archived_shows": F.col("change")})
     is_free = F.col("n_archived_shows") + F.col("change") == 0
     takes_effect = (F.col("kind") == "show_archived") | ((F.col("kind") == "show_activated") & is_free)

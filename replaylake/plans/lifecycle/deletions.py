@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.rules import first_match
 from replaylake.operators.joins import mark_known, skew_join, with_counts
+from replaylake.operators.rewrites import anonymise
 from replaylake.sources.requests import requested_ids
 from replaylake.sources.snapshots import Draft, Snapshot, Source, open_site
 
@@ -29,7 +30,7 @@ def delete_users(spark: SparkSession, source: Source, output_dir: str | None = N
     with Draft(spark, output_dir, site) as draft:
         deleted = draft.write("deleted_users", existing)
         remaining = _without(site, ["site_users", "user_categories", "favourites", "subscriptions"], deleted, "user_id")
-        draft.write_all({**remaining, "viewings": anonymise(site["viewings"], deleted)})
+        draft.write_all({**remaining, "viewings": anonymise(site.by_day("viewings"), deleted)})
     return with_counts(deleted, "user_id", {count: site[name] for count, name in _USER_COUNTS.items()})
 
 
@@ -71,11 +72,5 @@ def delete_categories(spark: SparkSession, source: Source, output_dir: str | Non
     return with_counts(outcomes, "category_id", {"n_follows_removed": site["user_categories"]}, only=deleted)
 
 
-def anonymise(viewings: DataFrame, user_ids: DataFrame) -> DataFrame:
-    """The viewings, with a null user in place of each of the distinct `user_ids`."""
-    marked = mark_known(viewings, "user_id", user_ids, "is_erased")
-    return marked.withColumn("user_id", F.when(~F.col("is_erased"), F.col("user_id"))).drop("is_erased")
-
-
 def _without(site: Snapshot, names: Iterable[str], deleted: DataFrame, key: str) -> dict[str, DataFrame]:
     return {name: skew_join(site[name], deleted.select(key), key, "left_anti") for name in names}

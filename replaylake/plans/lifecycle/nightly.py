@@ -19,6 +19,7 @@ from replaylake.operators.moves import (
     movable,
     move_videos,
     refuse_clashes,
+    video_tables,
 )
 from replaylake.policy import LAST_RUN, NOW, REFUSAL_CODES
 from replaylake.session import fresh_folder
@@ -42,10 +43,11 @@ def archive_expired_videos(
     title the archive already has stays live. The outcomes are also published, as `purge_outcomes`.
     """
     site = open_site(spark, source)
+    tables = video_tables(site)
     with Draft(spark, output_dir, site) as draft:
-        outcomes = draft.write("purge_outcomes", _purge_outcomes(site, now))
-        draft.write_all(move_videos(site, outcomes.where(F.col("outcome") == "archived"), TO_ARCHIVE))
-    return _with_link_counts(outcomes, site, TO_ARCHIVE, "archived")
+        outcomes = draft.write("purge_outcomes", _purge_outcomes(tables, now))
+        draft.write_all(move_videos(tables, outcomes.where(F.col("outcome") == "archived"), TO_ARCHIVE))
+    return _with_link_counts(outcomes, tables, TO_ARCHIVE, "archived")
 
 
 def publish_due_videos(
@@ -63,10 +65,11 @@ def publish_due_videos(
     also published, as `release_outcomes`. With `only_on_time`, releases earlier than `now` are not caught up.
     """
     site = open_site(spark, source)
+    tables = video_tables(site)
     with Draft(spark, output_dir, site) as draft:
-        outcomes = draft.write("release_outcomes", _release_outcomes(site, site["shows"], now, only_on_time))
-        draft.write_all(move_videos(site, outcomes.where(F.col("outcome") == "published"), TO_LIVE))
-    return _with_link_counts(outcomes, site, TO_LIVE, "published")
+        outcomes = draft.write("release_outcomes", _release_outcomes(tables, site["shows"], now, only_on_time))
+        draft.write_all(move_videos(tables, outcomes.where(F.col("outcome") == "published"), TO_LIVE))
+    return _with_link_counts(outcomes, tables, TO_LIVE, "published")
 
 
 def nightly_catch_up(
@@ -95,9 +98,10 @@ def nightly_catch_up(
 
 def _run_night(site: Snapshot, output_dir: str, night: datetime) -> Snapshot:
     """Both moves are applied in one rewrite, so the viewing log is read and written once a night."""
+    tables = video_tables(site)
     with Draft(site.spark, output_dir, site) as draft:
-        archived = draft.write("purge_outcomes", _purge_outcomes(site, night)).where(F.col("outcome") == "archived")
-        purged = move_videos(site, archived, TO_ARCHIVE)
+        archived = draft.write("purge_outcomes", _purge_outcomes(tables, night)).where(F.col("outcome") == "archived")
+        purged = move_videos(tables, archived, TO_ARCHIVE)
         due = draft.write("release_outcomes", _release_outcomes(purged, site["shows"], night))
         published = due.where(F.col("outcome") == "published")
         draft.write_all(move_videos(purged, published, TO_LIVE))
@@ -129,7 +133,7 @@ def _release_outcomes(tables: Tables, shows: DataFrame, now: datetime, only_on_t
     return videos.select("content_id", "outcome", code.alias("code")).fillna({"outcome": "published"})
 
 
-def _with_link_counts(outcomes: DataFrame, site: Snapshot, direction: Direction, moved: str) -> DataFrame:
-    counted = {_LINK_COUNTS[name]: ids for name, ids in linked_ids(site, direction).items()}
+def _with_link_counts(outcomes: DataFrame, tables: Tables, direction: Direction, moved: str) -> DataFrame:
+    counted = {_LINK_COUNTS[name]: ids for name, ids in linked_ids(tables, direction).items()}
     report = with_counts(outcomes, "content_id", counted, only=F.col("outcome") == moved)
     return report.withColumnRenamed("content_id", direction.origin.id_column)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.links import bad_reference, content_id
-from replaylake.functions.rules import holds
 from replaylake.operators.catalogue import whereabouts
 from replaylake.operators.joins import skew_join, stack
+from replaylake.operators.moves import video_tables
+from replaylake.operators.rewrites import update_where
 from replaylake.sources.schema import VIDEO_LINK_TABLES
 from replaylake.sources.snapshots import Draft, Source, open_site
 
@@ -31,17 +32,14 @@ def repoint_stale_references(spark: SparkSession, source: Source, output_dir: st
         .where(F.col("points_live") != F.col("is_live"))
         .withColumn("moved_to", F.when(F.col("is_live"), "video_id").otherwise("archive_id"))
     )
+    tables = video_tables(site)
     with Draft(spark, output_dir, site) as draft:
         stale = draft.write("stale_links", stale.select("table_name", "content_id", "moved_to", "n_rows"))
-        draft.write_all({name: _swap_ids(site[name], stale.where(F.col("table_name") == name)) for name in names})
+        draft.write_all({name: _swap_ids(tables[name], stale.where(F.col("table_name") == name)) for name in names})
     return stale
 
 
 def _swap_ids(links: DataFrame, stale: DataFrame) -> DataFrame:
     as_stored = [F.when(F.col("moved_to") != column, F.col("content_id")).alias(column) for column in _LINK]
     marked = skew_join(links, stale.select(*as_stored, F.lit(True).alias("is_stale")), _LINK, "left", nulls_match=True)
-    swapped = {
-        column: F.when(holds(F.col("is_stale")), F.col(other)).otherwise(F.col(column))
-        for column, other in zip(_LINK, reversed(_LINK))
-    }
-    return marked.withColumns(swapped)
+    return update_where(marked, F.col("is_stale"), {"video_id": F.col("archive_id"), "archive_id": F.col("video_id")})

@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import available, expired, holds, invalid, too_short
+from replaylake.functions.times import at
 from replaylake.operators.admission import refuse, refused_requests, settle, undecided
 from replaylake.operators.joins import mark_known, stack, with_counts
 from replaylake.operators.moves import (
     TO_ARCHIVE,
     TO_LIVE,
     Direction,
+    Tables,
     episodes_of,
     linked_ids,
     movable,
     move_videos,
     refuse_clashes,
+    video_tables,
 )
 from replaylake.policy import NOW
 from replaylake.session import materialize
@@ -38,14 +41,21 @@ def archive_requested_videos(
 
 
 def restore_requested_videos(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, now: datetime = NOW
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    now: datetime = NOW,
+    only_on_time: bool = False,
 ) -> DataFrame:
     """Handle `delete_archived` requests: make the videos live that are due, and refuse the others.
 
     Publishes the new snapshot with `live_outcomes`. Returns each requested id with its `outcome`, its `code`
     and the number of link rows rewritten. Unlike the nightly release, this overrides an archived show.
+    With `only_on_time`, a video is due only if it is released exactly at `now`.
     """
-    rule = {"not_due": ~holds(_due(now))}
+    is_due = _due(now) & (F.col("released_at") == at(now)) if only_on_time else _due(now)
+    rule = {"not_due": ~holds(is_due)}
     return _move_requested(open_site(spark, source), output_dir, "delete_archived", TO_LIVE, rule, "restored")
 
 
@@ -59,6 +69,7 @@ def set_show_status(
     `refused_requests`. Returns each episode's `direction`, `outcome` and number of link rows rewritten.
     """
     site = open_site(spark, source)
+    before = video_tables(site)
     requests = mark_known(screen_status_changes(site), "show_id", site["shows"].select("show_id"), "known")
     requests = materialize(refuse(requests, {"unknown_show": ~F.col("known")}))
     last_status = F.max_by("status", turn()).alias("new_status")
@@ -66,27 +77,27 @@ def set_show_status(
     shows = site["shows"].join(changes, "show_id", "left").withColumn("status", F.coalesce("new_status", "status"))
 
     def episodes(new_status: str, direction: Direction) -> DataFrame:
-        ids = episodes_of(site, changes.where(F.col("new_status") == new_status), direction)
-        return movable(site, direction).join(ids, "content_id")
+        ids = episodes_of(before, changes.where(F.col("new_status") == new_status), direction)
+        return movable(before, direction).join(ids, "content_id")
 
-    withheld = episodes_of(site, shows.where(F.col("status") == "ARCHIVE"), TO_LIVE)
+    withheld = episodes_of(before, shows.where(F.col("status") == "ARCHIVE"), TO_LIVE)
     candidates = [
         (TO_ARCHIVE, episodes("ARCHIVE", TO_ARCHIVE)),
         (TO_LIVE, episodes("ACTIVE", TO_LIVE).where(_due(now)).join(withheld, "content_id", "left_anti")),
     ]
     outcomes = stack(
-        refuse_clashes(videos, site, direction).withColumn("direction", F.lit(direction.name))
+        refuse_clashes(videos, before, direction).withColumn("direction", F.lit(direction.name))
         for direction, videos in candidates
     ).select("content_id", "direction", "outcome")
 
     moved = F.col("outcome") == "moved"
     with Draft(spark, output_dir, site) as draft:
         outcomes = draft.write("episode_outcomes", outcomes.fillna({"outcome": "moved"}))
-        tables, reports = site, []
+        tables, reports = before, []
         for direction, _ in candidates:
             own = outcomes.where(F.col("direction") == direction.name)
             tables = move_videos(tables, own.where(moved), direction)
-            reports.append(_with_link_total(own, site, direction, moved))
+            reports.append(_with_link_total(own, before, direction, moved))
         draft.write_all({**tables, "shows": shows, "refused_requests": refused_requests(requests)})
     return stack(reports)
 
@@ -105,16 +116,17 @@ def _due(now: datetime) -> Column:
 def _move_requested(
     site: Snapshot, output_dir: str | None, kind: str, direction: Direction, rules: dict[str, Column], success: str
 ) -> DataFrame:
-    stored = movable(site, direction).withColumn("exists", F.lit(True))
+    before = video_tables(site)
+    stored = movable(before, direction).withColumn("exists", F.lit(True))
     videos = requested_ids(site, kind, "content_id").join(stored, "content_id", "left")
-    videos = refuse_clashes(refuse(videos, {"unknown_video": F.col("exists").isNull(), **rules}), site, direction)
+    videos = refuse_clashes(refuse(videos, {"unknown_video": F.col("exists").isNull(), **rules}), before, direction)
     outcomes = settle(videos, success).select("content_id", "outcome", "code")
     moved = F.col("outcome") == success
     with Draft(site.spark, output_dir, site) as draft:
         outcomes = draft.write(f"{direction.name}_outcomes", outcomes)
-        draft.write_all(move_videos(site, outcomes.where(moved), direction))
-    return _with_link_total(outcomes, site, direction, moved)
+        draft.write_all(move_videos(before, outcomes.where(moved), direction))
+    return _with_link_total(outcomes, before, direction, moved)
 
 
-def _with_link_total(outcomes: DataFrame, site: Snapshot, direction: Direction, moved: Column) -> DataFrame:
-    return with_counts(outcomes, "content_id", {"n_links": stack(linked_ids(site, direction).values())}, only=moved)
+def _with_link_total(outcomes: DataFrame, tables: Tables, direction: Direction, moved: Column) -> DataFrame:
+    return with_counts(outcomes, "content_id", {"n_links": stack(linked_ids(tables, direction).values())}, only=moved)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import first_match
+from replaylake.functions.text import render
 from replaylake.functions.times import at
 from replaylake.operators.catalogue import catalogue, content_categories
 from replaylake.policy import NOW
@@ -43,7 +44,7 @@ def learned_video_categories(
             "content_id",
             "labels",
             first_match({"unlabelled": F.col("labels").isNull(), "train": is_old}, "test").alias("subset"),
-            F.split(F.lower(F.concat_ws(" ", "title", "description")), _WORD_BREAK).alias("words"),
+            F.split(F.lower(render("{title} {description}")), _WORD_BREAK).alias("words"),
         )
     )
     trains = F.col("subset") == "train"

@@ -83,4 +83,4 @@ def recommendation_report(
 
 
 def _follows(site: Snapshot, users: DataFrame | None) -> DataFrame:
-    return of_users(site["user_categories"], of_users(site["site_users"], users)).distinct()
+    return of_users(site["user_categories"].distinct(), of_users(site["site_users"], users))

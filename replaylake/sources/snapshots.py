@@ -19,7 +19,7 @@ from datetime import date, datetime
 from functools import partial, reduce
 from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -29,6 +29,7 @@ from replaylake.sources.files import Folder
 from replaylake.sources.schema import TABLES
 
 _MANIFESTS = "_manifests"
+_APPENDS_PER_MERGE = 32
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -40,6 +41,7 @@ class Location:
     flat: list[str] = field(default_factory=list)
     daily: list[str] = field(default_factory=list)
     format: str = "parquet"
+    n_appends: int = 0
 
     @property
     def paths(self) -> list[str]:
@@ -87,8 +89,7 @@ class Snapshot:
         folders = {f"view_day={day or _UNDATED}" for day in days}
         stored = self.locations[name]
         chosen = replace(stored, daily=[path for path in stored.daily if basename(path) in folders])
-        wanted = F.col("view_day").isin(list(days)) | (F.col("view_day").isNull() & F.lit(None in days))
-        return Snapshot(self.spark, {name: chosen}).by_day(name).where(wanted)
+        return Snapshot(self.spark, {name: chosen}).by_day(name).where(_on(days))
 
     def viewings_from(self, start: datetime | date, end: datetime | date | None = None) -> DataFrame:
         """The viewings from `start` until before `end`, with `view_day`. Other days' folders are not opened."""
@@ -144,8 +145,10 @@ class Draft(Snapshot):
     """The next snapshot of `folder`, published when its `with` block ends without an error.
 
     It starts with the tables of `base`, and each table can be written to once. Reading a table gives
-    its current state, so later steps build on written files rather than on ever longer plans. Tables
-    named in `by_day`, and those that were stored that way, are written in folders by day of viewing.
+    its current state, so later steps build on written files rather than on ever longer plans.
+
+    Tables named in `by_day`, and those that were stored that way, are written in folders by day of viewing.
+    If such a table is replaced by its own `by_day` rows with a `changed` flag, unchanged days keep their files.
     """
 
     def __init__(
@@ -173,14 +176,29 @@ class Draft(Snapshot):
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it."""
-        self.locations[name] = self._store(name, rows)
+        self._replace(name, rows)
         return self[name]
 
+    def write_all(
+        self, tables: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Replace `tables` and add the rows in `append`, all side by side."""
+        actions = [partial(self._replace, name, rows) for name, rows in (tables or {}).items()]
+        actions += [partial(self.append, name, rows) for name, rows in (append or {}).items()]
+        side_by_side(self.spark, actions)
+
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without touching its stored files."""
+        """Add rows to a table. Now and then earlier appends are merged in, so that a stream leaves few folders."""
+        rows = _declared_columns(name, rows)
+        stored = self.locations.get(name, Location(rows.schema.jsonValue()))
+        n_appends = stored.n_appends + 1
+        if name not in self._by_day and (n_merged := _folders_to_merge(n_appends)):
+            rows = self._read_flat(replace(stored, flat=stored.flat[-n_merged:])).unionByName(rows)
+            stored = replace(stored, flat=stored.flat[:-n_merged])
         added = self._store(name, rows)
-        stored = self.locations.get(name, Location(added.schema))
-        self.locations[name] = replace(stored, flat=stored.flat + added.flat, daily=stored.daily + added.daily)
+        self.locations[name] = replace(
+            stored, flat=stored.flat + added.flat, daily=stored.daily + added.daily, n_appends=n_appends
+        )
 
     def replace_days(self, name: str, rows: DataFrame) -> None:
         """In a table kept by day, replace the days that occur in `rows` and keep all others."""
@@ -189,24 +207,21 @@ class Draft(Snapshot):
         kept = [path for path in self.locations[name].daily if basename(path) not in days]
         self.locations[name] = replace(written, daily=kept + written.daily)
 
-    def write_all(
-        self, tables: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
-    ) -> None:
-        """Replace `tables` and add the rows in `append`, all side by side."""
-        tables, append = tables or {}, append or {}
-        actions = [partial(self._store, name, rows) for name, rows in tables.items()]
-        actions += [partial(self.append, name, rows) for name, rows in append.items()]
-        self.locations.update(zip(tables, side_by_side(self.spark, actions)))
-
     def write_lines(self, name: str, lines: DataFrame) -> None:
         """Write a single text column as UTF-8 files, with a line feed after each row."""
         path = f"{self.folder}/{name}/{self._run}"
         lines.write.text(path)
         self.locations[name] = Location(lines.toDF("value").schema.jsonValue(), [path], format="text")
 
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        if "changed" in rows.columns and name in self._by_day and not self.locations[name].flat:
+            days = [day for (day,) in rows.where("changed").select("view_day").distinct().collect()]
+            self.replace_days(name, rows.where(_on(days)))
+        else:
+            self.locations[name] = self._store(name, rows)
+
     def _store(self, name: str, rows: DataFrame) -> Location:
-        if name in TABLES:
-            rows = rows.select(*TABLES[name].columns)
+        rows = _declared_columns(name, rows)
         path = f"{self.folder}/{name}/{self._run}"
         if name not in self._by_day:
             rows.write.parquet(path)
@@ -217,6 +232,21 @@ class Draft(Snapshot):
         return Location(rows.schema.jsonValue(), daily=[f"{path}/{day}" for day in days])
 
 
+def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*TABLES[name].columns) if name in TABLES else rows
+
+
+def _folders_to_merge(n_appends: int) -> int:
+    """Appends carry over like the digits of a counter, so each row is rewritten only a few times."""
+    if n_appends % _APPENDS_PER_MERGE:
+        return 0
+    return _APPENDS_PER_MERGE - 1 + _folders_to_merge(n_appends // _APPENDS_PER_MERGE)
+
+
+def _on(days: Collection[date | None]) -> Column:
+    return F.col("view_day").isin(list(days)) | (F.col("view_day").isNull() & F.lit(None in days))
+
+
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows if "view_day" in rows.columns else rows.withColumn("view_day", day_of("viewed_at"))
 

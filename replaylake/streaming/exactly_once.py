@@ -43,11 +43,13 @@ def publish_batches(
     tells whether it has already taken effect.
     """
     spark = stream.sparkSession
-    if latest_snapshot(spark, output_dir) is None:
-        Draft(spark, output_dir, with_empty_tables(base or Snapshot(spark), tables)).publish()
+    previous = latest_snapshot(spark, output_dir)
+    if previous is None:
+        previous = Draft(spark, output_dir, with_empty_tables(base or Snapshot(spark), tables))
+        previous.publish()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_snapshot(spark, output_dir)
+        nonlocal previous
         if previous.notes.get("batch_id", -1) >= batch_id:
             # Stateful operators save their state only if the batch is read.
             batch.write.format("noop").mode("append").save()
@@ -55,6 +57,7 @@ def publish_batches(
         with Draft(spark, output_dir, previous) as draft:
             draft.notes["batch_id"] = batch_id
             update(batch, draft)
+        previous = draft
 
     return checkpointed(stream, f"{output_dir}/_checkpoint", every).outputMode("update").foreachBatch(publish).start()
 

@@ -1,6 +1,7 @@
 """Replaying stored tables as streams, to backfill a streaming job's output or to try it on past data."""
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -17,6 +18,8 @@ from replaylake.sources.schema import TIME
 MIN_DELIVERIES = 3
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 250_000
+# Replays that share a session must not restore each other's settings.
+_STARTING = threading.Lock()
 
 
 class Feed:
@@ -73,7 +76,7 @@ def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery | Sequence[
         return any([feed.deliver_next() for feed in feeds])
 
     def catch_up() -> None:
-        with temporary_settings(spark, settings):
+        with _STARTING, temporary_settings(spark, settings):
             started = start()
         _await_all([started] if isinstance(started, StreamingQuery) else started)
 

@@ -10,11 +10,13 @@ from replaylake.session import build_session, temporary_settings
 from replaylake.sources.snapshots import Draft
 from tests.support.awkward_site import awkward_tables
 from tests.support.rows import write_site
+from tests.support.settings import AS_ON_A_CLUSTER, FOR_TINY_TABLES
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
+        **FOR_TINY_TABLES,
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -59,8 +61,7 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_on_a_cluster(configure) -> None:
-    """Plan small tables like large ones: in many slices, and with shuffled joins."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(AS_ON_A_CLUSTER)
 
 
 @pytest.fixture

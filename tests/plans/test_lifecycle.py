@@ -1,8 +1,10 @@
 """The tables that the move and delete jobs publish, against the same steps taken one row at a time."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from replaylake.plans.audits.audit_run import integrity_audit_run
+from replaylake.plans.ingest.site_load import load_site_snapshot
 from replaylake.plans.lifecycle.deletions import delete_categories, delete_shows, delete_users
 from replaylake.plans.lifecycle.nightly import archive_expired_videos, nightly_catch_up, publish_due_videos
 from replaylake.plans.lifecycle.repair import repoint_stale_references
@@ -15,7 +17,7 @@ from replaylake.policy import NOW
 from replaylake.sources.snapshots import open_site
 from tests.support.compare import stored_tables, tuples
 from tests.support.row_by_row import LINK_TABLES, RowByRowSite, outcome_of
-from tests.support.rows import archived, day, histories, journal, read_site, request, show, user, video
+from tests.support.rows import archived, day, histories, journal, read_site, request, show, user, video, viewing
 
 
 @pytest.fixture
@@ -86,9 +88,30 @@ def test_stale_links_are_repaired_once(spark, awkward_site, output, model):
     assert repoint_stale_references(spark, output, output).isEmpty()
 
 
+def test_a_log_kept_by_day_is_rewritten_only_on_the_days_that_change(spark, make_site, output):
+    site = make_site(
+        site_users=[user(1), user(2)],
+        videos=[video(1, expires_at=day(-1)), video(2)],
+        viewings=[*histories([1, 2]), viewing(3, 1, 2, day(-4)), viewing(4, 2, 2, None)],
+        site_requests=journal(request("delete_user", user_id=2)),
+    )
+    for job in (load_site_snapshot, archive_expired_videos, delete_users, repoint_stale_references):
+        job(spark, site, output)
+        site = output
+
+    written_by = F.regexp_extract(F.input_file_name(), r"run=0*(\d+)", 1).cast("int")
+    log = open_site(spark, output)["viewings"].select("view_id", "user_id", "video_id", "archive_id", written_by)
+    assert tuples(log) == [(3, 1, 2, None, 1), (4, None, 2, None, 3), (1000, 1, None, 1, 2), (1001, 1, 2, None, 2)]
+
+
 def test_missed_releases_can_be_left_in_the_archive(spark, make_site):
-    site = make_site(archived_videos=[archived(n, released_at=day(0, -n), expires_at=day(20)) for n in (0, 1)])
+    site = make_site(
+        archived_videos=[archived(n, released_at=day(0, -n), expires_at=day(20)) for n in (0, 1)],
+        site_requests=journal(*(request("delete_archived", content_id=n) for n in (0, 1))),
+    )
     assert tuples(publish_due_videos(spark, site, only_on_time=True), "archive_id", "outcome") == [(0, "published")]
+    restored = restore_requested_videos(spark, site, only_on_time=True)
+    assert tuples(restored, "content_id", "outcome") == [(0, "restored"), (1, "not_due")]
 
 
 def test_an_archived_show_stays_off_the_site_until_reactivated(spark, make_site, output):

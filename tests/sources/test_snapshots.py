@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from replaylake.session import fresh_folder, materialize, shared_folder
+from replaylake.sources import snapshots
 from replaylake.sources.schema import VIEWINGS
 from replaylake.sources.snapshots import Draft, latest_snapshot, open_site
 from tests.support.compare import tuples
@@ -57,6 +58,20 @@ def test_a_log_by_day_is_appended_to_and_read_by_day(spark, output, capsys):
     assert "PartitionFilters: [isnotnull(view_day" in capsys.readouterr().out
 
 
+def test_many_appends_leave_few_folders_and_the_first_files_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(snapshots, "_APPENDS_PER_MERGE", 3)
+    with Draft(spark, output) as draft:
+        first_files = draft.write("numbers", spark.range(1)).inputFiles()
+    for n in range(1, 14):
+        with Draft(spark, output, draft) as draft:
+            draft.append("numbers", spark.range(n, n + 1, numPartitions=1))
+
+    published = open_site(spark, output)
+    assert tuples(published["numbers"]) == [(n,) for n in range(14)]
+    assert len(published.locations["numbers"].paths) == 4
+    assert set(first_files) < set(published["numbers"].inputFiles())
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     kept = materialize(spark.range(3))

@@ -7,6 +7,8 @@ import pytest
 from replaylake.jobs import all_jobs
 from replaylake.plans.audience.view_counts import views_per_video
 from replaylake.plans.personal.popular import category_top_videos
+from tests.support.background import run_cases
+from tests.support.rows import write_site
 
 # Jobs that return a row per report, table, night or day, with or without data.
 ROWS_WITHOUT_DATA = {
@@ -18,20 +20,26 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.fixture
-def plans(spark, monkeypatch, capsys):
-    """Returns the plan of a result together with those of all intermediate results made so far."""
+def checked(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    return rows
+
+
+@pytest.fixture(scope="module")
+def results_without_data(request, spark, tmp_path_factory):
+    """The plan of each result is checked, and so is that of every intermediate one."""
+    site = write_site(tmp_path_factory.mktemp("empty"))
     frame_type = type(spark.range(0))
     checkpoint = frame_type.checkpoint
-    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
-    return lambda result: result.explain() or capsys.readouterr().out
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(checked(rows)))
+        return run_cases(request, "job", lambda job: checked(job(spark.newSession(), site)).collect())
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_runs_on_an_empty_site_with_equality_joins_only(spark, make_site, plans, name):
-    result = all_jobs()[name](spark, make_site())
-    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans(result))
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("job", list(all_jobs().values()))
+def test_runs_on_an_empty_site_with_equality_joins_only(results_without_data, job):
+    assert len(results_without_data[job].result()) == ROWS_WITHOUT_DATA.get(job.__name__, 0)
 
 
 def test_scans_of_the_log_are_pruned_and_filtered(spark, sample_site, capsys):

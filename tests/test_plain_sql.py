@@ -4,26 +4,32 @@ import pytest
 
 from replaylake.jobs import all_jobs
 from replaylake.plain_sql import plain_sql
+from replaylake.session import temporary_settings
+from tests.support.background import run_cases
 from tests.support.compare import bag, run_sql
+from tests.support.settings import AS_ON_A_CLUSTER
 
 QUERIES = [query for query in all_jobs().values() if plain_sql(query)]
-each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+SETTINGS = {"sample_site": {}, "awkward_site": AS_ON_A_CLUSTER}
 
 
-def assert_matches_sql(spark, query, folder):
-    actual = query(spark, folder).toArrow()
-    expected = run_sql(folder, plain_sql(query))
-    assert actual.column_names == expected.column_names
-    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
-    assert bag(actual) == bag(expected)
-    assert actual.num_rows > 0
+@pytest.fixture(scope="module", params=SETTINGS)
+def site_and_results(request, spark):
+    site = request.getfixturevalue(request.param)
 
+    def run(query):
+        session = spark.newSession()
+        with temporary_settings(session, SETTINGS[request.param]):
+            return query(session, site).toArrow()
 
-@each_query
-def test_on_the_sample_site(spark, sample_site, query):
-    assert_matches_sql(spark, query, sample_site)
+    return site, run_cases(request, "query", run)
 
 
-@each_query
-def test_on_awkward_rows_in_many_slices(spark, awkward_site, as_on_a_cluster, query):
-    assert_matches_sql(spark, query, awkward_site)
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_equals_its_sql(site_and_results, query):
+    site, results = site_and_results
+    actual, expected = results[query].result(), run_sql(site, plain_sql(query))
+    assert actual.column_names == expected.column_names
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
+    assert bag(actual) == bag(expected)
+    assert actual.num_rows > 0
