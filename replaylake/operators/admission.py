@@ -16,14 +16,7 @@ from replaylake.operators.ordering import Order, number_rows
 from replaylake.sources.schema import TABLES, Table
 from replaylake.sources.snapshots import Snapshot
 
-# Parents are checked in this order.
-_UNKNOWN_PARENT = {
-    "videos": "unknown_video",
-    "archived_videos": "unknown_video",
-    "site_users": "unknown_user",
-    "shows": "unknown_show",
-    "categories": "unknown_category",
-}
+_UNKNOWN_PARENT = {"site_users": "unknown_user", "shows": "unknown_show", "categories": "unknown_category"}
 
 
 class BatchRefused(ValueError):
@@ -50,13 +43,17 @@ def refuse(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 
 
 def refuse_unknown(rows: DataFrame, table: Table, site: Snapshot) -> DataFrame:
-    """Refuse the rows for `table` that name a user, video, show or category which `site` lacks."""
-    by_parent = {field.parent: field for field in table.fields}
-    for parent, outcome in _UNKNOWN_PARENT.items():
-        if field := by_parent.get(parent):
+    """Refuse the rows for `table` that name a video, or else a user, show or category, which `site` lacks."""
+    if table.links_video:
+        # A sound link sets exactly one of its ids, so a single join looks it up on both sides.
+        links = stack([site["videos"].select("video_id"), site["archived_videos"].select("archive_id")])
+        rows = skew_join(rows, links.withColumn("known", F.lit(True)), links.columns, "left", nulls_match=True)
+        rows = refuse(rows, {"unknown_video": F.col("known").isNull()}).drop("known")
+    for field in table.fields:
+        if field.parent in _UNKNOWN_PARENT:
             needed = F.lit(field.required) | F.col(field.name).isNotNull()
-            rows = mark_known(rows, field.name, site[parent].select(TABLES[parent].id_column), "known")
-            rows = refuse(rows, {outcome: needed & ~F.col("known")}).drop("known")
+            rows = mark_known(rows, field.name, site[field.parent].select(TABLES[field.parent].id_column), "known")
+            rows = refuse(rows, {_UNKNOWN_PARENT[field.parent]: needed & ~F.col("known")}).drop("known")
     return rows
 
 

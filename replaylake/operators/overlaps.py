@@ -12,6 +12,7 @@ viewers, and the ones set aside are then looked up for the few candidates that a
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,43 +45,18 @@ def overlapping_pairs(
     With `ties_up_to`, `content_id` is the lower id instead, and if it is above that id, the pair needs more
     than `min_overlap`.
     """
-    least = F.lit(min_overlap) + holds(F.col("content_id") > ties_up_to).cast("int")
-    similarity = Fraction(str(min_similarity))
-    share = similarity / (1 + similarity)
-
-    def needed(combined_audience: Column) -> Column:
-        dividend = combined_audience * share.numerator + (share.denominator - 1)
-        return F.greatest(least, F.call_function("div", dividend, F.lit(share.denominator)))
+    needed = partial(_needed_overlap, min_overlap, min_similarity, ties_up_to)
+    rows = materialize(_set_aside(entries, min_overlap, needed(2 * F.col("potential")), long_history))
+    partners = _as_partners(rows, "length", F.col("potential").alias("other_potential"))
 
-    # `reach` is the most that an entry can add to any overlap, and `potential` its sum over a video.
-    histories = entries.groupBy("user_id").agg(F.count("*").alias("length"), F.max("weight").alias("heaviest"))
-    rows = skew_join(entries, histories, "user_id").withColumns(
-        {"reach": F.col("weight") * F.col("heaviest"), "tier": F.floor(F.log2("length") * _TIERS_PER_DOUBLING)}
-    )
-    video = Window.partitionBy("content_id")
-    is_long = F.col("tier") >= math.log2(long_history) * _TIERS_PER_DOUBLING
-    # Setting aside only half of what is needed leaves few candidates to look up.
-    allowance = needed(2 * F.col("potential")) * F.when(is_long, 1.0).otherwise(0.5)
-    tiers = (
-        rows.groupBy("content_id", "tier")
-        .agg(F.sum("reach").alias("reach"))
-        .withColumn("potential", F.sum("reach").over(video))
-        .withColumn("aside", F.sum("reach").over(video.orderBy(F.desc("tier"))) < allowance)
-        .withColumn("reach_aside", F.sum(F.when(F.col("aside"), F.col("reach")).otherwise(0)).over(video))
-        .where(F.col("potential") >= min_overlap)
-        .drop("reach")
-    )
-    rows = materialize(skew_join(rows, tiers, ["content_id", "tier"]).drop("heaviest", "tier", "reach"))
-
-    in_order = F.col("content_id") < F.col("other_id")
+    own, other = F.col("potential"), F.col("other_potential")
+    comes_first = F.col("content_id") < F.col("other_id")
     if ties_up_to is None:
-        in_order = F.col("potential") < F.col("other_potential") + in_order.cast("int")
-    pair_needs = needed(F.col("potential") + F.col("other_potential"))
-    partners = _as_partners(rows, F.col("potential").alias("other_potential"))
+        comes_first = (own < other) | ((own == other) & comes_first)
     candidates = (
         _meet(rows.where(~F.col("aside")), partners, long_history)
-        .where(in_order & (F.col("potential") >= pair_needs))
-        .groupBy(*_PAIR, (pair_needs - F.col("reach_aside")).alias("least_overlap"))
+        .where(comes_first & (own >= needed(own + other)))
+        .groupBy(*_PAIR, (needed(own + other) - F.col("reach_aside")).alias("least_overlap"))
         .agg(_overlap())
         .where(F.col("overlap") >= F.col("least_overlap"))
     )
@@ -170,9 +146,40 @@ def _overlap(name: str = "overlap") -> Column:
     return F.sum(F.col("weight") * F.col("other_weight")).alias(name)
 
 
-def _as_partners(rows: DataFrame, *extra: Column) -> DataFrame:
-    shared = [column for column in ("user_id", "length") if column in rows.columns]
-    return rows.select(*shared, F.col("content_id").alias("other_id"), F.col("weight").alias("other_weight"), *extra)
+def _as_partners(rows: DataFrame, *extra: Column | str) -> DataFrame:
+    return rows.select("user_id", F.col("content_id").alias("other_id"), F.col("weight").alias("other_weight"), *extra)
+
+
+def _needed_overlap(min_overlap: int, min_similarity: float, ties_up_to: int | None, both_sizes: Column) -> Column:
+    """The least overlap with which a pair qualifies. It is found in whole numbers, to be exact at the boundary."""
+    similarity = Fraction(min_similarity).limit_denominator(10_000)
+    share = similarity / (1 + similarity)
+    dividend = both_sizes * share.numerator + share.denominator - 1
+    loses_ties = holds(F.col("content_id") > ties_up_to).cast("int")
+    return F.greatest(min_overlap + loses_ties, F.call_function("div", dividend, F.lit(share.denominator)))
+
+
+def _set_aside(entries: DataFrame, min_overlap: int, needed: Column, long_history: int) -> DataFrame:
+    """The entries of the videos that can reach `min_overlap`, each with whether its video sets it `aside`.
+
+    An entry's reach is the most it can add to any overlap. A video's `potential` is the reach of all its entries,
+    and its `reach_aside` stays below what is `needed`. Histories are set aside by tiers of `length`, longest
+    first, so that the choice takes a few rows per video and not its whole audience.
+    """
+    histories = entries.groupBy("user_id").agg(F.count("*").alias("length"), F.max("weight").alias("heaviest"))
+    rows = skew_join(entries, histories, "user_id").withColumn("tier", F.floor(F.log2("length") * _TIERS_PER_DOUBLING))
+    video = Window.partitionBy("content_id")
+    # Short histories are cheap, and setting aside only half of what is needed leaves few candidates to look up.
+    allowance = F.when(F.col("tier") >= math.log2(long_history) * _TIERS_PER_DOUBLING, needed).otherwise(needed / 2)
+    tiers = (
+        rows.groupBy("content_id", "tier")
+        .agg(F.sum(F.col("weight") * F.col("heaviest")).alias("reach"))
+        .withColumn("potential", F.sum("reach").over(video))
+        .withColumn("aside", F.sum("reach").over(video.orderBy(F.desc("tier"))) < allowance)
+        .withColumn("reach_aside", F.sum(F.when(F.col("aside"), F.col("reach")).otherwise(0)).over(video))
+        .where(F.col("potential") >= min_overlap)
+    )
+    return skew_join(rows, tiers, ["content_id", "tier"]).drop("heaviest", "tier", "reach")
 
 
 def _meet(probes: DataFrame, partners: DataFrame, tile_size: int) -> DataFrame:

@@ -18,7 +18,7 @@ from replaylake.operators.overlaps import LONG_HISTORY
 from replaylake.session import materialize, tasks_for
 
 # A video whose viewers' histories hold more ids than this is tallied in parts.
-MOST_PER_TALLY = 500_000
+MOST_PER_TALLY = 200_000
 
 _MOST_SET_ASIDE = 32
 _PAIR = ("content_id", "other_id")

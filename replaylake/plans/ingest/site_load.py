@@ -54,18 +54,21 @@ def _check_schema(raw: Snapshot, table: Table) -> None:
 
 def _summary(raw: Snapshot, loaded: Snapshot) -> DataFrame:
     """Counted from the files themselves, for which Parquet needs to read no column."""
-    counts = stack(
-        rows.agg(F.lit(table.name).alias("table_name"), F.count("*").alias(count))
-        for table in STORED_TABLES
-        for count, rows in (
-            ("n_read", raw[table.name]),
-            ("n_quarantined", loaded[f"{table.name}_quarantine"]),
-            ("n_loaded", loaded[table.name]),
+    names = [table.name for table in STORED_TABLES]
+    tagged = [
+        rows.select(F.lit(name).alias("table_name"), F.lit(role).alias("role"))
+        for name in names
+        for role, rows in (("read", raw[name]), ("quarantined", loaded[f"{name}_quarantine"]), ("loaded", loaded[name]))
+    ]
+    even_if_empty = raw.spark.range(1).select(F.explode(F.lit(names)).alias("table_name"))
+    n_read, n_quarantined, n_loaded = (F.count_if(F.col("role") == role) for role in ("read", "quarantined", "loaded"))
+    return (
+        stack([*tagged, even_if_empty])
+        .groupBy("table_name")
+        .agg(
+            n_read.alias("n_read"),
+            n_quarantined.alias("n_quarantined"),
+            (n_read - n_quarantined - n_loaded).alias("n_repeats"),
+            n_loaded.alias("n_loaded"),
         )
     )
-    return counts.groupBy("table_name").agg(
-        F.sum("n_read").alias("n_read"),
-        F.sum("n_quarantined").alias("n_quarantined"),
-        (F.sum("n_read") - F.sum("n_quarantined") - F.sum("n_loaded")).alias("n_repeats"),
-        F.sum("n_loaded").alias("n_loaded"),
-    )

@@ -18,7 +18,9 @@ def first_deliveries(viewings: DataFrame) -> DataFrame:
     in behind the watermark. The site's clock sets the watermark, which a device's wrong time cannot move.
     """
     timed = viewings.withColumn("arrival", event_time("logged_at")).withWatermark("arrival", "1 hour")
-    return timed.dropDuplicates(["view_id", "arrival"]).drop("arrival")
+    # A stream drops copies only after the shuffle. The salted first step keeps a flood of them out of one task.
+    thinned = timed.withColumn("salt", F.spark_partition_id()).dropDuplicates(["view_id", "arrival", "salt"])
+    return thinned.dropDuplicates(["view_id", "arrival"]).drop("arrival", "salt")
 
 
 def checkpointed(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
