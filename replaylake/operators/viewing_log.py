@@ -30,10 +30,7 @@ def watched(viewings: DataFrame) -> DataFrame:
     return watch_counts(viewings).drop("n_views")
 
 
-def drop_watched(offers: DataFrame, viewings: DataFrame, video_column: str, offered: DataFrame) -> DataFrame:
-    """The rows of `offers` whose user has never watched the video in `video_column`.
-
-    `offered` lists the videos that can occur, so that the rest of the log is not shuffled by user.
-    """
-    seen = skew_join(viewings.withColumn("content_id", content_id()), offered, video_column, "left_semi")
-    return offers.join(seen.select("user_id", video_column).distinct(), ["user_id", video_column], "left_anti")
+def viewers_of(viewings: DataFrame, videos: DataFrame, video_column: str) -> DataFrame:
+    """Who ever watched which of `videos`, by `video_id` or `content_id`. The rest of the log is not regrouped."""
+    of_videos = skew_join(viewings.withColumn("content_id", content_id()), videos, video_column, "left_semi")
+    return of_videos.select("user_id", video_column).distinct()

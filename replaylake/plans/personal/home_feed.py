@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.catalogue import released_since
-from replaylake.operators.joins import of_users, skew_join, stack
-from replaylake.operators.ordering import top_per_group
-from replaylake.operators.viewing_log import drop_watched
+from replaylake.operators.joins import skew_join, stack
+from replaylake.operators.ordering import number_rows, top_per_group
+from replaylake.operators.viewing_log import viewers_of
 from replaylake.policy import NEW_EPISODE_PERIOD, NOW, POPULARITY_PERIOD, VIDEOS_PER_CATEGORY
 from replaylake.session import materialize
 from replaylake.sources.snapshots import Source, open_site
@@ -22,29 +22,46 @@ def user_home_feed(spark: SparkSession, source: Source, *, now: datetime = NOW,
     site = open_site(spark, source)
     popularity = materialize(
         site.viewings_from(now - POPULARITY_PERIOD)
-        .transform(skew_join, site["videos"], "video_id", "left_semi")
         .groupBy("video_id")
         .agg(F.count_distinct("view_id").alias("popularity"))
+        .join(site["videos"].select("video_id"), "video_id")
     )
-    by_popularity = [F.desc("popularity"), "video_id"]
-
     links = site["video_categories"].select("category_id", "video_id").distinct()
-    hits = top_per_group(links.join(popularity, "video_id"), ["category_id"], by_popularity, VIDEOS_PER_CATEGORY)
+    hits = top_per_group(links.join(popularity, "video_id"), ["category_id"], _by_popularity(), VIDEOS_PER_CATEGORY)
     recent = released_since(site, now - NEW_EPISODE_PERIOD).select("video_id")
-    episodes = skew_join(site["episodes"], recent, "video_id").select("show_id", "video_id").distinct()
-    episodes = skew_join(episodes, popularity, "video_id", "left")
+    episodes = site["episodes"].select("show_id", "video_id").distinct()
+    episodes = skew_join(episodes, recent.join(popularity, "video_id", "left").fillna(0), "video_id")
+    seen = materialize(viewers_of(site["viewings"], stack([recent, hits]), "video_id"))
 
+    from_shows = _leading_episodes(site["subscriptions"].distinct(), episodes, seen, k)
+    from_categories = skew_join(site["user_categories"].distinct(), hits, "category_id")
     candidates = (
-        stack(
-            [
-                skew_join(site["subscriptions"].distinct(), episodes, "show_id").withColumn("is_new", F.lit(True)),
-                skew_join(site["user_categories"].distinct(), hits, "category_id").withColumn("is_new", F.lit(False)),
-            ]
-        )
+        stack([from_shows, from_categories])
         .groupBy("user_id", "video_id")
-        .agg(F.bool_or("is_new").alias("is_new"), F.max(F.zeroifnull("popularity")).alias("popularity"))
+        .agg(F.bool_or(F.col("show_id").isNotNull()).alias("is_new"), F.max("popularity").alias("popularity"))
+        .join(seen, ["user_id", "video_id"], "left_anti")
+    )
+    feed = top_per_group(candidates, ["user_id"], [F.desc("is_new"), *_by_popularity()], k)
+    reason = F.when(F.col("is_new"), "new_episode").otherwise("popular").alias("reason")
+    return feed.join(site["site_users"], "user_id").select("user_id", "place", "video_id", reason, "popularity")
+
+
+def _by_popularity() -> list[Column]:
+    return [F.desc("popularity"), F.asc("video_id")]
+
+
+def _leading_episodes(subscriptions: DataFrame, episodes: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """Of each subscribed show, the episodes that can reach the list: the first `k`, and one more per watched one.
+
+    So a show with many subscribers and many episodes does not pair them all.
+    """
+    ranked = number_rows(episodes, ["show_id"], _by_popularity(), "rank")
+    further_ranks = (
+        skew_join(seen, ranked, "video_id")
+        .groupBy("user_id", "show_id")
+        .agg(F.count("*").alias("n_seen"))
+        .join(subscriptions, ["user_id", "show_id"])
+        .withColumn("rank", F.explode(F.sequence(F.lit(k + 1), k + F.col("n_seen"))))
     )
-    unwatched = drop_watched(candidates, site["viewings"], "video_id", stack([recent, hits.select("video_id")]))
-    feed = top_per_group(of_users(unwatched, site["site_users"]), ["user_id"], [F.desc("is_new"), *by_popularity], k)
-    reason = F.when(F.col("is_new"), "new_episode").otherwise("popular")
-    return feed.select("user_id", "place", "video_id", reason.alias("reason"), "popularity")
+    first = skew_join(subscriptions, ranked.where(F.col("rank") <= k), "show_id")
+    return stack([first, skew_join(further_ranks, ranked, ["show_id", "rank"])])

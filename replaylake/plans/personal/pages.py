@@ -11,7 +11,7 @@ from replaylake.functions.text import list_in_order
 from replaylake.operators.catalogue import LIVE_STATUS, catalogue, dated_episodes
 from replaylake.operators.joins import of_users, skew_join
 from replaylake.operators.ordering import look_back, number_rows
-from replaylake.operators.viewing_log import distinct_viewings, drop_watched
+from replaylake.operators.viewing_log import distinct_viewings, viewers_of
 from replaylake.policy import EXPIRY_NOTICE, NOW
 from replaylake.sources.snapshots import Source, open_site
 
@@ -41,7 +41,7 @@ def expiring_favourite_alerts(
     leaving = site["videos"].where(expiring(now, notice)).select(F.col("video_id").alias("content_id"), "expires_at")
     urgent = skew_join(site["favourites"].select("user_id", content_id()), leaving, "content_id").distinct()
     return (
-        drop_watched(urgent, site["viewings"], "content_id", leaving)
+        urgent.join(viewers_of(site["viewings"], leaving, "content_id"), ["user_id", "content_id"], "left_anti")
         .groupBy("user_id")
         .agg(
             F.count("*").cast("int").alias("n_videos"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from replaylake.functions.times import at
-from replaylake.operators.joins import stack
+from replaylake.operators.joins import of_users, stack
 from replaylake.operators.quota import apply_quota, favourites_held
 from replaylake.policy import FAVOURITE_QUOTA, FAVOURITES_STREAMED_FROM, REFUSAL_CODES
-from replaylake.session import fresh_folder, materialize
+from replaylake.session import fresh_folder
 from replaylake.sources.schema import FAVOURITES
 from replaylake.sources.snapshots import Draft, Source, latest_snapshot, open_site
 from replaylake.streaming.exactly_once import publish_batches
@@ -29,19 +29,19 @@ def start_favourite_quota(
 ) -> StreamingQuery:
     """Append each streamed row to `accepted_favourites`, or with its code to `refused_favourites`.
 
-    Each user's count starts from their `stored` rows. It is kept in the `favourites_held` table and not in
-    Spark's state, so it never times out, and a flood from one user is shared among all tasks.
+    Each user's count starts from their `stored` rows, and every batch appends its increases to `favourites_held`.
+    Being a table and not Spark's state, it never times out, and a flood from one user is shared among all tasks.
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        held = draft["favourites_held"] if draft.notes["batch_id"] else materialize(favourites_held(stored))
-        decided = apply_quota(batch, held=held, quota=quota)
+        opening = favourites_held(stored if draft.notes["batch_id"] == 0 else stored.limit(0))
+        counts = of_users(draft["favourites_held"].unionByName(opening), batch.select("user_id").distinct())
+        decided = apply_quota(batch, held=counts.groupBy("user_id").agg(F.sum("n_held").alias("n_held")), quota=quota)
         accepted = decided.where(~F.col("over_quota")).select(*FAVOURITES.columns)
         refused = decided.where("over_quota").select(*FAVOURITES.columns, F.lit(REFUSAL_CODES["quota"]).alias("code"))
-        now_held = held.unionByName(favourites_held(accepted)).groupBy("user_id").agg(F.sum("n_held").alias("n_held"))
+        increases = opening.unionByName(favourites_held(accepted))
         draft.write_all(
-            {"favourites_held": now_held},
-            append={"accepted_favourites": accepted, "refused_favourites": refused},
+            append={"accepted_favourites": accepted, "refused_favourites": refused, "favourites_held": increases}
         )
 
     return publish_batches(favourites, output_dir, _TABLES, update, every=every)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from replaylake.plans.personal import wording
+from replaylake.plans.personal.home_feed import user_home_feed
 from replaylake.plans.personal.newsletter import newsletter_on_request, weekly_newsletter
 from replaylake.plans.personal.popular import category_top_videos, recommendation_report
 from replaylake.plans.personal.subscribed import new_episodes_report
@@ -51,6 +52,18 @@ def test_an_episode_stays_new_when_only_others_watched_it(spark, site, output):
     ]
 
 
+def test_the_feed_reaches_past_the_watched_episodes_of_a_long_show(spark, make_site):
+    site = make_site(
+        site_users=[user(1), user(2)],
+        videos=[video(n) for n in range(1, 30)],
+        episodes=[{"show_id": 1, "video_id": n} for n in range(1, 30)],
+        subscriptions=[{"user_id": n, "show_id": 1} for n in (1, 2)],
+        viewings=histories([21, 22, 23, 24, 25]),
+    )
+    feed = tuples(user_home_feed(spark, site, k=3), "user_id", "place", "video_id")
+    assert feed == [(1, 1, 1), (1, 2, 2), (1, 3, 3), (2, 1, 21), (2, 2, 22), (2, 3, 23)]
+
+
 def test_every_body_is_written_in_full_under_its_digest(spark, awkward_site, as_on_a_cluster, output):
     digests = {md5 for (md5,) in tuples(newsletter_on_request(spark, awkward_site, output), "body_md5") if md5}
     assert len(digests) == 2
