@@ -34,6 +34,7 @@ _OPTION_FORMS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="replaylake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
@@ -44,6 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and show or write the rows that it returns."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir, result_format = options.pop("job"), options.pop("result"), options.pop("format")
     spark = SparkSession.getActiveSession() or build_session()

@@ -26,6 +26,7 @@ LONG_HISTORY = 512
 
 _PAIR = ("content_id", "other_id")
 _TIERS_PER_DOUBLING = 4
+# How many videos beyond k give the first bound. Pairs outside them are searched too, unless they cannot beat it.
 _LEADERS = 100
 
 

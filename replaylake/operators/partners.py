@@ -4,7 +4,7 @@ No overlap is too small to be some video's best, so no threshold can prune the p
 formed: each video receives its viewers' histories as arrays, tallies them and passes on only its best few.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,6 +20,7 @@ from replaylake.session import materialize, tasks_for
 # A video whose viewers' histories hold more ids than this is tallied in parts.
 MOST_PER_TALLY = 200_000
 
+# Any further long histories of a video are tallied like short ones, so this bounds an array and not the result.
 _MOST_SET_ASIDE = 32
 _PAIR = ("content_id", "other_id")
 
@@ -37,8 +38,7 @@ def top_partners(
     Returns `content_id`, `other_id`, `overlap` and `place`; ties go to the lower id.
 
     A long history is not sent to each of its videos. They set that viewer aside and look it up for their best
-    candidates only. A partner may also owe its place to such viewers alone, but videos that set aside the
-    same viewers have the same best partners among them, so one video finds those for all.
+    candidates only, which include the partners that could owe their place to such viewers alone.
     """
     entries = entries.select("user_id", "content_id")
     partners = skew_join(entries.toDF("user_id", "other_id"), partner_ids.toDF("other_id"), "other_id")
@@ -59,15 +59,11 @@ def top_partners(
     aside = materialize(top_per_group(viewers.where(is_long), ["content_id"], longest_first, _MOST_SET_ASIDE))
     others = viewers.join(aside, ["user_id", "content_id"], "left_anti")
     tallied = best_of(stack([others, aside.withColumn("aside", F.lit(True))]))
-
-    viewer_sets = aside.groupBy("content_id").agg(F.sort_array(F.collect_list("user_id")).alias("viewers"))
-    examples = viewer_sets.groupBy("viewers").agg(F.min("content_id").alias("content_id"))
-    shared = _strongest(_added_up(best_of(aside.join(examples, "content_id", "left_semi"))), k + 1)
-    shared = shared.join(examples, "content_id").select("viewers", "other_id", F.lit(0).alias("overlap"))
+    owed_to_aside = _shared_by_viewer_set(aside, lambda some: _strongest(_added_up(best_of(some)), k + 1))
 
     found = skew_join(partners, histories.where(is_long), "user_id", "left_semi").withColumn("found", F.lit(True))
     overlaps = (
-        _added_up(stack([tallied, skew_join(viewer_sets, shared, "viewers")]))
+        _added_up(stack([tallied, owed_to_aside]))
         .transform(skew_join, aside, "content_id", "left")
         .join(found, ["user_id", "other_id"], "left")
         .groupBy(*_PAIR)
@@ -76,6 +72,17 @@ def top_partners(
     return _strongest(overlaps.where(is_other), k)
 
 
+def _shared_by_viewer_set(aside: DataFrame, find_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each video's best partners among the viewers it set aside, as candidates with an `overlap` of 0 so far.
+
+    Videos that set aside the same viewers have the same such partners, so one of them finds those for all.
+    """
+    viewer_sets = aside.groupBy("content_id").agg(F.sort_array(F.collect_list("user_id")).alias("viewers"))
+    examples = viewer_sets.groupBy("viewers").agg(F.min("content_id").alias("content_id"))
+    best = find_best(aside.join(examples, "content_id", "left_semi")).join(examples, "content_id")
+    return skew_join(viewer_sets, best.select("viewers", "other_id", F.lit(0).alias("overlap")), "viewers")
+
+
 def _added_up(overlaps: DataFrame) -> DataFrame:
     return overlaps.groupBy(*_PAIR).agg(F.sum("overlap").alias("overlap"))
 

@@ -3,7 +3,8 @@ WITH counts AS (
         c.category_name,
         count(w.view_id) FILTER (l.video_id IN (SELECT video_id FROM videos)) AS n_views,
         count(w.view_id) FILTER (
-            coalesce(l.video_id, l.archive_id) IN (SELECT video_id FROM videos UNION SELECT archive_id FROM archived_videos)
+            coalesce(l.video_id, l.archive_id)
+            IN (SELECT video_id FROM videos UNION SELECT archive_id FROM archived_videos)
         ) AS n_views_with_archived
     FROM categories c
     LEFT JOIN video_categories l USING (category_id)

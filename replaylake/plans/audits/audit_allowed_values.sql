@@ -5,7 +5,8 @@ WITH cells AS (
     SELECT 'videos' AS table_name, * FROM (SELECT video_id AS row_id, COLUMNS(*)::VARCHAR FROM videos)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (row_id))))
     UNION ALL
-    SELECT 'archived_videos' AS table_name, * FROM (SELECT archive_id AS row_id, COLUMNS(*)::VARCHAR FROM archived_videos)
+    SELECT 'archived_videos' AS table_name, *
+    FROM (SELECT archive_id AS row_id, COLUMNS(*)::VARCHAR FROM archived_videos)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (row_id))))
     UNION ALL
     SELECT 'shows' AS table_name, * FROM (SELECT show_id AS row_id, COLUMNS(*)::VARCHAR FROM shows)

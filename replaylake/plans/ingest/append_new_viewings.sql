@@ -14,7 +14,8 @@ WITH RECURSIVE stored AS (
     WHERE user_id IS NOT NULL AND viewed_at IS NOT NULL
 ), walk AS (
     -- `kept` holds the user's last three accepted times in the batch, newest first.
-    SELECT user_id, turn, view_id, n_stored AS n_met, if(n_stored < 3, [viewed_at], []) AS kept FROM queue WHERE turn = 1
+    SELECT user_id, turn, view_id, n_stored AS n_met, if(n_stored < 3, [viewed_at], []) AS kept
+    FROM queue WHERE turn = 1
     UNION ALL
     SELECT
         q.user_id, q.turn, q.view_id,

@@ -3,7 +3,8 @@ WITH requests AS (
 ), members AS (
     SELECT request_id, key, m.value ->> '$' AS text, m.type = 'NULL' OR CASE
         WHEN key = 'duration_min' THEN m.type IN ('BIGINT', 'UBIGINT') AND TRY_CAST(text AS INT) IS NOT NULL
-        WHEN ends_with(key, '_at') THEN m.type = 'VARCHAR' AND TRY_CAST(text AS TIMESTAMP)::VARCHAR IN (text, text || ' 00:00:00')
+        WHEN ends_with(key, '_at') THEN m.type = 'VARCHAR'
+            AND TRY_CAST(text AS TIMESTAMP)::VARCHAR IN (text, text || ' 00:00:00')
         ELSE m.type = 'VARCHAR'
     END AS readable
     FROM requests, json_each(body) m

@@ -2,7 +2,8 @@ WITH requests AS (
     SELECT *, TRY_CAST(payload AS JSON) AS body FROM site_requests WHERE kind = 'add_user'
 ), members AS (
     SELECT request_id, key, m.value ->> '$' AS text, m.type = 'NULL' OR CASE
-        WHEN ends_with(key, '_at') THEN m.type = 'VARCHAR' AND TRY_CAST(text AS TIMESTAMP)::VARCHAR IN (text, text || ' 00:00:00')
+        WHEN ends_with(key, '_at') THEN m.type = 'VARCHAR'
+            AND TRY_CAST(text AS TIMESTAMP)::VARCHAR IN (text, text || ' 00:00:00')
         ELSE m.type = 'VARCHAR'
     END AS readable
     FROM requests, json_each(body) m

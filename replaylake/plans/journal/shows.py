@@ -43,6 +43,7 @@ class ShowHistory:
 
 
 def replay_shows(site: Snapshot, now: datetime) -> ShowHistory:
+    """Walk each show's requests from its stored row, and find when each category is free to be deleted."""
     requests = materialize(_screened_requests(site, now))
     sound = requests.where(undecided())
     stored = site["shows"].join(sound.select("show_id").distinct(), "show_id").withColumn("kind", F.lit("stored"))

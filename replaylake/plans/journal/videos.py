@@ -62,6 +62,7 @@ class VideoHistory:
 
 
 def replay_videos(site: Snapshot, shows: ShowHistory, now: datetime) -> VideoHistory:
+    """Walk the events of each video that has any, from its stored rows. All other videos are left as they are."""
     requests = materialize(stack([_screened_requests(site, now), _episode_moves(site, shows)]))
     sound = requests.where(undecided()).drop("outcome")
     touched = sound.select("content_id").distinct()

@@ -4,7 +4,8 @@ WITH links (table_name, video_id, archive_id) AS (
     UNION ALL SELECT 'favourites', video_id, archive_id FROM favourites
     UNION ALL SELECT 'video_categories', video_id, archive_id FROM video_categories
 ), candidates AS (
-    SELECT video_id, title, CASE WHEN video_id IN (SELECT archive_id FROM archived_videos) THEN 'id_taken' END AS refusal
+    SELECT video_id, title,
+        CASE WHEN video_id IN (SELECT archive_id FROM archived_videos) THEN 'id_taken' END AS refusal
     FROM videos
     WHERE expires_at <= TIMESTAMP '2024-01-31'
 ), outcomes AS (

@@ -12,7 +12,8 @@ WITH links (table_name, video_id, archive_id) AS (
     SELECT video_id, archive_id, new_status, coalesce(new_status, status) AS final_status
     FROM episodes JOIN shows USING (show_id) LEFT JOIN changes USING (show_id)
 ), candidates AS (
-    SELECT video_id, title, CASE WHEN video_id IN (SELECT archive_id FROM archived_videos) THEN 'id_taken' END AS refusal
+    SELECT video_id, title,
+        CASE WHEN video_id IN (SELECT archive_id FROM archived_videos) THEN 'id_taken' END AS refusal
     FROM videos
     WHERE video_id IN (SELECT video_id FROM show_episodes WHERE new_status = 'ARCHIVE')
 ), outcomes AS (

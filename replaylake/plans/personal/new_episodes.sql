@@ -6,7 +6,8 @@ WITH subscribed AS (
         user_id, show_id,
         row_number() OVER (PARTITION BY user_id, show_id ORDER BY released_at DESC, video_id)::INT AS place,
         video_id, title, description, duration_min, origin_country, multilingual
-    FROM subscribed JOIN episodes USING (show_id) JOIN videos USING (video_id) ANTI JOIN viewings USING (user_id, video_id)
+    FROM subscribed JOIN episodes USING (show_id) JOIN videos USING (video_id)
+    ANTI JOIN viewings USING (user_id, video_id)
     WHERE released_at >= TIMESTAMP '2024-01-17'
 )
 SELECT * FROM news

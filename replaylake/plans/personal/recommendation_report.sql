@@ -2,10 +2,12 @@ WITH top_videos AS (
     SELECT
         category_id,
         row_number() OVER (
-            PARTITION BY category_id ORDER BY count(*) DESC, title, description, duration_min, origin_country, multilingual
+            PARTITION BY category_id
+            ORDER BY count(*) DESC, title, description, duration_min, origin_country, multilingual
         )::INT AS place,
         title, description, duration_min, origin_country, multilingual, count(*) AS n_views
-    FROM categories JOIN video_categories USING (category_id) JOIN videos USING (video_id) JOIN viewings USING (video_id)
+    FROM categories JOIN video_categories USING (category_id) JOIN videos USING (video_id)
+    JOIN viewings USING (video_id)
     WHERE viewed_at >= TIMESTAMP '2024-01-17'
     GROUP BY category_id, title, description, duration_min, origin_country, multilingual
     QUALIFY place <= 5
@@ -20,7 +22,8 @@ WITH top_videos AS (
     SELECT user_id, string_agg(concat(
         'Catégorie: ', category_name, E'\n', coalesce(listing, E'    Aucune vidéo disponible pour cette catégorie.\n\n')
     ), '' ORDER BY category_id) AS body
-    FROM (SELECT DISTINCT * FROM user_categories) JOIN categories USING (category_id) LEFT JOIN items USING (category_id)
+    FROM (SELECT DISTINCT * FROM user_categories) JOIN categories USING (category_id)
+    LEFT JOIN items USING (category_id)
     GROUP BY user_id
 )
 SELECT user_id, CASE WHEN body IS NULL THEN 'no_categories' ELSE 'ok' END AS outcome, body

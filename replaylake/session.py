@@ -86,6 +86,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
     before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():

@@ -1,11 +1,14 @@
 WITH requests AS (
     SELECT *, TRY_CAST(payload AS JSON) AS body FROM site_requests WHERE kind = 'edit_user'
 ), edits AS (
-    SELECT user_id, requested_at, request_id, body ->> '$.newsletter' AS new_newsletter, body ->> '$.country' AS new_country
+    SELECT
+        user_id, requested_at, request_id,
+        body ->> '$.newsletter' AS new_newsletter, body ->> '$.country' AS new_country
     FROM requests
     WHERE json_type(body) = 'OBJECT'
         AND (NOT json_exists(body, '$.newsletter') OR new_newsletter IN ('Y', 'N'))
-        AND (NOT json_exists(body, '$.country') OR (json_type(body, '$.country') = 'VARCHAR' AND length(new_country) <= 128))
+        AND (NOT json_exists(body, '$.country')
+            OR (json_type(body, '$.country') = 'VARCHAR' AND length(new_country) <= 128))
 )
 SELECT
     user_id,

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT DISTINCT *, ((video_id IS NULL) = (archive_id IS NULL) OR viewed_at > logged_at) IS TRUE AS faulty FROM viewings
+    SELECT DISTINCT *, ((video_id IS NULL) = (archive_id IS NULL) OR viewed_at > logged_at) IS TRUE AS faulty
+    FROM viewings
 )
 SELECT
     viewed_at::DATE AS view_day,
