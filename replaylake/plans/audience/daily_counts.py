@@ -28,7 +28,9 @@ def merge_daily_view_counts(
     output_dir = output_dir or fresh_folder(spark)
     viewings = open_site(spark, source).by_day("viewings")
     viewings = distinct_viewings(viewings, *_CELL, "logged_at").dropna(subset=_CELL)
-    stored = latest_snapshot(spark, output_dir) or _start_table(viewings, output_dir, last_run)
+    stored = latest_snapshot(spark, output_dir)
+    if stored is None or _TABLE not in stored:
+        stored = _start_table(viewings, output_dir, last_run)
 
     arrivals = materialize(
         viewings.where(F.col("logged_at") >= at(datetime.fromisoformat(stored.notes["merged_until"])))

@@ -144,8 +144,8 @@ def with_empty_tables(snapshot: Snapshot, schemas: Mapping[str, StructType | str
 class Draft(Snapshot):
     """The next snapshot of `folder`, published when its `with` block ends without an error.
 
-    It starts with the tables of `base`, and each table can be written to once. Reading a table gives
-    its current state, so later steps build on written files rather than on ever longer plans.
+    It starts with the tables of `base`, or else those already in the folder, and each table can be written to
+    once. Reading a table gives its current state, so later steps build on files and not on ever longer plans.
 
     Tables named in `by_day`, and those that were stored that way, are written in folders by day of viewing.
     If such a table is replaced by its own `by_day` rows with a `changed` flag, unchanged days keep their files.
@@ -155,7 +155,7 @@ class Draft(Snapshot):
         self, spark: SparkSession, folder: str | None, base: Snapshot | None = None, by_day: Iterable[str] = ()
     ):
         self._root = Folder(spark, folder or fresh_folder(spark))
-        base = base or Snapshot(spark)
+        base = base or _already_in(spark, self._root)
         in_place = base.folder == self._root.path
         version = (base.version if in_place else _latest_version(self._root)) + 1
         super().__init__(spark, dict(base.locations), dict(base.notes) if in_place else {}, self._root.path, version)
@@ -232,6 +232,12 @@ class Draft(Snapshot):
         return Location(rows.schema.jsonValue(), daily=[f"{path}/{day}" for day in days])
 
 
+def _already_in(spark: SparkSession, root: Folder) -> Snapshot:
+    """What a folder holds now, which a report that is published there must not hide."""
+    has_tables = _latest_version(root) or any(root.has(f"{name}.parquet") for name in TABLES)
+    return open_site(spark, root.path) if has_tables else Snapshot(spark)
+
+
 def _declared_columns(name: str, rows: DataFrame) -> DataFrame:
     return rows.select(*TABLES[name].columns) if name in TABLES else rows
 

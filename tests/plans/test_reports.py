@@ -116,6 +116,13 @@ def test_report_run_publishes_the_five_reports_in_order(spark, sample_site, outp
             assert written["place"].to_pylist() == sorted(written["place"].to_pylist())
 
 
+def test_reports_published_in_the_source_folder_hide_none_of_its_tables(spark, shows_site):
+    export_video_json(spark, shows_site, shows_site)
+    merge_daily_view_counts(spark, shows_site, shows_site)
+    site = open_site(spark, shows_site)
+    assert [site[name].count() for name in ("videos", "video_json", "daily_view_counts")] == [11, 11, 8]
+
+
 def test_daily_counts_resume_without_counting_a_day_twice(spark, make_site, output, stop_at_publish):
     arrivals = [(-9, -9), (-5, -5), (-5, -3), (-3, -3), (-3, -2), (-5, -1)]
     site = make_site(
