@@ -11,7 +11,8 @@ MAX_BROADCAST_IDS = 1_000_000
 
 def document_key() -> Column:
     """The `doc_id`. A row that has none is known by a hash of its text."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    # The hash of a null is the seed, a small number that may well be an id.
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -31,7 +31,8 @@ def address_of(url: Column) -> Column:
 
     It leaves out the scheme, `www.`, a default port, a closing slash, tracking parameters and the fragment.
     """
-    host = F.regexp_replace(host_of(url), r"^www\.|:(80|443)\z", "")
+    implied = F.when(url.ilike("https:%"), r"^www\.|:443\z").otherwise(r"^www\.|:80\z")
+    host = F.regexp_replace(host_of(url), implied, F.lit(""))
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING_PARAMETER))
     query = F.nullif(F.array_join(parameters, "&"), F.lit(""))
     return F.when(host != "", F.concat_ws("?", F.concat(host, F.regexp_replace(path_of(url), r"/\z", "")), query))
