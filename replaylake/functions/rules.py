@@ -1,7 +1,10 @@
-"""The site's rules as conditions on a row. A condition that comes out null refuses nothing."""
+"""The site's rules as conditions on a row. A condition that comes out null refuses nothing.
+
+Rules that take `value` can also judge a struct, given its `getField`.
+"""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -13,6 +16,8 @@ from replaylake.functions.times import at
 from replaylake.policy import GUARANTEED_REPLAY, REFUSAL_CODES
 from replaylake.sources.schema import Default, Field, Table
 
+Value = Callable[[str], Column]
+
 
 def holds(condition: Column) -> Column:
     """The condition with null read as false."""
@@ -44,29 +49,29 @@ def default_value(field: Field, now: datetime) -> Column:
     return at(now) if field.default is Default.RUN_TIME else F.lit(field.default).cast(field.type)
 
 
-def too_wide(field: Field) -> Column:
-    return F.length(field.name) > field.width
+def too_wide(field: Field, value: Value = F.col) -> Column:
+    return F.length(value(field.name)) > field.width
 
 
-def unlisted(field: Field) -> Column:
-    return ~F.col(field.name).isin(*field.allowed)
+def unlisted(field: Field, value: Value = F.col) -> Column:
+    return ~value(field.name).isin(*field.allowed)
 
 
-def field_rules(field: Field) -> dict[str, Column]:
+def field_rules(field: Field, value: Value = F.col) -> dict[str, Column]:
     """The ways in which a column's value can be wrong, by name."""
     rules = {}
     if field.required:
-        rules[f"{field.name}_missing"] = F.col(field.name).isNull()
+        rules[f"{field.name}_missing"] = value(field.name).isNull()
     if field.width:
-        rules[f"{field.name}_too_wide"] = too_wide(field)
+        rules[f"{field.name}_too_wide"] = too_wide(field, value)
     if field.allowed:
-        rules[f"{field.name}_unlisted"] = unlisted(field)
+        rules[f"{field.name}_unlisted"] = unlisted(field, value)
     return rules
 
 
-def invalid(fields: Iterable[Field]) -> Column:
+def invalid(fields: Iterable[Field], value: Value = F.col) -> Column:
     """True if any of the columns is missing, too wide or outside its listed values."""
-    return any_of(rule for field in fields for rule in field_rules(field).values())
+    return any_of(rule for field in fields for rule in field_rules(field, value).values())
 
 
 def row_rules(table: Table) -> dict[str, Column]:
@@ -93,21 +98,26 @@ def dates_reversed() -> Column:
     return F.col("expires_at") <= F.col("released_at")
 
 
-def too_short() -> Column:
+def too_short(value: Value = F.col) -> Column:
     """A video must stay available for longer than the guaranteed week of replay."""
-    return F.col("expires_at") <= F.col("released_at") + GUARANTEED_REPLAY
+    return value("expires_at") <= value("released_at") + GUARANTEED_REPLAY
+
+
+def unreleased(now: datetime, value: Value = F.col) -> Column:
+    return value("released_at") > at(now)
 
 
-def unreleased(now: datetime) -> Column:
-    return F.col("released_at") > at(now)
+def expired(now: datetime, value: Value = F.col) -> Column:
+    return value("expires_at") <= at(now)
 
 
-def expired(now: datetime) -> Column:
-    return F.col("expires_at") <= at(now)
+def available(now: datetime, value: Value = F.col) -> Column:
+    return ~unreleased(now, value) & ~expired(now, value)
 
 
-def available(now: datetime) -> Column:
-    return ~unreleased(now) & ~expired(now)
+def due(now: datetime, value: Value = F.col) -> Column:
+    """An archived video may go live."""
+    return available(now, value) & ~too_short(value)
 
 
 def expiring(now: datetime, notice: timedelta) -> Column:

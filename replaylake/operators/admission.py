@@ -85,8 +85,8 @@ def settle(rows: DataFrame, outcome: str = "accepted") -> DataFrame:
 
 
 def refused_requests(requests: DataFrame) -> DataFrame:
-    """The id and `outcome` of each request that a step refused. Payloads can hold secrets and are left out."""
-    return requests.where(~undecided()).select("request_id", "outcome")
+    """The id, `outcome` and `code` of each request that a step refused. Payloads can hold secrets and are left out."""
+    return requests.where(~undecided()).select("request_id", "outcome", refusal_code())
 
 
 def require_all_accepted(decided: DataFrame) -> None:

@@ -1,122 +1,133 @@
-"""Rules in which each decision depends on the earlier ones, run in parallel even within one key."""
+"""Rules in which each decision depends on the earlier ones, as column expressions over arrays of bounded size."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from copy import deepcopy
-from functools import partial
-from itertools import pairwise
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from replaylake.operators.ordering import Order, count_slices, sorted_slices
+from replaylake.operators.joins import skew_join
+from replaylake.operators.ordering import Order, number_rows
+from replaylake.session import materialize_as_table
 
-State = dict[str, Any]
-Step = Callable[[State, dict], Sequence]
+Step = Callable[[Column, Column], Column]
+States = Mapping[tuple[Any, int], Any]
+
+_STEPS_PER_CHUNK = 256
+_PARALLEL_PASSES = 2
 
 
 def fold_in_order(
-    rows: DataFrame, key: str, order: Order, step: Step, adds: str, *, reads: Sequence[str] | None = None
+    rows: DataFrame, key: str, order: Order, initial: Column, step: Step, *, rows_per_segment: int = 1 << 13
 ) -> DataFrame:
-    """Walk each key's rows in order, and add to every row the columns that the DDL `adds` declares.
+    """Walk each key's rows in order, and add to every row the `state` just after it.
 
-    `step(state, row)` updates the state and returns the row's added values. The state is a small dict that
-    is empty at a key's first row; entries may be changed but not removed. `key` must not be null.
-    `reads` names the columns that the step needs, if not all, so that the others stay in Arrow form.
+    `step(state, row)` gives the next state from two structs. A state has the type of the constant `initial`, and
+    also carries whatever a step has to report. `key` must not be null.
 
-    The sorted rows are cut into even slices, and each task streams through one slice. Where a key runs
-    on from one slice into the next, the state at the boundary is settled first.
+    No task holds more than `rows_per_segment` rows of a key at a time. Where a key has more, the states between
+    its segments are settled first. The work stays in proportion to the rows, however they are cut.
     """
-    sliced = sorted_slices(rows, [key, *order]).drop("position")
-    new_walk = partial(_Walk, key, step, sliced.columns if reads is None else ["slice", key, *reads])
-    openings = _settle_boundaries(sliced, key, new_walk) if count_slices(sliced) > 1 else {}
-    added = StructType.fromDDL(adds)
-    arrow_fields = to_arrow_schema(added)
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walk = new_walk(openings)
-        for batch in batches:
-            if results := walk.through(batch):
-                for field, values in zip(arrow_fields, zip(*results)):
-                    batch = batch.append_column(field, pa.array(values, field.type))
-                yield batch
-
-    return sliced.mapInArrow(decide, StructType([*sliced.schema, *added])).drop("slice")
-
-
-class _Walk:
-    """One task's pass over sorted rows. `states` holds the state reached so far in each slice."""
-
-    def __init__(self, key: str, step: Step, columns: Sequence[str], openings: Mapping[int, State]):
-        self.key, self.step, self.columns, self.openings = key, step, columns, openings
-        self.current_key = None
-        self.states: dict[int, State] = {}
-
-    def through(self, batch: pa.RecordBatch) -> list[Sequence]:
-        results = []
-        for row in batch.select(self.columns).to_pylist():
-            number = row["slice"]
-            if number not in self.states:
-                self.states[number] = deepcopy(self.openings.get(number, {}))
-            elif row[self.key] != self.current_key:
-                self.states[number] = {}
-            self.current_key = row[self.key]
-            results.append(self.step(self.states[number], row))
-        return results
-
-
-def _settle_boundaries(sliced: DataFrame, key: str, new_walk: Callable[..., _Walk]) -> dict[int, State]:
-    """The state in which each slice finds its first key, for the slices that continue one.
-
-    All slices are walked at once from a guess, and the states they end in give the next guess. When a
-    guess reproduces itself, it is what a single walk from the start gives. Each pass settles at least
-    one more boundary per key, and two or three passes settle all where the state forgets its past.
-    One row per slice is collected, however large the data is.
+    return fold_numbered(number_rows(rows, [key], order, "step_no"), key, initial, step, rows_per_segment)
+
+
+def fold_numbered(rows: DataFrame, key: str, initial: Column, step: Step, rows_per_segment: int) -> DataFrame:
+    """`fold_in_order` for rows that already have a `step_no`, counted from 1 within each key."""
+    segment = F.floor((F.col("step_no") - 1) / rows_per_segment)
+    fold = _Fold(materialize_as_table(rows.withColumn("segment", segment)), key, initial, step)
+    walked = fold.walk(fold.rows, _settle_openings(fold))
+    steps = F.arrays_zip("events", F.slice("states", 2, F.size("events")).alias("state"))
+    return walked.select(F.inline(steps)).select("events.*", "state").drop("step_no")
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once. Inside a step, Spark would compute it for every mention."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+@dataclass(frozen=True)
+class _Fold:
+    rows: DataFrame
+    key: str
+    initial: Column
+    step: Step
+
+    def walk(self, rows: DataFrame, openings: States) -> DataFrame:
+        """Each segment's `events`, and its `states`: the one that it opens with, and the one after each event."""
+        event = F.struct("step_no", *(name for name in rows.columns if name not in ("step_no", "segment")))
+        segments = rows.groupBy(self.key, "segment").agg(F.sort_array(F.collect_list(event)).alias("events"))
+        opening = self.initial
+        if openings:
+            segments = segments.join(self._as_frame(openings), [self.key, "segment"], "left")
+            opening = F.coalesce("opening", self.initial)
+        return segments.withColumn("states", _scan(F.col("events"), opening, self.step))
+
+    def closings(self, openings: States) -> States:
+        """The states in which the given segments end. Rows of later and earlier segments are not read."""
+        rows = self.rows.where(F.col("segment").isin(sorted({segment for _, segment in openings})))
+        rows = skew_join(rows, self._as_frame(openings), [self.key, "segment"], "left_semi")
+        closed = self.walk(rows, openings).select(self.key, "segment", F.element_at("states", -1).alias("closing"))
+        return {(row[self.key], row["segment"]): row["closing"] for row in closed.toArrow().to_pylist()}
+
+    def _as_frame(self, openings: States) -> DataFrame:
+        schema = self.rows.select(self.key, "segment", self.initial.alias("opening")).schema.toNullable()
+        rows = [dict(zip(schema.names, (*segment, state))) for segment, state in openings.items()]
+        return self.rows.sparkSession.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def _scan(events: Column, opening: Column, step: Step) -> Column:
+    """Appending copies an array, so states are gathered in short chunks, and the chunks are joined at the end."""
+
+    def last(values: Column) -> Column:
+        return F.element_at(values, -1)
+
+    def add_state(states: Column, event: Column) -> Column:
+        return F.concat(states, F.array(step(last(states), event)))
+
+    def add_chunk(chunks: Column, first: Column) -> Column:
+        states = F.aggregate(F.slice(events, first, _STEPS_PER_CHUNK), F.array(last(last(chunks))), add_state)
+        return F.concat(chunks, F.array(F.slice(states, 2, _STEPS_PER_CHUNK)))
+
+    firsts = F.sequence(F.lit(1), F.size(events), F.lit(_STEPS_PER_CHUNK))
+    return F.flatten(F.aggregate(firsts, F.array(F.array(opening)), add_chunk))
+
+
+def _settle_openings(fold: _Fold) -> States:
+    """The state in which each segment opens, for the keys that have several. One state per segment is collected.
+
+    All segments are walked at once from a guess, and the states they end in give the next guess. When a guess
+    reproduces itself, it is what a single walk from the start gives. Two passes do that where the state forgets
+    its past. Where it does not, guessing is of no use, and each further pass walks one segment per key.
     """
-    bounds = sorted(sliced.groupBy("slice").agg(F.min(key).alias("first"), F.max(key).alias("last")).collect())
-    crossings = [(left, right) for left, right in pairwise(bounds) if left.last == right.first]
-    openings, closings = {right.slice: {} for _, right in crossings}, {}
-    # Only a slice that one continuing key fills ends in a state that depends on how it opened.
-    relays = {left.slice for left, _ in crossings if left.first == left.last and left.slice in openings}
-
-    unsettled = [left for left, _ in crossings]
-    while unsettled:
-        walk = new_walk({number: openings[number] for number in relays})
-        closings |= _closing_states(sliced, unsettled, walk)
-        guess = {}
-        for left, right in crossings:
-            state = closings[left.slice]
-            if left.slice in relays:
-                state = _rebase(state, openings[left.slice], guess[left.slice])
-            guess[right.slice] = state
-        changed = {number for number in relays if guess[number] != openings[number]}
-        unsettled = [left for left, _ in crossings if left.slice in changed]
-        openings = guess
-    return openings
+    last_segments = dict(fold.rows.where(F.col("segment") > 0).groupBy(fold.key).agg(F.max("segment")).collect())
+    if not last_segments:
+        return {}
+    (initial,) = fold.rows.sparkSession.range(1, numPartitions=1).select(fold.initial).toArrow()[0].to_pylist()
+    walks: dict[tuple, Sequence] = {}
+    for n_passes in count():
+        openings, due = {}, []
+        for key, last in last_segments.items():
+            openings[key, 0], stale = initial, []
+            for segment in range(last):
+                opening, closing = walks.get((key, segment), (None, None))
+                if opening != openings[key, segment]:
+                    stale.append((key, segment))
+                openings[key, segment + 1] = _rebase(closing, opening, openings[key, segment])
+            due += stale if n_passes < _PARALLEL_PASSES else stale[:1]
+        if not due:
+            return openings
+        closings = fold.closings({segment: openings[segment] for segment in due})
+        walks |= {segment: (openings[segment], closings[segment]) for segment in due}
 
 
 def _rebase(closing: Any, opening: Any, new_opening: Any) -> Any:
-    """Guess how a slice ends from another opening: what it left unchanged, it will pass on again."""
+    """Guess how a segment ends from another opening: what it left unchanged, it will pass on again."""
     if closing == opening:
         return new_opening
     if all(isinstance(state, dict) for state in (closing, opening, new_opening)):
-        names = closing.keys() | new_opening.keys()
-        return {name: _rebase(closing.get(name), opening.get(name), new_opening.get(name)) for name in names}
+        return {name: _rebase(closing[name], opening[name], new_opening[name]) for name in closing}
     return closing
-
-
-def _closing_states(sliced: DataFrame, slices: Sequence[Row], walk: _Walk) -> dict[int, State]:
-    """The states that `slices` end in. Each task takes its own copy of `walk` through a slice's last key."""
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            walk.through(batch)
-        yield pa.record_batch({"states": [cloudpickle.dumps(walk.states)]})
-
-    last_keys = F.map_from_arrays(F.lit([bounds.slice for bounds in slices]), F.lit([bounds.last for bounds in slices]))
-    closed = sliced.where(F.col(walk.key) == last_keys[F.col("slice")]).mapInArrow(close, "states binary").collect()
-    return {number: state for row in closed for number, state in cloudpickle.loads(row.states).items()}

@@ -1,8 +1,9 @@
 """The anti-spam rule: a user may start only so many viewings within any one period.
 
 A refused attempt does not count against later ones, so a windowed count gives wrong answers and the
-attempts have to be walked in order. Nearly all of them never get that far: a user's attempts at one
-instant are cut down to those that can matter, and attempts with no neighbour are accepted outright.
+attempts have to be walked in order. Nearly all of them never get that far: attempts with no neighbour are
+accepted outright, and all of a user's attempts at one instant are a single step. The calendar thus bounds
+the walk through a flood, however many rows it has.
 """
 
 from datetime import timedelta
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.rules import holds
 from replaylake.functions.times import DAY, MICROSECOND, day_of, microseconds, midnight_of
-from replaylake.operators.folds import State, Step, fold_in_order
+from replaylake.operators.folds import Step, fold_numbered, let
 from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import top_per_group
 from replaylake.policy import RATE_LIMIT, RATE_PERIOD
-from replaylake.session import materialize
+from replaylake.session import materialize_as_table
 
 _INSTANT = ("user_id", "viewed_at")
 
@@ -28,8 +29,9 @@ def apply_rate_limit(
     stored: DataFrame | None = None,
     limit: int = RATE_LIMIT,
     period: timedelta = RATE_PERIOD,
+    instants_per_task: int = 1 << 17,
 ) -> DataFrame:
-    """Add `n_recent` and `over_limit` to `attempts`, which holds each `view_id` once.
+    """Add `n_recent` and `over_limit` to `attempts`, which holds each `view_id` once and is read three times.
 
     A user's attempts are taken by `viewed_at`, then `view_id`. `n_recent` counts the user's `stored`
     viewings and accepted attempts in the `period` up to the attempt, both ends included, and `limit`
@@ -37,53 +39,66 @@ def apply_rate_limit(
     """
     timed = F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull()
     subject = timed if eligible is None else timed & eligible
+    events = attempts.where(subject).select(*_INSTANT, "view_id")
+    stored = (events.limit(0) if stored is None else stored.where(timed)).select(*_INSTANT)
+    contested = materialize_as_table(_contested_instants(stack([events, stored]), period))
 
     # No more than `limit` attempts of one instant can be accepted, and all later ones fare alike.
-    events = top_per_group(attempts.where(subject).select(*_INSTANT, "view_id"), _INSTANT, ["view_id"], limit)
-    events = events.withColumn("n_stored", F.lit(0))
-    if stored is not None:
-        events = stack([events, stored.where(timed).groupBy(*_INSTANT).agg(F.count("*").alias("n_stored"))])
-    instants = materialize(
-        _contested(events.withColumn("day", day_of("viewed_at")), limit, period)
-        .groupBy("day", *_INSTANT)
-        .agg(F.collect_list("view_id").alias("first_ids"), F.sum("n_stored").alias("n_stored"))
-        .withColumns({"clock": microseconds("viewed_at"), "n_attempts": F.size("first_ids")})
+    firsts = top_per_group(skew_join(events, contested, _INSTANT, "left_semi"), _INSTANT, ["view_id"], limit)
+    instants = (
+        stack([firsts, skew_join(stored, contested, _INSTANT, "left_semi")])
+        .groupBy(*_INSTANT)
+        .agg(F.collect_list("view_id").alias("first_ids"), F.count_if(F.col("view_id").isNull()).alias("n_stored"))
+        .withColumn("clock", microseconds("viewed_at"))
+        .withColumn("step_no", F.row_number().over(Window.partitionBy("user_id").orderBy("viewed_at")))
     )
-    needed = ["clock", "n_stored", "n_attempts"]
-    walked = fold_in_order(instants, "user_id", ["clock"], _admit(limit, period), "n_before long", reads=needed)
+    nothing_recent = _state(F.array().cast("array<struct<clock: long, n: long>>"), F.lit(0).cast("long"))
+    walked = fold_numbered(instants, "user_id", nothing_recent, _admit(limit, period), instants_per_task)
+    walked = materialize_as_table(walked.select(*_INSTANT, "first_ids", "state.n_before"))
 
     room = F.greatest(limit - F.col("n_before"), F.lit(0))
     n_ahead = sum(holds(F.get("first_ids", n) < F.col("view_id")).cast("int") for n in range(limit))
     return (
-        skew_join(attempts, materialize(walked.select(*_INSTANT, "first_ids", "n_before")), _INSTANT, "left")
+        skew_join(attempts, walked, _INSTANT, "left")
         .withColumn("n_recent", F.zeroifnull(F.when(subject, F.col("n_before") + F.least(n_ahead, room))))
         .withColumn("over_limit", F.col("n_recent") >= limit)
         .drop("first_ids", "n_before")
     )
 
 
-def _contested(events: DataFrame, limit: int, period: timedelta) -> DataFrame:
-    """The events that may have another of the same user within `period`.
+def _contested_instants(events: DataFrame, period: timedelta) -> DataFrame:
+    """The instants at which a user's event may have another within `period`.
 
-    Neighbours are sought within the day, so an event near midnight is kept to be safe.
+    Neighbours are sought among the distinct times of a user's day. To be safe, a time near midnight is kept, and
+    so is the whole day if one of its times occurs twice.
     """
-    same_day = Window.partitionBy("user_id", "day").orderBy("viewed_at")
-    before = F.coalesce(F.lag("viewed_at").over(same_day), midnight_of("day"))
-    after = F.coalesce(F.lead("viewed_at").over(same_day), midnight_of("day") + DAY)
-    nearest = F.least(F.col("viewed_at") - before, after - F.col("viewed_at"))
-    return events.withColumn("nearest", nearest).where((F.col("nearest") <= period) | (F.col("place") == limit))
+    days = events.groupBy("user_id", day_of("viewed_at").alias("day")).agg(
+        F.sort_array(F.collect_set("viewed_at")).alias("times"), F.count("*").alias("n_events")
+    )
+
+    def is_contested(time: Column, index: Column) -> Column:
+        before = F.coalesce(F.get("times", index - 1), midnight_of("day"))
+        after = F.coalesce(F.get("times", index + 1), midnight_of("day") + DAY)
+        return (F.least(time - before, after - time) <= period) | (F.col("n_events") > F.size("times"))
+
+    return days.select("user_id", F.explode(F.filter("times", is_contested)).alias("viewed_at"))
+
+
+def _state(recent: Column, n_before: Column) -> Column:
+    return F.struct(recent.alias("recent"), n_before.alias("n_before"))
 
 
 def _admit(limit: int, period: timedelta) -> Step:
-    """A step that gives the viewings an instant's first attempt meets. It remembers (clock, count) pairs."""
-    reach = period // MICROSECOND
-
-    def step(state: State, instant: dict) -> tuple[int]:
-        recent = [(clock, count) for clock, count in state.get("recent", ()) if clock >= instant["clock"] - reach]
-        n_before = sum(count for _, count in recent) + instant["n_stored"]
-        if n_counted := instant["n_stored"] + min(instant["n_attempts"], max(limit - n_before, 0)):
-            recent.append((instant["clock"], n_counted))
-        state["recent"] = recent
-        return (n_before,)
+    """A step that gives the viewings an instant's first attempt meets. It remembers how many counted, and when."""
+
+    def count_in(recent: Column, n_before: Column, instant: Column) -> Column:
+        n = instant["n_stored"] + F.least(F.size(instant["first_ids"]), F.greatest(limit - n_before, F.lit(0)))
+        counted = F.array(F.struct(instant["clock"].alias("clock"), n.alias("n")))
+        return _state(F.when(n > 0, F.concat(recent, counted)).otherwise(recent), n_before)
+
+    def step(state: Column, instant: Column) -> Column:
+        recent = F.filter(state["recent"], lambda entry: entry["clock"] >= instant["clock"] - period // MICROSECOND)
+        n_before = F.aggregate(recent, instant["n_stored"], lambda total, entry: total + entry["n"])
+        return let(n_before, lambda n: count_in(recent, n, instant))
 
     return step

@@ -1,61 +1,52 @@
-"""Partial edits of a video, as steps for `fold_in_order`.
+"""Partial edits of a video, as a step for `fold_in_order`.
 
-Whether an edit is valid depends on the row it meets, and so on which earlier edits were applied. Spark
-parses and checks every value beforehand; a step only merges them and compares the two dates.
+Whether an edit is valid depends on the row it meets, and so on which earlier edits were applied.
 """
 
 from datetime import datetime
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from replaylake.functions.rules import all_matches, invalid
-from replaylake.policy import GUARANTEED_REPLAY
+from replaylake.functions.rules import first_match, invalid, too_short, unreleased
+from replaylake.operators.folds import let
 from replaylake.sources.requests import REQUEST_ORDER
 from replaylake.sources.schema import VIDEO_ATTRIBUTES
 
-# A video within a fold: for each column, its value and whether that breaks a declared rule.
-Video = dict[str, tuple[Any, bool]]
+_NAMES = [field.name for field in VIDEO_ATTRIBUTES]
 
-VIDEO_STRUCT = "struct<" + ", ".join(f"{field.name}: {field.type.simpleString()}" for field in VIDEO_ATTRIBUTES) + ">"
+
+def no_video() -> Column:
+    return F.lit(None).cast(StructType([StructField(field.name, field.type) for field in VIDEO_ATTRIBUTES]))
 
 
 def as_events(rows: DataFrame, *kept: str) -> DataFrame:
-    """Stored videos or parsed requests as events, with their `values` and which are `given` and `faulty`."""
-    names = [field.name for field in VIDEO_ATTRIBUTES]
-    given = F.array_intersect(F.lit(names), "given") if "given" in rows.columns else F.lit(names)
-    return rows.select(
-        "content_id",
-        *(column for column in REQUEST_ORDER if column in rows.columns),
-        F.struct(*names).alias("values"),
-        given.alias("given"),
-        all_matches({field.name: invalid([field]) for field in VIDEO_ATTRIBUTES}).alias("faulty"),
-        *kept,
-    )
-
-
-def video_of(event: dict) -> Video:
-    return {name: (event["values"][name], name in event["faulty"]) for name in event["given"]}
-
-
-def values_of(video: Video | None) -> dict | None:
-    return {name: value for name, (value, _) in video.items()} if video else None
-
-
-def apply_edit(video: Video | None, edit: dict, now: datetime) -> str:
-    """Change `video` if the edit leaves it wholly valid, older faults included, and return the outcome."""
-    if not video:
-        return "unknown_video"
-    if edit["malformed"]:
-        return "malformed"
-    changed = video | video_of(edit)
-    (released_at, _), (expires_at, _) = changed["released_at"], changed["expires_at"]
-    if released_at and expires_at and expires_at - released_at <= GUARANTEED_REPLAY:
-        return "too_short"
-    if released_at and released_at > now:
-        return "unreleased"
-    if any(faulty for _, faulty in changed.values()):
-        return "invalid"
-    video.update(changed)
-    return "applied"
+    """Stored videos or parsed requests as events, with their `values` and which of them are `given`."""
+    given = F.array_intersect(F.lit(_NAMES), "given") if "given" in rows.columns else F.lit(_NAMES)
+    order = (column for column in REQUEST_ORDER if column in rows.columns)
+    return rows.select("content_id", *order, F.struct(*_NAMES).alias("values"), given.alias("given"), *kept)
+
+
+def edit_result(outcome: Column, video: Column) -> Column:
+    return F.struct(outcome.cast("string").alias("outcome"), video.alias("video"))
+
+
+def apply_edit(video: Column, edit: Column, now: datetime) -> Column:
+    """The `outcome` of an edit and the `video` after it, which changes only if it is then wholly valid."""
+
+    def judge(changed: Column) -> Column:
+        rules = {
+            "unknown_video": video.isNull(),
+            "malformed": edit["malformed"],
+            "too_short": too_short(changed.getField),
+            "unreleased": unreleased(now, changed.getField),
+            "invalid": invalid(VIDEO_ATTRIBUTES, changed.getField),
+        }
+        outcome = first_match(rules, "applied")
+        return let(outcome, lambda name: edit_result(name, F.when(name == "applied", changed).otherwise(video)))
+
+    def new_value(name: str) -> Column:
+        return F.when(F.array_contains(edit["given"], name), edit["values"][name]).otherwise(video[name]).alias(name)
+
+    return let(F.struct(*map(new_value, _NAMES)), judge)

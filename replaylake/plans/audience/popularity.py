@@ -65,7 +65,7 @@ def spam_inflated_videos(
     """
     attempts = distinct_viewings(open_site(spark, source)["viewings"], "user_id", "viewed_at", "content_id")
     return (
-        apply_rate_limit(attempts)
+        apply_rate_limit(materialize(attempts))
         .where((F.col("viewed_at") >= at(now - period)) & F.col("content_id").isNotNull())
         .groupBy("content_id")
         .agg(

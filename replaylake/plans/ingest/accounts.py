@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from replaylake.functions.rules import invalid
 from replaylake.operators.admission import assign_ids, refuse, refuse_taken, refused_requests, undecided
 from replaylake.operators.joins import stack
+from replaylake.operators.request_batch import RequestBatch
 from replaylake.policy import NOW
 from replaylake.session import materialize
 from replaylake.sources.requests import REQUEST_ORDER, read_new_rows, requests_of
@@ -18,24 +19,26 @@ from replaylake.sources.snapshots import Draft, Snapshot, Source, open_site
 def register_users(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, now: datetime = NOW
 ) -> DataFrame:
-    """Add the accounts of `add_user` requests to `site_users`, and publish it with `refused_requests`.
+    """Add the accounts of `add_user` requests to `site_users`, and publish it with `refused_add_user`.
 
     An account must obey the declared rules and be the first to claim its email and its credentials. Accepted
     ones get the next ids in request order, so a rerun assigns the same. Returns each request's `outcome`, with
     the new id and some stored values if it was accepted. No report holds a password hash.
     """
     site = open_site(spark, source)
+    batch = RequestBatch(site, "add_user")
+    if batch.is_handled:
+        return batch.last_report
     requests = materialize(screen_registrations(site, now))
     for rule, columns in SITE_USERS.unique.items():
         requests = refuse_taken(requests, columns, site["site_users"], REQUEST_ORDER, f"{rule}_taken")
     requests = materialize(requests)
 
     accounts = assign_ids(requests.where(undecided()), "user_id", site["site_users"], REQUEST_ORDER)
+    decided = stack([accounts.withColumn("outcome", F.lit("accepted")), refused_requests(requests)])
+    report = decided.select("request_id", "outcome", "user_id", "email", "registered_at", "newsletter")
     with Draft(spark, output_dir, site) as draft:
-        draft.write_all({"refused_requests": refused_requests(requests)}, append={"site_users": accounts})
-    return stack([accounts.withColumn("outcome", F.lit("accepted")), draft["refused_requests"]]).select(
-        "request_id", "outcome", "user_id", "email", "registered_at", "newsletter"
-    )
+        return batch.close(draft, report, append={"site_users": accounts}, screened=requests)
 
 
 def screen_registrations(site: Snapshot, now: datetime) -> DataFrame:

@@ -1,5 +1,6 @@
 """Adding videos to the live catalogue or to the archive, from JSON requests."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,64 +9,64 @@ from pyspark.sql import functions as F
 from replaylake.functions.rules import date_rules, invalid
 from replaylake.operators.admission import accepted, if_accepted, refuse, refuse_taken, require_all_accepted, settle
 from replaylake.operators.catalogue import catalogue_rows
+from replaylake.operators.request_batch import RequestBatch
 from replaylake.policy import NOW
 from replaylake.session import materialize
 from replaylake.sources.requests import REQUEST_ORDER, read_new_rows, requests_of
 from replaylake.sources.schema import ARCHIVED_VIDEOS, VIDEO_ATTRIBUTES, VIDEOS, Table
 from replaylake.sources.snapshots import Draft, Snapshot, Source, open_site
 
+_KINDS = {VIDEOS.name: "add_video", ARCHIVED_VIDEOS.name: "add_archived"}
+
 
 def ingest_videos(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, now: datetime = NOW, strict: bool = False
 ) -> DataFrame:
-    """Add the videos of `add_video` requests to the live catalogue, and publish it with `refused_requests`.
+    """Add the videos of `add_video` requests to the live catalogue, and publish it with `refused_add_video`.
 
     A video must be released, stay for over a week, obey the declared rules and have an unused id. Returns
     each request's `outcome` and `code`, and some stored values if it was accepted. With `strict`, a single
     refusal raises `BatchRefused` and nothing is written.
     """
-    site = open_site(spark, source)
-    requests = _refuse_taken_ids(materialize(screen_additions(site, VIDEOS, now)), site)
-    decided = _store(settle(requests), site, VIDEOS, output_dir, strict)
-    stored_values = if_accepted("title", "released_at", "expires_at", "multilingual")
-    return decided.select("request_id", "outcome", "code", *stored_values)
+    shown = ("title", "released_at", "expires_at", "multilingual")
+    return _add(open_site(spark, source), VIDEOS, shown, output_dir, now, strict)
 
 
 def ingest_archived_videos(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, now: datetime = NOW, strict: bool = False
 ) -> DataFrame:
-    """Add the videos of `add_archived` requests to the archive, and publish it with `refused_requests`.
+    """Add the videos of `add_archived` requests to the archive, and publish it with `refused_add_archived`.
 
     A video must be expired or upcoming, obey the declared rules and have an unused id and title. Returns
     each request's `outcome` and `code`, and some stored values if it was accepted. With `strict`, a single
     refusal raises `BatchRefused` and nothing is written.
     """
-    site = open_site(spark, source)
-    requests = _refuse_taken_ids(materialize(screen_additions(site, ARCHIVED_VIDEOS, now)), site)
-    requests = refuse_taken(requests, ["title"], site["archived_videos"], REQUEST_ORDER, "title_taken")
-    decided = _store(settle(requests), site, ARCHIVED_VIDEOS, output_dir, strict)
-    return decided.select("request_id", "outcome", "code", *if_accepted("title", "released_at", "multilingual"))
+    shown = ("title", "released_at", "multilingual")
+    return _add(open_site(spark, source), ARCHIVED_VIDEOS, shown, output_dir, now, strict)
 
 
 def screen_additions(site: Snapshot, table: Table, now: datetime) -> DataFrame:
     """The requests to add to a video table as rows, with an `outcome` for those that are wrong in themselves."""
-    kind = "add_video" if table is VIDEOS else "add_archived"
-    requests = read_new_rows(requests_of(site, kind), VIDEO_ATTRIBUTES, now)
+    requests = read_new_rows(requests_of(site, _KINDS[table.name]), VIDEO_ATTRIBUTES, now)
     incomplete = F.col("content_id").isNull() | invalid(VIDEO_ATTRIBUTES)
     return refuse(requests, {"malformed": F.col("malformed"), **date_rules(table, now), "invalid": incomplete})
 
 
-def _refuse_taken_ids(requests: DataFrame, site: Snapshot) -> DataFrame:
-    return refuse_taken(requests, ["content_id"], catalogue_rows(site), REQUEST_ORDER, "id_taken")
-
-
-def _store(decided: DataFrame, site: Snapshot, table: Table, output_dir: str | None, strict: bool) -> DataFrame:
-    decided = materialize(decided)
+def _add(
+    site: Snapshot, table: Table, shown: Sequence[str], output_dir: str | None, now: datetime, strict: bool
+) -> DataFrame:
+    batch = RequestBatch(site, _KINDS[table.name])
+    if batch.is_handled:
+        return batch.last_report
+    requests = materialize(screen_additions(site, table, now))
+    requests = refuse_taken(requests, ["content_id"], catalogue_rows(site), REQUEST_ORDER, "id_taken")
+    if table is ARCHIVED_VIDEOS:
+        requests = refuse_taken(requests, ["title"], site[table.name], REQUEST_ORDER, "title_taken")
+    requests = materialize(requests)
+    decided = settle(requests)
     if strict:
         require_all_accepted(decided)
+    added = decided.where(accepted()).withColumnRenamed("content_id", table.id_column)
+    report = decided.select("request_id", "outcome", "code", *if_accepted(*shown))
     with Draft(site.spark, output_dir, site) as draft:
-        draft.write_all(
-            {"refused_requests": decided.where(~accepted()).select("request_id", "outcome", "code")},
-            append={table.name: decided.where(accepted()).withColumnRenamed("content_id", table.id_column)},
-        )
-    return decided
+        return batch.close(draft, report, append={table.name: added}, screened=requests)

@@ -5,18 +5,12 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.links import bad_reference
 from replaylake.functions.rules import first_match
-from replaylake.operators.admission import (
-    accepted,
-    refuse,
-    refuse_unknown,
-    refused_requests,
-    require_all_accepted,
-    settle,
-    undecided,
-)
+from replaylake.operators.admission import accepted, refuse, refuse_unknown, require_all_accepted, settle, undecided
 from replaylake.operators.joins import stack
 from replaylake.operators.quota import apply_quota
+from replaylake.operators.request_batch import RequestBatch
 from replaylake.policy import FAVOURITE_QUOTA
+from replaylake.session import materialize
 from replaylake.sources.requests import requests_of, turn
 from replaylake.sources.schema import FAVOURITES, SUBSCRIPTIONS
 from replaylake.sources.snapshots import Draft, Source, open_site
@@ -33,8 +27,8 @@ def ingest_favourites(
     """Admit the raw favourites into an empty table, and publish it with the `refused_favourites`.
 
     A favourite must name exactly one stored video and a stored user, whose earliest `quota` such rows are
-    kept. Returns every input row with its `outcome` and `code`. With `strict`, a single refusal raises
-    `BatchRefused` and nothing is written.
+    kept. Returns every input row, and any that was refused earlier, with its `outcome` and `code`. With `strict`,
+    a single refusal raises `BatchRefused` and nothing is written.
     """
     site = open_site(spark, source)
     attempts = refuse_unknown(refuse(site["favourites"], {"bad_reference": bad_reference()}), FAVOURITES, site)
@@ -43,17 +37,21 @@ def ingest_favourites(
     if strict:
         require_all_accepted(decided)
     with Draft(spark, output_dir, site) as draft:
-        draft.write_all({"favourites": decided.where(accepted()), "refused_favourites": decided.where(~accepted())})
+        refused = {"refused_favourites": decided.where(~accepted())}
+        draft.write_all({"favourites": decided.where(accepted())}, append=refused)
     return stack([draft["favourites"].withColumn("outcome", F.lit("accepted")), draft["refused_favourites"]])
 
 
 def merge_subscriptions(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge `subscribe` and `unsubscribe` requests into `subscriptions`, where each pair then stands once.
 
-    A pair's last request decides. Requests for unknown users or shows are published as `refused_requests`.
+    A pair's last request decides. Requests for unknown users or shows are added to `refused_subscribe`.
     Returns every stored or requested pair as `added`, `removed`, `kept` or `absent`, with its `n_requests`.
     """
     site = open_site(spark, source)
+    batch = RequestBatch(site, "subscribe", "unsubscribe")
+    if batch.is_handled:
+        return batch.last_report
     requests = refuse_unknown(requests_of(site, "subscribe", "unsubscribe"), SUBSCRIPTIONS, site)
     wishes = (
         requests.where(undecided())
@@ -66,7 +64,7 @@ def merge_subscriptions(spark: SparkSession, source: Source, output_dir: str | N
     was_stored = F.col("stored").isNotNull()
     subscribed = F.coalesce("wanted", was_stored)
     outcome = first_match({"kept": was_stored & subscribed, "added": subscribed, "removed": was_stored}, "absent")
-    pairs = (
+    pairs = materialize(
         site["subscriptions"]
         .distinct()
         .withColumn("stored", F.lit(True))
@@ -74,6 +72,5 @@ def merge_subscriptions(spark: SparkSession, source: Source, output_dir: str | N
         .select(*SUBSCRIPTIONS.key, outcome.alias("outcome"), F.zeroifnull("n_requests").alias("n_requests"))
     )
     with Draft(spark, output_dir, site) as draft:
-        draft.write_all({"subscription_outcomes": pairs, "refused_requests": refused_requests(requests)})
-        draft.write("subscriptions", draft["subscription_outcomes"].where(F.col("outcome").isin("added", "kept")))
-    return draft["subscription_outcomes"]
+        standing = pairs.where(F.col("outcome").isin("added", "kept"))
+        return batch.close(draft, pairs, {"subscriptions": standing}, screened=requests)

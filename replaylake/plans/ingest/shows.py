@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import dates_reversed, default_value, invalid
-from replaylake.operators.admission import refuse, refuse_unknown, refused_requests, undecided
+from replaylake.operators.admission import refuse, refuse_unknown, undecided
 from replaylake.operators.ordering import top_per_group
+from replaylake.operators.request_batch import RequestBatch
 from replaylake.policy import NOW
 from replaylake.session import materialize
 from replaylake.sources.requests import latest_first, read_new_rows, requests_of
@@ -18,12 +19,15 @@ from replaylake.sources.snapshots import Draft, Snapshot, Source, open_site
 def upsert_shows(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, now: datetime = NOW
 ) -> DataFrame:
-    """Merge `put_show` requests into `shows`, and publish it with `refused_requests`.
+    """Merge `put_show` requests into `shows`, and publish it with `refused_put_show`.
 
     A show's last valid request replaces its row, all but the status, which has requests of its own. Returns
     every show after the merge as `inserted`, `updated` or `kept`.
     """
     site = open_site(spark, source)
+    batch = RequestBatch(site, "put_show")
+    if batch.is_handled:
+        return batch.last_report
     requests = materialize(screen_show_records(site, now))
     winners = top_per_group(requests.where(undecided()), ["show_id"], latest_first(), 1)
 
@@ -40,8 +44,7 @@ def upsert_shows(
     kept = site["shows"].join(winners, "show_id", "left_anti").withColumn("outcome", F.lit("kept"))
     merged = materialize(submitted.unionByName(kept))
     with Draft(spark, output_dir, site) as draft:
-        draft.write_all({"shows": merged, "refused_requests": refused_requests(requests)})
-    return merged
+        return batch.close(draft, merged, {"shows": merged}, screened=requests)
 
 
 def screen_show_records(site: Snapshot, now: datetime) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.admission import settle
-from replaylake.operators.folds import State, fold_in_order
+from replaylake.operators.folds import fold_in_order
 from replaylake.operators.joins import stack
 from replaylake.operators.ordering import top_per_group
-from replaylake.operators.video_edits import VIDEO_STRUCT, apply_edit, as_events, values_of, video_of
+from replaylake.operators.request_batch import RequestBatch
+from replaylake.operators.video_edits import apply_edit, as_events, edit_result, no_video
 from replaylake.policy import NOW
 from replaylake.session import materialize
 from replaylake.sources.requests import REQUEST_ORDER, latest_first, read_payloads, requested_ids, requests_of
@@ -20,12 +21,15 @@ from replaylake.sources.snapshots import Draft, Source, open_site
 def update_videos(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, now: datetime = NOW
 ) -> DataFrame:
-    """Apply `edit_video` requests one after another, and publish `videos` with the `refused_requests`.
+    """Apply `edit_video` requests one after another, and publish `videos` with `refused_edit_video`.
 
     A payload replaces the columns that it holds. If the changed row breaks any rule, the old one stays.
     Returns each request's `outcome` and `code`, with the video's title and dates just after it.
     """
     site = open_site(spark, source)
+    batch = RequestBatch(site, "edit_video")
+    if batch.is_handled:
+        return batch.last_report
     requests = requests_of(site, "edit_video")
     stored = site["videos"].withColumnRenamed("video_id", "content_id")
     edited_ids = requested_ids(site, "edit_video", "content_id")
@@ -35,21 +39,20 @@ def update_videos(
 
     final = top_per_group(walked.where(F.col("video").isNotNull()), ["content_id"], latest_first(), 1)
     videos = stored.join(edited_ids, "content_id", "left_anti").unionByName(final.select("content_id", "video.*"))
-    refused = decided.where(F.col("outcome") != "applied").select("request_id", "outcome", "code")
+    report = decided.select("request_id", "outcome", "code", "video.title", "video.released_at", "video.expires_at")
+    refused = decided.where(F.col("outcome") != "applied")
     with Draft(spark, output_dir, site) as draft:
-        draft.write_all({"videos": videos.withColumnRenamed("content_id", "video_id"), "refused_requests": refused})
-    return decided.select("request_id", "outcome", "code", "video.title", "video.released_at", "video.expires_at")
+        tables = {"videos": videos.withColumnRenamed("content_id", "video_id")}
+        return batch.close(draft, report, tables, screened=refused)
 
 
 def _walk_edits(videos: DataFrame, requests: DataFrame, now: datetime) -> DataFrame:
     """Each request's `outcome` and the `video` after it. A stored row has no request id, and so comes first."""
 
-    def step(video: State, event: dict) -> tuple:
-        if event["request_id"] is None:
-            video.update(video_of(event))
-            return None, None
-        return apply_edit(video, event, now), values_of(video)
+    def step(state: Column, event: Column) -> Column:
+        as_stored = edit_result(F.lit(None), event["values"])
+        return F.when(event["request_id"].isNull(), as_stored).otherwise(apply_edit(state["video"], event, now))
 
     events = materialize(stack([as_events(videos), as_events(read_payloads(requests, VIDEO_ATTRIBUTES), "malformed")]))
-    walked = fold_in_order(events, "content_id", REQUEST_ORDER, step, f"outcome string, video {VIDEO_STRUCT}")
-    return walked.where(F.col("request_id").isNotNull()).select("content_id", *REQUEST_ORDER, "outcome", "video")
+    walked = fold_in_order(events, "content_id", REQUEST_ORDER, edit_result(F.lit(None), no_video()), step)
+    return walked.where(F.col("request_id").isNotNull()).select("content_id", *REQUEST_ORDER, "state.*")

@@ -14,7 +14,7 @@ from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.policy import LAST_RUN, RATE_PERIOD
 from replaylake.session import fresh_folder, materialize
 from replaylake.sources.schema import VIEWINGS
-from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
+from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site, with_empty_tables
 
 
 def ingest_viewings(
@@ -23,8 +23,8 @@ def ingest_viewings(
     """Admit the raw viewings into an empty log, and publish it with the `refused_viewings`.
 
     A viewing must name exactly one stored video, a stored user or none, and a time that is not after its
-    arrival. The rate limit comes last, so that faulty rows do not use it up. Returns each `view_id` with its
-    `outcome` and `code`. With `strict`, a single refusal raises `BatchRefused` and nothing is written.
+    arrival. The rate limit comes last, so that faulty rows do not use it up. Returns each `view_id`, also those
+    refused earlier, with its `outcome` and `code`. With `strict`, a refusal raises `BatchRefused` and writes nothing.
     """
     site = open_site(spark, source)
     attempts = refuse(site["viewings"].distinct(), {"bad_reference": bad_reference()})
@@ -33,7 +33,7 @@ def ingest_viewings(
     if strict:
         require_all_accepted(decided)
     with Draft(spark, output_dir, site, by_day=["viewings"]) as draft:
-        draft.write_all({"viewings": decided.where(accepted()), "refused_viewings": _refused(decided)})
+        draft.write_all({"viewings": decided.where(accepted())}, append={"refused_viewings": _refused(decided)})
     logged = draft["viewings"].withColumn("outcome", F.lit("accepted"))
     return stack([logged, draft["refused_viewings"]]).select("view_id", "outcome", "code")
 
@@ -43,17 +43,21 @@ def append_new_viewings(
 ) -> DataFrame:
     """Append the viewings that arrived since `last_run` to the log in `output_dir`, within the rate limit.
 
-    If there is no log yet, it is first started with the earlier arrivals as they are. Returns each new
-    `view_id` with the `n_recent` viewings that it met in its minute, whether it was `accepted`, and its `code`.
+    The first run starts the log with the earlier arrivals as they are, and sets aside any later ones that it holds,
+    since nothing has judged them yet. Returns each new `view_id` with the `n_recent` viewings that it met in its
+    minute, whether it was `accepted`, and its `code`.
     """
     output_dir = output_dir or fresh_folder(spark)
     site = open_site(spark, source)
     is_new = F.col("logged_at") >= at(last_run)
     log = latest_snapshot(spark, output_dir)
-    if log is None:
-        with Draft(spark, output_dir, site, by_day=["viewings"]) as log:
-            log.write("viewings", site["viewings"].where(~is_new).distinct())
-    log = append_viewings(site["viewings"].where(is_new), log, output_dir)
+    if log is None or "unjudged_viewings" not in log:
+        base = log if log and "viewings" in log else site
+        with Draft(spark, output_dir, base, by_day=["viewings"]) as log:
+            held = base["viewings"].distinct()
+            log.write_all({"viewings": held.where(~is_new), "unjudged_viewings": held.where(is_new)})
+    batch = site["viewings"].where(is_new).unionByName(log["unjudged_viewings"])
+    log = append_viewings(batch, with_empty_tables(log, {"unjudged_viewings": VIEWINGS.schema}), output_dir)
     return log["viewing_decisions"].where(is_new).drop("logged_at")
 
 
@@ -61,18 +65,17 @@ def append_viewings(batch: DataFrame, log: Snapshot, output_dir: str) -> Snapsho
     """Publish `log` with a batch added to its `viewings`, `refused_viewings` and `viewing_decisions`.
 
     A back-dated viewing meets the stored ones of its own minute, however old. Only the days that the batch
-    touches are read, and no stored file changes. Viewings that the log has seen before are skipped.
+    touches are read, and no stored file changes. Viewings that are stored or already judged are skipped.
     """
     touched = F.explode(F.array(day_of("viewed_at"), day_of(F.col("viewed_at") - RATE_PERIOD)))
     nearby = log.on_days("viewings", [day for (day,) in batch.select(touched).distinct().collect()])
 
-    seen = stack([nearby, log["refused_viewings"]]) if "refused_viewings" in log else nearby
-    fresh = materialize(batch.distinct().join(seen.select("view_id"), "view_id", "left_anti"))
+    fresh = materialize(_not_in(log, "viewing_decisions", batch.distinct().join(nearby, "view_id", "left_anti")))
     stored = skew_join(nearby, fresh.select("user_id", touched.alias("view_day")).distinct(), ["user_id", "view_day"])
     decided = settle(refuse(apply_rate_limit(fresh, stored=stored), {"rate_limit": F.col("over_limit")}))
     added = {
         "viewings": decided.where(accepted()),
-        "refused_viewings": _refused(decided),
+        "refused_viewings": _not_in(log, "refused_viewings", _refused(decided)),
         "viewing_decisions": decided.select("view_id", "n_recent", accepted().alias("accepted"), "code", "logged_at"),
     }
     with Draft(log.spark, output_dir, log, by_day=["viewings"]) as draft:
@@ -82,3 +85,7 @@ def append_viewings(batch: DataFrame, log: Snapshot, output_dir: str) -> Snapsho
 
 def _refused(decided: DataFrame) -> DataFrame:
     return decided.where(~accepted()).select(*VIEWINGS.columns, "outcome", "code")
+
+
+def _not_in(log: Snapshot, name: str, viewings: DataFrame) -> DataFrame:
+    return viewings.join(log[name], "view_id", "left_anti") if name in log else viewings

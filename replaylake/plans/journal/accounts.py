@@ -6,12 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from replaylake.functions.records import one_row_each
 from replaylake.functions.rules import holds
 from replaylake.operators.account_edits import apply_changes, as_changes, merge_changes, screen_edits
-from replaylake.operators.admission import assign_ids, refuse, refuse_taken, settle, undecided
+from replaylake.operators.admission import assign_ids, refuse, settle, undecided
 from replaylake.operators.joins import skew_join, stack
+from replaylake.operators.ordering import look_back
 from replaylake.plans.ingest.accounts import screen_registrations
-from replaylake.session import materialize
+from replaylake.session import materialize, materialize_as_table
 from replaylake.sources.requests import REQUEST_ORDER, requests_of, turn
 from replaylake.sources.schema import SITE_USERS
 from replaylake.sources.snapshots import Snapshot
@@ -34,18 +36,11 @@ def replay_accounts(site: Snapshot, now: datetime) -> AccountHistory:
     """A new account can be edited and deleted by later requests. Ids are never given out twice."""
     stored = site["site_users"]
     deletions = requests_of(site, "delete_user")
-    registrations = materialize(_registrations(site, deletions, now))
-    added = assign_ids(registrations.where(undecided()), "user_id", stored, REQUEST_ORDER)
-
-    accounts = stack([stored, added.select(*SITE_USERS.columns, turn().alias("opened"))])
-    openings = accounts.select("user_id", "opened")
-    closings = (
-        skew_join(deletions, openings, "user_id")
-        .where(~holds(turn() < F.col("opened")))
-        .groupBy("user_id")
-        .agg(F.min(turn()).alias("closed"))
-    )
-    lifetimes = materialize(openings.join(closings, "user_id", "left"))
+    screened = materialize(screen_registrations(site, now))
+    refusals, lifetimes = _settle_registrations(stored, screened.where(undecided()), deletions)
+    registrations = screened.join(refusals, "request_id", "left").withColumn("outcome", F.coalesce("outcome", "taken"))
+    added = screened.drop("user_id").join(lifetimes.select("user_id", "opened.request_id"), "request_id")
+    accounts = stack([stored, added.select(*SITE_USERS.columns)])
 
     edits = materialize(screen_edits(refuse_absent_users(requests_of(site, "edit_user"), lifetimes)))
     surviving = accounts.join(lifetimes.where(F.col("closed").isNotNull()), "user_id", "left_anti")
@@ -65,15 +60,61 @@ def refuse_absent_users(requests: DataFrame, lifetimes: DataFrame) -> DataFrame:
     return refuse(joined, {"unknown_user": absent}).drop("exists", "opened", "closed")
 
 
-def _registrations(site: Snapshot, deletions: DataFrame, now: datetime) -> DataFrame:
-    """A stored account frees its email and credentials once deleted. A request's claim lasts for the whole run."""
-    closings = deletions.groupBy("user_id").agg(F.min(turn()).alias("closed"))
-    stored = site["site_users"].join(closings, "user_id", "left")
-    staying, leaving = stored.where(F.col("closed").isNull()), stored.where(F.col("closed").isNotNull())
+def _settle_registrations(stored: DataFrame, requests: DataFrame, deletions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that find a value `taken` by a living account, and the lifetimes of all accounts.
+
+    The two depend on each other: a refusal shifts the ids of later accounts, and so which of them a deletion hits.
+    Starting from no refusals, each is worked out from the other until nothing changes. A pass puts right at least
+    the earliest wrong decision, and any number of requests for one value take no more passes than two.
+    """
+    wanted = materialize(_unique_values(requests, *REQUEST_ORDER))
+    held = materialize(skew_join(_unique_values(stored, "user_id"), wanted.select("value").distinct(), "value"))
+    turns = requests.select(*REQUEST_ORDER)
+    refusals = requests.select("request_id", F.col("outcome").alias("taken")).limit(0)
+    while True:
+        added = assign_ids(turns.join(refusals, "request_id", "left_anti"), "user_id", stored, REQUEST_ORDER)
+        added = _with_closings(added.select("user_id", turn().alias("opened")), deletions)
+        holdings = stack(
+            [
+                _with_closings(held.withColumn("opened", F.lit(None)), deletions),
+                wanted.select("request_id", "value").join(added.select("*", "opened.request_id"), "request_id"),
+            ]
+        )
+        previous, refusals = refusals, materialize_as_table(_find_taken(wanted, materialize(holdings)))
+        if stack([previous, refusals]).groupBy("request_id").count().where(F.col("count") == 1).isEmpty():
+            old = _with_closings(stored.select("user_id", F.lit(None).alias("opened")), deletions)
+            return refusals, materialize(stack([old, added]))
+
+
+def _unique_values(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per rule with the `value` that it makes unique. Values sort by the order in which the rules apply."""
+    values = (
+        F.struct(F.lit(number).alias("number"), F.lit(f"{rule}_taken").alias("taken"), F.array(*columns).alias("parts"))
+        for number, (rule, columns) in enumerate(SITE_USERS.unique.items())
+    )
+    return rows.select(*kept, F.explode(F.array(*values)).alias("value"))
+
 
-    requests = screen_registrations(site, now)
-    for rule, columns in SITE_USERS.unique.items():
-        freed = leaving.groupBy(*columns).agg(F.max("closed").alias("freed"))
-        requests = refuse(skew_join(requests, freed, columns, "left"), {f"{rule}_taken": turn() < F.col("freed")})
-        requests = refuse_taken(materialize(requests.drop("freed")), columns, staying, REQUEST_ORDER, f"{rule}_taken")
-    return requests
+def _with_closings(accounts: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Add `closed`: the turn of the first deletion that comes after an account was `opened`."""
+    closings = (
+        skew_join(deletions, accounts.select("user_id", "opened"), "user_id")
+        .where(~holds(turn() < F.col("opened")))
+        .groupBy("user_id")
+        .agg(F.min(turn()).alias("closed"))
+    )
+    return accounts.join(closings, "user_id", "left")
+
+
+def _find_taken(wanted: DataFrame, holdings: DataFrame) -> DataFrame:
+    """A request sorts before the holding that it opens, so it meets only the accounts that are older."""
+    opens, closes = {"moment": F.col("opened"), "change": 1}, {"moment": F.col("closed"), "change": -1}
+    changes = holdings.select("value", one_row_each(opens, closes))
+    changes = changes.where((F.col("change") > 0) | F.col("moment").isNotNull())
+    ledger = stack([changes, wanted.select("value", turn().alias("moment"), F.lit(0).alias("change"))])
+    return (
+        look_back(ledger, ["value"], ["moment", "change"], sums={"n_holders": F.col("change")})
+        .where((F.col("change") == 0) & (F.col("n_holders") > 0))
+        .groupBy("moment.request_id")
+        .agg(F.min("value")["taken"].alias("taken"))
+    )

@@ -1,34 +1,37 @@
 """Rules that tie the histories of different rows together, such as a title that only one may hold."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import holds
-from replaylake.session import materialize, materialize_as_table
+from replaylake.operators.joins import skew_join
+from replaylake.session import materialize_as_table
 
 
 def walk_until_consistent(
     events: DataFrame,
-    event_key: Sequence[str],
+    key: str,
     walk: Callable[[DataFrame], DataFrame],
     find_blocked: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Walk each row's history on its own, and again as long as the histories contradict each other.
+    """Walk the history of each `key` on its own, and again those that the other histories contradict.
 
-    `walk` gets the events with a `blocked` flag, at first false. `find_blocked` gets its result and returns
-    the events that what happened earlier, to any row, should have blocked. The earliest wrong flag is put
-    right in every pass, so this ends with the result of applying all events one by one.
+    An event is one `request_id` for one key. `walk` gets events with a `blocked` flag, at first false.
+    `find_blocked` gets all walked events and returns those that what happened earlier, to any row, should have
+    blocked. The earliest wrong flag is put right in every pass, so this ends with the result of applying all
+    events one by one. A pass walks only the keys that have an event whose flag changed.
     """
-    key = list(event_key)
-    events = materialize(events)
-    flagged = events.withColumn("blocked", F.lit(False))
+    event = [key, "request_id"]
+    walked = materialize_as_table(walk(events.withColumn("blocked", F.lit(False))))
     while True:
-        walked = materialize(walk(flagged))
-        blocked = materialize_as_table(find_blocked(walked).select(*key))
-        either = blocked.unionByName(walked.where("blocked").select(*key))
-        if either.groupBy(*key).count().where(F.col("count") == 1).isEmpty():
+        blocked = materialize_as_table(find_blocked(walked).select(*event))
+        either = blocked.unionByName(walked.where("blocked").select(*event))
+        changed = materialize_as_table(either.groupBy(*event).count().where(F.col("count") == 1).select(key).distinct())
+        if changed.isEmpty():
             return walked
-        flagged = events.join(blocked.withColumn("blocked", F.lit(True)), key, "left")
-        flagged = flagged.withColumn("blocked", holds(F.col("blocked")))
+        again = skew_join(walked.select(*events.columns), changed, key, "left_semi")
+        again = again.join(blocked.withColumn("blocked", F.lit(True)), event, "left")
+        again = walk(again.withColumn("blocked", holds(F.col("blocked"))))
+        walked = materialize_as_table(skew_join(walked, changed, key, "left_anti").unionByName(again))

@@ -25,8 +25,7 @@ def replay_request_journal(
     The tables end as if the requests had run one at a time, each seeing the effects of all earlier ones, with
     date rules read at `now`. Nothing runs one at a time, though. Accounts and shows depend on no other request,
     so their histories are worked out first, and subscriptions and videos are then checked against those.
-    Two things hold for a whole run: a request's claim to an email or credentials, as in `register_users`, and
-    which videos a show's stored links name.
+    Only a living account holds an email or credentials. Which videos a show's stored links name is read once.
 
     Returns the `request_outcomes`: each request's `kind`, `outcome` and `code`. Requests that change nothing,
     such as `get_video`, are `left_pending` and are all that the new snapshot's journal still holds. So a run

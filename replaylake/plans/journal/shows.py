@@ -7,12 +7,12 @@ category that is gone.
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import first_match, holds
 from replaylake.operators.admission import refuse, undecided
-from replaylake.operators.folds import State, fold_in_order
+from replaylake.operators.folds import fold_in_order
 from replaylake.operators.joins import mark_known, skew_join, stack
 from replaylake.operators.ordering import look_back, top_per_group
 from replaylake.plans.ingest.shows import screen_show_records
@@ -23,8 +23,6 @@ from replaylake.sources.requests import REQUEST_ORDER, latest_first, requests_of
 from replaylake.sources.schema import SHOWS
 from replaylake.sources.snapshots import Snapshot
 
-_STEP_RESULTS = "outcome string, exists boolean, old_status string, new_status string, old_category_id bigint"
-
 
 @dataclass(frozen=True)
 class ShowHistory:
@@ -54,8 +52,8 @@ def replay_shows(site: Snapshot, now: datetime) -> ShowHistory:
 
     events = walk_until_consistent(
         stack([stored, sound]).select("show_id", *REQUEST_ORDER, "kind", "status", "category_id"),
-        ["request_id"],
-        lambda flagged: fold_in_order(flagged, "show_id", REQUEST_ORDER, _step, _STEP_RESULTS),
+        "show_id",
+        _walk,
         too_late_for_category,
     )
     deleted_categories = materialize(_category_deletions(site, events))
@@ -74,35 +72,42 @@ def _screened_requests(site: Snapshot, now: datetime) -> DataFrame:
     return requests.select(*REQUEST_ORDER, "kind", *SHOWS.columns, "outcome")
 
 
-def _step(show: State, event: dict) -> tuple:
-    old_status, old_category_id = show.get("status"), show.get("category_id")
-    outcome = _apply(show, event)
-    return outcome, bool(show.get("exists")), old_status, show.get("status"), old_category_id
-
-
-def _apply(show: State, event: dict) -> str | None:
-    match event["kind"]:
-        case "stored":
-            show.update(exists=True, status=event["status"], category_id=event["category_id"])
-            return None
-        case "put_show" if event["blocked"]:
-            return "unknown_category"
-        case "put_show" if show.get("exists"):
-            show.update(category_id=event["category_id"])
-            return "updated"
-        case "put_show":
-            show.update(exists=True, status="ACTIVE", category_id=event["category_id"])
-            return "inserted"
-        case _ if not show.get("exists"):
-            return "unknown_show"
-        case "show_status":
-            show.update(status=event["status"])
-            return "applied"
-        case "delete_show" if show.get("category_id") is not None:
-            return "has_category"
-        case "delete_show":
-            show.update(exists=False, status=None)
-            return "deleted"
+def _walk(events: DataFrame) -> DataFrame:
+    walked = fold_in_order(events, "show_id", REQUEST_ORDER, _state(None, _no_show(), _no_show()), _step)
+    return walked.select(
+        *events.columns,
+        "state.outcome",
+        F.col("state.after").isNotNull().alias("exists"),
+        F.col("state.before.status").alias("old_status"),
+        F.col("state.after.status").alias("new_status"),
+        F.col("state.before.category_id").alias("old_category_id"),
+    )
+
+
+def _no_show() -> Column:
+    return F.lit(None).cast("struct<status: string, category_id: bigint>")
+
+
+def _state(outcome: str | None, before: Column, after: Column) -> Column:
+    return F.struct(F.lit(outcome).cast("string").alias("outcome"), before.alias("before"), after.alias("after"))
+
+
+def _step(state: Column, event: Column) -> Column:
+    kind, show = event["kind"], state["after"]
+
+    def changed(outcome: str | None, status: Column, category_id: Column) -> Column:
+        return _state(outcome, show, F.struct(status.alias("status"), category_id.alias("category_id")))
+
+    return (
+        F.when(kind == "stored", changed(None, event["status"], event["category_id"]))
+        .when(event["blocked"], _state("unknown_category", show, show))
+        .when((kind == "put_show") & show.isNull(), changed("inserted", F.lit("ACTIVE"), event["category_id"]))
+        .when(kind == "put_show", changed("updated", show["status"], event["category_id"]))
+        .when(show.isNull(), _state("unknown_show", show, show))
+        .when(kind == "show_status", changed("applied", event["status"], show["category_id"]))
+        .when(show["category_id"].isNotNull(), _state("has_category", show, show))
+        .otherwise(_state("deleted", show, _no_show()))
+    )
 
 
 def _accepted_puts(events: DataFrame) -> DataFrame:

@@ -11,24 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.links import content_id
-from replaylake.functions.rules import first_match, holds
+from replaylake.functions.rules import due, expired, first_match, holds
 from replaylake.operators.admission import refuse, undecided
-from replaylake.operators.folds import State, fold_in_order
+from replaylake.operators.folds import fold_in_order, let
 from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import look_back, top_per_group
 from replaylake.operators.rewrites import update_where
-from replaylake.operators.video_edits import VIDEO_STRUCT, Video, apply_edit, as_events, values_of, video_of
+from replaylake.operators.video_edits import apply_edit, as_events, no_video
 from replaylake.plans.ingest.new_videos import screen_additions
 from replaylake.plans.journal.conflicts import walk_until_consistent
 from replaylake.plans.journal.shows import ShowHistory
-from replaylake.policy import GUARANTEED_REPLAY
 from replaylake.session import materialize
 from replaylake.sources.requests import REQUEST_ORDER, latest_first, read_payloads, requests_of, turn
 from replaylake.sources.schema import ARCHIVED_VIDEOS, VIDEO_ATTRIBUTES, VIDEOS
 from replaylake.sources.snapshots import Snapshot
 
 _SIDES = {"live": VIDEOS, "archived": ARCHIVED_VIDEOS}
-_STEP_RESULTS = f"outcome string, live {VIDEO_STRUCT}, archived {VIDEO_STRUCT}"
 # One status request moves many episodes; they go by id.
 _EVENT_ORDER = (*REQUEST_ORDER, "content_id")
 
@@ -71,9 +69,9 @@ def replay_videos(site: Snapshot, shows: ShowHistory, now: datetime) -> VideoHis
         as_events(rows.join(touched, "content_id")).withColumn("kind", F.lit(side)) for side, rows in stored.items()
     )
     events = walk_until_consistent(
-        stack([*openings, sound]),
-        ["request_id", "content_id"],
-        lambda flagged: fold_in_order(flagged, "content_id", REQUEST_ORDER, partial(_step, now), _STEP_RESULTS),
+        materialize(stack([*openings, sound])),
+        "content_id",
+        partial(_walk, now),
         lambda walked: _title_clashes(walked, site["archived_videos"]),
     )
 
@@ -137,53 +135,43 @@ def _title_clashes(events: DataFrame, archive: DataFrame) -> DataFrame:
     return ledger.where(F.col("request_id").isNotNull() & (F.col("change") >= 0) & (F.col("n_holders") > 0))
 
 
-def _step(now: datetime, state: State, event: dict) -> tuple:
-    return _apply(state, event, now), values_of(state.get("live")), values_of(state.get("archived"))
-
-
-def _apply(state: State, event: dict, now: datetime) -> str | None:
-    """The state holds the id's `live` and `archived` rows. A faulty catalogue can have both."""
-    live, archived = state.get("live"), state.get("archived")
-    match event["kind"]:
-        case "live" | "archived" as side:
-            state[side] = video_of(event)
-            return None
-        case "edit_video":
-            return apply_edit(live, event, now)
-        case "add_video" | "add_archived" as kind:
-            if live or archived:
-                return "id_taken"
-            if event["blocked"]:
-                return "title_taken"
-            state["live" if kind == "add_video" else "archived"] = video_of(event)
-            return "accepted"
-        case "delete_video" | "show_archived" as kind:
-            if not live:
-                return "unknown_video"
-            if kind == "delete_video" and not _has_expired(live, now):
-                return "not_expired"
-            if archived or event["blocked"]:
-                return "id_taken" if archived else "title_taken"
-            state.update(live=None, archived=live)
-            return "archived"
-        case "delete_archived" | "show_activated":
-            if not archived:
-                return "unknown_video"
-            if not _is_due(archived, now):
-                return "not_due"
-            if live:
-                return "id_taken"
-            state.update(live=archived, archived=None)
-            return "restored"
-
-
-def _has_expired(video: Video, now: datetime) -> bool:
-    expires_at, _ = video["expires_at"]
-    return bool(expires_at and expires_at <= now)
-
-
-def _is_due(video: Video, now: datetime) -> bool:
-    (released_at, _), (expires_at, _) = video["released_at"], video["expires_at"]
-    if not (released_at and expires_at):
-        return False
-    return released_at <= now < expires_at and expires_at - released_at > GUARANTEED_REPLAY
+def _walk(now: datetime, events: DataFrame) -> DataFrame:
+    unknown_id = _state(None, no_video(), no_video())
+    walked = fold_in_order(events, "content_id", REQUEST_ORDER, unknown_id, partial(_step, now))
+    return walked.select(*events.columns, "state.*")
+
+
+def _state(outcome: Column | str | None, live: Column, archived: Column) -> Column:
+    """An event's `outcome`, and the id's `live` and `archived` rows after it. A faulty catalogue can have both."""
+    return F.struct(F.lit(outcome).cast("string").alias("outcome"), live.alias("live"), archived.alias("archived"))
+
+
+def _step(now: datetime, state: Column, event: Column) -> Column:
+    kind, values, live, archived = event["kind"], event["values"], state["live"], state["archived"]
+
+    def unless(rules: dict[str, Column], result: Column) -> Column:
+        refusal = first_match(rules)
+        return F.when(refusal.isNull(), result).otherwise(_state(refusal, live, archived))
+
+    cannot_add = {"id_taken": live.isNotNull() | archived.isNotNull(), "title_taken": event["blocked"]}
+    cannot_archive = {
+        "unknown_video": live.isNull(),
+        "not_expired": (kind == "delete_video") & ~holds(expired(now, live.getField)),
+        "id_taken": archived.isNotNull(),
+        "title_taken": event["blocked"],
+    }
+    cannot_restore = {
+        "unknown_video": archived.isNull(),
+        "not_due": ~holds(due(now, archived.getField)),
+        "id_taken": live.isNotNull(),
+    }
+    edited = let(apply_edit(live, event, now), lambda edit: _state(edit["outcome"], edit["video"], archived))
+    return (
+        F.when(kind == "live", _state(None, values, archived))
+        .when(kind == "archived", _state(None, live, values))
+        .when(kind == "edit_video", edited)
+        .when(kind == "add_video", unless(cannot_add, _state("accepted", values, no_video())))
+        .when(kind == "add_archived", unless(cannot_add, _state("accepted", no_video(), values)))
+        .when(kind.isin("delete_video", "show_archived"), unless(cannot_archive, _state("archived", no_video(), live)))
+        .otherwise(unless(cannot_restore, _state("restored", archived, no_video())))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.rules import first_match
 from replaylake.operators.joins import mark_known, skew_join, with_counts
+from replaylake.operators.request_batch import RequestBatch
 from replaylake.operators.rewrites import anonymise
 from replaylake.sources.requests import requested_ids
 from replaylake.sources.snapshots import Draft, Snapshot, Source, open_site
@@ -26,12 +27,15 @@ def delete_users(spark: SparkSession, source: Source, output_dir: str | None = N
     keep their counts. Returns each of the `deleted_users` with its number of rows in those four tables.
     """
     site = open_site(spark, source)
+    batch = RequestBatch(site, "delete_user")
+    if batch.is_handled:
+        return batch.last_report
     existing = requested_ids(site, "delete_user", "user_id").join(site["site_users"], "user_id", "left_semi")
     with Draft(spark, output_dir, site) as draft:
         deleted = draft.write("deleted_users", existing)
         remaining = _without(site, ["site_users", "user_categories", "favourites", "subscriptions"], deleted, "user_id")
-        draft.write_all({**remaining, "viewings": anonymise(site.by_day("viewings"), deleted)})
-    return with_counts(deleted, "user_id", {count: site[name] for count, name in _USER_COUNTS.items()})
+        report = with_counts(deleted, "user_id", {count: site[name] for count, name in _USER_COUNTS.items()})
+        return batch.close(draft, report, {**remaining, "viewings": anonymise(site.by_day("viewings"), deleted)})
 
 
 def delete_shows(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -41,15 +45,18 @@ def delete_shows(spark: SparkSession, source: Source, output_dir: str | None = N
     numbers of rows removed.
     """
     site = open_site(spark, source)
+    batch = RequestBatch(site, "delete_show")
+    if batch.is_handled:
+        return batch.last_report
     outcome = F.when(F.col("category_id").isNotNull(), "has_category").otherwise("deleted")
     stored = site["shows"].select("show_id", outcome.alias("outcome"))
     outcomes = requested_ids(site, "delete_show", "show_id").join(stored, "show_id", "left")
     deleted = F.col("outcome") == "deleted"
     with Draft(spark, output_dir, site) as draft:
         outcomes = draft.write("show_outcomes", outcomes.fillna({"outcome": "unknown_show"}))
-        draft.write_all(_without(site, ["shows", "episodes", "subscriptions"], outcomes.where(deleted), "show_id"))
-    counted = {"n_episodes": site["episodes"], "n_subscriptions": site["subscriptions"]}
-    return with_counts(outcomes, "show_id", counted, only=deleted)
+        remaining = _without(site, ["shows", "episodes", "subscriptions"], outcomes.where(deleted), "show_id")
+        counted = {"n_episodes": site["episodes"], "n_subscriptions": site["subscriptions"]}
+        return batch.close(draft, with_counts(outcomes, "show_id", counted, only=deleted), remaining)
 
 
 def delete_categories(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -59,6 +66,9 @@ def delete_categories(spark: SparkSession, source: Source, output_dir: str | Non
     `category_outcomes` with what holds each category and the number of follows removed.
     """
     site = open_site(spark, source)
+    batch = RequestBatch(site, "delete_category")
+    if batch.is_handled:
+        return batch.last_report
     holders = {"n_video_links": site["video_categories"], "n_shows": site["shows"]}
     requested = with_counts(requested_ids(site, "delete_category", "category_id"), "category_id", holders)
     requested = mark_known(requested, "category_id", site["categories"].select("category_id"), "known")
@@ -68,8 +78,9 @@ def delete_categories(spark: SparkSession, source: Source, output_dir: str | Non
     with Draft(spark, output_dir, site) as draft:
         outcomes = requested.select("category_id", outcome.alias("outcome"), "n_video_links", "n_shows")
         outcomes = draft.write("category_outcomes", outcomes)
-        draft.write_all(_without(site, ["categories", "user_categories"], outcomes.where(deleted), "category_id"))
-    return with_counts(outcomes, "category_id", {"n_follows_removed": site["user_categories"]}, only=deleted)
+        remaining = _without(site, ["categories", "user_categories"], outcomes.where(deleted), "category_id")
+        counted = {"n_follows_removed": site["user_categories"]}
+        return batch.close(draft, with_counts(outcomes, "category_id", counted, only=deleted), remaining)
 
 
 def _without(site: Snapshot, names: Iterable[str], deleted: DataFrame, key: str) -> dict[str, DataFrame]:

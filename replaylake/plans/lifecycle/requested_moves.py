@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.functions.rules import available, expired, holds, invalid, too_short
+from replaylake.functions.rules import due, expired, holds, invalid
 from replaylake.functions.times import at
-from replaylake.operators.admission import refuse, refused_requests, settle, undecided
+from replaylake.operators.admission import refuse, settle, undecided
 from replaylake.operators.joins import mark_known, stack, with_counts
 from replaylake.operators.moves import (
     TO_ARCHIVE,
@@ -21,6 +21,7 @@ from replaylake.operators.moves import (
     refuse_clashes,
     video_tables,
 )
+from replaylake.operators.request_batch import RequestBatch
 from replaylake.policy import NOW
 from replaylake.session import materialize
 from replaylake.sources.requests import read_payloads, requested_ids, requests_of, turn
@@ -54,7 +55,7 @@ def restore_requested_videos(
     and the number of link rows rewritten. Unlike the nightly release, this overrides an archived show.
     With `only_on_time`, a video is due only if it is released exactly at `now`.
     """
-    is_due = _due(now) & (F.col("released_at") == at(now)) if only_on_time else _due(now)
+    is_due = due(now) & (F.col("released_at") == at(now)) if only_on_time else due(now)
     rule = {"not_due": ~holds(is_due)}
     return _move_requested(open_site(spark, source), output_dir, "delete_archived", TO_LIVE, rule, "restored")
 
@@ -66,9 +67,12 @@ def set_show_status(
 
     `ARCHIVE` archives all live episodes, expired or not. `ACTIVE` brings back those that are due, unless they
     also belong to a show that ends up archived. Publishes the new snapshot with `episode_outcomes` and
-    `refused_requests`. Returns each episode's `direction`, `outcome` and number of link rows rewritten.
+    `refused_show_status`. Returns each episode's `direction`, `outcome` and number of link rows rewritten.
     """
     site = open_site(spark, source)
+    batch = RequestBatch(site, "show_status")
+    if batch.is_handled:
+        return batch.last_report
     before = video_tables(site)
     requests = mark_known(screen_status_changes(site), "show_id", site["shows"].select("show_id"), "known")
     requests = materialize(refuse(requests, {"unknown_show": ~F.col("known")}))
@@ -83,7 +87,7 @@ def set_show_status(
     withheld = episodes_of(before, shows.where(F.col("status") == "ARCHIVE"), TO_LIVE)
     candidates = [
         (TO_ARCHIVE, episodes("ARCHIVE", TO_ARCHIVE)),
-        (TO_LIVE, episodes("ACTIVE", TO_LIVE).where(_due(now)).join(withheld, "content_id", "left_anti")),
+        (TO_LIVE, episodes("ACTIVE", TO_LIVE).where(due(now)).join(withheld, "content_id", "left_anti")),
     ]
     outcomes = stack(
         refuse_clashes(videos, before, direction).withColumn("direction", F.lit(direction.name))
@@ -98,8 +102,7 @@ def set_show_status(
             own = outcomes.where(F.col("direction") == direction.name)
             tables = move_videos(tables, own.where(moved), direction)
             reports.append(_with_link_total(own, before, direction, moved))
-        draft.write_all({**tables, "shows": shows, "refused_requests": refused_requests(requests)})
-    return stack(reports)
+        return batch.close(draft, stack(reports), {**tables, "shows": shows}, screened=requests)
 
 
 def screen_status_changes(site: Snapshot) -> DataFrame:
@@ -109,13 +112,12 @@ def screen_status_changes(site: Snapshot) -> DataFrame:
     return refuse(requests, {"malformed": F.col("malformed"), "invalid": invalid(fields)})
 
 
-def _due(now: datetime) -> Column:
-    return available(now) & ~too_short()
-
-
 def _move_requested(
     site: Snapshot, output_dir: str | None, kind: str, direction: Direction, rules: dict[str, Column], success: str
 ) -> DataFrame:
+    batch = RequestBatch(site, kind)
+    if batch.is_handled:
+        return batch.last_report
     before = video_tables(site)
     stored = movable(before, direction).withColumn("exists", F.lit(True))
     videos = requested_ids(site, kind, "content_id").join(stored, "content_id", "left")
@@ -124,8 +126,8 @@ def _move_requested(
     moved = F.col("outcome") == success
     with Draft(site.spark, output_dir, site) as draft:
         outcomes = draft.write(f"{direction.name}_outcomes", outcomes)
-        draft.write_all(move_videos(before, outcomes.where(moved), direction))
-    return _with_link_total(outcomes, before, direction, moved)
+        report = _with_link_total(outcomes, before, direction, moved)
+        return batch.close(draft, report, move_videos(before, outcomes.where(moved), direction))
 
 
 def _with_link_total(outcomes: DataFrame, tables: Tables, direction: Direction, moved: Column) -> DataFrame:

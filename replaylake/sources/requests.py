@@ -5,8 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from replaylake.functions.rules import any_of, default_value
+from replaylake.functions.rules import any_of, default_value, holds
 from replaylake.sources.schema import INTEGER, TIME, Field
 from replaylake.sources.snapshots import Snapshot
 
@@ -33,6 +34,11 @@ def requested_ids(site: Snapshot, kind: str, id_column: str) -> DataFrame:
     return requests_of(site, kind).select(id_column).where(F.col(id_column).isNotNull()).distinct()
 
 
+def as_requests(ids: DataFrame, id_column: str) -> DataFrame:
+    """A caller's own ids in the place of requests. They have no `request_id`."""
+    return ids.select(F.lit(None).cast("long").alias("request_id"), F.col(id_column).cast("long"))
+
+
 def given(name: str) -> Column:
     """Whether the payload holds a key, even as an explicit null. Needs `read_payloads`."""
     return F.array_contains("given", name)
@@ -41,17 +47,19 @@ def given(name: str) -> Column:
 def read_payloads(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Replace `payload` by one typed column per field, the keys that were `given`, and `malformed`.
 
-    A payload is malformed unless it is one JSON object whose values for `fields` are null or have the
-    column's form: a string, an integer, or an existing date with an optional time of day.
+    A payload is malformed unless it is one JSON object that gives each of `fields` at most once, as null or in the
+    column's form: a string, an integer, or an existing date with an optional time of day. Other keys are ignored.
     """
-    members = F.col("members")
-    parsed = requests.withColumn("members", _json_members(F.col("payload")))
+    members, names = F.col("members"), [field.name for field in fields]
+    keys = F.filter(F.json_object_keys("payload"), lambda key: key.isin(names))
+    parsed = requests.withColumns({"members": _json_members(F.col("payload"), names), "given": keys})
     typed = parsed.withColumns({field.name: _typed(members[field.name], field) for field in fields})
     unreadable = any_of(
-        (F.schema_of_variant(members[field.name]) != "VOID") & F.col(field.name).isNull() for field in fields
+        given(name) & F.col(name).isNull() & ~holds(F.is_variant_null(members[name])) for name in names
     )
+    each_once = holds(F.size("given") == F.size(F.array_distinct("given")))
     return typed.withColumns(
-        {"given": F.coalesce(F.map_keys(members), F.array()), "malformed": members.isNull() | unreadable}
+        {"given": F.coalesce("given", F.array()), "malformed": members.isNull() | ~each_once | unreadable}
     ).drop("payload", "members")
 
 
@@ -65,16 +73,17 @@ def read_new_rows(requests: DataFrame, fields: Sequence[Field], now: datetime) -
     return read_payloads(requests, fields).withColumns(defaults).drop("given")
 
 
-def _json_members(text: Column) -> Column:
-    """The members of a JSON object by key, or null if the text is anything else.
+def _json_members(text: Column, names: Sequence[str]) -> Column:
+    """The named members of a JSON object, or null if the text is anything else.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first of two
-    array elements, and counts only if the parser went on to find the second, the text's own digest.
+    array elements, and counts only if the parser went on to find the second, which holds the text's own digest.
     """
     digest = F.md5(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    is_one_value = F.try_variant_get(pair, "$[1]", "string") == digest
-    return F.when(is_one_value, F.try_variant_get(pair, "$[0]", "map<string,variant>"))
+    schema = ArrayType(StructType([StructField(name, VariantType()) for name in (*names, "own digest")]))
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"own digest":"'), digest, F.lit('"}]')), schema, strictly)
+    return F.when(F.get(pair, 1)["own digest"].try_cast("string") == digest, F.get(pair, 0))
 
 
 def _typed(value: Column, field: Field) -> Column:

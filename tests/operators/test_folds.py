@@ -2,41 +2,40 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from replaylake.operators import folds
 from replaylake.operators.folds import fold_in_order
 from tests.support.compare import column
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
+SCHEMA = "key long, n int, value long"
 
-def assert_folds_like_one_walk(spark, rows, step):
-    states = defaultdict(dict)
-    expected = [step(states[key], {"n": n, "value": value})[0] for key, n, value in rows]
-    folded = fold_in_order(spark.createDataFrame(rows, "key long, n int, value int"), "key", ["n"], step, "result long")
-    assert column(folded, "result", by="n") == expected
 
+def test_a_state_that_never_forgets_is_exact_across_segments(spark):
+    chance, sums, expected = random.Random(5), defaultdict(lambda: 1), []
+    keys = [1, 2, 2, 2, 2, 2, 3, 5_000_000_000, 5_000_000_000, 5_000_000_000]
+    rows = [(chance.choice(keys), n, chance.randrange(100)) for n in range(3000)]
+    for key, _, value in rows:
+        sums[key] = (sums[key] * 31 + value) % 1_000_003
+        expected.append(sums[key])
 
-def test_a_state_that_never_forgets_is_exact_across_slices(spark):
     def checksum(state, row):
-        state["sum"] = (state.get("sum", 1) * 31 + row["value"]) % 1_000_003
-        return (state["sum"],)
+        return F.struct(((state["sum"] * 31 + row["value"]) % 1_000_003).alias("sum"))
 
-    chance = random.Random(5)
-    keys = [1, 2, 2, 2, 2, 2, 3, 5_000_000_000, 5_000_000_000, 5_000_000_000]
-    assert_folds_like_one_walk(spark, [(chance.choice(keys), n, chance.randrange(100)) for n in range(1500)], checksum)
-
-
-def test_an_entry_set_once_reaches_all_slices_in_two_passes(spark, monkeypatch):
-    def first_and_previous(state, row):
-        if row["n"] == 0:
-            state["first"] = row["value"]
-        result = 1000 * state.get("first", 0) + state.get("previous", 0)
-        state["previous"] = row["value"]
-        return (result,)
-
-    passes = []
-    closing_states = folds._closing_states
-    monkeypatch.setattr(folds, "_closing_states", lambda *arguments: passes.append(1) or closing_states(*arguments))
-    assert_folds_like_one_walk(spark, [(1, n, n + 7) for n in range(800)], first_and_previous)
-    assert len(passes) == 2
+    one = F.struct(F.lit(1).cast("long").alias("sum"))
+    folded = fold_in_order(spark.createDataFrame(rows, SCHEMA), "key", ["n"], one, checksum, rows_per_segment=300)
+    assert column(folded, "state.sum", by="n") == expected
+
+
+def test_an_entry_set_once_reaches_all_segments_in_two_passes(spark, segments_walked):
+    def state(first, before, last):
+        return F.struct(first.alias("first"), before.alias("before"), last.alias("last"))
+
+    def step(old, row):
+        return state(F.when(row["n"] == 0, row["value"]).otherwise(old["first"]), old["last"], row["value"])
+
+    rows, zero = spark.createDataFrame([(1, n, n + 7) for n in range(800)], SCHEMA), F.lit(0).cast("long")
+    folded = fold_in_order(rows, "key", ["n"], state(zero, zero, zero), step, rows_per_segment=100)
+    assert column(folded, "state", by="n") == [(7, n + 6 if n else 0, n + 7) for n in range(800)]
+    assert len(segments_walked) == 2

@@ -1,5 +1,6 @@
 from datetime import timedelta
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ def test_an_unbroken_flood_gets_the_first_three_of_every_period(spark, as_on_a_c
     assert tuples(kept, "view_id") == [(6 * second + n,) for second in range(0, 1000, 31) for n in range(3)]
 
 
+@pytest.mark.parametrize("n_segments", [8, 32])
+def test_the_work_on_a_steady_flood_does_not_grow_with_its_segments(spark, segments_walked, n_segments):
+    flood = attempts_at(spark, [(1, second) for second in range(6400)])
+    kept = apply_rate_limit(flood, instants_per_task=6400 // n_segments).where(~F.col("over_limit"))
+    assert tuples(kept, "view_id") == [(second,) for second in range(6400) if second % 61 < 3]
+    assert sum(segments_walked) < 3 * n_segments
+
+
 def test_quota_splits_a_run_of_identical_rows_and_counts_what_is_held(spark):
     rows = [(user_id, 5, None, day(-1)) for user_id in (1, 2, 3) for _ in range(6)]
     held = spark.createDataFrame([(2, 3), (3, 9)], "user_id long, n_held long")

@@ -17,7 +17,7 @@ from replaylake.plans.ingest.video_updates import update_videos
 from replaylake.plans.ingest.viewings import append_new_viewings, ingest_viewings
 from replaylake.sources.snapshots import open_site
 from tests.support.compare import bag, column, tuples
-from tests.support.row_by_row import RowByRowSite
+from tests.support.row_by_row import BulkRegistrationSite
 from tests.support.rows import archived, day, journal, read_site, request, user, video, viewing
 
 
@@ -33,15 +33,16 @@ from tests.support.rows import archived, day, journal, read_site, request, user,
 )
 def test_published_table_and_refusals_equal_one_request_at_a_time(spark, awkward_site, output, job, table, kinds):
     tables = read_site(awkward_site)
-    model = RowByRowSite(tables | {"site_requests": [row for row in tables["site_requests"] if row["kind"] in kinds]})
+    own_requests = [row for row in tables["site_requests"] if row["kind"] in kinds]
+    model = BulkRegistrationSite(tables | {"site_requests": own_requests})
     successes = {"accepted", "applied", "inserted", "updated"}
     refused = {n: outcome for n, outcome in model.apply_journal().items() if outcome not in successes}
 
     job(spark, awkward_site, output)
     published = open_site(spark, output)
     assert bag(published[table]) == bag(model.tables()[table])
-    assert dict(tuples(published["refused_requests"], "request_id", "outcome")) == refused
-    assert not {"payload", "password_hash"} & set(published["refused_requests"].columns)
+    assert dict(tuples(published[f"refused_{kinds[0]}"], "request_id", "outcome")) == refused
+    assert not {"payload", "password_hash"} & set(published[f"refused_{kinds[0]}"].columns)
 
 
 @pytest.mark.parametrize(("job", "table"), [(upsert_shows, "shows"), (merge_subscriptions, "subscriptions")])

@@ -1,5 +1,6 @@
 import pytest
 
+from replaylake.plans.journal.conflicts import walk_until_consistent
 from replaylake.plans.journal.replay import replay_request_journal
 from replaylake.sources.snapshots import latest_snapshot, open_site
 from tests.support.compare import column, stored_tables, tuples
@@ -64,3 +65,34 @@ def test_requests_see_what_earlier_ones_did_to_other_rows(spark, make_site, outp
 
     assert tuples(replay_request_journal(spark, output, output), "kind") == [("get_video",)]
     assert stored_tables(open_site(spark, output)) == stored_tables(result)
+
+
+def test_only_living_accounts_hold_an_email_or_credentials(spark, make_site, output):
+    steps = [
+        (request("add_user", user(1, email="new@mail.test")), "credentials_taken"),
+        (request("add_user", user(7, email="new@mail.test")), "accepted"),
+        (request("add_user", user(7, email="new@mail.test")), "email_taken"),
+        (request("delete_user", user_id=3), "unknown_user"),
+        (request("delete_user", user_id=2), "deleted"),
+        (request("add_user", user(7, email="new@mail.test")), "accepted"),
+        (request("add_user", user(7)), "credentials_taken"),
+        (request("delete_user", user_id=3), "deleted"),
+        (request("add_user", user(7)), "accepted"),
+    ]
+    site = make_site(site_users=[user(1)], site_requests=journal(*(row for row, _ in steps)))
+    outcomes = replay_request_journal(spark, site, output)
+    assert column(outcomes, "outcome", by="request_id") == [outcome for _, outcome in steps]
+    assert column(open_site(spark, output)["site_users"], "user_id", by="email") == [1, 4]
+
+
+def test_a_conflict_walks_only_the_keys_whose_flags_changed(spark):
+    events = spark.createDataFrame([(n // 10, n) for n in (10, 11, 20, 21, 30, 31)], "key int, request_id int")
+    keys_walked = []
+
+    def walk(flagged):
+        keys_walked.append({row.key for row in flagged.collect()})
+        return flagged
+
+    walked = walk_until_consistent(events, "key", walk, lambda rows: rows.where("request_id = 21"))
+    assert column(walked, "blocked", by="request_id") == [False, False, False, True, False, False]
+    assert keys_walked == [{1, 2, 3}, {2}]

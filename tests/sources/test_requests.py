@@ -10,6 +10,7 @@ WELL_FORMED = [
     "{}",
     ' {"title": null} ',
     '{"unlisted": [1, {"title": 2}], "Title": 3}',
+    '{"unlisted": 1, "title": "x", "unlisted": {"a": 1, "a": 2}}',
     '{"title": "\\ud83c\\udfac", "duration_min": -0}',
     '{"released_at": "2024-02-29", "expires_at": "2024-03-10 02:30:00"}',
 ]
@@ -24,6 +25,9 @@ MALFORMED = [
     '{}, "x"] and more',
     '{"title": "x",}',
     "{'title': 'x'}",
+    '{"title": "x", "title": "y"}',
+    '{"title": {"a": 1, "a": 2}}',
+    '{"duration_min": NaN}',
     '{"title": 5}',
     '{"title": {"text": "x"}}',
     '{"duration_min": "5"}',

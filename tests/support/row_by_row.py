@@ -94,7 +94,6 @@ class RowByRowSite:
         self.archive = {row.pop("archive_id"): row for row in self.rows["archived_videos"]}
         self.shows = {row.pop("show_id"): row for row in self.rows["shows"]}
         self.last_user_id = max(self.users, default=0)
-        self.claims = set()
         self.episodes = defaultdict(set)
         for row in self.rows["episodes"]:
             self.episodes[row["show_id"]] |= {row["video_id"] or row["archive_id"]} - {None}
@@ -145,14 +144,14 @@ class RowByRowSite:
         row = new_row(request["payload"], USER_KEYS)
         check_values(row)
         for outcome, keys in (("email_taken", ["email"]), ("credentials_taken", ["login", "password_hash"])):
-            held = {tuple(account[key] for key in keys) for account in self.users.values()}
-            claim = tuple(row[key] for key in keys)
-            require(claim not in held | self.claims, outcome)
-            self.claims.add(claim)
+            require(self.is_free({key: row[key] for key in keys}), outcome)
         self.last_user_id += 1
         self.users[self.last_user_id] = row
         return "accepted"
 
+    def is_free(self, values: dict) -> bool:
+        return not any(values.items() <= account.items() for account in self.users.values())
+
     def edit_user(self, request: dict) -> str:
         require(request["user_id"] in self.users, "unknown_user")
         changes = parse(request["payload"], ["newsletter", "country"])
@@ -269,3 +268,15 @@ class RowByRowSite:
             for row in self.rows[name]:
                 if row[old] == n:
                     row[old], row[new] = None, n
+
+
+class BulkRegistrationSite(RowByRowSite):
+    """The stricter rule of `register_users`: a value is also taken once an earlier request has asked for it."""
+
+    def __init__(self, tables: dict[str, list[dict]]):
+        super().__init__(tables)
+        self.asked_for = []
+
+    def is_free(self, values: dict) -> bool:
+        self.asked_for.append(values)
+        return super().is_free(values) and self.asked_for.count(values) == 1

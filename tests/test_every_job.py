@@ -22,7 +22,8 @@ ROWS_WITHOUT_DATA = {
 
 def checked(rows):
     plan = rows._jdf.queryExecution().sparkPlan().toString()
-    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    # The newsletter's MD5 is the one step that leaves the JVM.
+    assert not re.findall(r"CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow(?! _digest)", plan)
     return rows
 
 
@@ -31,14 +32,15 @@ def results_without_data(request, spark, tmp_path_factory):
     """The plan of each result is checked, and so is that of every intermediate one."""
     site = write_site(tmp_path_factory.mktemp("empty"))
     frame_type = type(spark.range(0))
-    checkpoint = frame_type.checkpoint
+    checkpoint, write = frame_type.checkpoint, frame_type.write
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(checked(rows)))
+        patch.setattr(frame_type, "write", property(lambda rows: write.fget(checked(rows))))
         return run_cases(request, "job", lambda job: checked(job(spark.newSession(), site)).collect())
 
 
 @pytest.mark.parametrize("job", list(all_jobs().values()))
-def test_runs_on_an_empty_site_with_equality_joins_only(results_without_data, job):
+def test_runs_on_an_empty_site_with_equality_joins_and_no_python(results_without_data, job):
     assert len(results_without_data[job].result()) == ROWS_WITHOUT_DATA.get(job.__name__, 0)
 
 
