@@ -174,6 +174,9 @@ class Draft(Snapshot):
         tables = {name: asdict(location) for name, location in self.locations.items()}
         self._root.create_text(_manifest_name(self.version), json.dumps({"notes": self.notes, "tables": tables}))
 
+    def path_of(self, name: str) -> str:
+        return f"{self.folder}/{name}/{self._run}"
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it."""
         self._replace(name, rows)
@@ -209,7 +212,7 @@ class Draft(Snapshot):
 
     def write_lines(self, name: str, lines: DataFrame) -> None:
         """Write a single text column as UTF-8 files, with a line feed after each row."""
-        path = f"{self.folder}/{name}/{self._run}"
+        path = self.path_of(name)
         lines.write.text(path)
         self.locations[name] = Location(lines.toDF("value").schema.jsonValue(), [path], format="text")
 
@@ -222,7 +225,7 @@ class Draft(Snapshot):
 
     def _store(self, name: str, rows: DataFrame) -> Location:
         rows = _declared_columns(name, rows)
-        path = f"{self.folder}/{name}/{self._run}"
+        path = self.path_of(name)
         if name not in self._by_day:
             rows.write.parquet(path)
             return Location(rows.schema.jsonValue(), flat=[path])

@@ -1,6 +1,7 @@
 """Each day's trailing two-week viewings per category, from the live stream."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from replaylake.functions.links import content_id
 from replaylake.functions.rules import holds
-from replaylake.functions.times import at, day_of, event_time, following_days, midnight_of
-from replaylake.operators.joins import skew_join, stack
+from replaylake.functions.times import day_of, following_days, midnight_of, period_number
+from replaylake.operators.joins import skew_join
 from replaylake.policy import POPULARITY_PERIOD
-from replaylake.session import fresh_folder, materialize
+from replaylake.session import fresh_folder, materialize, materialize_as_table, side_by_side
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
-from replaylake.streaming.exactly_once import advance_clock, publish_batches
+from replaylake.streaming.buckets import Buckets
+from replaylake.streaming.exactly_once import publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 PATIENCE = timedelta(hours=24)
@@ -21,8 +23,6 @@ PATIENCE = timedelta(hours=24)
 _TABLES = {
     "window_counts": "window_end timestamp_ntz, category_name string, n_views bigint",
     "dropped_viewings": "day date, n_dropped bigint",
-    "category_days": "day date, category_name string, n_views bigint",
-    "open_days": "day date, kept boolean, content_id bigint, n_rows bigint",
 }
 
 
@@ -31,45 +31,26 @@ def start_category_views(
 ) -> StreamingQuery:
     """Keep `window_counts` current, windows that are still open included.
 
-    Viewings without a time, from the future, or later than `patience` are left out, and counted by day of
-    arrival in `dropped_viewings`. They take their arrival as event time, so none can move the watermark ahead.
+    Viewings without a time, from the future, or that arrived more than `patience` after they were watched are left
+    out, and counted by day of arrival in `dropped_viewings`. All others count, in whatever order they come.
 
-    Spark's state counts per video and day. Categories and the overlapping windows are derived from those
+    A batch is counted per video and day first. Categories and the overlapping windows are derived from those
     counts, so that no single viewing is joined to anything or copied into fourteen windows.
     """
     kept = holds(F.col("viewed_at").between(F.col("logged_at") - patience, F.col("logged_at")))
-    moment = F.when(kept, F.col("viewed_at")).otherwise(F.col("logged_at"))
-    counts = (
-        viewings.withColumn("event_time", event_time(moment))
-        .withWatermark("event_time", f"{int(patience.total_seconds()) + 1} seconds")
-        .groupBy(
-            F.window("event_time", "1 day"),
-            day_of(moment).alias("day"),
-            kept.alias("kept"),
-            F.when(kept, content_id()).alias("content_id"),
-        )
-        .agg(F.count("*").alias("n_rows"), F.max("logged_at").alias("logged_at"))
-        .drop("window")
-    )
+    day = day_of(F.when(kept, F.col("viewed_at")).otherwise(F.col("logged_at")))
+    links = materialize_as_table(_category_links(site))
+
+    def update(batch: DataFrame, draft: Draft) -> None:
+        cells = batch.groupBy(day.alias("day"), kept.alias("kept"), F.when(kept, content_id()).alias("content_id"))
+        days = materialize(cells.agg(F.count("*").alias("n_rows")))
+        increases = {
+            "window_counts": materialize(_by_window(skew_join(days, links, "content_id"))),
+            "dropped_viewings": days.where(~F.col("kept")).select("day", F.col("n_rows").alias("n_dropped")),
+        }
+        side_by_side(draft.spark, [partial(_add_to, draft, name, rows) for name, rows in increases.items()])
 
-    def update(changed: DataFrame, draft: Draft) -> None:
-        days = materialize(
-            stack([draft["open_days"], changed])
-            .groupBy("day", "kept", "content_id")
-            .agg(F.max("n_rows").alias("n_rows"), F.max("logged_at").alias("logged_at"))
-        )
-        if clock := advance_clock(draft, days, "logged_at"):
-            dropped = days.where(~F.col("kept")).select("day", F.col("n_rows").alias("n_dropped"))
-            draft.write_all(
-                {
-                    "open_days": days.where(F.col("day") >= day_of(at(clock - patience))).drop("logged_at"),
-                    "category_days": _replace_days(draft["category_days"], _by_category(days, site)),
-                    "dropped_viewings": _replace_days(draft["dropped_viewings"], dropped),
-                }
-            )
-            draft.write("window_counts", _by_window(draft["category_days"]))
-
-    return publish_batches(counts, output_dir, _TABLES, update, every=every)
+    return publish_batches(viewings, output_dir, _TABLES, update, every=every)
 
 
 def stream_category_views(
@@ -79,34 +60,33 @@ def stream_category_views(
     output_dir = output_dir or fresh_folder(spark)
     site = open_site(spark, source)
     feed = Feed(site["viewings"], "logged_at", f"{output_dir}/_feed", deliveries)
-    replay([feed], lambda: start_category_views(feed.stream, site, output_dir))
+    replay([feed], partial(start_category_views, feed.stream, site, output_dir))
     return latest_snapshot(spark, output_dir)["window_counts"]
 
 
-def _by_category(days: DataFrame, site: Snapshot) -> DataFrame:
-    links = (
-        site["video_categories"]
-        .transform(skew_join, site["videos"], "video_id", "left_semi")
-        .groupBy(content_id(), "category_id")
-        .agg(F.count("*").alias("n_links"))
-    )
+def _category_links(site: Snapshot) -> DataFrame:
     return (
-        skew_join(days, links, "content_id")
-        .join(site["categories"], "category_id")
-        .groupBy("day", "category_name")
-        .agg(F.sum(F.col("n_rows") * F.col("n_links")).alias("n_views"))
+        skew_join(site["video_categories"], site["videos"], "video_id", "left_semi")
+        .transform(skew_join, site["categories"], "category_id")
+        .groupBy(content_id(), "category_name")
+        .agg(F.count("*").alias("n_links"))
     )
 
 
-def _replace_days(stored: DataFrame, recounted: DataFrame) -> DataFrame:
-    """Counts only grow, so the larger of a stored and a recounted one is current. The count is the last column."""
-    *keys, count = stored.columns
-    return stored.unionByName(recounted).groupBy(*keys).agg(F.max(count).alias(count))
-
-
-def _by_window(category_days: DataFrame) -> DataFrame:
+def _by_window(linked_days: DataFrame) -> DataFrame:
     return (
-        category_days.withColumn("closing_day", F.explode(following_days("day", POPULARITY_PERIOD.days)))
+        linked_days.groupBy("day", "category_name")
+        .agg(F.sum(F.col("n_rows") * F.col("n_links")).alias("n_views"))
+        .withColumn("closing_day", F.explode(following_days("day", POPULARITY_PERIOD.days)))
         .groupBy(midnight_of("closing_day").alias("window_end"), "category_name")
         .agg(F.sum("n_views").alias("n_views"))
     )
+
+
+def _add_to(draft: Draft, name: str, increases: DataFrame) -> None:
+    """Add to a table whose first column is a time and whose last is a count. It is kept in buckets of two weeks."""
+    time, *other_keys, count = increases.columns
+    table = Buckets(name, period_number(midnight_of(time), POPULARITY_PERIOD))
+    if touched := table.touched_by(increases):
+        both = table.read(draft, touched).unionByName(increases)
+        table.write(draft, both.groupBy(time, *other_keys).agg(F.sum(count).alias(count)), touched)

@@ -5,74 +5,71 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from replaylake.functions.times import event_time
+from replaylake.functions.times import at
+from replaylake.session import materialize
 from replaylake.sources.snapshots import Draft, Snapshot, latest_snapshot, with_empty_tables
 
 
-def first_deliveries(viewings: DataFrame) -> DataFrame:
-    """Each viewing of a stream in `logged_at` order once, however often it is delivered.
+def first_deliveries(batch: DataFrame, draft: Draft) -> DataFrame:
+    """Each viewing of a micro-batch once, unless an earlier batch had it. Their ids are added to `seen_viewings`.
 
-    A copy carries the `logged_at` of the first delivery. So it either finds that one in the state, or comes
-    in behind the watermark. The site's clock sets the watermark, which a device's wrong time cannot move.
+    No watermark is involved, so a viewing counts however far its source lags. A copy carries the `logged_at` of the
+    first delivery, so only the ids that arrived within the batch's own span of time are read.
     """
-    timed = viewings.withColumn("arrival", event_time("logged_at")).withWatermark("arrival", "1 hour")
-    # A stream drops copies only after the shuffle. The salted first step keeps a flood of them out of one task.
-    thinned = timed.withColumn("salt", F.spark_partition_id()).dropDuplicates(["view_id", "arrival", "salt"])
-    return thinned.dropDuplicates(["view_id", "arrival"]).drop("arrival", "salt")
+    viewings = materialize(batch.distinct())
+    first, last = viewings.agg(F.min("logged_at"), F.max("logged_at")).first()
+    if first is None:
+        return viewings
+    if "seen_viewings" in draft and first <= clock_of(draft):
+        seen = draft["seen_viewings"].where(F.col("logged_at").between(at(first), at(last)))
+        viewings = materialize(viewings.join(seen, "view_id", "left_anti"))
+    draft.append("seen_viewings", viewings.select("view_id", "logged_at"))
+    draft.notes["clock"] = max(last, clock_of(draft)).isoformat()
+    return viewings
 
 
-def checkpointed(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
-    """A writer that keeps its progress in `folder`, and runs `every` interval or else until it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", folder)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def clock_of(snapshot: Snapshot) -> datetime:
+    """The latest arrival that `first_deliveries` has seen."""
+    return datetime.fromisoformat(snapshot.notes["clock"]) if "clock" in snapshot.notes else datetime.min
 
 
 def publish_batches(
     stream: DataFrame,
     output_dir: str,
-    tables: Mapping[str, str],
+    tables: Mapping[str, StructType | str],
     update: Callable[[DataFrame, Draft], None],
     *,
+    prepare: Callable[[Draft], None] | None = None,
     base: Snapshot | None = None,
+    by_day: tuple[str, ...] = (),
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a query that publishes one snapshot per micro-batch, made by `update` from the one before.
 
-    A new `output_dir` starts with the `tables`, given as DDL and empty, beside those of `base`. All that a
-    batch writes appears together with its number. Spark repeats the last batch after a stop, and that number
-    tells whether it has already taken effect.
+    It runs `every` interval, or else until it has caught up. A new `output_dir` starts with the tables of `base`, the
+    `tables` given as DDL, empty, and what `prepare` writes. All that a batch writes appears together with its
+    number. Spark repeats the last batch after a stop, and that number tells whether it has already taken effect.
     """
     spark = stream.sparkSession
     previous = latest_snapshot(spark, output_dir)
     if previous is None:
-        previous = Draft(spark, output_dir, with_empty_tables(base or Snapshot(spark), tables))
-        previous.publish()
+        with Draft(spark, output_dir, with_empty_tables(base or Snapshot(spark), tables)) as previous:
+            if prepare:
+                prepare(previous)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         nonlocal previous
         if previous.notes.get("batch_id", -1) >= batch_id:
-            # Stateful operators save their state only if the batch is read.
+            # Stateful operators before this job save their state only if the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with Draft(spark, output_dir, previous) as draft:
+        with Draft(spark, output_dir, previous, by_day) as draft:
             draft.notes["batch_id"] = batch_id
             update(batch, draft)
         previous = draft
 
-    return checkpointed(stream, f"{output_dir}/_checkpoint", every).outputMode("update").foreachBatch(publish).start()
-
-
-def clock_of(snapshot: Snapshot, column: str) -> datetime:
-    """The greatest time that `advance_clock` has seen in `column`."""
-    return datetime.fromisoformat(snapshot.notes[column]) if column in snapshot.notes else datetime.min
-
-
-def advance_clock(draft: Draft, rows: DataFrame, column: str) -> datetime | None:
-    """Note the greatest time in `column` of all batches so far and return it, or None if `rows` bring no time."""
-    newest = rows.agg(F.max(column)).first()[0]
-    if newest is None:
-        return None
-    draft.notes[column] = max(newest, clock_of(draft, column)).isoformat()
-    return clock_of(draft, column)
+    writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/_checkpoint").foreachBatch(publish)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

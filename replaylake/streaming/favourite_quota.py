@@ -1,18 +1,20 @@
 """The favourites quota on the live stream."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from replaylake.functions.times import at
-from replaylake.operators.joins import of_users, stack
+from replaylake.operators.joins import stack
 from replaylake.operators.quota import apply_quota, favourites_held
 from replaylake.policy import FAVOURITE_QUOTA, FAVOURITES_STREAMED_FROM, REFUSAL_CODES
-from replaylake.session import fresh_folder
+from replaylake.session import fresh_folder, side_by_side
 from replaylake.sources.schema import FAVOURITES
 from replaylake.sources.snapshots import Draft, Source, latest_snapshot, open_site
+from replaylake.streaming.buckets import Buckets, size_buckets
 from replaylake.streaming.exactly_once import publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
@@ -20,7 +22,6 @@ _FAVOURITE = "user_id bigint, video_id bigint, archive_id bigint, added_at times
 _TABLES = {
     "accepted_favourites": _FAVOURITE,
     "refused_favourites": f"{_FAVOURITE}, code int",
-    "favourites_held": "user_id bigint, n_held bigint",
 }
 
 
@@ -29,22 +30,26 @@ def start_favourite_quota(
 ) -> StreamingQuery:
     """Append each streamed row to `accepted_favourites`, or with its code to `refused_favourites`.
 
-    Each user's count starts from their `stored` rows, and every batch appends its increases to `favourites_held`.
+    Each user's count starts from their `stored` rows, and is kept in `favourites_held`, in buckets by user.
     Being a table and not Spark's state, it never times out, and a flood from one user is shared among all tasks.
     """
 
+    def prepare(draft: Draft) -> None:
+        size_buckets(draft, favourites_held(stored))
+        Buckets.by_hash(draft, "favourites_held", "user_id").write(draft, favourites_held(stored))
+
     def update(batch: DataFrame, draft: Draft) -> None:
-        opening = favourites_held(stored if draft.notes["batch_id"] == 0 else stored.limit(0))
-        counts = of_users(draft["favourites_held"].unionByName(opening), batch.select("user_id").distinct())
-        decided = apply_quota(batch, held=counts.groupBy("user_id").agg(F.sum("n_held").alias("n_held")), quota=quota)
+        state = Buckets.by_hash(draft, "favourites_held", "user_id")
+        touched = state.touched_by(batch)
+        held = state.read(draft, touched)
+        decided = apply_quota(batch, held=held, quota=quota)
         accepted = decided.where(~F.col("over_quota")).select(*FAVOURITES.columns)
         refused = decided.where("over_quota").select(*FAVOURITES.columns, F.lit(REFUSAL_CODES["quota"]).alias("code"))
-        increases = opening.unionByName(favourites_held(accepted))
-        draft.write_all(
-            append={"accepted_favourites": accepted, "refused_favourites": refused, "favourites_held": increases}
-        )
+        held = held.unionByName(favourites_held(accepted)).groupBy("user_id").agg(F.sum("n_held").alias("n_held"))
+        append = partial(draft.write_all, append={"accepted_favourites": accepted, "refused_favourites": refused})
+        side_by_side(draft.spark, [append, partial(state.write, draft, held, touched)])
 
-    return publish_batches(favourites, output_dir, _TABLES, update, every=every)
+    return publish_batches(favourites, output_dir, _TABLES, update, prepare=prepare, every=every)
 
 
 def stream_favourite_quota(
@@ -65,7 +70,7 @@ def stream_favourite_quota(
     is_streamed = F.col("added_at") >= at(streamed_from)
     stored = favourites.where(~is_streamed)
     feed = Feed(favourites.where(is_streamed), "added_at", f"{output_dir}/_feed", deliveries)
-    replay([feed], lambda: start_favourite_quota(feed.stream, stored, output_dir, quota=quota))
+    replay([feed], partial(start_favourite_quota, feed.stream, stored, output_dir, quota=quota))
 
     output = latest_snapshot(spark, output_dir)
     refused = F.col("code").isNotNull()

@@ -1,13 +1,14 @@
 """Which favourites get watched within a week, from the two live streams.
 
-A stream-to-stream join would pair each of a user's favourites of a video with each of their viewings of it.
-Here a favourite's viewings are the difference of two running counts, which stays linear, and a viewing is
-forgotten as soon as the favourites stream has passed it.
+A stream-to-stream join would pair each of a user's favourites of a video with each of their viewings of it, and
+drop what comes behind its watermark. Here a favourite's viewings are the difference of two running counts, which
+stays linear, and each batch appends what it adds to them. Either stream may lag by any amount.
 """
 
-from datetime import datetime, timedelta
+from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,102 +17,98 @@ from replaylake.functions.records import one_row_each
 from replaylake.functions.times import at
 from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import look_back
-from replaylake.session import fresh_folder, materialize
+from replaylake.session import fresh_folder, materialize, materialize_as_table
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
-from replaylake.streaming.exactly_once import advance_clock, clock_of, publish_batches
+from replaylake.streaming.exactly_once import publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 MATCH_PERIOD = timedelta(days=7)
 
 _PAIR = ("user_id", "content_id")
 _FAVOURITE = "user_id bigint, content_id bigint, added_at timestamp_ntz"
-_MATCH = f"{_FAVOURITE}, n_views bigint, first_watched_at timestamp_ntz"
 _TABLES = {
-    "matches": _MATCH,
-    "open_matches": _MATCH,
-    "waiting_rows": f"{_FAVOURITE}, view_id bigint, logged_at timestamp_ntz",
+    "seen_favourites": _FAVOURITE,
+    "seen_viewings": "user_id bigint, content_id bigint, view_id bigint, logged_at timestamp_ntz",
+    "match_increases": f"{_FAVOURITE}, n_views bigint, first_watched_at timestamp_ntz",
 }
 
 
 def start_favourite_matching(
     favourites: DataFrame, viewings: DataFrame, output_dir: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append each favourite to `matches` once its week is over; until then it is in `open_matches`.
+    """Append to `match_increases` what each micro-batch adds. `current_matches` sums them up.
 
-    Either stream may run ahead. Its rows wait until both streams have passed their time, and by then all
-    copies of a row have arrived too.
+    A batch rewrites nothing, and reads the earlier rows only within a week of its own times.
     """
-    rows = stack(
-        [
-            favourites.select("user_id", content_id(), "added_at"),
-            viewings.select("user_id", content_id(), "view_id", "logged_at"),
-        ]
-    )
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        passed = _horizon(draft)
-        rows = materialize(draft["waiting_rows"].unionByName(batch.where(_row_time() >= at(passed))))
-        advance_clock(draft, rows, "added_at")
-        advance_clock(draft, rows, "logged_at")
-        _match(rows.dropna(subset=list(_PAIR)), _horizon(draft), draft)
+        rows = materialize(batch.dropna(subset=list(_PAIR)).distinct())
+        added, logged = rows.agg(*(F.array(F.min(time), F.max(time)) for time in ("added_at", "logged_at"))).first()
+
+        def seen(name: str, time: str, span: list, before=timedelta(), after=timedelta()) -> DataFrame:
+            if span[0] is None:
+                return draft[name].limit(0)
+            return draft[name].where(F.col(time).between(at(span[0]) - before, at(span[1]) + after))
+
+        def unseen(name: str, time: str, span: list) -> DataFrame:
+            earlier = seen(name, time, span)
+            arrived = rows.select(earlier.columns).dropna()
+            return materialize_as_table(arrived.join(earlier, earlier.columns, "left_anti"))
+
+        new_favourites = unseen("seen_favourites", "added_at", added)
+        new_viewings = unseen("seen_viewings", "logged_at", logged)
+        old_favourites = seen("seen_favourites", "added_at", logged, before=MATCH_PERIOD)
+        old_viewings = seen("seen_viewings", "logged_at", added, after=MATCH_PERIOD)
+        timelines = [
+            _timeline(new_favourites, new_viewings.unionByName(old_viewings)),
+            _timeline(_of_pairs(old_favourites, new_viewings), new_viewings),
+        ]
+        increases = _count_viewings(stack(rows.withColumn("timeline", F.lit(n)) for n, rows in enumerate(timelines)))
+        draft.write_all(
+            append={"seen_favourites": new_favourites, "seen_viewings": new_viewings, "match_increases": increases}
+        )
 
-    return publish_batches(rows, output_dir, _TABLES, update, every=every)
+    favourites = favourites.select("user_id", content_id(), "added_at")
+    viewings = viewings.select("user_id", content_id(), "view_id", "logged_at")
+    return publish_batches(stack([favourites, viewings]), output_dir, _TABLES, update, every=every)
 
 
-def finish_favourite_matching(spark: SparkSession, output_dir: str) -> Snapshot:
-    """Close the matches that are still open, once both streams have ended."""
-    with Draft(spark, output_dir, latest_snapshot(spark, output_dir)) as draft:
-        _match(draft["waiting_rows"], datetime.max, draft)
-    return draft
+def current_matches(output: Snapshot) -> DataFrame:
+    """Each favourite so far with its `n_views` so far, and when it was first watched."""
+    totals = F.sum("n_views").alias("n_views"), F.min("first_watched_at").alias("first_watched_at")
+    return output["match_increases"].groupBy(*_PAIR, "added_at").agg(*totals)
 
 
 def stream_favourite_then_watched(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, deliveries: int = MIN_DELIVERIES
 ) -> DataFrame:
-    """Replay both tables, and return each distinct favourite with its viewings in the week after it was added."""
+    """Replay both tables, and publish as `matches` each distinct favourite with its viewings in the next week."""
     output_dir = output_dir or fresh_folder(spark)
     site = open_site(spark, source)
     favourites = Feed(site["favourites"], "added_at", f"{output_dir}/_feed/favourites", deliveries)
     viewings = Feed(site["viewings"], "logged_at", f"{output_dir}/_feed/viewings", deliveries)
-    replay([favourites, viewings], lambda: start_favourite_matching(favourites.stream, viewings.stream, output_dir))
-    return finish_favourite_matching(spark, output_dir)["matches"]
-
-
-def _row_time() -> Column:
-    return F.coalesce("added_at", "logged_at")
-
-
-def _horizon(draft: Draft) -> datetime:
-    """The time before which nothing more can come from either stream."""
-    return min(clock_of(draft, "added_at"), clock_of(draft, "logged_at"))
+    replay([favourites, viewings], partial(start_favourite_matching, favourites.stream, viewings.stream, output_dir))
+    with Draft(spark, output_dir, latest_snapshot(spark, output_dir)) as draft:
+        return draft.write("matches", current_matches(draft))
 
 
-def _match(rows: DataFrame, horizon: datetime, draft: Draft) -> None:
-    ripe = _row_time() < at(horizon)
-    added = rows.where(ripe & F.col("added_at").isNotNull()).select(*_PAIR, "added_at").distinct()
-    viewings = rows.where(ripe & F.col("view_id").isNotNull()).drop("added_at")
-    matches = materialize(_count_viewings(stack([draft["open_matches"], added]), viewings))
-    is_over = F.col("added_at") + MATCH_PERIOD < at(horizon)
-    draft.write_all(
-        {"waiting_rows": rows.where(~ripe).distinct(), "open_matches": matches.where(~is_over)},
-        append={"matches": matches.where(is_over)},
-    )
+def _of_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return skew_join(rows, others.select(*_PAIR).distinct(), _PAIR, "left_semi")
 
 
-def _count_viewings(matches: DataFrame, viewings: DataFrame) -> DataFrame:
-    """Add `viewings` to the matches, by reading each pair's timeline backwards and marking both ends of each week."""
-    viewings = skew_join(viewings, matches.select(*_PAIR).distinct(), _PAIR, "left_semi").distinct()
+def _timeline(favourites: DataFrame, viewings: DataFrame) -> DataFrame:
+    """Both ends of each favourite's week, and the viewings that may lie between them."""
     week_start = {"moment": F.col("added_at"), "sign": 1}
     week_end = {"moment": F.col("added_at") + MATCH_PERIOD, "sign": -1}
-    timeline = stack(
-        [
-            matches.select("*", one_row_each(week_start, week_end)),
-            viewings.select(*_PAIR, "logged_at", F.col("logged_at").alias("moment"), F.lit(0).alias("sign")),
-        ]
-    )
+    viewings = _of_pairs(viewings, favourites).withColumns({"moment": F.col("logged_at"), "sign": F.lit(0)})
+    return stack([favourites.select("*", one_row_each(week_start, week_end)), viewings.drop("view_id")])
+
+
+def _count_viewings(timelines: DataFrame) -> DataFrame:
+    """Read each pair's timeline backwards. A week's viewings are those after its start less those after its end."""
     marks = look_back(
-        timeline,
-        _PAIR,
+        materialize(timelines),
+        ["timeline", *_PAIR],
         [F.desc("moment"), "sign"],
         sums={"n_later": (F.col("sign") == 0).cast("int")},
         latest={"next_viewing": F.col("logged_at")},
@@ -121,7 +118,7 @@ def _count_viewings(matches: DataFrame, viewings: DataFrame) -> DataFrame:
         marks.where(F.col("sign") != 0)
         .groupBy(*_PAIR, "added_at")
         .agg(
-            (F.zeroifnull(F.max("n_views")) + F.sum(F.col("sign") * F.col("n_later"))).alias("n_views"),
-            F.min(F.coalesce("first_watched_at", F.when(in_time, F.col("next_viewing")))).alias("first_watched_at"),
+            F.sum(F.col("sign") * F.col("n_later")).alias("n_views"),
+            F.min(F.when(in_time, F.col("next_viewing"))).alias("first_watched_at"),
         )
     )

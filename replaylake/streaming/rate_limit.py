@@ -1,11 +1,12 @@
 """The viewing rate limit on the live stream.
 
 Viewings count in the order in which they were watched, but arrive in another. So each one waits until no
-straggler can come before it, and is then put through the same operator as in the batch jobs. The state is
-only those `waiting_viewings` and the `recent_viewings` accepted in the minute before them.
+straggler can come before it, and is then put through the same operator as in the batch jobs. Apart from the
+ids seen, the state is only those `waiting_viewings` and the `recent_viewings` accepted in the minute before them.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from replaylake.functions.times import at
 from replaylake.operators.admission import accepted, refuse, settle, undecided
 from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.policy import RATE_PERIOD
-from replaylake.session import fresh_folder, materialize
+from replaylake.session import fresh_folder
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
-from replaylake.streaming.exactly_once import advance_clock, first_deliveries, publish_batches
+from replaylake.streaming.exactly_once import clock_of, first_deliveries, publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 PATIENCE = timedelta(minutes=10)
@@ -35,27 +36,28 @@ def start_rate_limit(
 ) -> StreamingQuery:
     """Append one row per viewing to `decisions`: `future`, `late`, `rate_limit` or `accepted`.
 
-    A viewing is late if it arrives more than `patience` after it was watched. Only accepted ones count.
+    A viewing is late if it arrives more than `patience` after it was watched. For one from a source that lags, that
+    is judged by the latest arrival from any source. Only accepted viewings count against others.
     """
-    rules = {
-        "future": future_viewing(),
-        "accepted": F.col("user_id").isNull() | F.col("viewed_at").isNull(),
-        "late": F.col("logged_at") > F.col("viewed_at") + patience,
-    }
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        attempts = materialize(draft["waiting_viewings"].unionByName(batch, allowMissingColumns=True))
-        if clock := advance_clock(draft, attempts, "logged_at"):
-            _decide(attempts.drop("logged_at"), clock - patience, draft)
+        rules = {
+            "future": future_viewing(),
+            "accepted": F.col("user_id").isNull() | F.col("viewed_at").isNull(),
+            "late": F.greatest("logged_at", at(clock_of(draft))) > F.col("viewed_at") + patience,
+        }
+        arrived = refuse(first_deliveries(batch, draft), rules).drop("logged_at")
+        if not arrived.isEmpty():
+            horizon = clock_of(draft) - patience
+            _decide(draft["waiting_viewings"].unionByName(arrived), horizon, horizon - RATE_PERIOD, draft)
 
-    attempts = refuse(first_deliveries(viewings.drop("video_id", "archive_id")), rules)
-    return publish_batches(attempts, output_dir, _TABLES, update, every=every)
+    return publish_batches(viewings.drop("video_id", "archive_id"), output_dir, _TABLES, update, every=every)
 
 
 def finish_rate_limit(spark: SparkSession, output_dir: str) -> Snapshot:
-    """Decide the viewings that are still waiting, once the stream has ended."""
+    """Decide the viewings that are still waiting, once the stream has ended. They count if it is taken up again."""
     with Draft(spark, output_dir, latest_snapshot(spark, output_dir)) as draft:
-        _decide(draft["waiting_viewings"], datetime.max, draft)
+        _decide(draft["waiting_viewings"], datetime.max, datetime.min, draft)
     return draft
 
 
@@ -65,11 +67,11 @@ def stream_view_rate_limit(
     """Replay the viewings through the rate limit, and return each `view_id` with its `outcome` and `code`."""
     output_dir = output_dir or fresh_folder(spark)
     feed = Feed(open_site(spark, source)["viewings"], "logged_at", f"{output_dir}/_feed", deliveries)
-    replay([feed], lambda: start_rate_limit(feed.stream, output_dir))
+    replay([feed], partial(start_rate_limit, feed.stream, output_dir))
     return finish_rate_limit(spark, output_dir)["decisions"]
 
 
-def _decide(attempts: DataFrame, horizon: datetime, draft: Draft) -> None:
+def _decide(attempts: DataFrame, horizon: datetime, remember_from: datetime, draft: Draft) -> None:
     """Decide all attempts but those that the limit applies to and that were watched at `horizon` or later."""
     must_wait = undecided() & (F.col("viewed_at") >= at(horizon))
     recent = draft["recent_viewings"]
@@ -79,7 +81,7 @@ def _decide(attempts: DataFrame, horizon: datetime, draft: Draft) -> None:
     draft.write_all(
         {
             "waiting_viewings": attempts.where(must_wait),
-            "recent_viewings": counted.dropna().where(F.col("viewed_at") >= at(horizon - RATE_PERIOD)),
+            "recent_viewings": counted.dropna().where(F.col("viewed_at") >= at(remember_from)),
         },
         append={"decisions": decided.select("view_id", "outcome", "code")},
     )

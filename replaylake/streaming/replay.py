@@ -1,51 +1,51 @@
 """Replaying stored tables as streams, to backfill a streaming job's output or to try it on past data."""
 
 import math
-import threading
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from replaylake.functions.times import microseconds
-from replaylake.session import shuffle_partitions, temporary_settings
+from replaylake.session import materialize, shuffle_partitions
 from replaylake.sources.files import Folder
 from replaylake.sources.schema import TIME
 
 MIN_DELIVERIES = 3
-_FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 250_000
-# Replays that share a session must not restore each other's settings.
-_STARTING = threading.Lock()
 
 
 class Feed:
     """A table cut into deliveries by its `arrival` column, which appear in a watched folder one by one.
 
-    There are at least `min_deliveries`, and more for a large table, so that a micro-batch fits the cluster.
-    The cut is made once and kept in `folder`, so a replay that stopped goes on with the same deliveries.
+    There are at least `min_deliveries`, and more for a large table, so that a micro-batch fits the cluster. The cut
+    is kept in `folder`. A later replay goes on with the same deliveries, and then with the rows added since.
     """
 
     def __init__(self, rows: DataFrame, arrival: str, folder: str, min_deliveries: int = MIN_DELIVERIES):
-        spark, n_rows = rows.sparkSession, rows.count()
-        self.n_tasks = _tasks_per_delivery(spark, n_rows // min_deliveries)
+        spark = rows.sparkSession
         self._folder = Folder(spark, folder)
-        if not self._folder.has("waiting"):
-            self._cut(rows, arrival, max(min_deliveries, math.ceil(n_rows / (self.n_tasks * _MOST_ROWS_PER_TASK))))
-        self._folder.make("delivered")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{self._folder.path}/delivered")
+        for name in ("waiting", "delivered"):
+            self._folder.make(name)
+        options, waiting, delivered = {"recursiveFileLookup": True}, f"{folder}/waiting", f"{folder}/delivered"
+        self.stream = spark.readStream.schema(rows.schema).parquet(delivered, **options)
+        if self._folder.names_in("waiting"):
+            rows = materialize(rows.exceptAll(spark.read.schema(rows.schema).parquet(waiting, delivered, **options)))
+        if n_rows := rows.count():
+            n_needed = math.ceil(n_rows / (shuffle_partitions(spark) * _MOST_ROWS_PER_TASK))
+            self._cut(rows, arrival, max(min_deliveries, n_needed))
 
     def deliver_next(self) -> bool:
         """Move the earliest waiting delivery into the watched folder; false if none is left."""
-        names = self._folder.names_in("waiting")
-        numbers = [int(name.removeprefix("delivery=")) for name in names if name.startswith("delivery=")]
-        if numbers:
-            self._folder.move(f"waiting/delivery={min(numbers)}", f"delivered/{min(numbers)}")
-        return bool(numbers)
+        for cut in self._folder.names_in("waiting"):
+            names = self._folder.names_in(f"waiting/{cut}")
+            if numbers := [int(name.removeprefix("delivery=")) for name in names if name.startswith("delivery=")]:
+                self._folder.move(f"waiting/{cut}/delivery={min(numbers)}", f"delivered/{cut}-{min(numbers)}")
+                return True
+        return False
 
     def _cut(self, rows: DataFrame, arrival: str, n_deliveries: int) -> None:
         """Cut at quantiles, so that a busy period makes more deliveries and not larger ones."""
@@ -56,47 +56,16 @@ class Feed:
         numbered = cuts.transform(timed).select(*rows.columns, F.col("delivery").cast("int"))
 
         attempt = f"cutting-{uuid.uuid4().hex}"
-        numbered.repartition(self.n_tasks).write.partitionBy("delivery").parquet(f"{self._folder.path}/{attempt}")
-        self._folder.move(attempt, "waiting")
+        numbered.write.partitionBy("delivery").parquet(f"{self._folder.path}/{attempt}")
+        self._folder.move(attempt, f"waiting/{len(self._folder.names_in('waiting')):06d}")
 
 
-def replay(feeds: Sequence[Feed], start: Callable[[], StreamingQuery | Sequence[StreamingQuery]]) -> None:
-    """Deliver the feeds in step, and after each delivery let the job catch up from its checkpoint.
-
-    The job runs at least once, in case an earlier replay stopped after its last delivery.
-    """
-    spark = feeds[0].stream.sparkSession
-    # Adaptive execution does not size a stream's state, and no batch is needed just to advance the watermark.
-    settings = {
-        "spark.sql.shuffle.partitions": str(max(feed.n_tasks for feed in feeds)),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
-    def deliver() -> bool:
-        return any([feed.deliver_next() for feed in feeds])
-
-    def catch_up() -> None:
-        with _STARTING, temporary_settings(spark, settings):
-            started = start()
-        _await_all([started] if isinstance(started, StreamingQuery) else started)
-
-    deliver()
-    catch_up()
-    while deliver():
-        catch_up()
-
-
-def _tasks_per_delivery(spark: SparkSession, n_rows: int) -> int:
-    """Enough to keep the cores busy, without tiny tasks, and no more than the session is set up for."""
-    n_cores = spark.sparkContext.defaultParallelism
-    needed = min(math.ceil(n_rows / _MOST_ROWS_PER_TASK), shuffle_partitions(spark))
-    return max(1, needed, min(n_cores, n_rows // _FEWEST_ROWS_PER_TASK))
-
-
-def _await_all(queries: Sequence[StreamingQuery]) -> None:
+def replay(feeds: Sequence[Feed], start: Callable[..., StreamingQuery]) -> None:
+    """Start a job, and deliver the feeds in step, each time waiting until it has caught up."""
+    query = start(every="50 milliseconds")
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.processAllAvailable()
+        while any([feed.deliver_next() for feed in feeds]):
+            query.processAllAvailable()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

@@ -1,5 +1,7 @@
 """Each category's most viewed live videos of the last two weeks, kept current as viewings arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +11,10 @@ from replaylake.functions.times import at, day_of
 from replaylake.operators.joins import stack
 from replaylake.operators.ordering import top_per_group
 from replaylake.policy import POPULARITY_PERIOD, VIDEOS_PER_CATEGORY
-from replaylake.session import fresh_folder, materialize
+from replaylake.session import fresh_folder, materialize_as_table
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
-from replaylake.streaming.exactly_once import advance_clock, first_deliveries, publish_batches
+from replaylake.streaming.buckets import Buckets, size_buckets
+from replaylake.streaming.exactly_once import clock_of, first_deliveries, publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 _TABLES = {
@@ -27,22 +30,32 @@ def start_top_videos(
 
     The window ends with the day of the latest arrival. `video_days` holds the counts of its days only, so a
     viewing counts however late it comes, and a day that leaves the window leaves no trace.
+
+    Within a day counts only grow, so only the videos in the buckets that a batch touches can pass the leaders. All
+    videos are ranked when the window moves, and in the first batch after a start, since `site` may be a newer one.
     """
+    links = site["video_categories"].join(site["categories"], "category_id", "left_semi")
+    links = links.select("category_id", "video_id").distinct().join(site["videos"], "video_id", "left_semi")
+    links, ranked_on = materialize_as_table(links), None
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        view_day = F.when(~future_viewing(), day_of("viewed_at"))
-        arrived = batch.select("video_id", view_day.alias("view_day"), F.lit(1).alias("n_views"), "logged_at")
-        days = materialize(
-            stack([draft["video_days"], arrived])
-            .groupBy("video_id", "view_day")
-            .agg(F.sum("n_views").alias("n_views"), F.max("logged_at").alias("logged_at"))
-        )
-        if clock := advance_clock(draft, days, "logged_at"):
-            days = days.drop("logged_at").dropna().where(F.col("view_day") > day_of(at(clock - POPULARITY_PERIOD)))
-            draft.write_all({"video_days": days, "top_videos": _rank(days, site, k)})
+        nonlocal ranked_on
+        arrived = first_deliveries(batch, draft).where(~future_viewing())
+        arrived = arrived.select("video_id", day_of("viewed_at").alias("view_day"), F.lit(1).alias("n_views")).dropna()
+        today, state = clock_of(draft).date(), Buckets.by_hash(draft, "video_days", "video_id")
+        touched = state.touched_by(arrived) if today == ranked_on else list(range(draft.notes["n_buckets"]))
+
+        days = stack([state.read(draft, touched), arrived])
+        days = days.where(F.date_diff(day_of(at(today)), "view_day") < POPULARITY_PERIOD.days)
+        state.write(draft, days.groupBy("video_id", "view_day").agg(F.sum("n_views").alias("n_views")), touched)
+        totals = state.read(draft, touched).groupBy("video_id").agg(F.sum("n_views").alias("n_views"))
+        scores = stack([totals.join(links, "video_id"), draft["top_videos"].where(~state.bucket.isin(touched))])
+        top = top_per_group(scores, ["category_id"], [F.desc("n_views"), "video_id"], k)
+        draft.write("top_videos", top.select("category_id", "place", "video_id", "n_views"))
+        ranked_on = today
 
-    arrivals = first_deliveries(viewings.drop("archive_id", "user_id"))
-    return publish_batches(arrivals, output_dir, _TABLES, update, every=every)
+    arrivals, prepare = viewings.drop("archive_id", "user_id"), partial(size_buckets, keys=site["videos"])
+    return publish_batches(arrivals, output_dir, _TABLES, update, prepare=prepare, every=every)
 
 
 def stream_category_top_videos(
@@ -52,17 +65,5 @@ def stream_category_top_videos(
     output_dir = output_dir or fresh_folder(spark)
     site = open_site(spark, source)
     feed = Feed(site["viewings"], "logged_at", f"{output_dir}/_feed", deliveries)
-    replay([feed], lambda: start_top_videos(feed.stream, site, output_dir))
+    replay([feed], partial(start_top_videos, feed.stream, site, output_dir))
     return latest_snapshot(spark, output_dir)["top_videos"]
-
-
-def _rank(video_days: DataFrame, site: Snapshot, k: int) -> DataFrame:
-    links = site["video_categories"].join(site["categories"], "category_id", "left_semi")
-    scores = (
-        video_days.groupBy("video_id")
-        .agg(F.sum("n_views").alias("n_views"))
-        .join(site["videos"], "video_id", "left_semi")
-        .join(links.select("category_id", "video_id").distinct(), "video_id")
-    )
-    top = top_per_group(scores, ["category_id"], [F.desc("n_views"), "video_id"], k)
-    return top.select("category_id", "place", "video_id", "n_views")

@@ -1,5 +1,7 @@
 """Merging the stream of newsletter and country changes into the accounts table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,38 +9,49 @@ from pyspark.sql.streaming import StreamingQuery
 from replaylake.operators.account_edits import apply_changes, as_changes, merge_changes, screen_edits
 from replaylake.operators.admission import refuse, refused_requests, undecided
 from replaylake.operators.joins import mark_known
-from replaylake.session import fresh_folder, materialize
+from replaylake.session import fresh_folder, materialize, side_by_side
 from replaylake.sources.requests import requests_of
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
+from replaylake.streaming.buckets import Buckets, size_buckets
 from replaylake.streaming.exactly_once import publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 _STAMPED = "struct<requested_at: timestamp_ntz, request_id: bigint, value: string>"
 _TABLES = {
     "account_changes": f"user_id bigint, new_newsletter {_STAMPED}, new_country {_STAMPED}, n_edits bigint",
-    "refused_requests": "request_id bigint, outcome string",
+    "refused_edit_user": "request_id bigint, outcome string, code int",
 }
 
 
 def start_user_edits(
     requests: DataFrame, site: Snapshot, output_dir: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Publish `site` after every micro-batch, with the edits so far in `site_users` and the `refused_requests`.
+    """Publish `site` after every micro-batch, with the edits so far in `site_users` or in `refused_edit_user`.
 
-    `account_changes` remembers which request set each value, so an older request that arrives later loses.
+    `account_changes` remembers which request set each value, so an older request that arrives later loses. It and
+    `site_users` are kept in buckets by user.
     """
 
+    def prepare(draft: Draft) -> None:
+        size_buckets(draft, site["site_users"])
+        Buckets.by_hash(draft, "site_users", "user_id").write(draft, site["site_users"])
+
     def update(batch: DataFrame, draft: Draft) -> None:
-        batch = mark_known(batch, "user_id", draft["site_users"].select("user_id"), "known")
+        accounts, history = (Buckets.by_hash(draft, name, "user_id") for name in ("site_users", "account_changes"))
+        touched = accounts.touched_by(batch)
+        users = accounts.read(draft, touched)
+        batch = mark_known(batch, "user_id", users.select("user_id"), "known")
         edits = materialize(screen_edits(refuse(batch, {"unknown_user": ~F.col("known")})))
-        changes = merge_changes(draft["account_changes"].unionByName(as_changes(edits.where(undecided()))))
-        draft.write_all(
-            {"account_changes": changes, "site_users": apply_changes(draft["site_users"], changes)},
-            append={"refused_requests": refused_requests(edits)},
-        )
+        changes = merge_changes(history.read(draft, touched).unionByName(as_changes(edits.where(undecided()))))
+        writes = [
+            partial(accounts.write, draft, apply_changes(users, changes).drop("n_edits"), touched),
+            partial(history.write, draft, changes, touched),
+            partial(draft.append, "refused_edit_user", refused_requests(edits)),
+        ]
+        side_by_side(draft.spark, writes)
 
     edits = requests.where(F.col("kind") == "edit_user")
-    return publish_batches(edits, output_dir, _TABLES, update, base=site, every=every)
+    return publish_batches(edits, output_dir, _TABLES, update, prepare=prepare, base=site, every=every)
 
 
 def stream_user_edits(
@@ -48,7 +61,7 @@ def stream_user_edits(
     output_dir = output_dir or fresh_folder(spark)
     site = open_site(spark, source)
     feed = Feed(requests_of(site, "edit_user"), "request_id", f"{output_dir}/_feed", deliveries)
-    replay([feed], lambda: start_user_edits(feed.stream, site, output_dir))
+    replay([feed], partial(start_user_edits, feed.stream, site, output_dir))
     output = latest_snapshot(spark, output_dir)
     accounts = output["site_users"].join(output["account_changes"], "user_id", "left")
     return accounts.select("user_id", "newsletter", "country", F.zeroifnull("n_edits").alias("n_edits"))

@@ -1,6 +1,6 @@
 """Landing the stream of viewings in a log by day."""
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,32 +10,24 @@ from replaylake.functions.links import bad_reference
 from replaylake.functions.rules import first_match, future_viewing
 from replaylake.functions.times import day_of
 from replaylake.operators.joins import stack
-from replaylake.session import fresh_folder, shuffle_partitions
+from replaylake.session import fresh_folder
 from replaylake.sources.schema import VIEWINGS
-from replaylake.sources.snapshots import Source, open_site
-from replaylake.streaming.exactly_once import checkpointed, first_deliveries
+from replaylake.sources.snapshots import Draft, Source, latest_snapshot, open_site
+from replaylake.streaming.exactly_once import first_deliveries, publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 
-def start_viewing_log(viewings: DataFrame, output_dir: str, *, every: str | None = None) -> list[StreamingQuery]:
-    """Append each viewing once to `log`, in folders by day, or to `quarantine` with a `reason`.
-
-    Both are Spark file sinks, so a reader of either folder sees only the files of committed batches.
-    """
+def start_viewing_log(viewings: DataFrame, output_dir: str, *, every: str | None = None) -> StreamingQuery:
+    """Append each viewing once to `log`, in folders by day, or to `quarantine` with a `reason`."""
     reason = first_match({"bad_reference": bad_reference(), "future": future_viewing()})
-    sound = first_deliveries(viewings.where(reason.isNull())).withColumn("view_day", day_of("viewed_at"))
-    faulty = first_deliveries(viewings.where(reason.isNotNull())).withColumn("reason", reason)
-    # Most viewings are of their day of arrival and need all tasks. The late ones are a few each for many days,
-    # and would leave a tiny file per task and day.
-    n_tasks = shuffle_partitions(viewings.sparkSession)
-    n_files = F.when(F.col("view_day") == day_of("logged_at"), n_tasks).otherwise(math.ceil(n_tasks / 16))
-    sound = sound.repartition("view_day", F.pmod(F.xxhash64("view_id"), n_files))
 
-    def land(rows: DataFrame, name: str, folders: list[str]) -> StreamingQuery:
-        writer = checkpointed(rows, f"{output_dir}/_checkpoint/{name}", every)
-        return writer.start(f"{output_dir}/{name}", "parquet", partitionBy=folders)
+    def update(batch: DataFrame, draft: Draft) -> None:
+        arrived = first_deliveries(batch, draft)
+        faulty = arrived.where(reason.isNotNull()).withColumn("reason", reason)
+        draft.write_all(append={"log": arrived.where(reason.isNull()), "quarantine": faulty})
 
-    return [land(sound, "log", ["view_day"]), land(faulty, "quarantine", [])]
+    tables = {"log": VIEWINGS.schema, "quarantine": VIEWINGS.schema.add("reason", "string")}
+    return publish_batches(viewings, output_dir, tables, update, by_day=("log",), every=every)
 
 
 def stream_viewings_to_log(
@@ -47,15 +39,15 @@ def stream_viewings_to_log(
     """
     output_dir = output_dir or fresh_folder(spark)
     feed = Feed(open_site(spark, source)["viewings"], "logged_at", f"{output_dir}/_feed", deliveries)
-    replay([feed], lambda: start_viewing_log(feed.stream, output_dir))
-
-    logged = F.col("output") == "log"
-    written = stack(
-        spark.read.schema(VIEWINGS.schema).parquet(f"{output_dir}/{name}").withColumn("output", F.lit(name))
-        for name in ("log", "quarantine")
-    )
-    return written.groupBy(day_of("viewed_at").alias("view_day")).agg(
-        F.count_if(logged).alias("n_logged"),
-        F.count_if(~logged).alias("n_quarantined"),
-        F.count_if(logged & (day_of("logged_at") > day_of("viewed_at"))).alias("n_late"),
+    replay([feed], partial(start_viewing_log, feed.stream, output_dir))
+
+    output, logged = latest_snapshot(spark, output_dir), F.col("reason").isNull()
+    return (
+        stack([output["log"], output["quarantine"]])
+        .groupBy(day_of("viewed_at").alias("view_day"))
+        .agg(
+            F.count_if(logged).alias("n_logged"),
+            F.count_if(~logged).alias("n_quarantined"),
+            F.count_if(logged & (day_of("logged_at") > day_of("viewed_at"))).alias("n_late"),
+        )
     )
