@@ -49,8 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_dir, result_format = options.pop("job"), options.pop("result"), options.pop("format")
     spark = SparkSession.getActiveSession() or build_session()
-    if "users" in options:
-        options["users"] = spark.read.parquet(options["users"])
+    for name in options.keys() & {"users", "videos"}:
+        options[name] = spark.read.parquet(options[name])
     result = job(spark, **options)
     if result_dir:
         result.write.save(result_dir, result_format, header=True)

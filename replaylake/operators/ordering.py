@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from replaylake.operators.joins import skew_join
-from replaylake.session import materialize
+from replaylake.session import materialize, materialize_as_table
 
 Order = Sequence[Column | str]
 Named = Mapping[str, Column]
 
+ROWS_PER_GROUP = 1_000_000
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, place: str = "place") -> DataFrame:
     """The first `k` rows of each group, numbered in `place`.
@@ -30,6 +32,19 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, pl
     return numbered.where(F.col(place) <= k).withColumn(place, F.col(place).cast("int"))
 
 
+def split_by_group_size(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that one task can take whole, already dealt out by `key`, and those of any larger ones.
+
+    Nearly all rows are in small groups, and need just that one shuffle for any windows and aggregates by `key`.
+    Finding the large groups reads only the key.
+    """
+    large = materialize_as_table(rows.groupBy(key).count().where(F.col("count") > max_rows).select(key))
+    if large.isEmpty():
+        return rows.repartition(key), None
+    small, others = (skew_join(rows, large, key, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    return small.repartition(key), others
+
+
 def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort rows across the cluster, adding their `slice` and a `position` that rises with the order.
 

@@ -5,46 +5,40 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from replaylake.functions.links import content_id
 from replaylake.functions.records import one_row_each
 from replaylake.functions.rules import holds
 from replaylake.functions.times import DAY, at, day_of, days_from, midnight_of, period_number
 from replaylake.operators.catalogue import catalogue, dated_episodes
 from replaylake.operators.joins import skew_join, stack
-from replaylake.operators.ordering import look_back, number_rows
+from replaylake.operators.ordering import ROWS_PER_GROUP, look_back, number_rows, split_by_group_size
 from replaylake.operators.viewing_log import distinct_viewings, watched
 from replaylake.policy import FIRST_DAY, NOW
+from replaylake.session import materialize
 from replaylake.sources.snapshots import Source, open_site
 
 
-def viewing_sessions(spark: SparkSession, source: Source, *, gap: timedelta = timedelta(hours=2)) -> DataFrame:
+def viewing_sessions(
+    spark: SparkSession, source: Source, *, gap: timedelta = timedelta(hours=2), rows_per_task: int = ROWS_PER_GROUP
+) -> DataFrame:
     """Each user's sittings in time order. A pause of more than `gap` starts a new one.
 
-    Time is cut into periods of the length of `gap`. Viewings in one period are always in one sitting, so
-    sittings are found among a user's periods, whose number the calendar bounds, and not among viewings.
+    The log is shuffled once, by user. For an account with more than `rows_per_task` viewings, time is cut into periods
+    of the length of `gap`. Viewings in one period are always in one sitting, so its sittings are found among its
+    periods, whose number the calendar bounds.
     """
-    viewings = (
-        distinct_viewings(open_site(spark, source)["viewings"], "user_id", "viewed_at", "content_id")
-        .withColumn("period", period_number("viewed_at", gap))
-        .where(F.col("user_id").isNotNull() & F.col("period").isNotNull())
-    )
-    in_time_order = Window.partitionBy("user_id").orderBy("period")
-    continues = holds(F.col("first") <= F.lag("last").over(in_time_order) + gap)
-    periods = (
-        viewings.groupBy("user_id", "period")
-        .agg(F.min("viewed_at").alias("first"), F.max("viewed_at").alias("last"))
-        .withColumn("opens_session", ~continues)
-        .select("user_id", "period", F.count_if("opens_session").over(in_time_order).cast("int").alias("session_no"))
-    )
-    return (
-        skew_join(viewings, periods, ["user_id", "period"])
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("viewed_at").alias("started_at"),
-            F.max("viewed_at").alias("last_started_at"),
-            F.count("*").alias("n_views"),
-            F.count_distinct("content_id").alias("n_videos"),
-        )
-    )
+    log = open_site(spark, source)["viewings"].where(F.col("user_id").isNotNull())
+    log = log.select("view_id", "user_id", "viewed_at", content_id())
+    ordinary, shared = split_by_group_size(log, "user_id", rows_per_task)
+    dated = F.col("viewed_at").isNotNull()
+    sessions = _summarise_sessions(_number_sessions(ordinary.where(dated).distinct(), "viewed_at", "viewed_at", gap))
+    if shared is None:
+        return sessions
+
+    shared = materialize(shared.where(dated).distinct().withColumn("period", period_number("viewed_at", gap)))
+    spans = shared.groupBy("user_id", "period").agg(F.min("viewed_at").alias("first"), F.max("viewed_at").alias("last"))
+    numbered = skew_join(shared, _number_sessions(spans, "first", "last", gap), ["user_id", "period"])
+    return sessions.unionByName(_summarise_sessions(numbered))
 
 
 def peak_concurrent_viewings(
@@ -103,3 +97,18 @@ def episode_retention(spark: SparkSession, source: Source) -> DataFrame:
         .fillna(0)
         .withColumn("n_from_previous", F.when(F.col("episode_no") > 1, F.col("n_from_previous")))
     )
+
+
+def _number_sessions(spans: DataFrame, first: str, last: str, gap: timedelta) -> DataFrame:
+    in_time_order = Window.partitionBy("user_id").orderBy(first)
+    marked = spans.withColumn("opens_session", ~holds(F.col(first) <= F.lag(last).over(in_time_order) + gap))
+    return marked.withColumn("session_no", F.count_if("opens_session").over(in_time_order).cast("int"))
+
+
+def _summarise_sessions(viewings: DataFrame) -> DataFrame:
+    return viewings.groupBy("user_id", "session_no").agg(
+        F.min("viewed_at").alias("started_at"),
+        F.max("viewed_at").alias("last_started_at"),
+        F.count("*").alias("n_views"),
+        F.count_distinct("content_id").alias("n_videos"),
+    )

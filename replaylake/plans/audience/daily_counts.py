@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import first_match
-from replaylake.functions.times import MICROSECOND, at, day_of
+from replaylake.functions.times import DAY, at, day_of, within
 from replaylake.operators.viewing_log import distinct_viewings
 from replaylake.policy import LAST_RUN
-from replaylake.session import fresh_folder, materialize
+from replaylake.session import fresh_folder, materialize_as_table
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
 
 _TABLE = "daily_view_counts"
@@ -23,7 +23,8 @@ def merge_daily_view_counts(
 
     The first run counts what arrived before `last_run`. After that, each day's arrivals are added to
     the days on which they were watched, and only those days are rewritten. Every merge is published
-    together with the arrival time it reached, so a restart goes on from there and counts nothing twice.
+    together with the arrival time it reached, so a restart goes on from there. More rows may still come for that very
+    time, so the ids counted at it are kept in `last_arrivals`, and nothing is lost or counted twice.
     """
     output_dir = output_dir or fresh_folder(spark)
     viewings = open_site(spark, source).by_day("viewings")
@@ -32,23 +33,22 @@ def merge_daily_view_counts(
     if stored is None or _TABLE not in stored:
         stored = _start_table(viewings, output_dir, last_run)
 
-    arrivals = materialize(
-        viewings.where(F.col("logged_at") >= at(datetime.fromisoformat(stored.notes["merged_until"])))
-        .groupBy(day_of("logged_at").alias("arrival_day"), *_CELL)
-        .agg(F.count("*").alias("n_views"), F.max("logged_at").alias("logged_at"))
-    )
-    calendar = arrivals.groupBy("arrival_day").agg(F.max("logged_at"), F.collect_set("view_day"))
+    arrivals = viewings.where(F.col("logged_at") >= at(datetime.fromisoformat(stored.notes["merged_until"])))
+    arrivals = materialize_as_table(arrivals.join(stored["last_arrivals"], "view_id", "left_anti"))
+    calendar = arrivals.groupBy(day_of("logged_at")).agg(F.max("logged_at"), F.collect_set("view_day"))
     for arrival_day, last_arrival, view_days in sorted(calendar.collect()):
-        added = arrivals.where(F.col("arrival_day") == arrival_day)
+        added = arrivals.where(within("logged_at", arrival_day, arrival_day + DAY))
         merged = (
             stored.on_days(_TABLE, view_days)
-            .unionByName(added.select(*_CELL, "n_views", F.col("n_views").alias("n_merged")))
+            .unionByName(added.select(*_CELL, F.lit(1).alias("n_views"), F.lit(1).alias("n_merged")))
             .groupBy(*_CELL)
             .agg(F.sum("n_views").alias("n_views"), F.sum("n_merged").alias("n_merged"))
         )
+        counted = stored["last_arrivals"].unionByName(added.select("view_id", "logged_at"))
         with Draft(spark, output_dir, stored, by_day=[_TABLE]) as stored:
             stored.replace_days(_TABLE, merged)
-            stored.notes["merged_until"] = (last_arrival + MICROSECOND).isoformat()
+            stored.write("last_arrivals", counted.where(F.col("logged_at") == at(last_arrival)))
+            stored.notes["merged_until"] = last_arrival.isoformat()
 
     n_merged = F.col("n_merged")
     outcome = first_match({"kept": n_merged == 0, "inserted": n_merged == F.col("n_views")}, "updated")
@@ -58,6 +58,7 @@ def merge_daily_view_counts(
 def _start_table(viewings: DataFrame, output_dir: str, last_run: datetime) -> Snapshot:
     counts = viewings.where(F.col("logged_at") < at(last_run)).groupBy(*_CELL).agg(F.count("*").alias("n_views"))
     with Draft(viewings.sparkSession, output_dir, by_day=[_TABLE]) as draft:
-        draft.write_all({_TABLE: counts.withColumn("n_merged", F.lit(0).cast("long"))})
+        none_yet = viewings.select("view_id", "logged_at").limit(0)
+        draft.write_all({_TABLE: counts.withColumn("n_merged", F.lit(0).cast("long")), "last_arrivals": none_yet})
         draft.notes["merged_until"] = last_run.isoformat()
     return draft

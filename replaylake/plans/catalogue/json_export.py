@@ -7,7 +7,7 @@ from replaylake.functions.rules import first_match
 from replaylake.functions.text import video_json
 from replaylake.operators.catalogue import catalogue_rows
 from replaylake.operators.joins import skew_join
-from replaylake.sources.requests import requested_ids, requests_of
+from replaylake.sources.requests import as_requests, requests_of
 from replaylake.sources.snapshots import Draft, Source, open_site
 
 
@@ -19,20 +19,22 @@ def export_video_json(spark: SparkSession, source: Source, output_dir: str | Non
     return written.select("parsed.id", "parsed.statut", "value").toDF("content_id", "status", "video_json")
 
 
-def video_json_lookup(spark: SparkSession, source: Source) -> DataFrame:
+def video_json_lookup(spark: SparkSession, source: Source, *, videos: DataFrame | None = None) -> DataFrame:
     """Answer each `get_video` request with the video's JSON object.
 
-    `outcome` is `ok`, `not_found`, or `ambiguous` for an id that is both live and archived.
+    `outcome` is `ok`, `not_found`, or `ambiguous` for an id that is both live and archived. Given `videos`, each
+    `content_id` in it is answered instead, with a null `request_id`.
     """
     site = open_site(spark, source)
+    requests = requests_of(site, "get_video") if videos is None else as_requests(videos, "content_id")
     answers = (
         catalogue_rows(site)
-        .join(requested_ids(site, "get_video", "content_id"), "content_id", "left_semi")
+        .join(requests.select("content_id").distinct(), "content_id", "left_semi")
         .groupBy("content_id")
         .agg(F.count("*").alias("n_found"), F.min(video_json()).alias("video_json"))
     )
     n_found = F.col("n_found")
-    return skew_join(requests_of(site, "get_video"), answers, "content_id", "left").select(
+    return skew_join(requests, answers, "content_id", "left").select(
         "request_id",
         "content_id",
         first_match({"not_found": n_found.isNull(), "ambiguous": n_found > 1}, "ok").alias("outcome"),

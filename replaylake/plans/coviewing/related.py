@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.operators.components import connected_components
-from replaylake.operators.joins import skew_join, stack
-from replaylake.operators.overlaps import by_id, frequent_triples, overlapping_pairs
+from replaylake.operators.joins import stack
+from replaylake.operators.minhash import similar_sets
+from replaylake.operators.overlaps import frequent_triples, overlapping_pairs
 from replaylake.operators.partners import top_partners
+from replaylake.operators.viewing_log import watched
 from replaylake.plans.coviewing.audiences import audience_entries, audience_sizes
 from replaylake.session import materialize
 from replaylake.sources.snapshots import Source, open_site
@@ -34,15 +36,11 @@ def approx_similar_audiences(
 ) -> DataFrame:
     """The pairs of videos whose common viewers make up at least `min_similarity` of all their viewers.
 
-    An estimate would serve here, but audiences of very different sizes cannot be similar, and that bound
-    prunes so well that the exact answer costs no more than signatures would.
+    Pairs are found by MinHash signatures, so no history is paired with itself. The similarities are exact, but of
+    the pairs right at the threshold about one in fifty is missed, and fewer above it.
     """
-    entries = audience_entries(open_site(spark, source))
-    sizes = materialize(audience_sizes(entries).where(F.col("audience") >= min_audience))
-    pairs = overlapping_pairs(skew_join(entries, sizes, "content_id", "left_semi"), 1, min_similarity=min_similarity)
-    sized = pairs.join(sizes, "content_id").join(sizes.toDF("other_id", "other_audience"), "other_id")
-    similarity = F.col("overlap") / (F.col("audience") + F.col("other_audience") - F.col("overlap"))
-    return by_id(sized).select("video1", "video2", similarity.alias("similarity"))
+    audiences = watched(open_site(spark, source)["viewings"]).select("content_id", "user_id")
+    return similar_sets(audiences, min_similarity, min_audience).toDF("video1", "video2", "similarity")
 
 
 def coview_clusters(

@@ -1,22 +1,21 @@
 """A category for videos that have none, and so miss the newsletter and the suggestions."""
 
+import math
 from datetime import datetime, timedelta
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import first_match
 from replaylake.functions.text import render
 from replaylake.functions.times import at
 from replaylake.operators.catalogue import catalogue, content_categories
+from replaylake.operators.joins import skew_join, stack
 from replaylake.policy import NOW
 from replaylake.session import materialize
 from replaylake.sources.snapshots import Draft, Source, open_site
 
-_VOCABULARY_SIZE = 100_000
+_SMOOTHING = 0.1
 _WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -44,7 +43,7 @@ def learned_video_categories(
             "content_id",
             "labels",
             first_match({"unlabelled": F.col("labels").isNull(), "train": is_old}, "test").alias("subset"),
-            F.split(F.lower(render("{title} {description}")), _WORD_BREAK).alias("words"),
+            F.array_distinct(F.split(F.lower(render("{title} {description}")), _WORD_BREAK)).alias("words"),
         )
     )
     trains = F.col("subset") == "train"
@@ -60,13 +59,36 @@ def learned_video_categories(
 
 
 def _classify(videos: DataFrame, examples: DataFrame) -> DataFrame:
-    if examples.isEmpty():
+    """Multinomial naive Bayes whose counts of all words stay in a table, and are joined to the videos' words.
+
+    A category's score is what it would get if it had never seen any of the video's known words, plus a gain for each
+    word that it has seen. So only the pairs of word and category that occur have a row.
+    """
+    uses = examples.select(F.explode("words").alias("word"), "category_id")
+    counts = materialize(uses.groupBy("word", "category_id").agg(F.count("*").alias("n")))
+    n_examples = dict(examples.groupBy("category_id").count().collect())
+    if not n_examples:
         return videos.withColumn("predicted_category_id", F.lit(None).cast("long"))
-    indexer = StringIndexer(inputCol="category_id", outputCol="label").fit(examples)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(examples))
-    return model.transform(videos).withColumn("predicted_category_id", F.col("predicted").cast("long"))
+    n_uses = dict(counts.groupBy("category_id").agg(F.sum("n")).collect())
+    gain = F.struct("category_id", F.log1p(F.col("n") / _SMOOTHING).alias("score"))
+    vocabulary = materialize(counts.groupBy("word").agg(F.collect_list(gain).alias("gains")))
+    n_words = vocabulary.count()
+
+    def without_gains(category_id: int) -> Column:
+        per_word = math.log(_SMOOTHING / (n_uses[category_id] + _SMOOTHING * n_words))
+        score = math.log(n_examples[category_id]) + F.zeroifnull("n_known") * per_word
+        return F.struct(F.lit(category_id).cast("long").alias("category_id"), score.alias("score"))
+
+    known = skew_join(videos.select("content_id", F.explode("words").alias("word")), vocabulary, "word")
+    lengths = videos.join(known.groupBy("content_id").agg(F.count("*").alias("n_known")), "content_id", "left")
+    bases = lengths.select("content_id", F.inline(F.array(*map(without_gains, n_examples))))
+    best = F.min_by("category_id", F.struct(-F.col("score"), "category_id")).alias("predicted_category_id")
+    predictions = (
+        stack([bases, known.select("content_id", F.inline("gains"))])
+        .groupBy("content_id", "category_id")
+        # Whole numbers add up alike in any order, so equal texts get equal predictions.
+        .agg(F.sum((F.col("score") * 1e9).cast("long")).alias("score"))
+        .groupBy("content_id")
+        .agg(best)
+    )
+    return videos.join(predictions, "content_id")

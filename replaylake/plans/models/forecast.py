@@ -35,7 +35,8 @@ def first_week_views_forecast(
     test_end = now - GUARANTEED_REPLAY
     is_tested = within("released_at", test_end - test_period, test_end)
     trains = within("released_at", first_day, test_end - test_period - GUARANTEED_REPLAY)
-    videos = materialize(_first_weeks(catalogue(site).where(trains | is_tested), site["viewings"]))
+    arrivals = site["viewings"].where(within("logged_at", min(first_day, (test_end - test_period).date()), now))
+    videos = materialize(_first_weeks(catalogue(site).where(trains | is_tested), arrivals))
 
     forecasts = _predict(videos.where(is_tested), videos.where(trains))
     forecasts = forecasts.select("content_id", "first_day_views", "first_week_views", "forecast")

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replaylake.functions.links import content_id
@@ -10,9 +10,10 @@ from replaylake.functions.rules import expired, expiring
 from replaylake.functions.text import list_in_order
 from replaylake.operators.catalogue import LIVE_STATUS, catalogue, dated_episodes
 from replaylake.operators.joins import of_users, skew_join
-from replaylake.operators.ordering import look_back, number_rows
+from replaylake.operators.ordering import ROWS_PER_GROUP, look_back, number_rows, split_by_group_size
 from replaylake.operators.viewing_log import distinct_viewings, viewers_of
 from replaylake.policy import EXPIRY_NOTICE, NOW
+from replaylake.session import materialize_as_table
 from replaylake.sources.snapshots import Source, open_site
 
 
@@ -23,14 +24,27 @@ def user_favourites(spark: SparkSession, source: Source, *, users: DataFrame | N
     return skew_join(favourites, catalogue(site).select("content_id", "title", "status", "expires_at"), "content_id")
 
 
-def user_history(spark: SparkSession, source: Source, *, users: DataFrame | None = None) -> DataFrame:
-    """Each user's viewings of stored videos, live or archived, numbered from the newest. Undated ones come last."""
+def user_history(
+    spark: SparkSession, source: Source, *, users: DataFrame | None = None, rows_per_task: int = ROWS_PER_GROUP
+) -> DataFrame:
+    """Each user's viewings of stored videos, live or archived, numbered from the newest. Undated ones come last.
+
+    Rows are numbered without their titles. An account with more than `rows_per_task` is sorted across the cluster.
+    """
     site = open_site(spark, source)
-    viewings = of_users(site["viewings"].where(F.col("user_id").isNotNull()), users)
-    viewings = distinct_viewings(viewings, "user_id", "viewed_at", "content_id")
-    titled = skew_join(viewings, catalogue(site).select("content_id", "title", "status"), "content_id")
-    history = number_rows(titled, ["user_id"], [F.desc_nulls_last("viewed_at"), F.desc("view_id")], "place")
-    return history.select("user_id", "place", "view_id", "viewed_at", "content_id", "title", "status")
+    titles = materialize_as_table(catalogue(site).select("content_id", "title", "status"))
+    log = of_users(site["viewings"].where(F.col("user_id").isNotNull()), users)
+    log = log.select("view_id", "user_id", "viewed_at", content_id())
+    log = skew_join(log, titles.select("content_id"), "content_id", "left_semi")
+
+    newest_first = [F.desc_nulls_last("viewed_at"), F.desc("view_id")]
+    ordinary, shared = split_by_group_size(log, "user_id", rows_per_task)
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(*newest_first))
+    history = ordinary.distinct().withColumn("place", place.cast("long"))
+    if shared is not None:
+        history = history.unionByName(number_rows(shared.distinct(), ["user_id"], newest_first, "place"))
+    titled = skew_join(history, titles, "content_id")
+    return titled.select("user_id", "place", "view_id", "viewed_at", "content_id", "title", "status")
 
 
 def expiring_favourite_alerts(

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from replaylake.plans.audience.estimates import approx_replay_delay, approx_trailing_reach
+from replaylake.plans.coviewing.related import approx_similar_audiences
 from replaylake.plans.coviewing.top_pairs import approx_coviewed_pairs
 from tests.support.compare import run_sql, tuples
 
@@ -78,3 +79,23 @@ def test_no_pair_left_out_beats_the_weakest_listed_by_more_than_the_tolerance(sp
     listed = {row[:2]: row[2] for row in tuples(approx_coviewed_pairs(spark, site))}
     assert len(listed) == 100 and listed.items() <= counts.items()
     assert max(n for pair, n in counts.items() if pair not in listed) <= 1.08 * min(listed.values())
+
+
+def test_similar_audiences_are_exact_and_hardly_any_is_missed(spark, site):
+    similarities = exact(
+        site,
+        """
+        WITH watched AS (
+            SELECT DISTINCT user_id, coalesce(video_id, archive_id) AS content_id FROM viewings WHERE user_id NOT NULL
+        ), audiences AS (
+            SELECT *, count(*) OVER (PARTITION BY content_id) AS audience FROM watched QUALIFY audience >= 10
+        )
+        SELECT a.content_id AS video1, b.content_id AS video2, count(*) / (a.audience + b.audience - count(*))
+        FROM audiences a JOIN audiences b ON a.user_id = b.user_id AND a.content_id < b.content_id
+        GROUP BY a.content_id, b.content_id, a.audience, b.audience
+        HAVING 10 * count(*) >= 3 * (a.audience + b.audience - count(*))
+        """,
+    )
+    listed = {row[:2]: row[2] for row in tuples(approx_similar_audiences(spark, site))}
+    assert listed.items() <= similarities.items()
+    assert len(listed) >= 0.95 * len(similarities) > 0

@@ -7,12 +7,15 @@ import pytest
 
 from replaylake.jobs import all_jobs
 from replaylake.plain_sql import plain_sql
+from replaylake.plans.audience.behaviour import viewing_sessions
 from replaylake.plans.audience.daily_counts import merge_daily_view_counts
 from replaylake.plans.audience.report_run import audience_report_run
 from replaylake.plans.audience.reports import category_views, country_gap, user_activity
 from replaylake.plans.audience.view_counts import breakout_episodes, breakout_episodes_vs_others
-from replaylake.plans.catalogue.json_export import export_video_json
+from replaylake.plans.catalogue.json_export import export_video_json, video_json_lookup
 from replaylake.plans.coviewing.top_pairs import coviewed_pairs, coviewed_pairs_by_viewings
+from replaylake.plans.personal.newsletter import newsletter_on_request
+from replaylake.plans.personal.pages import user_history
 from replaylake.plans.sql_views import register_views
 from replaylake.sources.snapshots import open_site
 from tests.support.compare import bag, run_sql, tuples
@@ -137,3 +140,23 @@ def test_daily_counts_resume_without_counting_a_day_twice(spark, make_site, outp
         assert tuples(merge_daily_view_counts(spark, site, output).drop("content_id")) == expected
     (untouched,) = [path for path in open_site(spark, output)["daily_view_counts"].inputFiles() if "2024-01-22" in path]
     assert "run=0000000001" in untouched
+
+
+def test_daily_counts_take_in_a_row_of_the_second_that_they_stopped_at(spark, make_site, output):
+    same_second = [viewing(n, 1, 1, day(-1)) for n in range(3)]
+    for n_arrived in (2, 3, 3):
+        counts = merge_daily_view_counts(spark, make_site(viewings=same_second[:n_arrived]), output)
+        assert tuples(counts, "n_views") == [(n_arrived,)]
+
+
+@pytest.mark.parametrize("report", [viewing_sessions, user_history])
+def test_accounts_too_large_for_one_task_get_the_same_rows(spark, awkward_site, as_on_a_cluster, report):
+    assert bag(report(spark, awkward_site, rows_per_task=40)) == bag(run_sql(awkward_site, plain_sql(report)))
+
+
+def test_lookups_take_the_ids_of_the_caller(spark, make_site):
+    site = make_site(site_users=[user(1), user(2, newsletter="N")], videos=[video(1)])
+    videos = video_json_lookup(spark, site, videos=spark.range(1, 3).toDF("content_id"))
+    assert tuples(videos, "content_id", "outcome") == [(1, "ok"), (2, "not_found")]
+    letters = newsletter_on_request(spark, site, users=spark.range(1, 4).toDF("user_id"))
+    assert tuples(letters, "user_id", "outcome") == [(1, "ok"), (2, "not_subscribed"), (3, "unknown_user")]
