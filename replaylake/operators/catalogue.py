@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.links import content_id
+from replaylake.functions.rules import due, holds
 from replaylake.functions.times import at
+from replaylake.operators.joins import mark_known, skew_join
 from replaylake.sources.snapshots import Snapshot
 
 # Availability labels shown on the site, for live and for archived videos.
@@ -40,6 +42,16 @@ def whereabouts(site: Snapshot) -> DataFrame:
     )
 
 
+def lawfully_archived(site: Snapshot, now: datetime) -> DataFrame:
+    """The ids that may be in the archive whatever its rule for new rows says.
+
+    These are the videos that wait for the next nightly release, and the episodes of archived shows.
+    """
+    withdrawn = skew_join(site["episodes"], site["shows"].where(F.col("status") == "ARCHIVE"), "show_id", "left_semi")
+    archive = mark_known(site["archived_videos"], "archive_id", withdrawn.select("archive_id").distinct(), "withdrawn")
+    return archive.where(holds(due(now)) | F.col("withdrawn")).select("archive_id").distinct()
+
+
 def released_since(site: Snapshot, start: datetime) -> DataFrame:
     """The live videos released at `start` or later."""
     return site["videos"].where(F.col("released_at") >= at(start))

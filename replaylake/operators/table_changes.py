@@ -1,4 +1,4 @@
-"""Inserts and keyed updates for any of the site's tables, checked against all of that table's rules."""
+"""Inserts and updates for any of the site's tables, checked against all of that table's rules."""
 
 from datetime import datetime
 
@@ -16,7 +16,7 @@ from replaylake.operators.admission import (
     undecided,
 )
 from replaylake.operators.catalogue import catalogue_rows
-from replaylake.operators.joins import of_users, skew_join
+from replaylake.operators.joins import mark_known, of_users, skew_join, stack
 from replaylake.operators.quota import apply_quota, favourites_held
 from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.session import materialize
@@ -24,16 +24,18 @@ from replaylake.sources.schema import ARCHIVED_VIDEOS, FAVOURITES, VIDEOS, VIEWI
 from replaylake.sources.snapshots import Snapshot
 
 
-def decide_inserts(rows: DataFrame, table: Table, site: Snapshot, now: datetime) -> DataFrame:
+def decide_inserts(
+    rows: DataFrame, table: Table, site: Snapshot, now: datetime, any_dates: DataFrame | None = None
+) -> DataFrame:
     """The `rows` with all columns of `table`, and the `outcome` and `code` of inserting each into `site`.
 
     Omitted columns take their default, and an omitted id the next free ones. Rules apply in this order: dates,
     values, parents, the primary key, unique values, and last the rate limit or the quota. Rows that compete
-    go in ascending order of their columns, so the lowest id wins.
+    go in ascending order of their columns, so the lowest id wins. The ids in `any_dates` skip the date rules.
     """
     if len(table.key) == 1 and table.id_column not in rows.columns:
         rows = assign_ids(rows, table.id_column, _stored_keys(table, site), rows.columns)
-    rows = _screen(apply_defaults(rows, table, now).to(table.schema), table, site, now)
+    rows = _screen(apply_defaults(rows, table, now).to(table.schema), table, site, now, any_dates)
     if table.key:
         rows = _refuse_repeated_keys(rows, table, _stored_keys(table, site), "id_taken")
     for rule, columns in table.unique.items():
@@ -56,7 +58,7 @@ def decide_updates(changes: DataFrame, table: Table, site: Snapshot, now: dateti
     A unique value must not be stored in another row, and the rate limit does not apply.
     """
     if not table.key:
-        raise ValueError(f"{table.name} has no key to update it by.")
+        raise ValueError(f"{table.name} has no key; change its rows with update_links.")
     key = list(table.key)
     unchanged = site[table.name].drop(*set(changes.columns) - set(key)).withColumn("exists", F.lit(True))
     rows = refuse(changes.join(unchanged, key, "left"), {"unknown_row": F.col("exists").isNull()})
@@ -72,8 +74,38 @@ def decide_updates(changes: DataFrame, table: Table, site: Snapshot, now: dateti
     return settle(rows).select(*table.columns, "outcome", "code")
 
 
-def _screen(rows: DataFrame, table: Table, site: Snapshot, now: datetime) -> DataFrame:
-    return refuse_unknown(refuse(rows, date_rules(table, now) | row_rules(table)), table, site)
+def decide_relinks(changes: DataFrame, table: Table, site: Snapshot, now: datetime) -> DataFrame:
+    """Each stored row of a link that `changes` names, as it would become, with its `old` row, `outcome` and `code`.
+
+    `changes` holds a link's id columns, and as `new_<column>` those to replace. A favourite that goes to another user
+    needs a place under that user's quota, and a row of a table with a key needs a key that is not stored.
+    """
+    ids = table.link_columns
+    new_values = {name: F.col(f"new_{name}") for name in ids if f"new_{name}" in changes.columns}
+    changes = changes.select(*ids, *new_values.values()).distinct()
+    wishes = changes.groupBy(*ids).agg(F.min(F.struct(*new_values.values())).alias("wish"), F.count("*").alias("n"))
+    rows = skew_join(site[table.name], wishes.select(*ids, "wish.*", "n"), ids, nulls_match=True)
+    rows = rows.withColumn("old", F.struct(*table.columns)).withColumns(new_values)
+    rows = _screen(refuse(rows, {"changed_twice": F.col("n") > 1}), table, site, now)
+    if table.key:
+        same = F.struct(*table.columns) == F.col("old")
+        rows = stack([rows.where(same), _refuse_repeated_keys(rows.where(~same), table, site[table.name], "id_taken")])
+    if table is FAVOURITES:
+        to_another_user = undecided() & (F.col("user_id") != F.col("old.user_id"))
+        rows = apply_quota(rows, eligible=to_another_user, held=favourites_held(site[table.name]))
+        rows = refuse(rows, {"quota": F.col("over_quota")})
+    typed = (F.col(field.name).cast(field.type) for field in table.fields)
+    return settle(rows).select(*typed, "old", "outcome", "code")
+
+
+def _screen(
+    rows: DataFrame, table: Table, site: Snapshot, now: datetime, any_dates: DataFrame | None = None
+) -> DataFrame:
+    dates = date_rules(table, now)
+    if any_dates is not None:
+        rows = mark_known(rows, table.id_column, any_dates, "is_exempt")
+        dates = {name: rule & ~F.col("is_exempt") for name, rule in dates.items()}
+    return refuse_unknown(refuse(rows, dates | row_rules(table)), table, site)
 
 
 def _stored_keys(table: Table, site: Snapshot) -> DataFrame:

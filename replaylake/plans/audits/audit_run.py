@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replaylake.operators.catalogue import lawfully_archived
 from replaylake.operators.joins import stack
 from replaylake.plans.audits.dates import audit_catalogue_dates
 from replaylake.plans.audits.keys import audit_primary_keys, audit_unique_values
@@ -23,9 +24,12 @@ def integrity_audit_run(
 ) -> DataFrame:
     """Publish the findings of the eight audits of declared rules together, and return each one's `n_findings`.
 
+    Archived videos that wait for their release, or that went there with their show, are no finding.
     With `strict`, any finding raises `RulesBroken` once they are published, so that a schedule can stop there.
     """
     site = open_site(spark, source)
+    dates = audit_catalogue_dates(spark, site, now=now)
+    is_lawful = (F.col("table_name") == "archived_videos") & (F.col("row_id") == F.col("archive_id"))
     findings = {
         "required_values": audit_required_values(spark, site),
         "text_widths": audit_text_widths(spark, site),
@@ -34,7 +38,7 @@ def integrity_audit_run(
         "unique_values": audit_unique_values(spark, site),
         "exclusive_references": audit_exclusive_references(spark, site),
         "foreign_keys": audit_foreign_keys(spark, site),
-        "catalogue_dates": audit_catalogue_dates(spark, site, now=now),
+        "catalogue_dates": dates.join(lawfully_archived(site, now), is_lawful, "left_anti"),
     }
     with Draft(spark, output_dir) as run:
         run.write_all(findings)

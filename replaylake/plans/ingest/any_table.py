@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from replaylake.functions.rules import any_of
 from replaylake.operators.admission import accepted, require_all_accepted
-from replaylake.operators.joins import stack
-from replaylake.operators.table_changes import decide_inserts, decide_updates
+from replaylake.operators.catalogue import lawfully_archived
+from replaylake.operators.joins import skew_join, stack
+from replaylake.operators.table_changes import decide_inserts, decide_relinks, decide_updates
 from replaylake.policy import NOW
 from replaylake.session import materialize, side_by_side
 from replaylake.sources.schema import ENTITY_TABLES, STORED_TABLES, TABLES, Field, Table
@@ -36,7 +37,7 @@ def insert_rows(
 def update_rows(
     site: Snapshot, table_name: str, changes: DataFrame, output_dir: str, *, now: datetime = NOW, strict: bool = False
 ) -> DataFrame:
-    """Replace columns of a table by key, and publish it with the changes that it refused in `refused_<table>`.
+    """Replace columns of a table by key, and publish it with the refused changes in `refused_<table>_updates`.
 
     Returns each changed row with its `outcome` and `code`. With `strict`, a single refusal raises `BatchRefused`.
     """
@@ -49,23 +50,48 @@ def update_rows(
     return decided.drop(*table.secret_columns)
 
 
+def update_links(
+    site: Snapshot, table_name: str, changes: DataFrame, output_dir: str, *, now: datetime = NOW, strict: bool = False
+) -> DataFrame:
+    """Point links elsewhere, and publish their table with the refused changes in `refused_<table>_updates`.
+
+    `changes` names each link by its id columns, and gives the ids to replace as `new_<column>`. Returns each row of
+    those links with its `outcome` and `code`. With `strict`, a single refusal raises `BatchRefused`.
+    """
+    table = TABLES[table_name]
+    decided = materialize(decide_relinks(changes, table, site, now))
+    if strict:
+        require_all_accepted(decided)
+    ids = table.link_columns
+    untouched = skew_join(site[table_name], changes.select(ids).distinct(), ids, "left_anti", nulls_match=True)
+    rows = stack([untouched, decided.where(accepted()), decided.where(~accepted()).select("old.*")])
+    with Draft(site.spark, output_dir, site) as draft:
+        draft.write_all({table_name: rows, f"refused_{table_name}_updates": _refused(decided.drop("old"), table)})
+    return decided
+
+
 def load_consistent_site(
     spark: SparkSession, source: Source, output_dir: str | None = None, *, now: datetime = NOW
 ) -> DataFrame:
     """Insert all raw tables into an empty site, parents first, and publish a snapshot that breaks no rule.
 
     This goes beyond the row rules of `load_site_snapshot`: keys, unique values, dates, limits and parents hold
-    too, so a row is also refused if the row it points at was. Returns the number of rows per table and outcome.
+    too, so a row is also refused if the row it points at was. The archive keeps the videos that wait for their
+    release or went there with their show. Returns the number of rows per table and outcome.
     """
     raw = open_site(spark, source)
     empty = with_empty_tables(raw, {table.name: table.schema for table in STORED_TABLES})
     needs = TopologicalSorter({table.name: table.parents for table in STORED_TABLES})
     # An id that both video tables hold stays with the live video.
-    needs.add("archived_videos", "videos")
+    needs.add("archived_videos", "videos", "shows")
     needs.prepare()
 
+    def with_loaded_shows() -> Snapshot:
+        return Snapshot(spark, raw.locations | {"shows": draft.locations["shows"]})
+
     def load(name: str) -> DataFrame:
-        decided = materialize(decide_inserts(raw[name], TABLES[name], draft, now))
+        any_dates = lawfully_archived(with_loaded_shows(), now) if name == "archived_videos" else None
+        decided = materialize(decide_inserts(raw[name], TABLES[name], draft, now, any_dates))
         _store_inserts(decided, TABLES[name], draft)
         return decided.select(F.lit(name).alias("table_name"), "outcome")
 
@@ -107,15 +133,15 @@ def _listed_form(field: Field) -> Column:
     return F.coalesce(*(F.when(plain == value.lower(), value) for value in field.allowed), F.col(field.name))
 
 
-def _refused(decided: DataFrame, table: Table) -> dict[str, DataFrame]:
-    return {f"refused_{table.name}": decided.where(~accepted()).drop(*table.secret_columns)}
+def _refused(decided: DataFrame, table: Table) -> DataFrame:
+    return decided.where(~accepted()).drop(*table.secret_columns)
 
 
 def _store_inserts(decided: DataFrame, table: Table, draft: Draft) -> None:
-    draft.write_all(_refused(decided, table), append={table.name: decided.where(accepted())})
+    draft.write_all(append={table.name: decided.where(accepted()), f"refused_{table.name}": _refused(decided, table)})
 
 
 def _store_updates(decided: DataFrame, table: Table, draft: Draft) -> None:
     changed = decided.where(accepted()).select(*table.columns)
     updated = draft[table.name].join(changed, list(table.key), "left_anti").unionByName(changed)
-    draft.write_all({table.name: updated, **_refused(decided, table)})
+    draft.write_all({table.name: updated, f"refused_{table.name}_updates": _refused(decided, table)})

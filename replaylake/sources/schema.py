@@ -65,6 +65,10 @@ class Table:
     def parents(self) -> set[str]:
         return {column.parent for column in self.fields if column.parent}
 
+    @property
+    def link_columns(self) -> list[str]:
+        return [column.name for column in self.fields if column.parent]
+
     @property
     def links_video(self) -> bool:
         return {"video_id", "archive_id"} <= set(self.columns)
@@ -184,5 +188,6 @@ SITE_REQUESTS = Table(
 
 ENTITY_TABLES = (CATEGORIES, SITE_USERS, VIDEOS, ARCHIVED_VIDEOS, SHOWS)
 VIDEO_LINK_TABLES = (VIEWINGS, EPISODES, FAVOURITES, VIDEO_CATEGORIES)
+LINK_TABLES = (FAVOURITES, USER_CATEGORIES, SUBSCRIPTIONS, VIDEO_CATEGORIES, EPISODES)
 STORED_TABLES = (*ENTITY_TABLES, *VIDEO_LINK_TABLES, USER_CATEGORIES, SUBSCRIPTIONS)
 TABLES = {table.name: table for table in (*STORED_TABLES, SITE_REQUESTS)}

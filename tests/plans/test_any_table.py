@@ -3,6 +3,7 @@ import pytest
 from replaylake.operators.admission import BatchRefused
 from replaylake.plans.audits.audit_run import RulesBroken, integrity_audit_run
 from replaylake.plans.ingest.any_table import insert_rows, load_consistent_site, repair_listed_values, update_rows
+from replaylake.plans.lifecycle.nightly import publish_due_videos
 from replaylake.policy import NOW
 from replaylake.sources.schema import FAVOURITES, STORED_TABLES, VIDEOS, VIEWINGS
 from replaylake.sources.snapshots import open_site
@@ -96,3 +97,15 @@ def test_a_consistent_load_loses_no_row_and_passes_every_audit(spark, awkward_si
         kept, refused = (bag(loaded[name].select(shown)) for name in (table.name, f"refused_{table.name}"))
         assert kept + refused == bag(raw[table.name].select(shown))
         assert (table.name, "accepted", kept.total()) in summary
+
+
+def test_a_consistent_load_keeps_videos_that_wait_for_release_or_went_with_their_show(spark, make_site, output):
+    site = make_site(
+        archived_videos=[archived(n, released_at=day(-1), expires_at=day(end)) for n, end in enumerate((20, 2, 2))],
+        shows=[show(1, status="ARCHIVE")],
+        episodes=[{"show_id": 1, "archive_id": 1}],
+    )
+    load_consistent_site(spark, site, output)
+    assert tuples(open_site(spark, output)["refused_archived_videos"], "archive_id", "outcome") == [(2, "bad_dates")]
+    released = publish_due_videos(spark, output, output)
+    assert column(released, "outcome", by="archive_id") == ["published", "show_archived"]

@@ -129,7 +129,8 @@ def test_an_archived_show_stays_off_the_site_until_reactivated(spark, make_site,
 
     original = asking_for("ARCHIVE", "Active")
     assert tuples(set_show_status(spark, original, output)) == [(5, "archive", "moved", 2)]
-    assert tuples(open_site(spark, output)["refused_requests"]) == [(2, "invalid")]
+    assert tuples(open_site(spark, output)["refused_show_status"]) == [(2, "invalid", None)]
+    integrity_audit_run(spark, output, strict=True)
     assert tuples(publish_due_videos(spark, output, output), "outcome") == [("show_archived",)]
 
     withdrawn = open_site(spark, output)
