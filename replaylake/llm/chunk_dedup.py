@@ -24,7 +24,7 @@ _CHUNKS = "doc long, text_hash long, start int, end int, digest_high long, diges
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, radius: int = 3, min_bytes: int = 80, report: bool = True
+    docs: DataFrame, *, radius: int = 3, min_bytes: int = 120, report: bool = True
 ) -> DataFrame:
     """Cut from each `text` the passages that stand earlier in the corpus, in order of `doc_id` and position.
 

@@ -15,7 +15,7 @@ def rolled(data: bytes) -> list[int]:
     return [state := ((state << 1) + GEAR[byte]) & 0xFFFF for byte in data]
 
 
-def one_chunk_at_a_time(texts: list[str], radius: int = 3, min_bytes: int = 80) -> list[str]:
+def one_chunk_at_a_time(texts: list[str], radius: int = 3, min_bytes: int = 120) -> list[str]:
     seen, results = set(), []
     for data in map(str.encode, texts):
         hashes = rolled(data)
