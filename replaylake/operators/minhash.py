@@ -1,5 +1,6 @@
 """Finding similar sets by banded MinHash signatures (Broder, 1997), and checking each candidate exactly."""
 
+import json
 import math
 import random
 
@@ -10,6 +11,7 @@ from replaylake.operators.joins import skew_join
 from replaylake.session import materialize_as_table, tasks_for
 
 _N_HASHES = 256
+_HASHES_PER_ROW = 32
 _MOST_BANDS = 256
 # The number of bands in which a pair at the threshold is expected to meet.
 _MEETINGS = 5
@@ -24,12 +26,11 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     """
     members = materialize_as_table(members.toDF("id", "member"))
     sizes = members.groupBy("id").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    signature = F.expr(f"array({', '.join(f'min(hash(member, {n}))' for n in range(_N_HASHES))})")
-    signed = skew_join(members, sizes, "id").groupBy("id", "size").agg(signature.alias("signature"))
-    signed = materialize_as_table(signed)
+    signed = materialize_as_table(_signatures(skew_join(members, sizes, "id")))
 
-    bands = (f"xxhash64({', '.join(f'signature[{n}]' for n in band)})" for band in _bands(min_similarity))
-    banded = signed.repartition(tasks_for(signed)).select("id", F.expr(f"explode(array({', '.join(bands)}))"))
+    bands = F.from_json(F.lit(json.dumps(_bands(min_similarity))), "array<array<int>>")
+    keys = F.transform(bands, lambda band: F.xxhash64(F.transform(band, lambda n: F.get("signature", n))))
+    banded = signed.repartition(tasks_for(signed)).select("id", F.explode(keys))
     meetings = skew_join(banded.toDF("first", "band"), banded.toDF("second", "band").hint("shuffle_merge"), "band")
     candidates = meetings.where(F.col("first") < F.col("second")).select("first", "second").distinct()
     for side in ("first", "second"):
@@ -49,6 +50,19 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int) -> Da
     )
 
 
+def _signatures(members: DataFrame) -> DataFrame:
+    """Each set's lowest value under every hash, taken a few hashes per row so that Spark still compiles the loop."""
+    minima = F.array(*(F.min(F.hash("seed", F.lit(n))) for n in range(_HASHES_PER_ROW)))
+    return (
+        members.withColumn("part", F.explode(F.lit(list(range(_N_HASHES // _HASHES_PER_ROW)))))
+        .withColumn("seed", F.xxhash64("member", "part"))
+        .groupBy("id", "size", "part")
+        .agg(minima.alias("minima"))
+        .groupBy("id", "size")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("part", "minima")))["minima"]).alias("signature"))
+    )
+
+
 def _bands(min_similarity: float) -> list[list[int]]:
     """The hashes of each band. Bands are as wide as their number allows, since wider ones meet fewer strangers."""
     width = max((n for n in range(1, 9) if _MEETINGS <= _MOST_BANDS * min_similarity**n), default=1)

@@ -97,9 +97,9 @@ def nightly_catch_up(
 
 
 def _run_night(site: Snapshot, output_dir: str, night: datetime) -> Snapshot:
-    """Both moves are applied in one rewrite, so the viewing log is read and written once a night."""
+    """Both moves are applied in one rewrite. The log is stored by day, so later nights keep its unchanged days."""
     tables = video_tables(site)
-    with Draft(site.spark, output_dir, site) as draft:
+    with Draft(site.spark, output_dir, site, by_day=["viewings"]) as draft:
         archived = draft.write("purge_outcomes", _purge_outcomes(tables, night)).where(F.col("outcome") == "archived")
         purged = move_videos(tables, archived, TO_ARCHIVE)
         due = draft.write("release_outcomes", _release_outcomes(purged, site["shows"], night))

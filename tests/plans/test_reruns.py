@@ -40,13 +40,14 @@ def runs(request, spark, awkward_site, tmp_path_factory):
 
     def run_both_ways(name: str) -> list[tuple]:
         session, plain, in_place = spark.newSession(), f"{root}/{name}/plain", f"{root}/{name}/in-place"
-        shutil.copytree(awkward_site, in_place)
+        for folder in (plain, in_place):
+            shutil.copytree(awkward_site, folder)
         folders_to_stop.add(f"file:{in_place}")
         with pytest.raises(InterruptedError):
             jobs[name](session, in_place, in_place)
         return [
-            (bag(jobs[name](session, source, output)), stored_tables(open_site(session, output)))
-            for source, output in ((awkward_site, plain), (in_place, in_place))
+            (bag(jobs[name](session, folder, folder)), stored_tables(open_site(session, folder)))
+            for folder in (plain, in_place)
         ]
 
     with pytest.MonkeyPatch.context() as patch:

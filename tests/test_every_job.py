@@ -22,8 +22,8 @@ ROWS_WITHOUT_DATA = {
 
 def checked(rows):
     plan = rows._jdf.queryExecution().sparkPlan().toString()
-    # The newsletter's MD5 is the one step that leaves the JVM.
-    assert not re.findall(r"CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow(?! _digest)", plan)
+    # Only the newsletter's MD5 and the tally of long histories leave the JVM, both a batch at a time.
+    assert not re.findall(r"CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow(?! _digest| _tally)", plan)
     return rows
 
 
