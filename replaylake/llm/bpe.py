@@ -1,11 +1,10 @@
 """Byte-pair encoding and decoding with the vocabulary of a `tokenizers` JSON file.
 
-The file's normaliser and pre-tokeniser cut text into words. The merging is done in `rank_array`, once for each
-distinct word of a batch. Both directions work row by row and shuffle nothing.
+`pretokenizer` cuts text into words and `rank_array` merges them, once for each distinct word of a batch.
+Both directions work row by row and shuffle nothing.
 """
 
 import json
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -16,14 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
-from tokenizers import Tokenizer
 
 from replaylake.llm.arrays import flat_lists, list_array
 from replaylake.llm.documents import with_fields
+from replaylake.llm.pretokenizer import Pretokenizer, SplitWords
 from replaylake.llm.rank_array import Merges
 from replaylake.llm.texts import MEGABYTE, slices_by_size
 
-_BATCH_BYTES = 8 * MEGABYTE
+_BATCH_BYTES = 4 * MEGABYTE
 _DECODED_ROWS = 256
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -33,27 +32,31 @@ _IS_ASCII_SPACE = np.isin(np.arange(256), list(_ASCII_SPACE))
 _MAY_START_SPACE = np.isin(np.arange(256), list(_ASCII_SPACE + b"\xc2\xe1\xe2\xe3"))
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, *, packed: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, *, packed: bool = False, round_trip: bool = False) -> DataFrame:
     """Add the `token_ids` of each whole `text`, and their number `n_tokens`.
 
     The ids are an array, or if `packed` little-endian unsigned 32-bit integers, as training loaders read them.
+    `round_trip` also adds `decoded`, as `decode_tokens` would, without a second Python process per task.
+
     Nothing is added, padded or truncated; a special token's string in a text becomes that token. A null or empty
     text has no tokens, repeated rows are encoded alike, and no rows give no rows. Other columns pass through,
-    unless they have one of these two names.
+    unless they have the name of an added one.
     """
     definition = _share_definition(docs, tokenizer_file)
+    added = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
 
-    @F.arrow_udf(f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long")
+    @F.arrow_udf(f"{added}, decoded string" if round_trip else added)
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(definition.value)
+        encoder, decoder = _Encoder(definition.value), _Decoder(definition.value) if round_trip else None
         for column in columns:
             for part in slices_by_size(column, _BATCH_BYTES):
                 ids, counts = encoder.encode(column[part])
                 token_ids = _binary_array(ids.astype("<u4"), 4 * counts) if packed else list_array(ids, counts)
-                yield pa.record_batch({"token_ids": token_ids, "n_tokens": counts}).to_struct_array()
+                decoded = {"decoded": decoder.decode(ids, counts)} if decoder else {}
+                yield pa.record_batch({"token_ids": token_ids, "n_tokens": counts, **decoded}).to_struct_array()
 
     # Or else Spark would encode once more for each Python function that reads the ids.
-    return with_fields(docs, encode.asNondeterministic()("text"))
+    return with_fields(docs, encode.asNondeterministic()(F.make_valid_utf8("text")))
 
 
 def decode_tokens(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -92,42 +95,17 @@ def _share_definition(rows: DataFrame, tokenizer_file: str) -> Broadcast:
         unsupported.append(f"the model {model['type']}")
     if definition["decoder"] and definition["decoder"]["type"] != "ByteLevel":
         unsupported.append(f"the decoder {definition['decoder']['type']}")
-    if unsupported or not _Splitter(definition).respects_segments():
+    if unsupported or not Pretokenizer(definition).respects_segments():
         raise ValueError(f"{tokenizer_file} needs {', '.join(unsupported) or 'words across spaces'}: not supported.")
     return rows.sparkSession.sparkContext.broadcast(text)
 
 
-class _Splitter:
-    """Cuts text into special tokens and normalised words."""
-
-    def __init__(self, definition: dict):
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
-        steps = Tokenizer.from_str(json.dumps(definition | no_model))
-        self._normalizer, self._pre_tokenizer = steps.normalizer, steps.pre_tokenizer
-        self.special_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def words(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        if self._pre_tokenizer is None:
-            return [text]
-        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
-
-    def respects_segments(self) -> bool:
-        """Whether a text has the same words as its segments, on a probe that has each kind of gap."""
-        segments = ["One", " two, ", " 3.\n", "\nFour", "\tfive"]
-        same_words = self.words("".join(segments)) == [word for text in segments for word in self.words(text)]
-        return same_words and not any(re.search(r"\s", token) for token in self.special_ids)
-
-
 class _Encoder:
     def __init__(self, text: str):
         definition = json.loads(text)
         vocabulary, suffix = definition["model"]["vocab"], definition["model"].get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
-        self._splitter, self._merges = _Splitter(definition), Merges(pairs, vocabulary)
+        self._pretokenizer, self._merges = Pretokenizer(definition), Merges(pairs, vocabulary)
         self._inner_ids, self._final_ids = _character_ids(vocabulary, ""), _character_ids(vocabulary, suffix)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,35 +118,25 @@ class _Encoder:
         is_cut[:-2] = _IS_ASCII_SPACE[data[:-1]] & ~_MAY_START_SPACE[data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        segments = _binary_array(data, np.diff(cuts)).dictionary_encode()
-        ids, counts = self._encode_segments(segments.dictionary.to_pylist())
-
-        used = segments.indices.to_numpy()
-        ids_before_cut = np.concatenate([[0], np.cumsum(counts[used])])
-        ids = list_array(ids, counts).take(segments.indices).flatten().to_numpy()
-        return ids, np.diff(ids_before_cut[np.searchsorted(cuts, offsets)])
-
-    def _encode_segments(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        words, words_before, special_words = [], [0], {}
-        for segment in segments:
-            first, *rest = self._splitter.special_pattern.split(segment.decode(errors="replace"))
-            words += self._splitter.words(first)
-            for token, text in zip(rest[0::2], rest[1::2]):
-                # A special token stands in as a word of one symbol, which nothing can merge with.
-                special_words[len(words)] = self._splitter.special_ids[token]
-                words += [" ", *self._splitter.words(text)]
-            words_before.append(len(words))
-
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        starts = np.concatenate([[0], np.cumsum(lengths)])
-        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
-        symbols, finals = self._inner_ids[characters], starts[1:][lengths > 0] - 1
-        symbols[finals] = self._final_ids[characters[finals]]
-        symbols[starts[list(special_words)]] = list(special_words.values())
+        segments = _binary_array(data, np.diff(cuts)).view(pa.string()).dictionary_encode()
+        is_plain = self._pretokenizer.are_plain(segments.dictionary)
+        plain = self._merge(self._pretokenizer.split_plain(segments.dictionary.filter(is_plain)))
+        others = self._merge(self._pretokenizer.split_any(segments.dictionary.filter(~is_plain)))
+
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        ids = pa.concat_arrays([plain, others]).take(places[segments.indices.to_numpy()])
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]).astype(int)
+
+    def _merge(self, words: SplitWords) -> pa.ListArray:
+        """Each segment's ids. A character that the vocabulary lacks is left out."""
+        starts = np.concatenate([[0], np.cumsum(words.lengths)])
+        symbols, finals = self._inner_ids[words.characters], starts[1:][words.lengths > 0] - 1
+        symbols[finals] = self._final_ids[words.characters[finals]]
+        symbols[starts[list(words.special_ids)]] = list(words.special_ids.values())
         starts -= np.searchsorted(np.flatnonzero(symbols < 0), starts)
 
         ids, boundaries = self._merges.apply(symbols[symbols >= 0], np.diff(starts))
-        return ids, np.diff(np.searchsorted(boundaries, starts[words_before]))
+        return list_array(ids, np.diff(np.searchsorted(boundaries, starts[np.cumsum(words.counts)]), prepend=0))
 
 
 class _Decoder:

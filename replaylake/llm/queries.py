@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replaylake.llm.bpe import decode_tokens, encode_texts
+from replaylake.llm.bpe import encode_texts
 from replaylake.llm.chat_format import format_conversations
 from replaylake.llm.chunk_dedup import remove_repeated_passages
 from replaylake.llm.jaccard_join import near_duplicate_components
@@ -52,9 +52,8 @@ def chat_formatting(spark: SparkSession, source: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer_file = tokenizer_file or default_tokenizer()
-    encoded = encode_texts(read_table(spark, source, "documents").select("doc_id", "text"), tokenizer_file, packed=True)
-    return decode_tokens(encoded.drop("text"), tokenizer_file).select(
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return encode_texts(docs, tokenizer_file or default_tokenizer(), packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

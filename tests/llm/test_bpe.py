@@ -32,7 +32,8 @@ def awkward_texts() -> list[str | None]:
     code_points = [n for n in range(0x1FFFF) if not 0xD800 <= n <= 0xDFFF]
     any_script = ["".join(chance.choice([chr(chance.choice(code_points)), " "]) for _ in range(80)) for _ in range(300)]
     long_words = ["".join(chance.choices("aeinrst", k=length)) for length in (*range(90, 104), 20_000)]
-    return [*ODD_TEXTS, *mixed, *any_script, *long_words, "twice", "twice"]
+    latin = [f"{c} {c}{c}. a{c}, {c}a\n{c}! B{c}b" for c in map(chr, range(0x300))]
+    return [*ODD_TEXTS, *latin, *mixed, *any_script, *long_words, "twice", "twice"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -45,6 +46,7 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark, name):
         assert (token_ids, n_tokens) == (expected, len(expected)), ascii(text)
         assert decoded == library.decode(expected, skip_special_tokens=False)
         assert library.decoder is None or decoded == (text or "")
+    assert result._jdf.queryExecution().sparkPlan().toString().count("encode(") == 1
 
 
 def test_digests_of_the_sample_documents(spark, sample_site):
@@ -53,9 +55,7 @@ def test_digests_of_the_sample_documents(spark, sample_site):
         token_ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         contents = struct.pack(f"<{len(token_ids)}I", *token_ids), library.decode(token_ids, False).encode()
         expected.append((row["doc_id"], len(token_ids), *(hashlib.sha256(data).hexdigest() for data in contents)))
-    result = bpe_round_trip(spark, sample_site)
-    assert tuples(result) == sorted(expected)
-    assert result._jdf.queryExecution().sparkPlan().toString().count("encode(") == 1
+    assert tuples(bpe_round_trip(spark, sample_site)) == sorted(expected)
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_bytes(spark):
