@@ -46,11 +46,6 @@ def microseconds(moment: Column | str) -> Column:
     return F.unix_date(day_of(moment)).cast("long") * (DAY // MICROSECOND) + since_midnight
 
 
-def event_time(moment: Column | str) -> Column:
-    """The time as an instant in UTC, since watermarks need a zoned type."""
-    return F.timestamp_micros(microseconds(moment))
-
-
 def days_from(first: date, last: date) -> Column:
     """The array of all dates from `first` to `last`, both included; empty if `last` is earlier."""
     n_days = max((last - first).days + 1, 0)

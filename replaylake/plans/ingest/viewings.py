@@ -69,13 +69,19 @@ def append_viewings(batch: DataFrame, log: Snapshot, output_dir: str) -> Snapsho
     """
     touched = F.explode(F.array(day_of("viewed_at"), day_of(F.col("viewed_at") - RATE_PERIOD)))
     nearby = log.on_days("viewings", [day for (day,) in batch.select(touched).distinct().collect()])
+    first_arrival = batch.agg(F.min("logged_at")).first()[0] or datetime.max
 
-    fresh = materialize(_not_in(log, "viewing_decisions", batch.distinct().join(nearby, "view_id", "left_anti")))
+    def not_in(name: str, viewings: DataFrame) -> DataFrame:
+        if name not in log:
+            return viewings
+        return viewings.join(log[name].where(F.col("logged_at") >= at(first_arrival)), "view_id", "left_anti")
+
+    fresh = materialize(not_in("viewing_decisions", batch.distinct().join(nearby, "view_id", "left_anti")))
     stored = skew_join(nearby, fresh.select("user_id", touched.alias("view_day")).distinct(), ["user_id", "view_day"])
     decided = settle(refuse(apply_rate_limit(fresh, stored=stored), {"rate_limit": F.col("over_limit")}))
     added = {
         "viewings": decided.where(accepted()),
-        "refused_viewings": _not_in(log, "refused_viewings", _refused(decided)),
+        "refused_viewings": not_in("refused_viewings", _refused(decided)),
         "viewing_decisions": decided.select("view_id", "n_recent", accepted().alias("accepted"), "code", "logged_at"),
     }
     with Draft(log.spark, output_dir, log, by_day=["viewings"]) as draft:
@@ -85,7 +91,3 @@ def append_viewings(batch: DataFrame, log: Snapshot, output_dir: str) -> Snapsho
 
 def _refused(decided: DataFrame) -> DataFrame:
     return decided.where(~accepted()).select(*VIEWINGS.columns, "outcome", "code")
-
-
-def _not_in(log: Snapshot, name: str, viewings: DataFrame) -> DataFrame:
-    return viewings.join(log[name], "view_id", "left_anti") if name in log else viewings
