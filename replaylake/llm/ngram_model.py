@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from replaylake.llm.arrays import bucket_of, expand_ranges, mix, sum_by_key
 from replaylake.llm.bucket_counts import count_buckets
@@ -23,12 +22,14 @@ from replaylake.llm.kneser_ney import (
     last_words,
     unigram_probabilities,
 )
-from replaylake.llm.parcels import PARCELS, Delivery, all_entries, as_table, each_parcel, pack, unpack
+from replaylake.llm.parcels import PARCELS, Delivery, Entries, all_entries, as_table, each_parcel, pack, unpack
 from replaylake.llm.texts import MEGABYTE, Texts, slices_by_size
 from replaylake.session import materialize_as_table
 
 _BOUNDARY = 0
 _BATCH_BYTES = 6 * MEGABYTE
+# Neighbouring n-grams share a salt, which keeps them in one parcel.
+_NGRAMS_PER_SALT = 1 << 16
 # Surprise is added up in whole units, so that a total does not depend on how the work was split.
 _UNITS_PER_NAT = 1 << 16
 
@@ -67,8 +68,12 @@ class Layout:
     def n_addresses(self) -> int:
         return int(self.first_address[-1])
 
+    @property
+    def n_shards(self) -> int:
+        return len(self.first_address) - 1
+
     def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
-        return last_words(ngrams >> self.word_bits, 1, self.word_bits) % (len(self.first_address) - 1)
+        return last_words(ngrams >> self.word_bits, 1, self.word_bits) % self.n_shards
 
     def ngrams(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams that end in each word and in each text's end, and their number per text."""
@@ -83,9 +88,17 @@ class Layout:
     def joined(self, words: Sequence[np.ndarray]) -> np.ndarray:
         return sum(word.astype(np.int64) << n * self.word_bits for n, word in enumerate(reversed(words)))
 
-    def split(self, ngrams: np.ndarray) -> list[np.ndarray]:
+    def as_columns(self, ngrams: np.ndarray) -> Entries:
+        """A column per word. Of the last context word, the part that names the shard is left to the address."""
         shifts = range((self.order - 1) * self.word_bits, -1, -self.word_bits)
-        return [last_words(ngrams >> shift, 1, self.word_bits).astype(np.int32) for shift in shifts]
+        words = [last_words(ngrams >> shift, 1, self.word_bits).astype(np.int32) for shift in shifts]
+        words[-2] //= self.n_shards
+        return {f"word_{n}": column for n, column in enumerate(words)}
+
+    def from_columns(self, entries: Entries) -> np.ndarray:
+        words = [entries[f"word_{n}"] for n in range(self.order)]
+        words[-2] = words[-2] * self.n_shards + np.searchsorted(self.first_address, entries["address"], "right") - 1
+        return self.joined(words)
 
 
 @dataclass(frozen=True)
@@ -137,7 +150,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     The documents' n-grams meet the counts shard by shard, and each shard returns one subtotal per document.
     """
     layout, discounts, unigrams = model.layout, model.discounts, model.unigrams
-    delivery, word_columns = Delivery(layout.n_addresses), [f"word_{n}" for n in range(layout.order)]
+    delivery = Delivery(layout.n_addresses)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_addresses = np.diff(layout.first_address)
@@ -146,11 +159,10 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
                 in_order = batch[part].sort_by("key")
                 ngrams, n_ngrams = layout.ngrams(in_order["text"])
                 shards, keys = layout.shard_of(ngrams), np.repeat(in_order["key"].to_numpy(), n_ngrams)
-                # Neighbouring documents share a salt, which keeps their n-grams in one parcel.
-                salts = np.repeat(mix(keys[:: 1 << 16] + ngrams[:: 1 << 16]).view(np.int64), 1 << 16)[: len(keys)]
+                salts = mix(keys[::_NGRAMS_PER_SALT] + ngrams[::_NGRAMS_PER_SALT]).view(np.int64)
+                salts = np.repeat(salts, _NGRAMS_PER_SALT)[: len(keys)]
                 addresses = layout.first_address[shards] + salts % n_addresses[shards]
-                words = dict(zip(word_columns, layout.split(ngrams)))
-                yield delivery.send("ngrams", {"address": addresses, "key": keys, **words})
+                yield delivery.send("ngrams", {"address": addresses, "key": keys, **layout.as_columns(ngrams)})
 
     def copy_to_addresses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +177,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
         counts = unpack(shard["counts"][0].as_py()) if len(shard) else {"ngram": nothing, "n": nothing}
         its_model, subtotals = ShardModel(counts["ngram"], counts["n"], discounts, layout.word_bits), []
         for asked in each_parcel(parcels, "ngrams"):
-            ngrams = layout.joined([asked[name] for name in word_columns])
+            ngrams = layout.from_columns(asked)
             surprise = np.rint(-np.log(its_model.probabilities(ngrams, unigrams.value)) * _UNITS_PER_NAT)
             subtotals.append(sum_by_key(asked["key"], surprise.astype(np.int64), np.ones_like(ngrams)))
         keys, surprise, n = sum_by_key(*map(np.concatenate, zip(*subtotals)))
