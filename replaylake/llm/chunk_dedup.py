@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylake.llm.arrays import expand_ranges, mix, runs
-from replaylake.llm.documents import spare_name
+from replaylake.llm.documents import in_repeatable_order, spare_name
 from replaylake.llm.texts import Texts, slices_by_size
 from replaylake.operators.joins import skew_join
 
@@ -47,7 +47,8 @@ def remove_repeated_passages(
             parts = [_chunks(batch[part], radius) for part in slices_by_size(batch["text"])]
             yield from _mark_repeats(pa.concat_tables(parts)).to_batches()
 
-    chunks = keyed.select(doc, text_hash, "text").toDF("doc", "text_hash", "text").mapInArrow(chunk, _CHUNKS)
+    texts = keyed.select(doc, text_hash, "text").toDF("doc", "text_hash", "text")
+    chunks = in_repeatable_order(texts).mapInArrow(chunk, _CHUNKS)
     found = _spans_per_text(_repeats(chunks), min_bytes).toDF(doc, text_hash, spans)
     removed, text = F.coalesce(spans, F.array()), F.col("text")
     changes = {"text": F.when(F.size(removed) > 0, _without(text, removed)).otherwise(text)}

@@ -1,4 +1,4 @@
-"""What the operators on documents share: keys, and marking documents by a list of ids."""
+"""What the operators on documents share: keys, working columns, and marking documents by a list of ids."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
+def in_repeatable_order(rows: DataFrame) -> DataFrame:
+    """Sort each partition, so that a task which is run again after a loss forms the same batches as before."""
+    return rows.sortWithinPartitions(*rows.columns)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with no column of `rows`."""
     taken = {column.lower() for column in rows.columns}

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.llm.arrays import bucket_of, expand_ranges, list_array, mix, runs, starts_run
+from replaylake.llm.documents import in_repeatable_order
 from replaylake.llm.parcels import PARCELS, Delivery, Entries, all_entries, as_table
 from replaylake.llm.texts import Texts, slices_by_size
 
@@ -50,8 +51,7 @@ def list_profiles(docs: DataFrame, shingle_words: int, min_percent: int, batch_b
     def profile(parcels: pa.Table) -> pa.Table:
         return _profiles(*(all_entries(parcels, kind) for kind in ("rows", "holders", "lists")), min_percent)
 
-    # Sorted, so that a task which is run again after a loss forms the same batches under the same numbers.
-    in_order = docs.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    in_order = in_repeatable_order(docs.select("doc_id", "text"))
     posted = in_order.withColumn("number", F.monotonically_increasing_id()).mapInArrow(post, PARCELS)
     answered = delivery.by_address(posted).applyInArrow(answer, PARCELS)
     return delivery.by_address(answered).applyInArrow(profile, PROFILES)

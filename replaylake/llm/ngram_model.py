@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from replaylake.llm.arrays import bucket_of, expand_ranges, mix, sum_by_key
 from replaylake.llm.bucket_counts import count_buckets
+from replaylake.llm.documents import in_repeatable_order
 from replaylake.llm.kneser_ney import (
     N_DISCOUNTS,
     ShardModel,
@@ -137,7 +138,8 @@ def train_ngram_model(docs: DataFrame, layout: Layout) -> NgramModel:
     def gather(parcels: pa.Table) -> pa.Table:
         return pa.table({"shard": parcels["route"][:1], "counts": [pack(totals(parcels))]})
 
-    summed = delivery.by_address(docs.select("text").mapInArrow(count, PARCELS)).applyInArrow(add_up, PARCELS)
+    counted = in_repeatable_order(docs.select("text")).mapInArrow(count, PARCELS)
+    summed = delivery.by_address(counted).applyInArrow(add_up, PARCELS)
     shards = materialize_as_table(delivery.by_address(summed).applyInArrow(gather, "shard long, counts binary"))
     word_counts, count_of_counts = _tally(shards, layout.order, layout.word_bits)
     unigrams = docs.sparkSession.sparkContext.broadcast(unigram_probabilities(word_counts))
@@ -156,9 +158,8 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
         n_addresses = np.diff(layout.first_address)
         for batch in batches:
             for part in slices_by_size(batch["text"], _BATCH_BYTES):
-                in_order = batch[part].sort_by("key")
-                ngrams, n_ngrams = layout.ngrams(in_order["text"])
-                shards, keys = layout.shard_of(ngrams), np.repeat(in_order["key"].to_numpy(), n_ngrams)
+                ngrams, n_ngrams = layout.ngrams(batch["text"][part])
+                shards, keys = layout.shard_of(ngrams), np.repeat(batch["key"][part].to_numpy(), n_ngrams)
                 salts = mix(keys[::_NGRAMS_PER_SALT] + ngrams[::_NGRAMS_PER_SALT]).view(np.int64)
                 salts = np.repeat(salts, _NGRAMS_PER_SALT)[: len(keys)]
                 addresses = layout.first_address[shards] + salts % n_addresses[shards]
@@ -189,7 +190,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
         keys, surprise, n = sum_by_key(subtotals["key"], subtotals["surprise"], subtotals["n"])
         return pa.table({"key": keys, "log_perplexity": surprise / n / _UNITS_PER_NAT})
 
-    asked = delivery.by_address(docs.select("key", "text").mapInArrow(ask, PARCELS))
+    asked = delivery.by_address(in_repeatable_order(docs.select("key", "text")).mapInArrow(ask, PARCELS))
     shards = model.shards.mapInArrow(copy_to_addresses, "address long, counts binary").groupBy("address")
     subtotals = asked.cogroup(shards).applyInArrow(look_up, PARCELS)
     return delivery.by_address(subtotals).applyInArrow(total, "key long, log_perplexity double")
