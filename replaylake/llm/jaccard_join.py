@@ -98,7 +98,9 @@ def _outsiders(short_lists: DataFrame) -> DataFrame:
     groups = short_lists.groupBy("list", "group").agg(F.count("*").alias("n"))
     largest = F.max(F.struct("n", "group"))["group"].alias("largest")
     divided = groups.groupBy("list").agg(largest, F.count("*").alias("n_groups")).where(F.col("n_groups") > 1)
-    return skew_join(short_lists, divided, "list").where(F.col("group") != F.col("largest"))
+    outsiders = skew_join(short_lists, divided, "list").where(F.col("group") != F.col("largest"))
+    # Written out, or the next join on the same key would keep Spark from splitting a long list in this one.
+    return materialize_as_table(outsiders.select("list", "doc_id"))
 
 
 def _groups(links: DataFrame) -> DataFrame:
