@@ -8,6 +8,9 @@ which joins up most of a group in linear time. Then every document is a query th
 group than its own. Any link that is still unknown after that lies within a group, and so changes nothing.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +37,7 @@ def near_duplicate_components(
     *,
     shingle_words: int = 5,
     min_percent: int = 75,
+    count_links: bool = False,
     batch_bytes: int = 6 * MEGABYTE,
     block_postings: int = 200_000,
 ) -> DataFrame:
@@ -43,6 +47,9 @@ def near_duplicate_components(
     words make one shingle. Two documents link if their intersection is at least `min_percent` of their union, a tie
     included. `batch_bytes` and `block_postings` size the work of a task, and change no result.
 
+    `count_links` adds `n_links`, the number of other rows that a row links with. Every distinct set is then a query
+    that skips no partner, so the work is quadratic in a group of near copies, though not in one of exact copies.
+
     A text that is null or has no word has an empty set and links with nothing, and long texts are read whole. Rows
     without an id are left out. Rows that share an id each have their own set, but one component. No rows give no
     rows, and other columns are ignored.
@@ -55,12 +62,17 @@ def near_duplicate_components(
 
     alone = indexed.withColumn("group", F.col("doc_id"))
     leaders = _short_lists(alone).groupBy("list").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    first_groups = _groups(_search(alone, leaders.where(F.col("n") > 1), min_percent))
+    join_groups = partial(_search, visit=partial(_link_groups, min_percent), schema="first long, second long")
+    first_groups = _groups(join_groups(alone, leaders.where(F.col("n") > 1)))
 
     grouped = materialize_as_table(_regrouped(alone, first_groups))
-    second_groups = _groups(_search(grouped, _outsiders(_short_lists(grouped)), min_percent))
+    second_groups = _groups(join_groups(grouped, _outsiders(_short_lists(grouped))))
 
-    everyone = profiles.select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("group"))
+    columns = ["doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("group")]
+    if count_links:
+        everyone = _with_link_counts(profiles, min_percent, block_postings).select(*columns, "n_links")
+    else:
+        everyone = profiles.select(*columns)
     return _regrouped(_regrouped(everyone, first_groups), second_groups).withColumnRenamed("group", "component_id")
 
 
@@ -112,8 +124,22 @@ def _regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("component", "group")).drop("component")
 
 
-def _search(indexed: DataFrame, queries: DataFrame, min_percent: int) -> DataFrame:
-    """Links between groups, found by sending each `doc_id` of `queries` to the blocks where its `list` is short."""
+def _with_link_counts(profiles: DataFrame, min_percent: int, block_postings: int) -> DataFrame:
+    """Rows with equal profiles have the same partners, so one of them searches for all, and counts as all."""
+    profiles = profiles.withColumn("profile", F.sha2(F.to_json(F.struct("size", "lists", "weights")), 256))
+    distinct = profiles.where(F.col("n_short") > 0).groupBy("profile", "size", "lists", "weights", "n_short")
+    distinct = distinct.agg(*(F.min(name).alias(name) for name in ("doc_id", "min_shingle")), F.count("*").alias("n"))
+    indexed = materialize_as_table(_in_blocks(distinct, block_postings)).withColumn("group", F.col("doc_id"))
+
+    found = _search(indexed, _short_lists(indexed), partial(_count_partners, min_percent), "profile string, n long")
+    totals = found.groupBy("profile").agg(F.sum("n").alias("n_links"))
+    return skew_join(profiles, totals, "profile", "left").fillna(0, ["n_links"])
+
+
+def _search(
+    indexed: DataFrame, queries: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Send each `doc_id` of `queries` to the blocks where its `list` is short, and `visit` each block with them."""
     short_lists = _short_lists(indexed)
     homes = short_lists.groupBy("list", F.floor(F.col("block") / _BLOCKS_PER_ROW).alias("block_range"))
     homes = homes.agg(F.sort_array(F.collect_set("block")).alias("blocks"))
@@ -127,30 +153,45 @@ def _search(indexed: DataFrame, queries: DataFrame, min_percent: int) -> DataFra
     every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_lanes") - 1))
     residents = skew_join(indexed, lanes, "block").withColumn("lane", every_lane)
 
-    def link(rows: pa.Table) -> pa.Table:
+    def meet(rows: pa.Table) -> pa.Table:
         is_query = rows["is_query"].to_numpy()
-        return _link(rows.filter(~is_query), rows.filter(is_query).sort_by("doc_id"), min_percent)
+        return visit(rows.filter(~is_query), rows.filter(is_query).sort_by("doc_id"))
 
     both = residents.withColumn("is_query", F.lit(False)).unionByName(visitors.withColumn("is_query", F.lit(True)))
     tasks = both.repartition(shuffle_partitions(indexed.sparkSession), "block", "lane")
-    return tasks.groupBy("block", "lane").applyInArrow(link, "first long, second long")
+    return tasks.groupBy("block", "lane").applyInArrow(meet, schema)
 
 
-def _link(block: pa.Table, queries: pa.Table, min_percent: int) -> pa.Table:
-    """Search one block for each query, leaving out the documents that are in the query's group by then."""
+def _partners(
+    block: pa.Table, queries: pa.Table, min_percent: int, wanted_by: Callable[[int], np.ndarray | bool]
+) -> Iterator[np.ndarray]:
+    """For each query in turn, the rows of the block that it links with, among those that it wants by then."""
     (lists, n_lists), (weights, _) = flat_lists(block["lists"]), flat_lists(block["weights"])
     index, sizes = BlockIndex(lists, n_lists), block["size"].to_numpy()
     n_shared = np.add.reduceat(weights, np.cumsum(n_lists) - n_lists, dtype=np.int64)
-    groups = np.concatenate([block["group"].to_numpy(), queries["group"].to_numpy()])
 
     (lists, n_lists), (weights, _) = flat_lists(queries["lists"]), flat_lists(queries["weights"])
-    links = []
-    for query, (size, end, n) in enumerate(zip(queries["size"].to_numpy(), np.cumsum(n_lists), n_lists), len(block)):
+    for query, (size, end, n) in enumerate(zip(queries["size"].to_numpy(), np.cumsum(n_lists), n_lists)):
         own = slice(end - n, end)
         required = -(-min_percent * (size + sizes) // (100 + min_percent))
-        wanted = (groups[: len(block)] != groups[query]) & (required <= np.minimum(n_shared, weights[own].sum()))
-        if len(partners := index.search(lists[own], weights[own], required, wanted)):
-            joined = np.unique(groups[partners])
-            links += [(groups[query], group) for group in joined]
-            groups[np.isin(groups, joined)] = groups[query]
+        within_reach = required <= np.minimum(n_shared, weights[own].sum())
+        yield index.search(lists[own], weights[own], required, within_reach & wanted_by(query))
+
+
+def _link_groups(min_percent: int, block: pa.Table, queries: pa.Table) -> pa.Table:
+    """Links that join up groups. A query leaves out the documents that are in its group by then."""
+    groups, links = np.concatenate([block["group"].to_numpy(), queries["group"].to_numpy()]), []
+    of_block, of_queries = groups[: len(block)], groups[len(block) :]
+    for query, partners in enumerate(_partners(block, queries, min_percent, lambda n: of_block != of_queries[n])):
+        if len(partners):
+            joined = np.unique(of_block[partners])
+            links += [(of_queries[query], group) for group in joined]
+            groups[np.isin(groups, joined)] = of_queries[query]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["first", "second"])
+
+
+def _count_partners(min_percent: int, block: pa.Table, queries: pa.Table) -> pa.Table:
+    n_rows, rows = block["n"].to_numpy(), {profile: row for row, profile in enumerate(block["profile"].to_pylist())}
+    found = zip(queries["profile"].to_pylist(), _partners(block, queries, min_percent, lambda _: True))
+    counts = [n_rows[partners].sum() - (rows.get(profile, -1) in partners) for profile, partners in found]
+    return pa.table({"profile": queries["profile"], "n": pa.array(counts, pa.int64())})

@@ -55,13 +55,16 @@ def shingles(text: str | None, n: int) -> set[tuple]:
     return {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, 1))} if words else set()
 
 
+def links_among(sets: list[set], percent: int) -> list[tuple[int, int]]:
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2))
+    return [(a, b) for a, b, n in overlaps if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
+
+
 def by_comparing_all_pairs(texts: list[str | None], n: int = 5, percent: int = 75) -> list[tuple]:
     sets, components = [shingles(text, n) for text in texts], list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        common = len(sets[a] & sets[b])
-        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
-            low, high = sorted((components[a], components[b]))
-            components = [low if component == high else component for component in components]
+    for a, b in links_among(sets, percent):
+        low, high = sorted((components[a], components[b]))
+        components = [low if component == high else component for component in components]
     return [(doc_id, len(sets[doc_id]), component) for doc_id, component in enumerate(components)]
 
 
@@ -95,6 +98,13 @@ def test_components_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch
     assert tuples(near_duplicate_components(documents(spark, texts), **options)) == expected
 
 
+def test_link_counts_equal_those_of_all_pairs(spark):
+    texts = tangled_texts(5)
+    n_links = Counter(doc for link in links_among([shingles(text, 5) for text in texts], 75) for doc in link)
+    counted = near_duplicate_components(documents(spark, texts), count_links=True, block_postings=3000)
+    assert column(counted, "n_links", by="doc_id") == [n_links[doc] for doc in range(len(texts))]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [" ".join(f"{family}{n}" for n in range(4 + size)) for family, size in zip("aabb", (75, 100, 75, 101))]
     assert column(near_duplicate_components(documents(spark, texts)), "component_id", by="doc_id") == [0, 0, 2, 3]
