@@ -1,8 +1,8 @@
 """Rendering logged conversations for training, after collapsing their snapshots.
 
 A service that logs the whole history with every request stores one conversation many times, each a prefix of the
-next. Training on all of them would weigh the first turns many times over. Only built-in functions are used, and
-the texts take no part in the comparison: it runs on hashes, sorted across the cluster.
+next. Training on all of them would weigh the first turns many times over. Only built-in functions are used. The
+comparison runs on hashes, and the texts are shuffled once, to be rendered.
 """
 
 from dataclasses import dataclass
@@ -10,14 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replaylake.operators.joins import skew_join
-from replaylake.operators.ordering import look_back, number_rows
-from replaylake.session import materialize
+from replaylake.operators.joins import skew_join, stack
+from replaylake.operators.ordering import look_back, number_rows, split_by_group_size
+from replaylake.session import materialize_as_table
 
 UNKNOWN_ROLE = "unknown"
 
 _HALVES = ("high", "low")
-_TURN = ("conv_id", "turn", *_HALVES)
 
 
 @dataclass(frozen=True)
@@ -54,26 +53,39 @@ def format_conversations(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     turns = turns.withColumns({half: F.xxhash64(F.lit(half), "role", "text") for half in _HALVES})
-    prefixes = materialize(_with_prefix_hashes(turns.select(*_TURN).distinct()))
-    kept = skew_join(prefixes.drop("before", "prefix"), _maximal_conversations(prefixes), "conv_id")
-    return _render(skew_join(turns, kept, _TURN, nulls_match=True), template, turns_per_part)
+    prefixes = materialize_as_table(_prefix_hashes(*_numbered(turns.drop("role", "text"), turns_per_part)))
+    maximal = materialize_as_table(_maximal_conversations(prefixes))
+    short, long = _numbered(turns, turns_per_part)
+    kept = [short.join(maximal, "conv_id"), *([] if long is None else [skew_join(long, maximal, "conv_id")])]
+    return stack(_render(rows, template, turns_per_part) for rows in kept)
 
 
-def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Add each turn's `ordinal`, and the rolling hashes of the turns `before` it and of the `prefix` it ends.
+def _numbered(turns: DataFrame, turns_per_task: int) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct turns with their `ordinal`: of the conversations that fit in a task, and of any longer ones."""
+    order = [F.asc_nulls_last("turn"), *_HALVES]
+    short, long = split_by_group_size(turns, "conv_id", turns_per_task)
+    ordinal = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
+    long = None if long is None else number_rows(long.distinct(), ["conv_id"], order, "ordinal")
+    return short.distinct().withColumn("ordinal", ordinal), long
+
+
+def _prefix_hashes(short: DataFrame, long: DataFrame | None) -> DataFrame:
+    """For each turn, the rolling hashes of the turns `before` it and of the `prefix` that it ends.
 
     The rolling hash is a running sum of each turn's hash with its ordinal, so it can be carried across tasks.
     """
-    numbered = number_rows(turns, ["conv_id"], [F.asc_nulls_last("turn"), *_HALVES], "ordinal")
     terms = {f"sum_{half}": F.xxhash64(half, "ordinal").cast("decimal(20,0)") for half in _HALVES}
+    earlier = Window.partitionBy("conv_id").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, -1)
+    summed = short.withColumns({name: F.zeroifnull(F.sum(term).over(earlier)) for name, term in terms.items()})
+    if long is not None:
+        summed = summed.unionByName(look_back(long, ["conv_id"], ["ordinal"], sums=terms))
 
     def digest(length: Column, sums: list[Column]) -> Column:
         halves = (F.xxhash64(total.cast("decimal(38,0)")).alias(half) for half, total in zip(_HALVES, sums))
         return F.struct(length.alias("length"), *halves)
 
-    return look_back(numbered, ["conv_id"], ["ordinal"], sums=terms).select(
-        *_TURN,
-        "ordinal",
+    return summed.select(
+        "conv_id",
         digest(F.col("ordinal") - 1, [F.col(name) for name in terms]).alias("before"),
         digest(F.col("ordinal"), [F.col(name) + term for name, term in terms.items()]).alias("prefix"),
     )
@@ -81,7 +93,7 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
 
 def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     whole = prefixes.groupBy("conv_id").agg(F.max("prefix").alias("prefix"))
-    distinct = materialize(whole.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n")))
+    distinct = whole.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n"))
     continued = prefixes.select(F.col("before").alias("prefix")).distinct()
     maximal = distinct.join(continued, "prefix", "left_anti").select("conv_id")
 
@@ -108,7 +120,7 @@ def _render(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> Da
         F.when(F.col("role").isin(*template.trained_roles), F.length(header)).alias("trained_from"),
     )
     in_order = Window.partitionBy("conv_id", "part").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
-    pieces = pieces.distinct().withColumn("end", F.sum(F.length("piece")).over(in_order))
+    pieces = pieces.withColumn("end", F.sum(F.length("piece")).over(in_order))
     start = F.col("end") - F.length("piece") + F.col("trained_from")
     span = F.struct(start.alias("start"), (F.col("end") - len(template.after_turn)).alias("end"))
     return pieces.groupBy("conv_id", "part").agg(
