@@ -67,13 +67,15 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or a letter are ignored, and copies count once.
 
-    Each machine is fitted in a task of its own, on about `examples_per_class` whole texts for either side: those
-    with the lowest hashes. `cost` is the penalty on examples inside the margin. Languages that `families` does not
-    list make up one more family. More than `MAX_LANGUAGES` are refused, which bounds the size of the model.
+    Each machine is fitted in a task of its own, on up to about `examples_per_class` whole texts for either side. A
+    language's texts are hashed into that many strata, and the lowest hash of each is an example. `cost` is the penalty
+    on examples inside the margin. Languages that `families` does not list make up one more family. More than
+    `MAX_LANGUAGES` are refused, which bounds the size of the model.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
     labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
-    hashes = labelled.select("lang", "text_hash").distinct()
+    strata = labelled.groupBy("lang", F.pmod("text_hash", F.lit(examples_per_class)).alias("stratum"))
+    hashes = strata.agg(F.min("text_hash").alias("text_hash")).drop("stratum")
     chosen = materialize(top_per_group(hashes, ["lang"], ["text_hash"], examples_per_class))
     languages = sorted(row.lang for row in chosen.where(F.col("place") == 1).take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
