@@ -24,7 +24,7 @@ _PARALLEL_PASSES = 2
 def fold_in_order(
     rows: DataFrame, key: str, order: Order, initial: Column, step: Step, *, rows_per_segment: int = 1 << 13
 ) -> DataFrame:
-    """Walk each key's rows in order, and add to every row the `state` just after it.
+    """Walk each key's rows in order, and add to every row the `state` just after it. The result is materialized.
 
     `step(state, row)` gives the next state from two structs. A state has the type of the constant `initial`, and
     also carries whatever a step has to report. `key` must not be null.
@@ -37,11 +37,15 @@ def fold_in_order(
 
 def fold_numbered(rows: DataFrame, key: str, initial: Column, step: Step, rows_per_segment: int) -> DataFrame:
     """`fold_in_order` for rows that already have a `step_no`, counted from 1 within each key."""
-    segment = F.floor((F.col("step_no") - 1) / rows_per_segment)
-    fold = _Fold(materialize_as_table(rows.withColumn("segment", segment)), key, initial, step)
-    walked = fold.walk(fold.rows, _settle_openings(fold))
-    steps = F.arrays_zip("events", F.slice("states", 2, F.size("events")).alias("state"))
-    return walked.select(F.inline(steps)).select("events.*", "state").drop("step_no")
+    rows = rows.withColumn("segment", F.floor((F.col("step_no") - 1) / rows_per_segment))
+    # Opening every segment with `initial` is right for each key's first, and so nearly always for all.
+    walked = materialize_as_table(_Fold(rows, key, initial, step).steps(rows, {}))
+    later = walked.where(F.col("segment") > 0).drop("state")
+    if not later.isEmpty():
+        fold = _Fold(walked.drop("state"), key, initial, step)
+        corrected = materialize_as_table(fold.steps(later, _settle_openings(fold)))
+        walked = walked.where(F.col("segment") == 0).unionByName(corrected)
+    return walked.drop("step_no", "segment")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -66,6 +70,10 @@ class _Fold:
             opening = F.coalesce("opening", self.initial)
         return segments.withColumn("states", _scan(F.col("events"), opening, self.step))
 
+    def steps(self, rows: DataFrame, openings: States) -> DataFrame:
+        steps = F.arrays_zip("events", F.slice("states", 2, F.size("events")).alias("state"))
+        return self.walk(rows, openings).select("segment", F.inline(steps)).select("events.*", "segment", "state")
+
     def closings(self, openings: States) -> States:
         """The states in which the given segments end. Rows of later and earlier segments are not read."""
         rows = self.rows.where(F.col("segment").isin(sorted({segment for _, segment in openings})))
@@ -104,8 +112,6 @@ def _settle_openings(fold: _Fold) -> States:
     its past. Where it does not, guessing is of no use, and each further pass walks one segment per key.
     """
     last_segments = dict(fold.rows.where(F.col("segment") > 0).groupBy(fold.key).agg(F.max("segment")).collect())
-    if not last_segments:
-        return {}
     (initial,) = fold.rows.sparkSession.range(1, numPartitions=1).select(fold.initial).toArrow()[0].to_pylist()
     walks: dict[tuple, Sequence] = {}
     for n_passes in count():

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import holds
-from replaylake.functions.times import DAY, MICROSECOND, day_of, microseconds, midnight_of
+from replaylake.functions.times import MICROSECOND, microseconds
 from replaylake.operators.folds import Step, fold_numbered, let
 from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import top_per_group
@@ -20,6 +20,9 @@ from replaylake.policy import RATE_LIMIT, RATE_PERIOD
 from replaylake.session import materialize_as_table
 
 _INSTANT = ("user_id", "viewed_at")
+_BLOCK = ("user_id", "block")
+_CELLS_PER_BLOCK = 64
+_OUTER_CELLS = -(1 << 63) | 1
 
 
 def apply_rate_limit(
@@ -39,14 +42,17 @@ def apply_rate_limit(
     """
     timed = F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull()
     subject = timed if eligible is None else timed & eligible
-    events = attempts.where(subject).select(*_INSTANT, "view_id")
-    stored = (events.limit(0) if stored is None else stored.where(timed)).select(*_INSTANT)
-    contested = materialize_as_table(_contested_instants(stack([events, stored]), period))
+    events = _in_cells(attempts.where(subject).select(*_INSTANT, "view_id"), period)
+    stored = _in_cells((events.limit(0) if stored is None else stored.where(timed)).select(*_INSTANT), period)
+    cells = materialize_as_table(_contested_cells(stack([events, stored])))
+
+    def contested(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, cells, _BLOCK).where(F.col("cells").bitwiseAND(F.col("bit")) != 0)
 
     # No more than `limit` attempts of one instant can be accepted, and all later ones fare alike.
-    firsts = top_per_group(skew_join(events, contested, _INSTANT, "left_semi"), _INSTANT, ["view_id"], limit)
+    firsts = top_per_group(contested(events), _INSTANT, ["view_id"], limit)
     instants = (
-        stack([firsts, skew_join(stored, contested, _INSTANT, "left_semi")])
+        stack([firsts, contested(stored)])
         .groupBy(*_INSTANT)
         .agg(F.collect_list("view_id").alias("first_ids"), F.count_if(F.col("view_id").isNull()).alias("n_stored"))
         .withColumn("clock", microseconds("viewed_at"))
@@ -54,34 +60,34 @@ def apply_rate_limit(
     )
     nothing_recent = _state(F.array().cast("array<struct<clock: long, n: long>>"), F.lit(0).cast("long"))
     walked = fold_numbered(instants, "user_id", nothing_recent, _admit(limit, period), instants_per_task)
-    walked = materialize_as_table(walked.select(*_INSTANT, "first_ids", "state.n_before"))
 
     room = F.greatest(limit - F.col("n_before"), F.lit(0))
     n_ahead = sum(holds(F.get("first_ids", n) < F.col("view_id")).cast("int") for n in range(limit))
     return (
-        skew_join(attempts, walked, _INSTANT, "left")
+        skew_join(attempts, walked.select(*_INSTANT, "first_ids", "state.n_before"), _INSTANT, "left")
         .withColumn("n_recent", F.zeroifnull(F.when(subject, F.col("n_before") + F.least(n_ahead, room))))
         .withColumn("over_limit", F.col("n_recent") >= limit)
         .drop("first_ids", "n_before")
     )
 
 
-def _contested_instants(events: DataFrame, period: timedelta) -> DataFrame:
-    """The instants at which a user's event may have another within `period`.
+def _in_cells(events: DataFrame, period: timedelta) -> DataFrame:
+    """Time is cut into cells of one `period`. Add the `block` of 64 cells that an event is in, and its cell's `bit`."""
+    into_block = F.pmod(microseconds("viewed_at"), F.lit(_CELLS_PER_BLOCK * (period // MICROSECOND)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (into_block / (period // MICROSECOND)).cast("int"))
+    return events.withColumns({"block": microseconds("viewed_at") - into_block, "bit": bit})
 
-    Neighbours are sought among the distinct times of a user's day. To be safe, a time near midnight is kept, and
-    so is the whole day if one of its times occurs twice.
-    """
-    days = events.groupBy("user_id", day_of("viewed_at").alias("day")).agg(
-        F.sort_array(F.collect_set("viewed_at")).alias("times"), F.count("*").alias("n_events")
-    )
 
-    def is_contested(time: Column, index: Column) -> Column:
-        before = F.coalesce(F.get("times", index - 1), midnight_of("day"))
-        after = F.coalesce(F.get("times", index + 1), midnight_of("day") + DAY)
-        return (F.least(time - before, after - time) <= period) | (F.col("n_events") > F.size("times"))
+def _contested_cells(events: DataFrame) -> DataFrame:
+    """For each user and block, as bits, the `cells` in which an event may have another within one period.
 
-    return days.select("user_id", F.explode(F.filter("times", is_contested)).alias("viewed_at"))
+    Those are the cells beside an occupied one. To be safe, a block's two outer cells are among them, and all its
+    cells are if any holds two events.
+    """
+    blocks = events.groupBy(*_BLOCK).agg(F.bit_or("bit").alias("occupied"), F.count("*").alias("n_events"))
+    beside = F.shiftleft("occupied", 1).bitwiseOR(F.shiftrightunsigned("occupied", 1)).bitwiseOR(_OUTER_CELLS)
+    cells = F.when(F.col("n_events") > F.bit_count("occupied"), -1).otherwise(beside).bitwiseAND(F.col("occupied"))
+    return blocks.select(*_BLOCK, cells.alias("cells")).where(F.col("cells") != 0)
 
 
 def _state(recent: Column, n_before: Column) -> Column:

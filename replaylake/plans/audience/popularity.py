@@ -13,7 +13,7 @@ from replaylake.operators.ordering import top_per_group
 from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.operators.viewing_log import distinct_viewings
 from replaylake.policy import FIRST_DAY, NOW, POPULARITY_PERIOD, VIDEOS_PER_CATEGORY
-from replaylake.session import materialize
+from replaylake.session import materialize, materialize_as_table
 from replaylake.sources.snapshots import Source, open_site
 
 
@@ -65,7 +65,7 @@ def spam_inflated_videos(
     """
     attempts = distinct_viewings(open_site(spark, source)["viewings"], "user_id", "viewed_at", "content_id")
     return (
-        apply_rate_limit(materialize(attempts))
+        apply_rate_limit(materialize_as_table(attempts))
         .where((F.col("viewed_at") >= at(now - period)) & F.col("content_id").isNotNull())
         .groupBy("content_id")
         .agg(

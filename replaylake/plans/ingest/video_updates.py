@@ -34,7 +34,7 @@ def update_videos(
     stored = site["videos"].withColumnRenamed("video_id", "content_id")
     edited_ids = requested_ids(site, "edit_video", "content_id")
     is_addressed = F.col("content_id").isNotNull()
-    walked = materialize(_walk_edits(stored.join(edited_ids, "content_id"), requests.where(is_addressed), now))
+    walked = _walk_edits(stored.join(edited_ids, "content_id"), requests.where(is_addressed), now)
     decided = settle(stack([walked, requests.where(~is_addressed).select("request_id")]), "unknown_video")
 
     final = top_per_group(walked.where(F.col("video").isNotNull()), ["content_id"], latest_first(), 1)

@@ -12,7 +12,7 @@ from replaylake.operators.admission import accepted, refuse, refuse_unknown, req
 from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.policy import LAST_RUN, RATE_PERIOD
-from replaylake.session import fresh_folder, materialize
+from replaylake.session import fresh_folder, materialize, materialize_as_table
 from replaylake.sources.schema import VIEWINGS
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site, with_empty_tables
 
@@ -28,7 +28,7 @@ def ingest_viewings(
     """
     site = open_site(spark, source)
     attempts = refuse(site["viewings"].distinct(), {"bad_reference": bad_reference()})
-    attempts = materialize(refuse(refuse_unknown(attempts, VIEWINGS, site), {"future": future_viewing()}))
+    attempts = materialize_as_table(refuse(refuse_unknown(attempts, VIEWINGS, site), {"future": future_viewing()}))
     decided = settle(refuse(apply_rate_limit(attempts, eligible=undecided()), {"rate_limit": F.col("over_limit")}))
     if strict:
         require_all_accepted(decided)
