@@ -63,16 +63,24 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def _fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning `rule` and its `verdict` for each `url` that has one, by a join on the host's parent domains."""
-    rules = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
-        lower_ascii(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"
+    """The winning `rule` and its `verdict` for each `url` that has one.
+
+    A URL is looked up under each of its parent domains, with its path cut to each length that a rule there has. It
+    thus meets only the rules that fit it, however many its host has.
+    """
+    rules = (
+        rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
+        .groupBy(lower_ascii(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"))
+        .agg(F.when(F.bool_or(F.col("verdict") == ALLOW), ALLOW).otherwise(BLOCK).alias("verdict"))
     )
     (most_labels,) = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()
     domains = F.array(*(F.substring_index("host", ".", -n) for n in range(1, (most_labels or 1) + 1)))
     parts = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    fitting = skew_join(parts.withColumn("domain", F.explode(F.array_distinct(domains))), rules, "domain")
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    listed = skew_join(parts.withColumn("domain", F.explode(F.array_distinct(domains))), lengths, "domain")
 
+    prefixes = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.left("path", n))
+    fitting = skew_join(listed.withColumn("prefix", F.explode(prefixes)), rules, ["domain", "prefix"])
     rule = F.concat("domain", "prefix")
     precedence = F.struct((-F.length(rule)).alias("shortness"), "verdict", rule.alias("rule"))
-    winners = fitting.where(F.startswith("path", "prefix")).groupBy("url").agg(F.min(precedence).alias("winner"))
-    return winners.select("url", "winner.rule", "winner.verdict")
+    return fitting.groupBy("url").agg(F.min(precedence).alias("winner")).select("url", "winner.rule", "winner.verdict")

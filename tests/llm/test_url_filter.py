@@ -38,6 +38,17 @@ def test_the_longest_rule_wins(spark):
         assert found == [*parts, verdict or "allow"]
 
 
+def test_a_host_with_thousands_of_rules_and_pages(spark, as_on_a_cluster):
+    numbers, path = spark.range(30_000), F.format_string("/🎬%d", "id")
+    rules = numbers.where("id % 3 > 0").select(F.lit("block"), F.lit("busy.test"), path).toDF("verdict", "host", "path")
+    pages = numbers.select("id", F.concat(F.lit("https://a.busy.test"), path), F.lit("")).toDF("page_id", "url", "html")
+
+    def longest_rule(number: int) -> str | None:
+        return None if number == 0 else f"busy.test/🎬{number}" if number % 3 else longest_rule(number // 10)
+
+    assert column(filter_urls(pages, rules), "rule", by="page_id") == [*map(longest_rule, range(30_000))]
+
+
 def test_blocks_spread_over_aliases_as_in_a_search_by_hand(spark, as_on_a_cluster):
     chance, rules = random.Random(1), [("block", "bad.test", ""), ("allow", "good.test", "/")]
     hosts = chance.choices(["bad", "good", "any"], [1, 2, 12], k=300)
