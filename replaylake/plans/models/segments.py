@@ -49,14 +49,14 @@ def _cluster(profiles: DataFrame, n_axes: int, n_segments: int, seed: int) -> Da
 
 
 def _describe(members: DataFrame, axes: DataFrame) -> DataFrame:
-    sizes = members.groupBy("segment").agg(F.count("*").alias("n_viewers"))
-    centre = F.map_from_entries(F.collect_list(F.struct("category_id", F.col("total") / F.col("n_viewers"))))
+    """A viewer is counted under their first category, so that one pass gives both the sizes and the centres."""
+    totals = F.map_from_entries(F.collect_list(F.struct("category_id", "total")))
     return (
-        members.select("segment", "n_links", F.explode("counts").alias("axis", "n_videos"))
+        members.select("segment", "n_links", F.posexplode("counts").alias("place", "axis", "n_videos"))
         .groupBy("segment", "axis")
-        .agg(F.sum(F.col("n_videos") / F.col("n_links")).alias("total"))
+        .agg(F.sum(F.col("n_videos") / F.col("n_links")).alias("total"), F.count_if(F.col("place") == 0).alias("n"))
         .join(axes, "axis")
-        .join(sizes, "segment")
-        .groupBy("segment", "n_viewers")
-        .agg(centre.alias("centre"))
+        .groupBy("segment")
+        .agg(F.sum("n").alias("n_viewers"), totals.alias("centre"))
+        .withColumn("centre", F.transform_values("centre", lambda _, total: total / F.col("n_viewers")))
     )
