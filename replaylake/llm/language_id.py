@@ -72,7 +72,7 @@ def train_language_model(
     on examples inside the margin. Languages that `families` does not list make up one more family. More than
     `MAX_LANGUAGES` are refused, which bounds the size of the model.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
+    labelled = docs.where(F.col("lang").isNotNull() & _has_letter()).select(_valid_utf8("lang"), _valid_utf8("text"))
     labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
     strata = labelled.groupBy("lang", F.pmod("text_hash", F.lit(examples_per_class)).alias("stratum"))
     hashes = strata.agg(F.min("text_hash").alias("text_hash")).drop("stratum")
@@ -98,7 +98,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score grows with the narrowest margins by which the family and the language won. Equal votes go to the larger
     total margin, then to the first code. A text that is null or has no letter gets `und`, no family and the score 0,
     and so does every text if the model has no language. Repeated rows get the same answer and no rows give no rows.
-    Other columns pass through, unless they have one of these three names.
+    Bytes that are not UTF-8 are read as U+FFFD. Other columns pass through, unless they have one of these three names.
     """
     families, machines = model.families, docs.sparkSession.sparkContext.broadcast(dict(model.machines))
 
@@ -107,13 +107,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         parts = slices_by_size(column, row_bytes=1024)
         return pa.concat_arrays([_predict(column[part], families, machines.value) for part in parts])
 
-    return with_fields(docs, predict(F.when(_has_letter(), F.col("text"))))
+    return with_fields(docs, predict(F.when(_has_letter(), _valid_utf8("text"))))
 
 
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _valid_utf8(name: str) -> Column:
+    return F.make_valid_utf8(name).alias(name)
+
+
 def _alone(languages: Side) -> list[Side]:
     return [(language,) for language in languages]
 

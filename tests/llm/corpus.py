@@ -22,6 +22,9 @@ ODD_TEXTS = [
     " ".join(f"w{n % 977}" for n in range(300_000)),
 ]
 
+# Bytes that are corrupted on purpose: Latin-1, a character cut short, a lone surrogate, and no character at all.
+BROKEN_UTF8 = [b"caf\xe9 au lait", b"five \xe2\x82", b"a\xed\xa0\x80b", b"\xff\xfe", b"\x80" * 300]
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from replaylake.llm.language_id import MAX_LANGUAGES, identify_languages, train_language_model
 from replaylake.llm.queries import language_id, read_table
-from tests.llm.corpus import ODD_TEXTS, documents, frame, has_its_clutter, prose, with_clutter
+from tests.llm.corpus import BROKEN_UTF8, ODD_TEXTS, documents, frame, has_its_clutter, prose, with_clutter
 from tests.support.compare import column, tuples
 
 # Made-up languages under real codes. Those of one family differ in a single syllable.
@@ -50,6 +50,15 @@ def test_odd_texts_and_clashing_columns(spark, model):
     assert has_its_clutter(predicted, "fields", "lang")
 
 
+def test_bytes_that_are_not_utf8_stop_neither_training_nor_prediction(spark):
+    rows = [(lang.encode(), text.encode() + b" \xe9") for lang, text in samples(4, 10)]
+    rows += [(b"x\xff", text) for text in BROKEN_UTF8]
+    docs = frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang binary, text binary")
+    docs = docs.withColumns({name: F.col(name).cast("string") for name in ("lang", "text")})
+    predicted = column(identify_languages(docs, train_language_model(docs)), "lang_pred", by="doc_id")
+    assert predicted == [*(lang.decode(errors="replace") for lang, _ in rows[:-2]), "und", "und"]
+
+
 def test_the_whole_text_decides_and_its_neighbours_do_not(spark, model):
     chance = random.Random(3)
     mostly_spanish = f"{prose(chance, 3000, SYLLABLES['da'])} {prose(chance, 60_000, SYLLABLES['es'])}"

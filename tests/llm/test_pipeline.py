@@ -2,12 +2,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from replaylake.llm.queries import default_tokenizer, read_table
 from replaylake.session import materialize_as_table
-from tests.llm.corpus import ODD_TEXTS, edited, frame, has_its_clutter, prose, with_clutter
+from tests.llm.corpus import BROKEN_UTF8, ODD_TEXTS, edited, frame, has_its_clutter, prose, with_clutter
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLUTTER = ("key", "kept", "size", "copies", "spans", "removed_spans", "component_id")
@@ -51,6 +52,15 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert has_its_clutter(docs, *CLUTTER)
 
 
+def test_every_stage_takes_bytes_that_are_not_utf8(spark, tmp_path):
+    rows = [(n, text, "xx", "web", 0) for n, text in enumerate(BROKEN_UTF8)]
+    docs = frame(spark, rows, DOCUMENTS.replace("text string", "text binary"))
+    docs, folder = docs.withColumn("text", F.col("text").cast("string")), write_tables(spark, tmp_path, [], range(0))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize_as_table(stage(spark, docs, folder))
+    assert {row.doc_id for row in docs.where("n_tokens > 0").collect()} == set(range(len(rows)))
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], trusted=range(0)))
     assert result.isEmpty() and {"doc_id", "token_ids", "n_tokens"} <= set(result.columns)
