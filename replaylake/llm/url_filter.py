@@ -7,7 +7,7 @@ blocked along with what it leads to, over any number of hops. Only built-in func
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replaylake.llm.urls import address_of, alias_links, host_of, lower_ascii, path_of, resolve
+from replaylake.llm.urls import address_of, alias_urls, host_of, lower_ascii, path_of, resolve
 from replaylake.operators.components import connected_components
 from replaylake.operators.joins import skew_join, stack
 from replaylake.session import materialize, materialize_as_table
@@ -32,11 +32,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     Each row gives one row, also if it is repeated or has no id, and other columns are ignored.
     """
     url = F.col("url")
-    pages = materialize_as_table(pages.select("page_id", "url", alias_links(F.col("html")).alias("links")))
+    pages = materialize_as_table(pages.select("page_id", "url", alias_urls(url, F.col("html")).alias("links")))
     links = pages.select("url", F.explode("links").alias("target"))
     if redirects is not None:
-        links = stack([links, redirects.select("url", "target")])
-    links = materialize(links.distinct().withColumn("target", resolve(url, F.col("target"))))
+        links = stack([links, redirects.select("url", resolve(url, F.col("target")).alias("target"))])
+    links = materialize(links.distinct())
 
     known = stack([pages.select("url"), links.select(F.explode(F.array("url", "target")).alias("url"))]).distinct()
     known = materialize(known.withColumn("address", address_of(url)))

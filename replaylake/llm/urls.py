@@ -5,11 +5,19 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from replaylake.operators.folds import let
+
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 _HIDDEN_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
-_LINK_OR_META = r"(?i)<(?:link|meta)\s[^<>]*>"
-_REFRESH_TARGET = r"""(?is)^\s*[\d.]*\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)"""
+_AROUND_PATH = r"(?s)^([^:/?#]*://[^/?#]*+)([^?#]*)(.*)"
+_DOT_SEGMENT = r"^[^:/?#]*://[^/?#]*+[^?#]*?/\.\.?(?:[/?#]|\z)"
+
+# These never give back what they have read, so that no page can make them backtrack.
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_REST_OF_TAG = rf"\s(?:[^>=]++|=\s*+{_QUOTED}?+)*+>?"
+_ATTRIBUTE = rf"([^\s/=>]++)(?:\s*+=\s*+({_QUOTED}|[^\s>]*+))?+"
+_REFRESH_TARGET = r"""(?is)^\s*+[\d.]*+\s*+[;,]\s*+(?:url\s*+=\s*+)?['"]?([^'"]*)"""
 
 
 def host_of(url: Column) -> Column:
@@ -39,46 +47,79 @@ def address_of(url: Column) -> Column:
 
 
 def resolve(base: Column, link: Column) -> Column:
-    """The absolute URL that `link` means on the page `base`."""
+    """The absolute URL that `link` means on the page `base`, without `.` and `..` in its path."""
     scheme, origin = (F.regexp_extract(base, pattern, 0) for pattern in (r"^[^:/?#]*:", r"^[^:/?#]*://[^/?#]*"))
-    link_path, link_rest = (F.regexp_extract(link, r"(?s)^([^?#]*)(.*)", group) for group in (1, 2))
     folder = F.concat(F.lit("/"), F.regexp_extract(path_of(base), r"(?s)^/(.*/)?", 1))
-    path = F.when(link.startswith("/"), link_path).otherwise(F.concat(folder, link_path))
-    return (
+    absolute = (
         F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
         .when(link.startswith("//"), F.concat(scheme, link))
-        .when(link.startswith("#"), base)
+        .when(link.startswith("/"), F.concat(origin, link))
         .when(link.startswith("?"), F.concat(origin, path_of(base), link))
-        .otherwise(F.concat(origin, _without_dot_segments(path), link_rest))
+        .when(link.startswith("#") | (link == ""), base)
+        .otherwise(F.concat(origin, folder, link))
     )
+    return let(absolute, lambda url: F.when(url.rlike(_DOT_SEGMENT), _without_dot_segments(url)).otherwise(url))
 
 
 def alias_links(html: Column) -> Column:
-    """The targets of a page's canonical links and refresh redirects, outside comments and scripts."""
+    """The targets of a page's canonical links and refresh redirects as written, outside comments and scripts."""
 
     def target(tag: Column) -> Column:
         is_canonical = tag.ilike("<link%") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
         is_refresh = tag.ilike("<meta%") & (F.lower(_attribute(tag, "http-equiv")) == "refresh")
         refresh_target = F.regexp_extract(_attribute(tag, "content"), _REFRESH_TARGET, 1)
-        link = F.when(is_canonical, _attribute(tag, "href")).when(is_refresh, refresh_target)
-        return F.replace(F.trim(link), F.lit("&amp;"), F.lit("&"))
+        return _as_link(F.when(is_canonical, _attribute(tag, "href")).when(is_refresh, refresh_target))
+
+    return F.array_distinct(F.filter(F.transform(_tags(html, "link|meta"), target), lambda link: link != ""))
+
+
+def alias_urls(url: Column, html: Column) -> Column:
+    """`alias_links` as absolute URLs, or null if there are none. A page's first `<base href>` replaces its `url`."""
+    hrefs = F.array_compact(F.transform(_tags(html, "base"), lambda tag: _as_link(_attribute(tag, "href"))))
+    base = let(F.coalesce(F.get(hrefs, 0), F.lit("")), lambda href: resolve(url, href))
+
+    def resolved(links: Column) -> Column:
+        return let(base, lambda start: F.transform(links, lambda link: resolve(start, link)))
 
-    tags = F.regexp_extract_all(F.regexp_replace(html, _HIDDEN_MARKUP, ""), F.lit(_LINK_OR_META), 0)
-    return F.array_distinct(F.filter(F.transform(tags, target), lambda link: link != ""))
+    return let(alias_links(html), lambda links: F.when(F.size(links) > 0, resolved(links)))
 
 
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
+def _tags(html: Column, names: str) -> Column:
+    """The opening tags of the given names, but for one that the end of the page cuts off."""
+    tags = F.regexp_extract_all(F.regexp_replace(html, _HIDDEN_MARKUP, ""), F.lit(f"(?i)<(?:{names}){_REST_OF_TAG}"), 0)
+    return F.filter(tags, lambda tag: tag.endswith(">"))
+
+
 def _attribute(tag: Column, name: str) -> Column:
-    value = F.regexp_extract(tag, rf"""(?i)\s{name}\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""", 1)
+    """The value of a tag's first attribute of that name, or null. Text inside other values is not taken for it."""
+    place = F.array_position(F.regexp_extract_all(lower_ascii(tag), F.lit(_ATTRIBUTE), 1), name).cast("int")
+    value = F.get(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 2), place - 1)
     return F.regexp_replace(value, r"""(?s)^(["'])(.*)\1\z""", "$2")
 
 
-def _without_dot_segments(path: Column) -> Column:
-    def follow(kept: Column, segment: Column) -> Column:
-        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
-        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+def _as_link(value: Column) -> Column:
+    """Browsers drop the tabs and line breaks within a link and the spaces around it."""
+    return F.replace(F.trim(F.translate(value, "\t\n\r", "")), F.lit("&amp;"), F.lit("&"))
+
+
+def _without_dot_segments(url: Column) -> Column:
+    """Read from its end, a path needs no stack of segments: only the number that `..` has yet to cancel."""
+
+    def state(kept: Column, n_cancelled: Column) -> Column:
+        return F.struct(kept.alias("kept"), n_cancelled.alias("n_cancelled"))
+
+    def step_back(after: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == ".", after)
+            .when(segment == "..", state(after.kept, after.n_cancelled + 1))
+            .when(after.n_cancelled > 0, state(after.kept, after.n_cancelled - 1))
+            .otherwise(state(F.concat(F.lit("/"), segment, after.kept), after.n_cancelled))
+        )
 
-    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), follow), "/")
+    origin, path, rest = (F.regexp_extract(url, _AROUND_PATH, group) for group in (1, 2, 3))
+    segments = F.regexp_extract_all(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit("/([^/]*)"), 1)
+    return F.concat(origin, F.aggregate(F.reverse(segments), state(F.lit(""), F.lit(0)), step_back).kept, rest)

@@ -1,6 +1,7 @@
 """All hosts and pages here are made up."""
 
 import random
+import time
 from urllib.parse import urljoin
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from replaylake.llm.queries import URL_RULES, url_filters
 from replaylake.llm.url_filter import filter_urls
-from replaylake.llm.urls import alias_links, resolve
+from replaylake.llm.urls import alias_links, alias_urls, resolve
 from tests.llm.corpus import ODD_TEXTS, frame, with_clutter
 from tests.support.compare import column, tuples
 
@@ -104,6 +105,47 @@ def test_links_are_found_in_html_and_resolved_as_a_browser_does(spark):
     assert column(pages, "urls", by="n") == [[urljoin(base, link) for link in links] for links in found.values()]
 
 
+def test_dot_segments_are_resolved_as_the_standard_library_does(spark):
+    chance, base = random.Random(2), "https://a.test/one/two/page?x=1"
+    paths = ["/".join(chance.choices(["a", "b.", "...", ".", "..", ".."], k=chance.randint(1, 7))) for _ in range(300)]
+    links = ["", *(f"{chance.choice(['', '/'])}{path}{chance.choice(['', '/', '?q=/../', '#/./'])}" for path in paths)]
+    rows = frame(spark, list(enumerate(links)), "n int, link string")
+    resolved = rows.withColumn("url", resolve(F.lit(base), F.col("link")))
+    assert column(resolved, "url", by="n") == [urljoin(base, link) for link in links]
+
+
+def test_no_way_of_writing_a_link_hides_an_alias_or_forges_one(spark):
+    verdicts = {
+        canonical("https://bad.test/open/../closed/1"): "block",
+        canonical("//bad.test/closed/1/.."): "block",
+        canonical("\n https://bad.\ttest/closed/1\r\n"): "block",
+        f'<base target=_top><BASE href="//bad.test/closed/"><base href="/">{canonical("1")}': "block",
+        '<link title="a > b" rel=canonical href="https://bad.test/closed/1">': "block",
+        "<link title=it's rel='canonical'href='https://bad.test/closed/1' href=/second>": "block",
+        '<link title="x href=https://bad.test/closed/1 y" rel=canonical href="/own">': "allow",
+        '<link title=" rel=canonical " href="https://bad.test/closed/1">': "allow",
+        f'<!-- <base href="//bad.test/closed/"> -->{canonical("1")}': "allow",
+        "<link rel=canonical href=https://bad.test/closed/cut-of": "allow",
+    }
+    pages = frame(spark, [(n, f"https://site{n}.test/", html) for n, html in enumerate(verdicts)], PAGES)
+    judged = filter_urls(pages, frame(spark, [("block", "bad.test", "/closed/")], RULES))
+    assert dict(zip(verdicts, column(judged, "verdict", by="page_id"))) == verdicts
+
+
+def test_hostile_pages_do_not_stall_their_task(spark):
+    n = 50_000
+    found = {
+        canonical("/a" * n + "/.." * (n - 1) + "/b"): ["https://a.test/a/b"],
+        f'<meta http-equiv=refresh content="{" " * 4 * n}">': None,
+        "<link " + 'a="<link " ' * n: None,
+        f"<link {'a=b ' * n}rel=canonical href=last>": ["https://a.test/last"],
+    }
+    pages, start = frame(spark, list(enumerate(found)), "n int, html string"), time.monotonic()
+    urls = column(pages.withColumn("urls", alias_urls(F.lit("https://a.test/"), F.col("html"))), "urls", by="n")
+    assert urls == list(found.values())
+    assert time.monotonic() - start < 60
+
+
 def test_no_pages_and_no_rules(spark):
     no_rules = frame(spark, [], RULES)
     assert filter_urls(frame(spark, [], PAGES), no_rules).isEmpty()
