@@ -107,15 +107,19 @@ class _Encoder:
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
         self._pretokenizer, self._merges = Pretokenizer(definition), Merges(pairs, vocabulary)
         self._inner_ids, self._final_ids = _character_ids(vocabulary, ""), _character_ids(vocabulary, suffix)
+        special_starts = [token["content"].encode()[0] for token in definition["added_tokens"]]
+        self._starts_word = ~_MAY_START_SPACE & ~np.isin(np.arange(256), special_starts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and their number per text.
 
-        Texts are cut into segments before the last space of each gap, and equal segments are encoded once.
+        Texts are cut into segments before the last space of each gap, and equal segments are encoded once. A gap that
+        ends a text or may lead to a special token stays whole, since no word takes its last space.
         """
         data, offsets = _bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _IS_ASCII_SPACE[data[:-1]] & ~_MAY_START_SPACE[data[1:]]
+        is_cut[:-2] = _IS_ASCII_SPACE[data[:-1]] & self._starts_word[data[1:]]
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = _binary_array(data, np.diff(cuts)).view(pa.string()).dictionary_encode()

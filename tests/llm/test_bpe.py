@@ -33,7 +33,8 @@ def awkward_texts() -> list[str | None]:
     any_script = ["".join(chance.choice([chr(chance.choice(code_points)), " "]) for _ in range(80)) for _ in range(300)]
     long_words = ["".join(chance.choices("aeinrst", k=length)) for length in (*range(90, 104), 20_000)]
     latin = [f"{c} {c}{c}. a{c}, {c}a\n{c}! B{c}b" for c in map(chr, range(0x300))]
-    return [*ODD_TEXTS, *latin, *mixed, *any_script, *long_words, "twice", "twice"]
+    closing_gaps = ["paragraph\n\n", "next row", "\n\n", None, "end\n\n<|endoftext|>start", "a\n\n<b>"]
+    return [*ODD_TEXTS, *latin, *mixed, *any_script, *long_words, *closing_gaps, "twice", "twice"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
