@@ -1,10 +1,11 @@
 """All chat turns here are made up."""
 
 import random
+from collections import Counter
 
 from replaylake.llm.chat_format import ChatTemplate, format_conversations
 from replaylake.llm.queries import chat_formatting
-from tests.llm.corpus import ODD_TEXTS, frame, with_clutter
+from tests.llm.corpus import ODD_TEXTS, frame, run_sql, with_clutter
 from tests.support.compare import tuples
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -69,6 +70,17 @@ def test_another_template_and_no_rows(spark):
     assert format_conversations(frame(spark, [], SCHEMA)).isEmpty()
 
 
-def test_the_sample_conversations_need_no_python(spark, sample_site, python_steps):
+def test_the_sample_conversations_are_collapsed_as_by_hand_and_need_no_python(spark, sample_site, python_steps):
     rendered = chat_formatting(spark, sample_site)
     assert python_steps(rendered) == [] and not rendered.isEmpty()
+
+    in_order = "SELECT conv_id, list([role, text] ORDER BY turn) AS turns FROM conversations GROUP BY 1 ORDER BY 1 DESC"
+    rows = run_sql(sample_site, "conversations", in_order).to_pylist()
+    logged = [(tuple(map(tuple, row["turns"])), row["conv_id"]) for row in rows]
+    n_logged = Counter(chat for chat, _ in logged)
+    continued = {chat[:n] for chat in n_logged for n in range(len(chat))}
+    assert tuples(rendered, "conv_id", "text", "n_snapshots") == sorted(
+        (lowest_id, chat_ml(chat), sum(n_logged[chat[: n + 1]] for n in range(len(chat))))
+        for chat, lowest_id in dict(logged).items()
+        if chat not in continued
+    )
