@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replaylake.llm.arrays import expand_ranges, mix, runs
+from replaylake.llm.arrays import expand_ranges, mix, runs, starts_run
 from replaylake.llm.documents import in_repeatable_order, spare_name
 from replaylake.llm.texts import Texts, slices_by_size
 from replaylake.operators.joins import skew_join
@@ -19,6 +19,7 @@ from replaylake.operators.joins import skew_join
 _GEAR = mix(np.arange(256)).astype(np.uint16)
 _GEAR_WINDOW = 16
 _LONGEST_WHOLE_WORD = 48
+_LONGEST_GAP = 2 * _LONGEST_WHOLE_WORD
 _LAST_ID = np.iinfo(np.int64).max
 _CHUNKS = "doc long, text_hash long, start int, end int, digest_high long, digest_low long, is_repeat boolean"
 
@@ -28,10 +29,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from each `text` the passages that stand earlier in the corpus, in order of `doc_id` and position.
 
-    A chunk starts at each word whose gear hash exceeds that of the `radius` words on either side, so it has about
+    A chunk starts at each word whose gear hash is at least that of the `radius` words on either side, so it has about
     2 * `radius` + 1 words. Text without spaces is cut between characters instead. Consecutive chunks that have all
     been seen before are removed if they add up to `min_bytes`, which leaves stock phrases alone. The few words at a
-    passage's ends that share a chunk with other text stay.
+    passage's ends that share a chunk with other text stay. A few words said over and over are cut in every period, so
+    they count as a repeat of their own beginning, even in the first document that holds them.
 
     `report` adds `removed_spans`, as offsets into the old text's UTF-8 bytes with the end left out, and their total
     `n_removed_bytes`. Every row stays, and no rows give no rows. A null or empty text is unchanged, and texts of any
@@ -88,9 +90,13 @@ def _cut_points(texts: Texts, radius: int) -> np.ndarray:
     is_peak[:radius] = is_peak[len(is_peak) - radius :] = False
     for step in range(1, radius + 1):
         same_text = rows[step:] == rows[:-step]
-        is_peak[step:] &= same_text & (heights[step:] > heights[:-step])
-        is_peak[:-step] &= same_text & (heights[:-step] > heights[step:])
-    return np.sort(np.concatenate([texts.offsets[:-1], candidates[is_peak]]), kind="stable")
+        is_peak[step:] &= same_text & (heights[step:] >= heights[:-step])
+        is_peak[:-step] &= same_text & (heights[:-step] >= heights[step:])
+    # A long run that repeats a few characters may hold no candidate. It is set apart from the words around it.
+    reach = np.minimum(np.append(candidates[1:], len(texts.data)), texts.offsets[rows + 1])
+    is_edge = reach - candidates > _LONGEST_GAP
+    is_edge[1:] |= is_edge[:-1] & (rows[1:] == rows[:-1])
+    return np.sort(np.concatenate([texts.offsets[:-1], candidates[is_peak | is_edge]]), kind="stable")
 
 
 def _chunks(batch: pa.RecordBatch, radius: int) -> pa.Table:
@@ -98,15 +104,21 @@ def _chunks(batch: pa.RecordBatch, radius: int) -> pa.Table:
     starts = _cut_points(texts, radius)
     rows = texts.rows_of(starts)
     ends = np.minimum(np.append(starts[1:], len(texts.data)), texts.offsets[rows + 1] - 1)
+    high, low = (texts.hash_spans(starts, ends, seed).view(np.int64) for seed in (1, 2))
+    # Of equal chunks in a row, all but the first are repeats. The second is stretched to stand for them all.
+    firsts, lengths = runs(rows, high, low)
+    seconds, lasts = firsts[lengths > 1] + 1, (firsts + lengths - 1)[lengths > 1]
+    is_needed = starts_run(rows, high, low)
+    is_needed[seconds], ends[seconds] = True, ends[lasts]
     chunks = {
         "doc": batch["doc"].to_numpy()[rows],
         "text_hash": batch["text_hash"].to_numpy()[rows],
         "start": (starts - texts.offsets[rows]).astype(np.int32),
         "end": (ends - texts.offsets[rows]).astype(np.int32),
-        "digest_high": texts.hash_spans(starts, ends, seed=1).view(np.int64),
-        "digest_low": texts.hash_spans(starts, ends, seed=2).view(np.int64),
+        "digest_high": high,
+        "digest_low": low,
     }
-    return pa.table(chunks).filter(ends > starts)
+    return pa.table(chunks).filter(is_needed & (ends > starts))
 
 
 def _mark_repeats(chunks: pa.Table) -> pa.Table:

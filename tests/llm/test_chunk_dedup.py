@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from replaylake.llm.arrays import mix
 from replaylake.llm.chunk_dedup import gear_hashes, remove_repeated_passages
@@ -21,7 +22,7 @@ def one_chunk_at_a_time(texts: list[str], radius: int = 3, min_bytes: int = 120)
         hashes = rolled(data)
         starts = [at for at in range(len(data)) if data[at] != 32 and (at == 0 or data[at - 1] == 32)]
         windows = (starts[n - radius : n + radius + 1] for n in range(radius, len(starts) - radius))
-        peaks = [near[radius] for near in windows if sum(hashes[at] >= hashes[near[radius]] for at in near) == 1]
+        peaks = [near[radius] for near in windows if hashes[near[radius]] == max(hashes[at] for at in near)]
         kept = repeated = b""
         for start, end in zip([0, *peaks], [*peaks, len(data)]):
             if (chunk := data[start:end]) in seen:
@@ -63,6 +64,26 @@ def test_shifted_passages_of_over_fifty_words_are_caught_and_clean_text_is_left_
     assert sum(map(len, texts)) - sum(map(len, cleaned)) > 0.7 * sum(map(len, passages))
 
 
+@pytest.mark.parametrize("period", [1, 2, 3])
+def test_a_shared_passage_that_repeats_a_few_words_is_caught(spark, period):
+    # The texts are made up for the test.
+    chance = random.Random(period)
+    passages = [" ".join([prose(chance, period)] * (60 // period)) for _ in range(40)]
+    texts = [f"{prose(chance, 20)} {passage} {prose(chance, 20)}" for passage in passages * 2]
+    cleaned = column(remove_repeated_passages(documents(spark, texts)), "text", by="doc_id")
+    assert not any(passage in text for passage, text in zip(passages, cleaned[40:]))
+    assert cleaned == one_chunk_at_a_time(texts)
+
+
+def test_a_shared_word_that_repeats_a_few_characters_is_caught(spark):
+    # The texts are made up for the test.
+    passages = [unit * 1000 for unit in ("=", "x", "ha", "-=+", "哈", "日本語")]
+    texts = [f"before{n} {passage} after{n}" for n, passage in enumerate(passages * 2)]
+    for n, text in tuples(remove_repeated_passages(documents(spark, texts)), "doc_id", "text")[len(passages) :]:
+        assert text.startswith(f"before{n} ") and text.endswith(f" after{n}")
+        assert len(text) < 150 and "\ufffd" not in text
+
+
 def test_text_without_spaces_is_cut_between_characters(spark):
     chance = random.Random(4)
     passage, before, after = ("".join(map(chr, chance.choices(range(0x4E00, 0x5E00), k=n))) for n in (900, 71, 50))
