@@ -1,17 +1,18 @@
 """The arithmetic of interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998) on one shard of counts.
 
-An n-gram is one integer, with its first word in the highest bits. A shard holds all n-grams that share their
+N-grams are the columns of an array with one row of 64-bit codes per word. A shard holds all n-grams that share their
 last context word, and so everything that their probabilities depend on above the level of single words.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from replaylake.llm.arrays import locate, runs
+from replaylake.llm.arrays import locate, mix, runs
 
 N_DISCOUNTS = 3
+# Counts are tallied as 1, 2, 3, 4, and 5 or more.
+N_COUNT_CLASSES = N_DISCOUNTS + 2
 
 # What is taken off a count of 1, 2, and 3 or more, where too little text gives no usable estimate.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -28,55 +29,104 @@ def estimate_discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return np.array([0, *_FALLBACK_DISCOUNTS])
 
 
-def counts_by_order(ngrams: np.ndarray, counts: np.ndarray, order: int, word_bits: int) -> dict[int, tuple]:
-    """The n-grams and counts of each order. Below the highest, a count is the number of distinct words before."""
-    levels = {order: (ngrams, counts)}
-    for lower in range(order - 1, 0, -1):
-        levels[lower] = np.unique(last_words(levels[lower + 1][0], lower, word_bits), return_counts=True)
+def sum_by_ngram(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in the order of their words, and the total count of each."""
+    order = np.lexsort(ngrams[::-1])
+    starts, _ = runs(*ngrams[:, order])
+    return ngrams[:, order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def counts_by_order(ngrams: np.ndarray, counts: np.ndarray) -> dict[int, tuple]:
+    """N-grams and counts per order from 2 on. Below the highest, a count is the number of distinct words before."""
+    levels = {}
+    for order in range(len(ngrams), 1, -1):
+        ngrams, counts = levels[order] = sum_by_ngram(ngrams[-order:], counts)
+        counts = np.ones_like(counts)
     return levels
 
 
-def last_words(ngrams: np.ndarray, n: int, word_bits: int) -> np.ndarray:
-    return ngrams & ((1 << n * word_bits) - 1)
+class Smoothing:
+    """What all shards share, from a `tally` of the count classes with a row for each order from 1 on.
+
+    What is taken off single words is spread evenly over all trained words and an unknown one, or over `min_words`
+    if that is more.
+    """
+
+    def __init__(self, tally: np.ndarray, min_words: int):
+        self.discounts = {order: estimate_discounts(row[:-1]) for order, row in enumerate(tally, 1)}
+        freed = tally[0] @ self.taken(1, np.arange(1, N_COUNT_CLASSES + 1))
+        self._even_share = (freed or 1) / max(tally[0].sum() + 1, min_words)
+        self._n_bigrams = tally[1].sum() or 1
+
+    def taken(self, order: int, counts: np.ndarray) -> np.ndarray:
+        return self.discounts[order][np.minimum(counts, N_DISCOUNTS)]
+
+    def unigram_probabilities(self, n_before: np.ndarray) -> np.ndarray:
+        """The probability without context of words that were seen after `n_before` distinct words."""
+        return (n_before - self.taken(1, n_before) + self._even_share) / self._n_bigrams
 
 
-def unigram_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Discounted shares of the continuation counts, with what was taken off spread evenly over all words."""
-    if not counts.any():
-        return np.full(len(counts), 1 / len(counts))
-    count_of_counts = np.bincount(np.minimum(counts, N_DISCOUNTS + 2), minlength=N_DISCOUNTS + 3)[1:-1]
-    taken = estimate_discounts(count_of_counts)[np.minimum(counts, N_DISCOUNTS)]
-    return (counts - taken + taken.mean()) / counts.sum()
+class _Lookup:
+    """A value per n-gram, found by a 64-bit hash of its words, and a `default` for all other n-grams."""
+
+    def __init__(self, ngrams: np.ndarray, values: np.ndarray, default: float):
+        self._keys, firsts = np.unique(ngram_hashes(ngrams), return_index=True)
+        self._values, self._default = values[firsts], default
+
+    def __getitem__(self, ngrams: np.ndarray) -> np.ndarray:
+        at, seen = locate(self._keys, ngram_hashes(ngrams))
+        return np.where(seen, self._values[at], self._default)
+
+
+def ngram_hashes(ngrams: np.ndarray) -> np.ndarray:
+    hashes = ngrams[0].astype(np.uint64)
+    for words in ngrams[1:]:
+        hashes = mix(hashes) + words.astype(np.uint64)
+    return hashes
 
 
 @dataclass(frozen=True)
 class _Level:
-    ngrams: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    backoffs: np.ndarray
+    backoffs: _Lookup
+    relative_shares: _Lookup
 
 
 class ShardModel:
-    """The probabilities of the n-grams of one shard. `discounts` has an entry for each order from 2 on."""
-
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: Sequence[np.ndarray], word_bits: int):
-        self._word_bits, self._levels = word_bits, {}
-        by_order = counts_by_order(ngrams, counts, len(discounts) + 1, word_bits)
-        for order, its_discounts in enumerate(discounts if len(ngrams) else [], 2):
-            ngrams, counts = by_order.pop(order)
-            starts, lengths = runs(ngrams >> word_bits)
-            taken, totals = its_discounts[np.minimum(counts, N_DISCOUNTS)], np.add.reduceat(counts, starts)
+    """The model of one shard, which has at least one n-gram.
+
+    `n_before` is the number of distinct words seen before each n-gram's last word, in all shards together.
+    `own_n_before` is the same for `own_words`, which are the shard's last context words.
+    """
+
+    def __init__(
+        self,
+        ngrams: np.ndarray,
+        counts: np.ndarray,
+        n_before: np.ndarray,
+        own_words: np.ndarray,
+        own_n_before: np.ndarray,
+        smoothing: Smoothing,
+    ):
+        unknown = smoothing.unigram_probabilities(0)
+        self._unigrams = _Lookup(own_words[None], smoothing.unigram_probabilities(own_n_before), unknown)
+        last_unigrams = _Lookup(ngrams[-1:], smoothing.unigram_probabilities(n_before), unknown)
+        self._levels = {}
+        for order, (ngrams, counts) in reversed(counts_by_order(ngrams, counts).items()):
+            starts, lengths = runs(*ngrams[:-1])
+            taken, totals = smoothing.taken(order, counts), np.add.reduceat(counts, starts)
             shares, backoffs = (counts - taken) / np.repeat(totals, lengths), np.add.reduceat(taken, starts) / totals
-            self._levels[order] = _Level(ngrams, shares, ngrams[starts] >> word_bits, backoffs)
-
-    def probabilities(self, ngrams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last word. A context that was never seen passes on the lower order's."""
-        probabilities = unigrams[last_words(ngrams, 1, self._word_bits)]
+            self._levels[order] = _Level(
+                _Lookup(ngrams[:-1, starts], backoffs, 1), _Lookup(ngrams, shares / last_unigrams[ngrams[-1:]], 0)
+            )
+
+    def factors(self, ngrams: np.ndarray) -> np.ndarray:
+        """A factor per n-gram, such that those of a whole text multiply to the text's probability.
+
+        It is the n-gram's probability with the unigram of its last word exchanged for that of its last context word,
+        which this shard knows. In a text, each word and the boundary has either role once, so the exchanges cancel.
+        A context that was never seen passes on the lower order's probability.
+        """
+        ratios = np.ones(ngrams.shape[1])
         for order, level in self._levels.items():
-            wanted = last_words(ngrams, order, self._word_bits)
-            at, seen = locate(level.contexts, wanted >> self._word_bits)
-            probabilities = probabilities * np.where(seen, level.backoffs[at], 1)
-            at, seen = locate(level.ngrams, wanted)
-            probabilities += np.where(seen, level.shares[at], 0)
-        return probabilities
+            ratios = ratios * level.backoffs[ngrams[-order:-1]] + level.relative_shares[ngrams[-order:]]
+        return ratios * self._unigrams[ngrams[-2:-1]]

@@ -1,27 +1,28 @@
 """Training an n-gram model into a sharded table of counts, and scoring documents by a join with that table.
 
-The counts grow with the training text and are never collected or broadcast. What is broadcast are two vectors with
-one entry per word hash: each word's number, and its probability without context.
+The vocabulary and the counts grow with the training text and are never collected or broadcast. What is broadcast is
+one vector of fixed length, which gives frequent words short codes. It saves bytes and merges no words.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from replaylake.llm.arrays import bucket_of, expand_ranges, mix, sum_by_key
+from replaylake.llm.arrays import bucket_of, expand_ranges, mix, runs, sum_by_key
 from replaylake.llm.bucket_counts import count_buckets
 from replaylake.llm.documents import in_repeatable_order
 from replaylake.llm.kneser_ney import (
-    N_DISCOUNTS,
+    N_COUNT_CLASSES,
     ShardModel,
+    Smoothing,
     counts_by_order,
-    estimate_discounts,
-    last_words,
-    unigram_probabilities,
+    ngram_hashes,
+    sum_by_ngram,
 )
 from replaylake.llm.parcels import PARCELS, Delivery, Entries, all_entries, as_table, each_parcel, pack, unpack
 from replaylake.llm.texts import MEGABYTE, Texts, slices_by_size
@@ -29,6 +30,8 @@ from replaylake.session import materialize_as_table
 
 _BOUNDARY = 0
 _BATCH_BYTES = 6 * MEGABYTE
+_VOTES = "first_slot long, votes binary"
+_SLOTS_PER_ROW = 1 << 14
 # Neighbouring n-grams share a salt, which keeps them in one parcel.
 _NGRAMS_PER_SALT = 1 << 16
 # Surprise is added up in whole units, so that a total does not depend on how the work was split.
@@ -39,31 +42,31 @@ _UNITS_PER_NAT = 1 << 16
 class Layout:
     """How a corpus is turned into n-grams, and where each of them is looked up.
 
-    Words are numbered by falling frequency, which keeps their numbers short. An n-gram belongs to the shard of its
-    last context word. A shard that the corpus asks much of, as with the word "the", is served at several addresses:
-    those from `first_address[shard]` up to that of the next shard.
+    Words are known by 64-bit hashes, whose low `word_bits` bits name a slot. A word's code is its hash with those bits
+    replaced by the slot's number in order of falling frequency, and with the others flipped so that they vanish for
+    the slot's most frequent word. Different hashes thus keep different codes, and most codes in a text are short.
+
+    An n-gram belongs to the shard of its last context word. A shard that the corpus asks much of, as with the word
+    "the", is served at several addresses: those from `first_address[shard]` up to that of the next shard.
     """
 
     order: int
     word_bits: int
-    word_numbers: Broadcast
+    flips: Broadcast
     first_address: np.ndarray
 
     @classmethod
     def of_corpus(cls, docs: DataFrame, order: int, word_bits: int, words_per_task: int) -> "Layout":
-        if order < 2 or order * word_bits > 63:
-            raise ValueError("The order must be at least 2, and that many words must fit in 63 bits.")
-
-        def buckets_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for part in slices_by_size(batch["text"]):
-                yield _with_boundaries(Texts(batch["text"][part]), word_bits, 1)[0][1:]
-
-        counts = count_buckets(docs.select("text"), buckets_of, 1 << word_bits)
-        numbers = np.argsort(np.argsort(-counts, kind="stable")).astype(np.int32)
+        if order < 2:
+            raise ValueError("The order must be at least 2.")
+        texts, n_slots = docs.select("text"), 1 << word_bits
+        counts = count_buckets(texts, lambda batch: (words & (n_slots - 1) for words in _words_of(batch)), n_slots)
+        numbers = np.argsort(np.argsort(-counts, kind="stable"))
         n_shards = min(counts.sum() * 2 // words_per_task + 1, len(counts))
         n_addresses = np.bincount(numbers % n_shards, counts).astype(np.int64) // words_per_task + 1
         first_address = np.concatenate([[0], np.cumsum(n_addresses)])
-        return cls(order, word_bits, docs.sparkSession.sparkContext.broadcast(numbers), first_address)
+        flips = _frequent_words(texts, n_slots) ^ numbers
+        return cls(order, word_bits, docs.sparkSession.sparkContext.broadcast(flips), first_address)
 
     @property
     def n_addresses(self) -> int:
@@ -73,77 +76,90 @@ class Layout:
     def n_shards(self) -> int:
         return len(self.first_address) - 1
 
-    def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
-        return last_words(ngrams >> self.word_bits, 1, self.word_bits) % self.n_shards
+    def slot_of(self, words: np.ndarray) -> np.ndarray:
+        return words & ((1 << self.word_bits) - 1)
+
+    def shard_of(self, words: np.ndarray) -> np.ndarray:
+        return self.slot_of(words) % self.n_shards
 
     def ngrams(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams that end in each word and in each text's end, and their number per text."""
         found = []
         for part in slices_by_size(column):
-            buckets, n_words = _with_boundaries(Texts(column[part]), self.word_bits, self.order - 1)
+            hashes, n_words = _with_boundaries(Texts(column[part]), self.order - 1)
             n_ngrams, padded = n_words + (n_words > 0), n_words + self.order - 1
-            starts, words = expand_ranges(np.cumsum(padded) - padded, n_ngrams), self.word_numbers.value[buckets]
-            found.append((self.joined([words[starts + n] for n in range(self.order)]), n_ngrams))
-        return tuple(map(np.concatenate, zip(*found)))
-
-    def joined(self, words: Sequence[np.ndarray]) -> np.ndarray:
-        return sum(word.astype(np.int64) << n * self.word_bits for n, word in enumerate(reversed(words)))
+            starts = expand_ranges(np.cumsum(padded) - padded, n_ngrams)
+            words = hashes ^ self.flips.value[self.slot_of(hashes)]
+            found.append((np.stack([words[starts + n] for n in range(self.order)]), n_ngrams))
+        return tuple(map(np.hstack, zip(*found)))
 
     def as_columns(self, ngrams: np.ndarray) -> Entries:
-        """A column per word. Of the last context word, the part that names the shard is left to the address."""
-        shifts = range((self.order - 1) * self.word_bits, -1, -self.word_bits)
-        words = [last_words(ngrams >> shift, 1, self.word_bits).astype(np.int32) for shift in shifts]
-        words[-2] //= self.n_shards
-        return {f"word_{n}": column for n, column in enumerate(words)}
+        return {f"word_{n}": words for n, words in enumerate(ngrams)}
 
     def from_columns(self, entries: Entries) -> np.ndarray:
-        words = [entries[f"word_{n}"] for n in range(self.order)]
-        words[-2] = words[-2] * self.n_shards + np.searchsorted(self.first_address, entries["address"], "right") - 1
-        return self.joined(words)
+        return np.stack([entries[f"word_{n}"] for n in range(self.order)], dtype=np.int64)
+
+    def without_shard(self, words: np.ndarray) -> np.ndarray:
+        """Shorter codes, which leave the part that names the shard to the address."""
+        slots = self.slot_of(words)
+        return words - slots + slots // self.n_shards
+
+    def with_shard(self, words: np.ndarray, addresses: np.ndarray) -> np.ndarray:
+        slots = self.slot_of(words)
+        return words - slots + slots * self.n_shards + np.searchsorted(self.first_address, addresses, "right") - 1
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """`shards` has one row of packed `counts` per `shard`. `discounts` has an entry for each order from 2 on."""
+    """`shards` has one row per `shard`, with the packed `counts` of its n-grams and those of its `words`."""
 
     layout: Layout
     shards: DataFrame
-    discounts: Sequence[np.ndarray]
-    unigrams: Broadcast
+    smoothing: Smoothing
 
 
 def train_ngram_model(docs: DataFrame, layout: Layout) -> NgramModel:
     """Count every n-gram of every `text`, and estimate the discounts from all of them. Nothing is pruned.
 
     Counts are added up within a batch, then by the hash of the whole n-gram, and only then gathered by shard. A
-    frequent word thus loads no task with more than its distinct n-grams.
+    frequent word thus loads no task with more than its distinct n-grams. On the way, an n-gram passes the shard of
+    its last word, where the distinct words before that word are counted.
     """
     delivery = Delivery(layout.n_addresses)
 
+    def send(addresses: np.ndarray, ngrams: np.ndarray, **counts: np.ndarray) -> pa.RecordBatch:
+        return delivery.send("counts", {"address": addresses, **layout.as_columns(ngrams), **counts})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_size(batch["text"], _BATCH_BYTES):
-                ngrams, counts = np.unique(layout.ngrams(batch["text"][part])[0], return_counts=True)
-                addresses = bucket_of(mix(ngrams), layout.n_addresses)
-                yield delivery.send("counts", {"address": addresses, "ngram": ngrams, "n": counts})
+                ngrams, _ = layout.ngrams(batch["text"][part])
+                ngrams, counts = sum_by_ngram(ngrams, np.ones_like(ngrams[0]))
+                yield send(bucket_of(mix(ngram_hashes(ngrams)), layout.n_addresses), ngrams, n=counts)
 
-    def totals(parcels: pa.Table) -> dict[str, np.ndarray]:
+    def add_up(parcels: pa.Table) -> pa.Table:
         entries = all_entries(parcels, "counts")
-        return dict(zip(("ngram", "n"), sum_by_key(entries["ngram"], entries["n"])))
+        ngrams, counts = sum_by_ngram(layout.from_columns(entries)[::-1], entries["n"])
+        return as_table([send(layout.shard_of(ngrams[0]), ngrams[::-1], n=counts)])
 
-    def add_up(parcels: pa.Table) -> pa.Table:
-        counts = totals(parcels)
-        return as_table([delivery.send("counts", {"address": layout.shard_of(counts["ngram"]), **counts})])
+    def count_words_before(parcels: pa.Table) -> pa.Table:
+        entries = all_entries(parcels, "counts")
+        backwards, counts = sum_by_ngram(layout.from_columns(entries)[::-1], entries["n"])
+        words, n_before = np.unique(backwards[0, runs(*backwards[:2])[0]], return_counts=True)
+        per_ngram = np.repeat(n_before, runs(backwards[0])[1])
+        unigrams = delivery.send("words", {"address": layout.shard_of(words), "word": words, "n_before": n_before})
+        return as_table([unigrams, send(layout.shard_of(backwards[1]), backwards[::-1], n=counts, n_before=per_ngram)])
 
     def gather(parcels: pa.Table) -> pa.Table:
-        return pa.table({"shard": parcels["route"][:1], "counts": [pack(totals(parcels))]})
+        packed = {kind: [pack(all_entries(parcels, kind))] for kind in ("counts", "words")}
+        return pa.table({"shard": parcels["route"][:1], **packed})
 
-    counted = in_repeatable_order(docs.select("text")).mapInArrow(count, PARCELS)
-    summed = delivery.by_address(counted).applyInArrow(add_up, PARCELS)
-    shards = materialize_as_table(delivery.by_address(summed).applyInArrow(gather, "shard long, counts binary"))
-    word_counts, count_of_counts = _tally(shards, layout.order, layout.word_bits)
-    unigrams = docs.sparkSession.sparkContext.broadcast(unigram_probabilities(word_counts))
-    return NgramModel(layout, shards, [*map(estimate_discounts, count_of_counts)], unigrams)
+    parcels = in_repeatable_order(docs.select("text")).mapInArrow(count, PARCELS)
+    for step in (add_up, count_words_before):
+        parcels = delivery.by_address(parcels).applyInArrow(step, PARCELS)
+    gathered = delivery.by_address(parcels).applyInArrow(gather, "shard long, counts binary, words binary")
+    shards = materialize_as_table(gathered)
+    return NgramModel(layout, shards, Smoothing(_tally(shards, layout), min_words=1 << layout.word_bits))
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -151,7 +167,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     The documents' n-grams meet the counts shard by shard, and each shard returns one subtotal per document.
     """
-    layout, discounts, unigrams = model.layout, model.discounts, model.unigrams
+    layout, smoothing = model.layout, model.smoothing
     delivery = Delivery(layout.n_addresses)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,28 +175,40 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
         for batch in batches:
             for part in slices_by_size(batch["text"], _BATCH_BYTES):
                 ngrams, n_ngrams = layout.ngrams(batch["text"][part])
-                shards, keys = layout.shard_of(ngrams), np.repeat(batch["key"][part].to_numpy(), n_ngrams)
-                salts = mix(keys[::_NGRAMS_PER_SALT] + ngrams[::_NGRAMS_PER_SALT]).view(np.int64)
+                shards, keys = layout.shard_of(ngrams[-2]), np.repeat(batch["key"][part].to_numpy(), n_ngrams)
+                salts = mix(keys[::_NGRAMS_PER_SALT] + ngrams[-1, ::_NGRAMS_PER_SALT]).view(np.int64)
                 salts = np.repeat(salts, _NGRAMS_PER_SALT)[: len(keys)]
                 addresses = layout.first_address[shards] + salts % n_addresses[shards]
-                yield delivery.send("ngrams", {"address": addresses, "key": keys, **layout.as_columns(ngrams)})
+                ngrams[-2] = layout.without_shard(ngrams[-2])
+                # Short codes pack far better without long ones among them.
+                is_long = (ngrams != ngrams.astype(np.int32)).any(axis=0)
+                for kind, chosen, dtype in (("short", ~is_long, np.int32), ("long", is_long, np.int64)):
+                    words = layout.as_columns(ngrams[:, chosen].astype(dtype))
+                    yield delivery.send(kind, {"address": addresses[chosen], "key": keys[chosen], **words})
 
     def copy_to_addresses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, shard in enumerate(batch["shard"].to_pylist()):
+                packed = {kind: batch[kind][row : row + 1] for kind in ("counts", "words")}
                 for address in range(*layout.first_address[shard : shard + 2]):
-                    yield pa.record_batch({"address": [address], "counts": batch["counts"][row : row + 1]})
+                    yield pa.record_batch({"address": [address], **packed})
+
+    def factors_in(shard: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+        if not len(shard):
+            return lambda ngrams: smoothing.unigram_probabilities(np.zeros_like(ngrams[-2]))
+        counts, words = (unpack(shard[kind][0].as_py()) for kind in ("counts", "words"))
+        ngrams = layout.from_columns(counts)
+        return ShardModel(ngrams, counts["n"], counts["n_before"], words["word"], words["n_before"], smoothing).factors
 
     def look_up(parcels: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(parcels):
             return as_table([])
-        nothing = np.empty(0, np.int64)
-        counts = unpack(shard["counts"][0].as_py()) if len(shard) else {"ngram": nothing, "n": nothing}
-        its_model, subtotals = ShardModel(counts["ngram"], counts["n"], discounts, layout.word_bits), []
-        for asked in each_parcel(parcels, "ngrams"):
+        factors, subtotals = factors_in(shard), []
+        for asked in chain(each_parcel(parcels, "short"), each_parcel(parcels, "long")):
             ngrams = layout.from_columns(asked)
-            surprise = np.rint(-np.log(its_model.probabilities(ngrams, unigrams.value)) * _UNITS_PER_NAT)
-            subtotals.append(sum_by_key(asked["key"], surprise.astype(np.int64), np.ones_like(ngrams)))
+            ngrams[-2] = layout.with_shard(ngrams[-2], asked["address"])
+            surprise = np.rint(-np.log(factors(ngrams)) * _UNITS_PER_NAT).astype(np.int64)
+            subtotals.append(sum_by_key(asked["key"], surprise, np.ones_like(surprise)))
         keys, surprise, n = sum_by_key(*map(np.concatenate, zip(*subtotals)))
         addresses = bucket_of(mix(keys >> 8), layout.n_addresses)
         return as_table([delivery.send("subtotals", {"address": addresses, "key": keys, "surprise": surprise, "n": n})])
@@ -191,32 +219,61 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
         return pa.table({"key": keys, "log_perplexity": surprise / n / _UNITS_PER_NAT})
 
     asked = delivery.by_address(in_repeatable_order(docs.select("key", "text")).mapInArrow(ask, PARCELS))
-    shards = model.shards.mapInArrow(copy_to_addresses, "address long, counts binary").groupBy("address")
+    shards = model.shards.mapInArrow(copy_to_addresses, "address long, counts binary, words binary").groupBy("address")
     subtotals = asked.cogroup(shards).applyInArrow(look_up, PARCELS)
     return delivery.by_address(subtotals).applyInArrow(total, "key long, log_perplexity double")
 
 
-def _with_boundaries(texts: Texts, word_bits: int, n_boundaries: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash bucket of each word, with boundaries before, between and after the texts, and the words per text."""
+def _with_boundaries(texts: Texts, n_boundaries: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, with boundaries before, between and after the texts, and the words per text."""
     words = texts.words()
-    buckets = np.full(len(words.hashes) + (len(texts) + 1) * n_boundaries, _BOUNDARY)
-    positions = np.arange(len(words.hashes)) + (words.rows + 1) * n_boundaries
-    buckets[positions] = bucket_of(words.hashes, (1 << word_bits) - 1) + 1
-    return buckets, words.counts
+    hashes = np.full(len(words.hashes) + (len(texts) + 1) * n_boundaries, _BOUNDARY)
+    hashes[np.arange(len(words.hashes)) + (words.rows + 1) * n_boundaries] = words.hashes.view(np.int64)
+    return hashes, words.counts
+
+
+def _words_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for part in slices_by_size(batch["text"]):
+        yield _with_boundaries(Texts(batch["text"][part]), 1)[0][1:]
+
+
+def _frequent_words(texts: DataFrame, n_slots: int) -> np.ndarray:
+    """For each slot, the hash that leads a running vote among its words. A wrong winner only costs bytes."""
 
+    def winners(ballots: Iterable[Iterable[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        leaders, votes = np.zeros(n_slots, np.int64), np.zeros(n_slots, np.int64)
+        for words, counts in ballots:
+            slots = words & (n_slots - 1)
+            counts = counts + np.where(leaders[slots] == words, votes[slots], 0)
+            np.maximum.at(votes, slots, counts)
+            leads = counts == votes[slots]
+            leaders[slots[leads]] = words[leads]
+        for first in range(0, n_slots, _SLOTS_PER_ROW):
+            if len(slots := first + np.flatnonzero(votes[first : first + _SLOTS_PER_ROW])):
+                packed = pack({"word": leaders[slots], "n": votes[slots]})
+                yield pa.record_batch({"first_slot": [first], "votes": [packed]})
 
-def _tally(shards: DataFrame, order: int, word_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's number of distinct predecessors, and per order how many n-grams have each of the low counts."""
-    n_words, n_low_counts = 1 << word_bits, N_DISCOUNTS + 1
+    def in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return winners(np.unique(words, return_counts=True) for batch in batches for words in _words_of(batch))
+
+    def overall(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return winners(unpack(packed.as_py()).values() for batch in batches for packed in batch["votes"])
+
+    frequent = np.arange(n_slots)
+    for _, packed in texts.mapInArrow(in_texts, _VOTES).repartition("first_slot").mapInArrow(overall, _VOTES).collect():
+        words = unpack(packed)["word"]
+        frequent[words & (n_slots - 1)] = words
+    return frequent
+
+
+def _tally(shards: DataFrame, layout: Layout) -> np.ndarray:
+    """For each order from 1 on, how many n-grams are in each class of counts."""
 
     def buckets_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for packed in batch["counts"]:
-            shard = unpack(packed.as_py())
-            levels = counts_by_order(shard["ngram"], shard["n"], order, word_bits)
-            yield last_words(levels[2][0], 1, word_bits)
-            for level in range(2, order + 1):
-                counts = levels[level][1]
-                yield n_words + (level - 2) * n_low_counts + counts[counts <= n_low_counts] - 1
-
-    tally = count_buckets(shards, buckets_of, n_words + (order - 1) * n_low_counts)
-    return tally[:n_words], tally[n_words:].reshape(-1, n_low_counts)
+        for packed_counts, packed_words in zip(batch["counts"], batch["words"]):
+            shard, words = unpack(packed_counts.as_py()), unpack(packed_words.as_py())
+            levels = counts_by_order(layout.from_columns(shard), shard["n"]) | {1: (words["word"], words["n_before"])}
+            for level, (_, counts) in levels.items():
+                yield (level - 1) * N_COUNT_CLASSES + np.minimum(counts, N_COUNT_CLASSES) - 1
+
+    return count_buckets(shards, buckets_of, layout.order * N_COUNT_CLASSES).reshape(-1, N_COUNT_CLASSES)

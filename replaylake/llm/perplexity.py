@@ -18,12 +18,14 @@ _STEPS_PER_NAT = 256
 class PerplexitySettings:
     """The model, and where it draws the line.
 
-    Words keep their case and punctuation, and are hashed to `word_bits` bits. One trusted text in `held_out_every`
+    Words keep their case and punctuation, and are told apart by 64-bit hashes. One trusted text in `held_out_every`
     is not trained on. A language's limit is `tolerance` times the `quantile` of the perplexities of those texts, or
     of those of all languages if it has fewer than `min_held_out`. A task looks up about `words_per_task` words.
 
-    At order 2, one word's counts are bounded by the number of hashes. At higher orders they grow with the distinct
-    n-grams around that word, and must still fit in one task.
+    `word_bits` does not bound the vocabulary. Up to 2 ** `word_bits` words get short codes, and the smoothing assumes
+    at least that many words, so that an unseen word stays surprising where there is little trusted text.
+
+    One word's counts grow with the distinct n-grams around that word, and must fit in one task.
     """
 
     order: int = 2

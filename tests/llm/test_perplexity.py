@@ -18,8 +18,8 @@ WORD_BITS = 21
 class TextbookModel:
     """Interpolated modified Kneser-Ney, written as its definition."""
 
-    def __init__(self, texts: list[str], order: int):
-        self.order = order
+    def __init__(self, texts: list[str], order: int, n_words: int = 2**WORD_BITS):
+        self.order, self.n_words = order, n_words
         self.counts = {order: Counter(ngram for text in texts for ngram in self.ngrams(text))}
         for lower in range(order - 1, 0, -1):
             self.counts[lower] = Counter(ngram[1:] for ngram in self.counts[lower + 1])
@@ -37,7 +37,7 @@ class TextbookModel:
 
     def probability(self, ngram: tuple) -> float:
         if not ngram:
-            return 2**-WORD_BITS
+            return 1 / self.n_words
         lower, followers = self.probability(ngram[1:]), self.followers.get(ngram[:-1])
         if not followers:
             return lower
@@ -65,6 +65,21 @@ def test_perplexities_equal_the_definition_however_the_counts_are_sharded(spark,
     assert words_per_task > 10_000 or layout.first_address[1] > 1
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_words_keep_their_own_counts_when_they_outnumber_the_short_codes(spark, order):
+    chance, ranks = random.Random(3), range(1, 700)
+    weights = [rank**-1.3 for rank in ranks]
+    texts = [" ".join(f"w{rank}" for rank in chance.choices(ranks, weights, k=45)) for _ in range(200)]
+    texts.append("none of these was trained on")
+    docs = documents(spark, texts)
+    layout = Layout.of_corpus(docs, order, word_bits=4, words_per_task=3000)
+    scores = score_documents(docs.toDF("key", "text"), train_ngram_model(docs.where("doc_id < 160"), layout))
+
+    # The boundary and the unknown word count as words.
+    textbook = TextbookModel(texts[:160], order, n_words=len(set(words_of(" ".join(texts[:160])))) + 2)
+    assert [score for _, score in tuples(scores)] == pytest.approx([*map(textbook.log_perplexity, texts)], abs=1e-5)
+
+
 def two_languages() -> list[tuple]:
     """Ids below 400 are prose, in a plain language and a varied one. The next ones are corrupted on purpose."""
     chance = random.Random(2)
