@@ -6,28 +6,37 @@ the number of common viewers.
 
 A history of n videos holds n * n pairs, so the longest histories cause most of the work. As in prefix
 filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007), each video sets
-those viewers aside as far as they alone could not make a pair qualify. Candidates come from the other
-viewers, and the ones set aside are then looked up for the few candidates that are still in reach.
+those viewers aside as far as they alone could not make a pair qualify. Candidates come from a tally of the
+other viewers, and the ones set aside are then looked up for the few candidates that are still in reach.
 """
 
 import math
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import holds
-from replaylake.operators.joins import skew_join
-from replaylake.session import materialize, tasks_for
-
-# Longer histories are set aside whenever possible, and otherwise split into tiles of about this size.
-LONG_HISTORY = 512
+from replaylake.operators.joins import skew_join, stack
+from replaylake.operators.tallies import (
+    IDS_PER_LOOKUP,
+    LONG_HISTORY,
+    MOST_PER_TALLY,
+    load_of,
+    packed,
+    tally,
+    unpacked,
+    width_of,
+)
+from replaylake.session import materialize, materialize_as_table, tasks_for, tasks_for_rows
 
 _PAIR = ("content_id", "other_id")
 _TIERS_PER_DOUBLING = 4
 # How many videos beyond k give the first bound. Pairs outside them are searched too, unless they cannot beat it.
 _LEADERS = 100
+_CELLS_PER_MATRIX = 1 << 22
 
 
 def overlapping_pairs(
@@ -37,6 +46,7 @@ def overlapping_pairs(
     min_similarity: float = 0,
     ties_up_to: int | None = None,
     long_history: int = LONG_HISTORY,
+    most_per_tally: int = MOST_PER_TALLY,
 ) -> DataFrame:
     """Every pair of videos with at least `min_overlap`, as `content_id`, `other_id` and `overlap`.
 
@@ -47,29 +57,43 @@ def overlapping_pairs(
     than `min_overlap`.
     """
     needed = partial(_needed_overlap, min_overlap, min_similarity, ties_up_to)
-    rows = materialize(_set_aside(entries, min_overlap, needed(2 * F.col("potential")), long_history))
-    partners = _as_partners(rows, "length", F.col("potential").alias("other_potential"))
-
     own, other = F.col("potential"), F.col("other_potential")
-    comes_first = F.col("content_id") < F.col("other_id")
-    if ties_up_to is None:
-        comes_first = (own < other) | ((own == other) & comes_first)
-    candidates = (
-        _meet(rows.where(~F.col("aside")), partners, long_history)
-        .where(comes_first & (own >= needed(own + other)))
-        .groupBy(*_PAIR, (needed(own + other) - F.col("reach_aside")).alias("least_overlap"))
-        .agg(_overlap())
-        .where(F.col("overlap") >= F.col("least_overlap"))
+    rows = materialize_as_table(_with_tiers(entries))
+    tiers = materialize_as_table(_set_aside(rows, min_overlap, needed(2 * own), long_history))
+    order, least_other = (["potential", "content_id"], own) if ties_up_to is None else (["content_id"], 0)
+
+    videos = (
+        tiers.where(~F.col("aside"))
+        .groupBy("content_id", (needed(own + least_other) - F.col("reach_aside")).alias("least_overlap"))
+        .agg(F.sum("load").alias("load"))
     )
-    return (
-        skew_join(candidates, rows.where("aside"), "content_id", "left")
-        .join(partners, ["user_id", "other_id"], "left")
-        .groupBy(*candidates.columns)
-        .agg(_overlap("overlap_aside"), F.max("reach_aside").alias("reach_aside"))
-        .withColumn("overlap", F.col("overlap") + F.zeroifnull("overlap_aside"))
-        .where(F.col("overlap") >= F.col("least_overlap") + F.zeroifnull("reach_aside"))
-        .select(*_PAIR, "overlap")
+    widths = {"history": width_of(tiers, "content_id")}
+    if not rows.where(F.col("weight") != 1).isEmpty():
+        widths["weights"] = width_of(rows, "weight")
+    n_tasks = tasks_for_rows(entries.sparkSession, rows.count())
+    histories = _later_videos(skew_join(rows, tiers, ["content_id", "tier"]), order, widths, long_history, n_tasks)
+    tallied = tally(histories, videos, partial(_count_pairs, widths), ["other_id", "overlap"], most_per_tally)
+
+    potentials = tiers.select("content_id", "potential", "reach_aside").distinct()
+    candidates = (
+        tallied.groupBy(*_PAIR)
+        .agg(F.sum("overlap").alias("overlap"))
+        .transform(skew_join, potentials, "content_id")
+        .transform(skew_join, potentials.drop("reach_aside").toDF("other_id", "other_potential"), "other_id")
+        .withColumn("needed", needed(own + other))
+        .where((own >= F.col("needed")) & (F.col("overlap") + F.col("reach_aside") >= F.col("needed")))
     )
+    if (lowest_aside := tiers.where("aside").agg(F.min("tier")).first()[0]) is not None:
+        longer = rows.where(F.col("tier") >= lowest_aside)
+        aside = skew_join(longer, tiers.where("aside"), ["content_id", "tier"], "left_semi")
+        candidates = (
+            skew_join(candidates, aside, "content_id", "left")
+            .join(_as_partners(longer), ["user_id", "other_id"], "left")
+            .groupBy(*_PAIR, "overlap", "needed")
+            .agg(_overlap("overlap_aside"))
+            .withColumn("overlap", F.col("overlap") + F.zeroifnull("overlap_aside"))
+        )
+    return candidates.where(F.col("overlap") >= F.col("needed")).select(*_PAIR, "overlap")
 
 
 def top_pairs(entries: DataFrame, k: int, *, tolerance: float = 0) -> DataFrame:
@@ -109,27 +133,53 @@ def top_pairs(entries: DataFrame, k: int, *, tolerance: float = 0) -> DataFrame:
     return _best(known.unionByName(by_id(others)).distinct(), k)
 
 
-def frequent_triples(entries: DataFrame, pairs: DataFrame, min_overlap: int) -> DataFrame:
-    """The triples with `min_overlap` common viewers, given the `overlapping_pairs` at that level.
+def frequent_triples(
+    entries: DataFrame,
+    pairs: DataFrame,
+    min_overlap: int,
+    *,
+    long_history: int = LONG_HISTORY,
+    most_per_tally: int = MOST_PER_TALLY,
+) -> DataFrame:
+    """The triples with `min_overlap` common viewers, given the `overlapping_pairs` at that level with weights of 1.
 
-    Returns `content_id`, `other_id`, `third_id` and `overlap`. Only triples whose three pairs all qualify
-    are counted, starting from the smallest audience and narrowing it down by the other two.
+    Returns `content_id`, `other_id`, `third_id` and `overlap`. A triple is counted by its video with the smallest
+    audience, among that video's partners in `pairs`. A history that is long, and far longer than the list of those
+    partners, is not sent to the video: the partners are looked up in it.
     """
     links = pairs.select(*_PAIR)
-    triangles = (
-        links.repartition(tasks_for(entries), *_PAIR)
-        .transform(skew_join, links.toDF("other_id", "third_id"), "other_id")
-        .join(links.toDF("content_id", "third_id"), ["content_id", "third_id"], "left_semi")
-    )
-    viewers = entries.select("user_id", "content_id")
+    starts = links.groupBy("content_id").agg(F.sort_array(F.collect_list("other_id")).alias("partners"))
+    starts = materialize_as_table(starts.where(F.size("partners") > 1))
+    roles = [starts.select("content_id", F.size("partners").alias("n")), starts.select(_each_partner("content_id"))]
+    members = stack(roles).groupBy("content_id").agg(F.max("n").alias("n_partners"))
+    audiences = entries.groupBy("content_id").agg(F.count("*").alias("audience"))
+    members = materialize_as_table(members.join(audiences, "content_id"))
+    rows = skew_join(entries.select("user_id", "content_id"), members, "content_id")
+    lengths = rows.groupBy("user_id").agg(F.count("*").alias("length"))
+    is_sent = F.col("length") <= F.greatest(F.lit(long_history), IDS_PER_LOOKUP * F.col("n_partners"))
+    rows = skew_join(rows, lengths, "user_id").withColumn("aside", F.col("n_partners").isNull() | ~is_sent)
+    rows = materialize_as_table(rows)
+
+    width = width_of(members, "content_id")
+    n_tasks = tasks_for_rows(entries.sparkSession, rows.count())
+    histories = _later_videos(rows, ["audience", "content_id"], {"history": width}, None, n_tasks)
+    if not (aside := rows.where(F.col("aside") & F.col("n_partners").isNotNull())).isEmpty():
+        watched = rows.where(F.col("length") > long_history).select("user_id", F.col("content_id").alias("other_id"))
+        looked_up = (
+            skew_join(aside, starts, "content_id")
+            .select("user_id", "content_id", _each_partner("other_id"))
+            .join(watched, ["user_id", "other_id"], "left_semi")
+            .groupBy("user_id", "content_id")
+            .agg(packed(F.collect_list("other_id"), width).alias("history"))
+        )
+        histories = stack([histories, looked_up])
+    histories = histories.where(F.length("history") > width)
+    videos = rows.groupBy("content_id").agg(F.sum(load_of(F.col("length"))).alias("load")).join(starts, "content_id")
+    count = partial(_count_triples, width, min_overlap)
     return (
-        viewers.repartition(tasks_for(entries), "user_id", "content_id")
-        .transform(skew_join, links, "content_id")
-        .join(viewers.toDF("user_id", "other_id"), ["user_id", "other_id"], "left_semi")
-        .transform(skew_join, materialize(triangles), _PAIR)
-        .join(viewers.toDF("user_id", "third_id"), ["user_id", "third_id"], "left_semi")
+        tally(histories, videos, count, ["other_id", "third_id", "overlap"], most_per_tally)
         .groupBy(*_PAIR, "third_id")
-        .agg(F.count("*").alias("overlap"))
+        .agg(F.sum("overlap").alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
     )
 
@@ -147,8 +197,12 @@ def _overlap(name: str = "overlap") -> Column:
     return F.sum(F.col("weight") * F.col("other_weight")).alias(name)
 
 
-def _as_partners(rows: DataFrame, *extra: Column | str) -> DataFrame:
-    return rows.select("user_id", F.col("content_id").alias("other_id"), F.col("weight").alias("other_weight"), *extra)
+def _each_partner(name: str) -> Column:
+    return F.explode("partners").alias(name)
+
+
+def _as_partners(rows: DataFrame) -> DataFrame:
+    return rows.select("user_id", F.col("content_id").alias("other_id"), F.col("weight").alias("other_weight"))
 
 
 def _needed_overlap(min_overlap: int, min_similarity: float, ties_up_to: int | None, both_sizes: Column) -> Column:
@@ -160,32 +214,98 @@ def _needed_overlap(min_overlap: int, min_similarity: float, ties_up_to: int | N
     return F.greatest(min_overlap + loses_ties, F.call_function("div", dividend, F.lit(share.denominator)))
 
 
-def _set_aside(entries: DataFrame, min_overlap: int, needed: Column, long_history: int) -> DataFrame:
-    """The entries of the videos that can reach `min_overlap`, each with whether its video sets it `aside`.
+def _with_tiers(entries: DataFrame) -> DataFrame:
+    """Add the `length` of each entry's history, the `tier` of that length, and the history's `heaviest` weight."""
+    histories = entries.groupBy("user_id").agg(F.count("*").alias("length"), F.max("weight").alias("heaviest"))
+    return skew_join(entries, histories, "user_id").withColumn("tier", F.floor(F.log2("length") * _TIERS_PER_DOUBLING))
+
+
+def _set_aside(rows: DataFrame, min_overlap: int, needed: Column, long_history: int) -> DataFrame:
+    """The tiers of the videos that can reach `min_overlap`, each with its `load` and whether it is set `aside`.
 
     An entry's reach is the most it can add to any overlap. A video's `potential` is the reach of all its entries,
     and its `reach_aside` stays below what is `needed`. Histories are set aside by tiers of `length`, longest
     first, so that the choice takes a few rows per video and not its whole audience.
     """
-    histories = entries.groupBy("user_id").agg(F.count("*").alias("length"), F.max("weight").alias("heaviest"))
-    rows = skew_join(entries, histories, "user_id").withColumn("tier", F.floor(F.log2("length") * _TIERS_PER_DOUBLING))
     video = Window.partitionBy("content_id")
-    # Short histories are cheap, and setting aside only half of what is needed leaves few candidates to look up.
-    allowance = F.when(F.col("tier") >= math.log2(long_history) * _TIERS_PER_DOUBLING, needed).otherwise(needed / 2)
-    tiers = (
+    is_long = F.col("tier") >= math.log2(long_history) * _TIERS_PER_DOUBLING
+    short_load = F.sum(F.when(is_long, 0).otherwise(F.col("load"))).over(video)
+    # The more is set aside, the more candidates are looked up, and in the end every id of the short histories is.
+    dwarfs_the_rest = F.pow(2, F.col("tier") / _TIERS_PER_DOUBLING) > IDS_PER_LOOKUP * short_load
+    allowance = F.when(~is_long, 0).when(dwarfs_the_rest, needed).otherwise(needed / 2)
+    return (
         rows.groupBy("content_id", "tier")
-        .agg(F.sum(F.col("weight") * F.col("heaviest")).alias("reach"))
+        .agg(F.sum(F.col("weight") * F.col("heaviest")).alias("reach"), F.sum(load_of(F.col("length"))).alias("load"))
         .withColumn("potential", F.sum("reach").over(video))
         .withColumn("aside", F.sum("reach").over(video.orderBy(F.desc("tier"))) < allowance)
         .withColumn("reach_aside", F.sum(F.when(F.col("aside"), F.col("reach")).otherwise(0)).over(video))
         .where(F.col("potential") >= min_overlap)
     )
-    return skew_join(rows, tiers, ["content_id", "tier"]).drop("heaviest", "tier", "reach")
 
 
-def _meet(probes: DataFrame, partners: DataFrame, tile_size: int) -> DataFrame:
-    """Bring each probe together with the partners of its user, a tile of the history per join key."""
-    n_tiles = F.ceil(F.col("length") / tile_size)
-    copies = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    partners = partners.withColumn("tile", F.pmod(F.xxhash64("other_id"), n_tiles)).drop("length")
-    return copies.repartition(tasks_for(probes), "user_id", "tile").join(partners, ["user_id", "tile"])
+def _later_videos(
+    rows: DataFrame, order: list[str], widths: dict[str, int], tile_size: int | None, n_tasks: int
+) -> DataFrame:
+    """For each entry not set `aside`, the packed `history` of its user's videos that come later in `order`.
+
+    With `weights` in `widths`, those are packed too. With a `tile_size`, a longer history gives a row per tile.
+    """
+    n_tiles = F.ceil(F.col("length") / (tile_size or F.col("length")))
+    home = F.pmod(F.xxhash64("content_id"), n_tiles)
+    visited = F.when(F.col("aside"), F.array(home)).otherwise(F.sequence(F.lit(0), n_tiles - 1))
+    so_far = Window.partitionBy("user_id", "tile").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    own = ["content_id", "weight"] if "weights" in widths else ["content_id"]
+    sources = {"history": "content_id", "weights": "weight"}
+    member = F.struct("n_passed", *(F.col(sources[name]).alias(name) for name in widths))
+    later = (F.substr(name, F.col("n_passed") * width + 1).alias(name) for name, width in widths.items())
+    return (
+        rows.withColumn("tile", F.explode(visited))
+        .withColumn("at_home", F.col("tile") == home)
+        .select("user_id", "tile", "at_home", "aside", *dict.fromkeys([*order, *own]))
+        .repartition(n_tasks, "user_id", "tile")
+        .withColumn("n_passed", F.count_if("at_home").over(so_far).cast("int"))
+        .groupBy("user_id", "tile")
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("at_home"), member))).alias("members"),
+            F.collect_list(F.when(~F.col("aside"), F.struct(*own, "n_passed"))).alias("probes"),
+        )
+        .select("user_id", "probes", *(packed(F.col("members")[name], widths[name]).alias(name) for name in widths))
+        .select("user_id", F.inline("probes"), *widths)
+        .select("user_id", *own, *later)
+        .where(F.length("history") > 0)
+    )
+
+
+def _count_pairs(widths: dict[str, int], video: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The other videos that are still in reach, and their overlap so far."""
+    ids = unpacked(video["history"], widths["history"])
+    if "weights" in widths:
+        lengths = [len(history) // widths["history"] for history in video["history"]]
+        products = unpacked(video["weights"], widths["weights"]) * np.repeat(video["weight"], lengths)
+        ids, places = np.unique(ids, return_inverse=True)
+        overlaps = np.zeros(len(ids), np.int64)
+        np.add.at(overlaps, places, products)
+    else:
+        ids, overlaps = np.unique(ids, return_counts=True)
+    in_reach = (overlaps >= video["least_overlap"]) | (video["n_parts"] > 1)
+    return ids[in_reach], overlaps[in_reach]
+
+
+def _count_triples(width: int, min_overlap: int, video: dict) -> list[np.ndarray]:
+    """The pairs of a video's partners with enough of its viewers in common, counted on one bit per viewer."""
+    ids, partners, n_viewers = unpacked(video["history"], width), video["partners"], len(video["history"])
+    viewers = np.repeat(np.arange(n_viewers), [len(history) // width for history in video["history"]])
+    places = np.minimum(np.searchsorted(partners, ids), len(partners) - 1)
+    is_partner = partners[places] == ids
+    places, viewers = places[is_partner], viewers[is_partner]
+    audiences = np.zeros((len(partners), n_viewers // 64 + 1), np.uint64)
+    np.bitwise_or.at(audiences, (places, viewers // 64), np.uint64(1) << (viewers % 64).astype(np.uint64))
+
+    least, found = max(min_overlap, 1) if video["n_parts"] == 1 else 1, []
+    step = max(_CELLS_PER_MATRIX // audiences.size, 1)
+    for start in range(0, len(partners), step):
+        common = audiences[start : start + step, None] & audiences[start:]
+        overlaps = np.triu(np.bitwise_count(common).sum(axis=2, dtype=np.int64), 1)
+        second, third = np.nonzero(overlaps >= least)
+        found.append((partners[start + second], partners[start + third], overlaps[second, third]))
+    return [np.concatenate(column) for column in zip(*found)]

@@ -85,6 +85,17 @@ def test_frequent_triples(spark):
     assert expected and sorted((tuple(sorted(row[:3])), row[3]) for row in found) == expected
 
 
+def test_sets_tallied_in_parts_with_wide_ids_and_histories_that_are_looked_up(spark):
+    trios = [[(3 * trio + n - 60) << 33 for n in range(3)] for trio in range(40)]
+    histories = [dict.fromkeys(videos, 1) for videos in [*trios, *trios, *trios[:20], sum(trios, [])]]
+    entries, limits = as_entries(spark, histories), {"long_history": 8, "most_per_tally": 40}
+    pairs = overlapping_pairs(entries, 3, **limits).checkpoint()
+    triples = frequent_triples(entries, pairs, 3, **limits)
+    for size, found in ((2, pairs), (3, triples)):
+        expected = sorted((videos, n) for videos, n in every_overlap(histories, size).items() if n >= 3)
+        assert expected and sorted((tuple(sorted(row[:-1])), row[-1]) for row in tuples(found)) == expected
+
+
 def test_accounts_that_watched_everything_are_not_paired_out(spark):
     """Pairing their 100,000 videos would take thirty billion rows, so finishing at all is the check."""
     everything = spark.range(100_000).select(F.explode(F.lit([100, 101, 102])), "id", F.lit(1))

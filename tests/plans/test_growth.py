@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from replaylake.plans.coviewing import related
 from replaylake.plans.models.suggestions import learned_video_suggestions
 from tests.support import shuffles
 from tests.support.rows import category, histories, user, video, write_site
@@ -45,3 +46,7 @@ def test_suggestions_keep_all_bits_of_an_id(spark, make_site):
     found = learned_video_suggestions(spark, make_site(viewings=histories([1, *ids], [1]))).orderBy("place").collect()
     assert [(row.user_id, row.content_id) for row in found] == [(2, ids[0]), (2, ids[1])]
     assert [row.score for row in found] == pytest.approx([1 / 2**0.5, 0.7 / 2**0.5])
+
+
+def test_frequent_sets_shuffle_no_single_pairs(spark, site):
+    assert bytes_per_viewing(spark, site, lambda *given: related.frequent_video_sets(*given, min_users=32)) < 106
