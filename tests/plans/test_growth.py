@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from replaylake import session
+from replaylake.plans.audience.behaviour import viewing_sessions
 from replaylake.plans.coviewing import related
 from replaylake.plans.models.suggestions import learned_video_suggestions
 from tests.support import shuffles
@@ -50,3 +52,14 @@ def test_suggestions_keep_all_bits_of_an_id(spark, make_site):
 
 def test_frequent_sets_shuffle_no_single_pairs(spark, site):
     assert bytes_per_viewing(spark, site, lambda *given: related.frequent_video_sets(*given, min_users=32)) < 106
+
+
+@pytest.fixture
+def n_small_tasks(monkeypatch) -> int:
+    """Make tasks so small that the log needs more of them than the session has shuffle partitions or cores."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", N_VIEWINGS // 80, raising=False)
+    return 80
+
+
+def test_sessions_get_more_tasks_for_more_viewings(spark, site, n_small_tasks):
+    assert viewing_sessions(spark, site).rdd.getNumPartitions() >= n_small_tasks
