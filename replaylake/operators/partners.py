@@ -1,24 +1,29 @@
 """For every video, exactly which others share most of its viewers.
 
 No overlap is too small to be some video's best, so no threshold can prune the pairs. Instead they are never
-formed: each video receives its viewers' histories as arrays, tallies them and passes on only its best few.
+formed: each video receives its viewers' packed histories, tallies them and passes on only its best few.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import top_per_group
-from replaylake.operators.overlaps import LONG_HISTORY
-from replaylake.session import materialize, tasks_for
-
-# A video whose viewers' histories hold more ids than this is tallied in parts.
-MOST_PER_TALLY = 200_000
+from replaylake.operators.tallies import (
+    IDS_PER_LOOKUP,
+    LONG_HISTORY,
+    MOST_PER_TALLY,
+    load_of,
+    packed,
+    tally,
+    unpacked,
+    width_of,
+)
+from replaylake.session import materialize_as_table
 
 # Any further long histories of a video are tallied like short ones, so this bounds an array and not the result.
 _MOST_SET_ASIDE = 32
@@ -37,28 +42,28 @@ def top_partners(
 
     Returns `content_id`, `other_id`, `overlap` and `place`; ties go to the lower id.
 
-    A long history is not sent to each of its videos. They set that viewer aside and look it up for their best
-    candidates only, which include the partners that could owe their place to such viewers alone.
+    A long history is not sent to the videos whose other viewers it dwarfs. They set that viewer aside and look it up
+    for their best candidates only, which include the partners that could owe their place to such viewers alone.
     """
     entries = entries.select("user_id", "content_id")
     partners = skew_join(entries.toDF("user_id", "other_id"), partner_ids.toDF("other_id"), "other_id")
-    histories = materialize(partners.groupBy("user_id").agg(F.count("*").alias("length")))
+    partners = materialize_as_table(partners)
+    histories = materialize_as_table(partners.groupBy("user_id").agg(F.count("*").alias("length")))
+    width = width_of(partners, "other_id")
     tiles = (
         skew_join(partners, histories, "user_id")
         .groupBy("user_id", F.pmod(F.xxhash64("other_id"), F.ceil(F.col("length") / long_history)).alias("tile"))
-        .agg(F.collect_list("other_id").alias("other_ids"))
+        .agg(packed(F.collect_list("other_id"), width).alias("history"))
     )
     # A video is its own best partner, so one more is kept until the end.
-    best_of = partial(_best_partners, tiles=tiles, k=k + 1, most_per_tally=most_per_tally, n_tasks=tasks_for(entries))
-    viewers = skew_join(entries, histories, "user_id").withColumn("aside", F.lit(False))
+    best_of = partial(_best_partners, tiles=tiles, width=width, k=k + 1, most_per_tally=most_per_tally)
+    viewers = materialize_as_table(skew_join(entries, histories, "user_id")).withColumn("aside", F.lit(False))
     is_other, is_long = F.col("content_id") != F.col("other_id"), F.col("length") > long_history
-    if histories.where(is_long).isEmpty():
+    if histories.where(is_long).isEmpty() or (aside := _set_aside(viewers, long_history)).isEmpty():
         return _strongest(_added_up(best_of(viewers)).where(is_other), k)
 
-    longest_first = [F.desc("length"), "user_id"]
-    aside = materialize(top_per_group(viewers.where(is_long), ["content_id"], longest_first, _MOST_SET_ASIDE))
-    others = viewers.join(aside, ["user_id", "content_id"], "left_anti")
-    tallied = best_of(stack([others, aside.withColumn("aside", F.lit(True))]))
+    others = viewers.where(is_long).join(aside, ["user_id", "content_id"], "left_anti")
+    tallied = best_of(stack([viewers.where(~is_long), others, aside.withColumn("aside", F.lit(True))]))
     owed_to_aside = _shared_by_viewer_set(aside, lambda some: _strongest(_added_up(best_of(some)), k + 1))
 
     found = skew_join(partners, histories.where(is_long), "user_id", "left_semi").withColumn("found", F.lit(True))
@@ -72,6 +77,15 @@ def top_partners(
     return _strongest(overlaps.where(is_other), k)
 
 
+def _set_aside(viewers: DataFrame, long_history: int) -> DataFrame:
+    """The viewers whose history costs more to send than to search for every id in the video's short histories."""
+    is_long = F.col("length") > long_history
+    short = viewers.where(~is_long).groupBy("content_id").agg(F.sum("length").alias("n_ids"))
+    costly = skew_join(viewers.where(is_long), short, "content_id", "left")
+    costly = costly.where(F.col("length") > IDS_PER_LOOKUP * F.zeroifnull("n_ids")).drop("n_ids")
+    return materialize_as_table(top_per_group(costly, ["content_id"], [F.desc("length"), "user_id"], _MOST_SET_ASIDE))
+
+
 def _shared_by_viewer_set(aside: DataFrame, find_best: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each video's best partners among the viewers it set aside, as candidates with an `overlap` of 0 so far.
 
@@ -91,34 +105,22 @@ def _strongest(overlaps: DataFrame, k: int) -> DataFrame:
     return top_per_group(overlaps, ["content_id"], [F.desc("overlap"), "other_id"], k)
 
 
-def _best_partners(viewers: DataFrame, tiles: DataFrame, k: int, most_per_tally: int, n_tasks: int) -> DataFrame:
+def _best_partners(viewers: DataFrame, tiles: DataFrame, width: int, k: int, most_per_tally: int) -> DataFrame:
     """The partners that can be among a video's best `k`, with their `overlap` in the viewers not set `aside`.
 
     A video that is tallied in parts has a row per part and partner.
     """
-    n_parts = F.ceil(F.sum(F.when(~F.col("aside"), F.col("length"))) / most_per_tally)
-    videos = viewers.groupBy("content_id").agg(F.count_if("aside").alias("n_aside"), n_parts.alias("n_parts"))
-    probes = skew_join(viewers.where(~F.col("aside")), videos, "content_id")
-    return (
-        skew_join(probes, tiles, "user_id")
-        .withColumn("part", F.pmod(F.xxhash64("user_id", "tile"), "n_parts"))
-        .repartition(n_tasks, "content_id", "part")
-        .groupBy("content_id", "part", "n_parts", "n_aside")
-        .agg(F.flatten(F.collect_list("other_ids")).alias("other_ids"))
-        .mapInArrow(partial(_tally, k), "content_id long, other_id long, overlap long")
-    )
-
-
-def _tally(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept = []
-        for video, other_ids in zip(batch.drop_columns("other_ids").to_pylist(), batch["other_ids"]):
-            ids, counts = np.unique(other_ids.values.to_numpy(), return_counts=True)
-            if video["n_parts"] == 1 and len(ids) > k:
-                # The ids are sorted, so taking off the position breaks ties in favour of the lower one.
-                strength = counts * len(ids) - np.arange(len(ids))
-                in_reach = strength + video["n_aside"] * len(ids) >= np.partition(strength, -k)[-k]
-                ids, counts = ids[in_reach], counts[in_reach]
-            kept.append((np.full(len(ids), video["content_id"]), ids, counts))
-        if kept:
-            yield pa.record_batch([np.concatenate(column) for column in zip(*kept)], names=[*_PAIR, "overlap"])
+    load = F.sum(F.when(~F.col("aside"), load_of(F.col("length"))))
+    videos = viewers.groupBy("content_id").agg(F.count_if("aside").alias("n_aside"), load.alias("load")).dropna()
+    histories = skew_join(viewers.where(~F.col("aside")), tiles, "user_id").select("content_id", "user_id", "history")
+    return tally(histories, videos, partial(_count_partners, width, k), ["other_id", "overlap"], most_per_tally)
+
+
+def _count_partners(width: int, k: int, video: dict) -> tuple[np.ndarray, np.ndarray]:
+    ids, counts = np.unique(unpacked(video["history"], width), return_counts=True)
+    if video["n_parts"] > 1 or len(ids) <= k:
+        return ids, counts
+    # The ids are sorted, so taking off the position breaks ties in favour of the lower one.
+    strength = counts * len(ids) - np.arange(len(ids))
+    in_reach = strength + video["n_aside"] * len(ids) >= np.partition(strength, -k)[-k]
+    return ids[in_reach], counts[in_reach]

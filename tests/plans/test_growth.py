@@ -63,3 +63,7 @@ def n_small_tasks(monkeypatch) -> int:
 
 def test_sessions_get_more_tasks_for_more_viewings(spark, site, n_small_tasks):
     assert viewing_sessions(spark, site).rdd.getNumPartitions() >= n_small_tasks
+
+
+def test_also_watched_sends_packed_histories(spark, site):
+    assert bytes_per_viewing(spark, site, related.also_watched) < 80
