@@ -10,8 +10,8 @@ from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import number_rows, top_per_group
 from replaylake.operators.viewing_log import viewers_of
 from replaylake.policy import NEW_EPISODE_PERIOD, NOW, POPULARITY_PERIOD, VIDEOS_PER_CATEGORY
-from replaylake.session import materialize
-from replaylake.sources.snapshots import Source, open_site
+from replaylake.session import materialize, materialize_as_table, tasks_for_rows, tasks_sized_for
+from replaylake.sources.snapshots import Snapshot, Source, open_site
 
 
 def user_home_feed(spark: SparkSession, source: Source, *, now: datetime = NOW, k: int = 10) -> DataFrame:
@@ -20,6 +20,11 @@ def user_home_feed(spark: SparkSession, source: Source, *, now: datetime = NOW,
     Within each `reason`, videos go by `popularity`, their number of recent viewings.
     """
     site = open_site(spark, source)
+    with tasks_sized_for(site["viewings"]):
+        return materialize_as_table(_feed(site, now, k))
+
+
+def _feed(site: Snapshot, now: datetime, k: int) -> DataFrame:
     popularity = materialize(
         site.viewings_from(now - POPULARITY_PERIOD)
         .groupBy("video_id")
@@ -35,11 +40,16 @@ def user_home_feed(spark: SparkSession, source: Source, *, now: datetime = NOW,
 
     from_shows = _leading_episodes(site["subscriptions"].distinct(), episodes, seen, k)
     from_categories = skew_join(site["user_categories"].distinct(), hits, "category_id")
+    offers = stack([from_shows, from_categories]).withColumn("is_new", F.col("show_id").isNotNull())
+    n_rows = k * site["subscriptions"].count() + VIDEOS_PER_CATEGORY * site["user_categories"].count() + seen.count()
+    # The joins multiply their rows, so these are dealt out before anything is held in memory. The recent videos and
+    # the hits bound one user's share.
     candidates = (
-        stack([from_shows, from_categories])
+        stack([offers.select("user_id", "video_id", "is_new", "popularity"), seen.withColumn("seen", F.lit(True))])
+        .repartition(tasks_for_rows(site.spark, n_rows), "user_id")
         .groupBy("user_id", "video_id")
-        .agg(F.bool_or(F.col("show_id").isNotNull()).alias("is_new"), F.max("popularity").alias("popularity"))
-        .join(seen, ["user_id", "video_id"], "left_anti")
+        .agg(*(F.max(name).alias(name) for name in ("is_new", "popularity", "seen")))
+        .where(F.col("seen").isNull())
     )
     feed = top_per_group(candidates, ["user_id"], [F.desc("is_new"), *_by_popularity()], k)
     reason = F.when(F.col("is_new"), "new_episode").otherwise("popular").alias("reason")

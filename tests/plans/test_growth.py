@@ -8,6 +8,7 @@ from replaylake import session
 from replaylake.plans.audience.behaviour import viewing_sessions
 from replaylake.plans.coviewing import related
 from replaylake.plans.models.suggestions import learned_video_suggestions
+from replaylake.plans.personal.home_feed import user_home_feed
 from tests.support import shuffles
 from tests.support.rows import category, histories, user, video, write_site
 
@@ -67,3 +68,9 @@ def test_sessions_get_more_tasks_for_more_viewings(spark, site, n_small_tasks):
 
 def test_also_watched_sends_packed_histories(spark, site):
     assert bytes_per_viewing(spark, site, related.also_watched) < 80
+
+
+def test_home_feed_gets_more_tasks_for_more_viewings(spark, site, n_small_tasks):
+    before = session.shuffle_partitions(spark)
+    assert shuffles.most_partitions(spark, lambda: user_home_feed(spark, site).toArrow()) >= n_small_tasks
+    assert session.shuffle_partitions(spark) == before
