@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import default_value, first_match, refusal_code
-from replaylake.operators.joins import mark_known, skew_join, stack
+from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import Order, number_rows
+from replaylake.session import materialize_as_table
 from replaylake.sources.schema import TABLES, Table
 from replaylake.sources.snapshots import Snapshot
 
@@ -42,18 +43,31 @@ def refuse(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("outcome", F.coalesce(*earlier, first_match(rules)))
 
 
-def refuse_unknown(rows: DataFrame, table: Table, site: Snapshot) -> DataFrame:
-    """Refuse the rows for `table` that name a video, or else a user, show or category, which `site` lacks."""
+def refuse_unknown(rows: DataFrame, table: Table, site: Snapshot, *, ids_first: bool = False) -> DataFrame:
+    """Refuse the rows for `table` that name a video, or else a user, show or category, which `site` lacks.
+
+    `ids_first` is for many rows that can be read again cheaply. Their distinct ids are looked up, and the rows are
+    joined only to the missing ones, which are usually so few that no row is shuffled.
+    """
+    given = rows
+
+    def mark_missing(rows: DataFrame, stored: DataFrame, nulls_match: bool) -> DataFrame:
+        ids = stored.columns
+        if ids_first:
+            missing = skew_join(given.select(ids).distinct(), stored, ids, "left_anti", nulls_match=nulls_match)
+            stored, nulls_match = materialize_as_table(missing), True
+        joined = skew_join(rows, stored.withColumn("listed", F.lit(True)), ids, "left", nulls_match=nulls_match)
+        return joined.withColumn("missing", F.col("listed").isNotNull() == ids_first).drop("listed")
+
     if table.links_video:
         # A sound link sets exactly one of its ids, so a single join looks it up on both sides.
         links = stack([site["videos"].select("video_id"), site["archived_videos"].select("archive_id")])
-        rows = skew_join(rows, links.withColumn("known", F.lit(True)), links.columns, "left", nulls_match=True)
-        rows = refuse(rows, {"unknown_video": F.col("known").isNull()}).drop("known")
+        rows = refuse(mark_missing(rows, links, True), {"unknown_video": F.col("missing")}).drop("missing")
     for field in table.fields:
         if field.parent in _UNKNOWN_PARENT:
             needed = F.lit(field.required) | F.col(field.name).isNotNull()
-            rows = mark_known(rows, field.name, site[field.parent].select(TABLES[field.parent].id_column), "known")
-            rows = refuse(rows, {_UNKNOWN_PARENT[field.parent]: needed & ~F.col("known")}).drop("known")
+            rows = mark_missing(rows, site[field.parent].select(TABLES[field.parent].id_column).toDF(field.name), False)
+            rows = refuse(rows, {_UNKNOWN_PARENT[field.parent]: needed & F.col("missing")}).drop("missing")
     return rows
 
 

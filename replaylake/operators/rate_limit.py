@@ -34,25 +34,30 @@ def apply_rate_limit(
     period: timedelta = RATE_PERIOD,
     instants_per_task: int = 1 << 17,
 ) -> DataFrame:
-    """Add `n_recent` and `over_limit` to `attempts`, which holds each `view_id` once and is read three times.
+    """Add `n_recent` and `over_limit` to `attempts`, which holds each `view_id` once and is read twice.
 
     A user's attempts are taken by `viewed_at`, then `view_id`. `n_recent` counts the user's `stored`
     viewings and accepted attempts in the `period` up to the attempt, both ends included, and `limit`
     or more refuses it. Attempts that lack a user or a time, or are not `eligible`, get 0 and never count.
+
+    The attempts are shuffled whole only once. The result reads stored tables, so it is cheap to use several times.
     """
     timed = F.col("user_id").isNotNull() & F.col("viewed_at").isNotNull()
     subject = timed if eligible is None else timed & eligible
-    events = _in_cells(attempts.where(subject).select(*_INSTANT, "view_id"), period)
+    events = _in_cells(attempts.where(subject).select(*_INSTANT), period)
     stored = _in_cells((events.limit(0) if stored is None else stored.where(timed)).select(*_INSTANT), period)
     cells = materialize_as_table(_contested_cells(stack([events, stored])))
+    is_contested = F.col("cells").bitwiseAND(F.col("bit")) != 0
 
-    def contested(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, cells, _BLOCK).where(F.col("cells").bitwiseAND(F.col("bit")) != 0)
+    # The bit is worked out again after the join, so that it is not shuffled.
+    marked = _in_cells(skew_join(_in_cells(attempts, period), cells, _BLOCK, "left"), period)
+    marked = materialize_as_table(marked.select(*attempts.columns, holds(subject & is_contested).alias("contested")))
+    contested, others = marked.where("contested"), marked.where(~F.col("contested"))
 
     # No more than `limit` attempts of one instant can be accepted, and all later ones fare alike.
-    firsts = top_per_group(contested(events), _INSTANT, ["view_id"], limit)
+    firsts = top_per_group(contested.select(*_INSTANT, "view_id"), _INSTANT, ["view_id"], limit)
     instants = (
-        stack([firsts, contested(stored)])
+        stack([firsts, skew_join(stored, cells, _BLOCK).where(is_contested)])
         .groupBy(*_INSTANT)
         .agg(F.collect_list("view_id").alias("first_ids"), F.count_if(F.col("view_id").isNull()).alias("n_stored"))
         .withColumn("clock", microseconds("viewed_at"))
@@ -63,11 +68,12 @@ def apply_rate_limit(
 
     room = F.greatest(limit - F.col("n_before"), F.lit(0))
     n_ahead = sum(holds(F.get("first_ids", n) < F.col("view_id")).cast("int") for n in range(limit))
+    judged = skew_join(contested, walked.select(*_INSTANT, "first_ids", "state.n_before"), _INSTANT)
+    judged = judged.select(*attempts.columns, (F.col("n_before") + F.least(n_ahead, room)).alias("n_recent"))
     return (
-        skew_join(attempts, walked.select(*_INSTANT, "first_ids", "state.n_before"), _INSTANT, "left")
-        .withColumn("n_recent", F.zeroifnull(F.when(subject, F.col("n_before") + F.least(n_ahead, room))))
+        stack([materialize_as_table(judged), others.drop("contested")])
+        .withColumn("n_recent", F.zeroifnull("n_recent"))
         .withColumn("over_limit", F.col("n_recent") >= limit)
-        .drop("first_ids", "n_before")
     )
 
 

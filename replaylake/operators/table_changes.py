@@ -19,7 +19,7 @@ from replaylake.operators.catalogue import catalogue_rows
 from replaylake.operators.joins import mark_known, of_users, skew_join, stack
 from replaylake.operators.quota import apply_quota, favourites_held
 from replaylake.operators.rate_limit import apply_rate_limit
-from replaylake.session import materialize
+from replaylake.session import materialize, materialize_as_table
 from replaylake.sources.schema import ARCHIVED_VIDEOS, FAVOURITES, VIDEOS, VIEWINGS, Table
 from replaylake.sources.snapshots import Snapshot
 
@@ -32,17 +32,25 @@ def decide_inserts(
     Omitted columns take their default, and an omitted id the next free ones. Rules apply in this order: dates,
     values, parents, the primary key, unique values, and last the rate limit or the quota. Rows that compete
     go in ascending order of their columns, so the lowest id wins. The ids in `any_dates` skip the date rules.
+
+    Viewings come in the greatest numbers, so they are read several times to save shuffles and must not vary.
     """
     if len(table.key) == 1 and table.id_column not in rows.columns:
         rows = assign_ids(rows, table.id_column, _stored_keys(table, site), rows.columns)
-    rows = _screen(apply_defaults(rows, table, now).to(table.schema), table, site, now, any_dates)
-    if table.key:
+    given = apply_defaults(rows, table, now).to(table.schema)
+    rows = _screen(given, table, site, now, any_dates, ids_first=table is VIEWINGS)
+    if table is VIEWINGS:
+        stored = _stored_keys(table, site)
+        claims = stack([given.select(*table.key), stored]).groupBy(*table.key).count()
+        repeated = materialize_as_table(claims.where(F.col("count") > 1).drop("count"))
+        single, rivals = (skew_join(rows, repeated, table.key, how) for how in ("left_anti", "left_semi"))
+        rows = stack([single, materialize_as_table(_refuse_repeated_keys(rivals, table, stored, "id_taken"))])
+    elif table.key:
         rows = _refuse_repeated_keys(rows, table, _stored_keys(table, site), "id_taken")
     for rule, columns in table.unique.items():
         rows = refuse_taken(materialize(rows), columns, site[table.name], table.key, f"{rule}_taken")
     if table is VIEWINGS:
-        rows = materialize(rows)
-        users = rows.select("user_id").distinct()
+        users = given.select("user_id").distinct()
         rows = apply_rate_limit(rows, eligible=undecided(), stored=of_users(site[table.name], users))
         rows = refuse(rows, {"rate_limit": F.col("over_limit")})
     if table is FAVOURITES:
@@ -99,13 +107,19 @@ def decide_relinks(changes: DataFrame, table: Table, site: Snapshot, now: dateti
 
 
 def _screen(
-    rows: DataFrame, table: Table, site: Snapshot, now: datetime, any_dates: DataFrame | None = None
+    rows: DataFrame,
+    table: Table,
+    site: Snapshot,
+    now: datetime,
+    any_dates: DataFrame | None = None,
+    *,
+    ids_first: bool = False,
 ) -> DataFrame:
     dates = date_rules(table, now)
     if any_dates is not None:
         rows = mark_known(rows, table.id_column, any_dates, "is_exempt")
         dates = {name: rule & ~F.col("is_exempt") for name, rule in dates.items()}
-    return refuse_unknown(refuse(rows, dates | row_rules(table)), table, site)
+    return refuse_unknown(refuse(rows, dates | row_rules(table)), table, site, ids_first=ids_first)
 
 
 def _stored_keys(table: Table, site: Snapshot) -> DataFrame:

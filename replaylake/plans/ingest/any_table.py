@@ -13,8 +13,8 @@ from replaylake.operators.catalogue import lawfully_archived
 from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.table_changes import decide_inserts, decide_relinks, decide_updates
 from replaylake.policy import NOW
-from replaylake.session import materialize, side_by_side
-from replaylake.sources.schema import ENTITY_TABLES, STORED_TABLES, TABLES, Field, Table
+from replaylake.session import materialize, side_by_side, tasks_sized_for
+from replaylake.sources.schema import ENTITY_TABLES, STORED_TABLES, TABLES, VIEWINGS, Field, Table
 from replaylake.sources.snapshots import Draft, Snapshot, Source, open_site, with_empty_tables
 
 
@@ -26,7 +26,7 @@ def insert_rows(
     Returns each row with its `outcome` and `code`. With `strict`, a single refusal raises `BatchRefused`.
     """
     table = TABLES[table_name]
-    decided = materialize(decide_inserts(rows, table, site, now))
+    decided = materialize(decide_inserts(materialize(rows) if table is VIEWINGS else rows, table, site, now))
     if strict:
         require_all_accepted(decided)
     with Draft(site.spark, output_dir, site) as draft:
@@ -91,12 +91,14 @@ def load_consistent_site(
 
     def load(name: str) -> DataFrame:
         any_dates = lawfully_archived(with_loaded_shows(), now) if name == "archived_videos" else None
-        decided = materialize(decide_inserts(raw[name], TABLES[name], draft, now, any_dates))
+        decided = decide_inserts(raw[name], TABLES[name], draft, now, any_dates)
+        # The rate limit has stored the viewings already.
+        decided = decided if name == "viewings" else materialize(decided)
         _store_inserts(decided, TABLES[name], draft)
         return decided.select(F.lit(name).alias("table_name"), "outcome")
 
     outcomes = []
-    with Draft(spark, output_dir, empty, by_day=["viewings"]) as draft:
+    with tasks_sized_for(raw["viewings"]), Draft(spark, output_dir, empty, by_day=["viewings"]) as draft:
         while ready := needs.get_ready():
             outcomes += side_by_side(spark, [partial(load, name) for name in ready])
             needs.done(*ready)

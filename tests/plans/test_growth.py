@@ -7,6 +7,7 @@ import pytest
 from replaylake import session
 from replaylake.plans.audience.behaviour import viewing_sessions
 from replaylake.plans.coviewing import related
+from replaylake.plans.ingest.any_table import load_consistent_site
 from replaylake.plans.models.suggestions import learned_video_suggestions
 from replaylake.plans.personal.home_feed import user_home_feed
 from tests.support import shuffles
@@ -74,3 +75,7 @@ def test_home_feed_gets_more_tasks_for_more_viewings(spark, site, n_small_tasks)
     before = session.shuffle_partitions(spark)
     assert shuffles.most_partitions(spark, lambda: user_home_feed(spark, site).toArrow()) >= n_small_tasks
     assert session.shuffle_partitions(spark) == before
+
+
+def test_a_consistent_load_shuffles_only_the_keys_of_unrivalled_viewings(spark, site):
+    assert bytes_per_viewing(spark, site, load_consistent_site) < 55
