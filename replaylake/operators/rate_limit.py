@@ -30,6 +30,7 @@ def apply_rate_limit(
     *,
     eligible: Column | None = None,
     stored: DataFrame | None = None,
+    drop_copies: bool = False,
     limit: int = RATE_LIMIT,
     period: timedelta = RATE_PERIOD,
     instants_per_task: int = 1 << 17,
@@ -39,6 +40,7 @@ def apply_rate_limit(
     A user's attempts are taken by `viewed_at`, then `view_id`. `n_recent` counts the user's `stored`
     viewings and accepted attempts in the `period` up to the attempt, both ends included, and `limit`
     or more refuses it. Attempts that lack a user or a time, or are not `eligible`, get 0 and never count.
+    With `drop_copies`, `attempts` may hold identical rows, which count and are returned once.
 
     The attempts are shuffled whole only once. The result reads stored tables, so it is cheap to use several times.
     """
@@ -51,8 +53,12 @@ def apply_rate_limit(
 
     # The bit is worked out again after the join, so that it is not shuffled.
     marked = _in_cells(skew_join(_in_cells(attempts, period), cells, _BLOCK, "left"), period)
-    marked = materialize_as_table(marked.select(*attempts.columns, holds(subject & is_contested).alias("contested")))
-    contested, others = marked.where("contested"), marked.where(~F.col("contested"))
+    flag = F.when(subject, holds(is_contested))
+    marked = materialize_as_table(marked.select(*attempts.columns, flag.alias("contested")))
+    contested, lone, exempt = (marked.where(F.col("contested").eqNullSafe(value)) for value in (True, False, None))
+    if drop_copies:
+        # Copies contest each other's cell, so a lone attempt has none.
+        contested, exempt = materialize_as_table(contested.distinct()), exempt.distinct()
 
     # No more than `limit` attempts of one instant can be accepted, and all later ones fare alike.
     firsts = top_per_group(contested.select(*_INSTANT, "view_id"), _INSTANT, ["view_id"], limit)
@@ -71,7 +77,8 @@ def apply_rate_limit(
     judged = skew_join(contested, walked.select(*_INSTANT, "first_ids", "state.n_before"), _INSTANT)
     judged = judged.select(*attempts.columns, (F.col("n_before") + F.least(n_ahead, room)).alias("n_recent"))
     return (
-        stack([materialize_as_table(judged), others.drop("contested")])
+        stack([materialize_as_table(judged), lone, exempt])
+        .drop("contested")
         .withColumn("n_recent", F.zeroifnull("n_recent"))
         .withColumn("over_limit", F.col("n_recent") >= limit)
     )

@@ -12,7 +12,7 @@ from replaylake.operators.admission import accepted, refuse, refuse_unknown, req
 from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.policy import LAST_RUN, RATE_PERIOD
-from replaylake.session import fresh_folder, materialize, materialize_as_table
+from replaylake.session import fresh_folder, materialize, tasks_sized_for
 from replaylake.sources.schema import VIEWINGS
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site, with_empty_tables
 
@@ -27,13 +27,15 @@ def ingest_viewings(
     refused earlier, with its `outcome` and `code`. With `strict`, a refusal raises `BatchRefused` and writes nothing.
     """
     site = open_site(spark, source)
-    attempts = refuse(site["viewings"].distinct(), {"bad_reference": bad_reference()})
-    attempts = materialize_as_table(refuse(refuse_unknown(attempts, VIEWINGS, site), {"future": future_viewing()}))
-    decided = settle(refuse(apply_rate_limit(attempts, eligible=undecided()), {"rate_limit": F.col("over_limit")}))
-    if strict:
-        require_all_accepted(decided)
-    with Draft(spark, output_dir, site, by_day=["viewings"]) as draft:
-        draft.write_all({"viewings": decided.where(accepted())}, append={"refused_viewings": _refused(decided)})
+    with tasks_sized_for(site["viewings"]):
+        attempts = refuse(site["viewings"], {"bad_reference": bad_reference()})
+        attempts = refuse(refuse_unknown(attempts, VIEWINGS, site, ids_first=True), {"future": future_viewing()})
+        attempts = apply_rate_limit(attempts, eligible=undecided(), drop_copies=True)
+        decided = settle(refuse(attempts, {"rate_limit": F.col("over_limit")}))
+        if strict:
+            require_all_accepted(decided)
+        with Draft(spark, output_dir, site, by_day=["viewings"]) as draft:
+            draft.write_all({"viewings": decided.where(accepted())}, append={"refused_viewings": _refused(decided)})
     logged = draft["viewings"].withColumn("outcome", F.lit("accepted"))
     return stack([logged, draft["refused_viewings"]]).select("view_id", "outcome", "code")
 

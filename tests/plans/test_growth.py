@@ -8,6 +8,7 @@ from replaylake import session
 from replaylake.plans.audience.behaviour import viewing_sessions
 from replaylake.plans.coviewing import related
 from replaylake.plans.ingest.any_table import load_consistent_site
+from replaylake.plans.ingest.viewings import ingest_viewings
 from replaylake.plans.models.suggestions import learned_video_suggestions
 from replaylake.plans.personal.home_feed import user_home_feed
 from tests.support import shuffles
@@ -79,3 +80,7 @@ def test_home_feed_gets_more_tasks_for_more_viewings(spark, site, n_small_tasks)
 
 def test_a_consistent_load_shuffles_only_the_keys_of_unrivalled_viewings(spark, site):
     assert bytes_per_viewing(spark, site, load_consistent_site) < 55
+
+
+def test_ingest_looks_for_copies_among_crowded_viewings_only(spark, site):
+    assert bytes_per_viewing(spark, site, ingest_viewings) < 40
