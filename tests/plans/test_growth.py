@@ -7,6 +7,7 @@ import pytest
 from replaylake import session
 from replaylake.plans.audience.behaviour import viewing_sessions
 from replaylake.plans.coviewing import related
+from replaylake.plans.coviewing.paths import watch_next_rank
 from replaylake.plans.ingest.any_table import load_consistent_site
 from replaylake.plans.ingest.viewings import ingest_viewings
 from replaylake.plans.models.suggestions import learned_video_suggestions
@@ -84,3 +85,7 @@ def test_a_consistent_load_shuffles_only_the_keys_of_unrivalled_viewings(spark,
 
 def test_ingest_looks_for_copies_among_crowded_viewings_only(spark, site):
     assert bytes_per_viewing(spark, site, ingest_viewings) < 40
+
+
+def test_the_walk_shuffles_its_edges_once(spark, site):
+    assert bytes_per_viewing(spark, site, watch_next_rank) < 56
