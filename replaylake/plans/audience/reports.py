@@ -11,6 +11,7 @@ from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import with_place
 from replaylake.operators.viewing_log import distinct_viewings
 from replaylake.policy import NOW, POPULARITY_PERIOD
+from replaylake.session import materialize_as_table, tasks_sized_for
 from replaylake.sources.snapshots import Source, open_site
 
 
@@ -109,6 +110,8 @@ def audience_by_country_and_category(spark: SparkSession, source: Source) -> Dat
         .groupBy("country", "category_id")
         .agg(F.sum("n_views").alias("n_views"), F.count("*").alias("n_viewers"))
     )
+    with tasks_sized_for(site["viewings"]):
+        cells = materialize_as_table(cells)
     in_category = F.col("category_id").isNotNull()
     grain = (
         F.when(F.col("in_country") & in_category, "both")

@@ -6,6 +6,7 @@ import pytest
 
 from replaylake import session
 from replaylake.plans.audience.behaviour import viewing_sessions
+from replaylake.plans.audience.reports import audience_by_country_and_category
 from replaylake.plans.coviewing import related
 from replaylake.plans.coviewing.paths import watch_next_rank
 from replaylake.plans.ingest.any_table import load_consistent_site
@@ -89,3 +90,8 @@ def test_ingest_looks_for_copies_among_crowded_viewings_only(spark, site):
 
 def test_the_walk_shuffles_its_edges_once(spark, site):
     assert bytes_per_viewing(spark, site, watch_next_rank) < 56
+
+
+def test_audience_cells_get_more_tasks_for_more_viewings(spark, site, n_small_tasks):
+    widest = shuffles.most_partitions(spark, lambda: audience_by_country_and_category(spark, site).toArrow())
+    assert widest >= n_small_tasks
