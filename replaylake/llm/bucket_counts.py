@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from replaylake.llm.parcels import pack, unpack
+from replaylake.session import release_shuffles
 
 _STRIPES = "first_bucket long, counts binary"
 _STRIPE_LENGTH = 1 << 14
@@ -45,4 +46,5 @@ def count_buckets(
     summed = rows.mapInArrow(count, _STRIPES).repartition("first_bucket").mapInArrow(add_up, _STRIPES)
     for first_bucket, packed in summed.collect():
         totals[first_bucket : first_bucket + _STRIPE_LENGTH] = unpack(packed)["n"]
+    release_shuffles(summed)
     return totals

@@ -26,7 +26,7 @@ from replaylake.llm.kneser_ney import (
 )
 from replaylake.llm.parcels import PARCELS, Delivery, Entries, all_entries, as_table, each_parcel, pack, unpack
 from replaylake.llm.texts import MEGABYTE, Texts, slices_by_size
-from replaylake.session import materialize_as_table
+from replaylake.session import materialize, release_shuffles
 
 _BOUNDARY = 0
 _BATCH_BYTES = 6 * MEGABYTE
@@ -158,7 +158,8 @@ def train_ngram_model(docs: DataFrame, layout: Layout) -> NgramModel:
     for step in (add_up, count_words_before):
         parcels = delivery.by_address(parcels).applyInArrow(step, PARCELS)
     gathered = delivery.by_address(parcels).applyInArrow(gather, "shard long, counts binary, words binary")
-    shards = materialize_as_table(gathered)
+    shards = materialize(gathered)
+    release_shuffles(gathered)
     return NgramModel(layout, shards, Smoothing(_tally(shards, layout), min_words=1 << layout.word_bits))
 
 
@@ -260,9 +261,11 @@ def _frequent_words(texts: DataFrame, n_slots: int) -> np.ndarray:
         return winners(unpack(packed.as_py()).values() for batch in batches for packed in batch["votes"])
 
     frequent = np.arange(n_slots)
-    for _, packed in texts.mapInArrow(in_texts, _VOTES).repartition("first_slot").mapInArrow(overall, _VOTES).collect():
+    elected = texts.mapInArrow(in_texts, _VOTES).repartition("first_slot").mapInArrow(overall, _VOTES)
+    for _, packed in elected.collect():
         words = unpack(packed)["word"]
         frequent[words & (n_slots - 1)] = words
+    release_shuffles(elected)
     return frequent
 
 
