stream_favourite_then_watched: match each batch in one pass

Symptom: Each micro-batch copied its viewings to a table, read that three times, and scanned all earlier viewings twice and all earlier favourites three times.
Evidence: Spark pushes no filter on a zoneless time down to Parquet, so those scans grew with the whole history. On 5.1M input rows: 45.7M rows read, 64 scans, 100 stages, 445 MB shuffled, 1039 CPU s/GB, 68 MB in the largest task.
Fix: Old and new favourites share one join and one timeline, fed from the batch's checkpoint. Copies of viewings are dropped after that join, and history folders outside the batch's span of time stay closed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1211 -> 841 s, shuffle 4.61 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 2.91 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5625 -> 3501 s, shuffle 33.25 -> 19.54 GB, spill 0.00 -> 0.00 GB, read 43.92 -> 18.46 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 1083 -> 759 s, shuffle 4.12 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 2.88 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -20,6 +20,7 @@ from replaylake.operators.ordering import look_back
 from replaylake.session import fresh_folder, materialize, materialize_as_table
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
 from replaylake.streaming.exactly_once import publish_batches
+from replaylake.streaming.history import History, Span
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
 
 MATCH_PERIOD = timedelta(days=7)
@@ -38,35 +39,31 @@ def start_favourite_matching(
 ) -> StreamingQuery:
     """Append to `match_increases` what each micro-batch adds. `current_matches` sums them up.
 
-    A batch rewrites nothing, and reads the earlier rows only within a week of its own times.
+    A batch rewrites nothing, and opens only the folders of earlier rows within a week of its own times. Viewings are
+    kept as they were delivered, and copies are looked for only among those that a favourite could count.
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        rows = materialize(batch.dropna(subset=list(_PAIR)).distinct())
-        added, logged = rows.agg(*(F.array(F.min(time), F.max(time)) for time in ("added_at", "logged_at"))).first()
-
-        def seen(name: str, time: str, span: list, before=timedelta(), after=timedelta()) -> DataFrame:
-            if span[0] is None:
-                return draft[name].limit(0)
-            return draft[name].where(F.col(time).between(at(span[0]) - before, at(span[1]) + after))
-
-        def unseen(name: str, time: str, span: list) -> DataFrame:
-            earlier = seen(name, time, span)
-            arrived = rows.select(earlier.columns).dropna()
-            return materialize_as_table(arrived.join(earlier, earlier.columns, "left_anti"))
-
-        new_favourites = unseen("seen_favourites", "added_at", added)
-        new_viewings = unseen("seen_viewings", "logged_at", logged)
-        old_favourites = seen("seen_favourites", "added_at", logged, before=MATCH_PERIOD)
-        old_viewings = seen("seen_viewings", "logged_at", added, after=MATCH_PERIOD)
-        timelines = [
-            _timeline(new_favourites, new_viewings.unionByName(old_viewings)),
-            _timeline(_of_pairs(old_favourites, new_viewings), new_viewings),
-        ]
-        increases = _count_viewings(stack(rows.withColumn("timeline", F.lit(n)) for n, rows in enumerate(timelines)))
+        rows = materialize(batch.dropna(subset=list(_PAIR)))
+        ends = rows.agg(*(F.array(F.min(time), F.max(time)) for time in ("added_at", "logged_at"))).first()
+        added, logged = (Span(first, last) if first else Span() for first, last in ends)
+        seen_favourites = History(draft, "seen_favourites", "added_at")
+        seen_viewings = History(draft, "seen_viewings", "logged_at")
+
+        arrived = rows.select(*_PAIR, "added_at").dropna().distinct()
+        new_favourites = materialize_as_table(arrived.join(seen_favourites.within(added), arrived.columns, "left_anti"))
+        old_favourites = seen_favourites.within(logged.widened(before=MATCH_PERIOD))
+        delivered = rows.select(*_PAIR, "view_id", "logged_at").dropna()
+        old_viewings = seen_viewings.within(logged, added.widened(after=MATCH_PERIOD))
+
+        watched = materialize(_of_pairs(_new_and_old(delivered, old_viewings), stack([new_favourites, old_favourites])))
+        watched_again = _of_pairs(old_favourites, watched.where("is_new"))
+        increases = _count_viewings(_timeline(_new_and_old(new_favourites, watched_again), _without_copies(watched)))
         draft.write_all(
-            append={"seen_favourites": new_favourites, "seen_viewings": new_viewings, "match_increases": increases}
+            append={"seen_favourites": new_favourites, "seen_viewings": delivered, "match_increases": increases}
         )
+        seen_favourites.note_append(added)
+        seen_viewings.note_append(logged)
 
     favourites = favourites.select("user_id", content_id(), "added_at")
     viewings = viewings.select("user_id", content_id(), "view_id", "logged_at")
@@ -96,29 +93,43 @@ def _of_pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
     return skew_join(rows, others.select(*_PAIR).distinct(), _PAIR, "left_semi")
 
 
+def _new_and_old(new: DataFrame, old: DataFrame) -> DataFrame:
+    return stack([new.withColumn("is_new", F.lit(True)), old.withColumn("is_new", F.lit(False))])
+
+
+def _without_copies(viewings: DataFrame) -> DataFrame:
+    """Each viewing once. It `is_new` unless an earlier batch had it."""
+    return viewings.groupBy(*_PAIR, "view_id", "logged_at").agg(F.bool_and("is_new").alias("is_new"))
+
+
 def _timeline(favourites: DataFrame, viewings: DataFrame) -> DataFrame:
     """Both ends of each favourite's week, and the viewings that may lie between them."""
     week_start = {"moment": F.col("added_at"), "sign": 1}
     week_end = {"moment": F.col("added_at") + MATCH_PERIOD, "sign": -1}
-    viewings = _of_pairs(viewings, favourites).withColumns({"moment": F.col("logged_at"), "sign": F.lit(0)})
+    viewings = viewings.withColumns({"moment": F.col("logged_at"), "sign": F.lit(0)})
     return stack([favourites.select("*", one_row_each(week_start, week_end)), viewings.drop("view_id")])
 
 
-def _count_viewings(timelines: DataFrame) -> DataFrame:
-    """Read each pair's timeline backwards. A week's viewings are those after its start less those after its end."""
+def _count_viewings(timeline: DataFrame) -> DataFrame:
+    """Read each pair's timeline backwards. A week's viewings are those after its start less those after its end.
+
+    A new favourite counts all viewings. An old one has counted the old viewings already.
+    """
+    is_new, is_viewing = F.col("is_new"), F.col("sign") == 0
     marks = look_back(
-        materialize(timelines),
-        ["timeline", *_PAIR],
+        materialize(timeline),
+        _PAIR,
         [F.desc("moment"), "sign"],
-        sums={"n_later": (F.col("sign") == 0).cast("int")},
+        sums={"n_later": is_viewing.cast("int"), "n_later_new": (is_viewing & is_new).cast("int")},
         latest={"next_viewing": F.col("logged_at")},
     )
+    n_later = F.when(is_new, F.col("n_later")).otherwise(F.col("n_later_new"))
     in_time = F.col("next_viewing") <= F.col("added_at") + MATCH_PERIOD
     return (
-        marks.where(F.col("sign") != 0)
+        marks.where(~is_viewing)
         .groupBy(*_PAIR, "added_at")
         .agg(
-            F.sum(F.col("sign") * F.col("n_later")).alias("n_views"),
+            F.sum(F.col("sign") * n_later).alias("n_views"),
             F.min(F.when(in_time, F.col("next_viewing"))).alias("first_watched_at"),
         )
     )

@@ -15,6 +15,7 @@ from replaylake.streaming.top_videos import start_top_videos
 from replaylake.streaming.user_edits import start_user_edits
 from replaylake.streaming.viewing_log import start_viewing_log, stream_viewings_to_log
 from tests.support.compare import bag, run_sql, tuples
+from tests.support.reads import rows_read
 from tests.support.rows import category, day, journal, request, user, video, viewing, write_site
 
 IDS = range(1, 201)
@@ -107,6 +108,28 @@ def test_favourites_and_viewings_match_in_any_order_of_delivery(spark, live):
     assert_mostly_in_old_files(spark, before, after, "match_increases", "seen_favourites")
 
 
+def test_matching_reads_neither_its_viewings_again_nor_those_of_earlier_weeks(spark, live):
+    live.start(partial(start_favourite_matching, live.stream("favourites"), live.stream("viewings")))
+    for days in (-30, -1):
+        live.deliver(favourites=[favourite(1, day(days))])
+        viewings = [viewing(n - 1000 * days, n, n, day(days, n)) for n in IDS]
+        assert len(IDS) <= rows_read(spark, partial(live.deliver, viewings=viewings)) < 1.5 * len(IDS)
+
+
+def test_matching_counts_copies_once_and_ignores_rows_with_nulls(live, as_on_a_cluster):
+    live.start(partial(start_favourite_matching, live.stream("favourites"), live.stream("viewings")))
+    first, second, same_id = viewing(1, 1, 1, day(-8)), viewing(2, 1, 1, day(-9)), viewing(2, 1, 1, day(-7))
+    blanks = [first | {"view_id": 3, name: None} for name in ("view_id", "user_id", "video_id", "logged_at")]
+    earlier, later = favourite(1, day(-10)), favourite(1, day(-8))
+    live.deliver(favourites=[earlier, earlier, *(earlier | {name: None} for name in earlier)])
+    live.deliver(viewings=[first, first, *blanks])
+    live.deliver(viewings=[])
+    live.deliver(viewings=[first, second, second, same_id])
+    output = live.deliver(favourites=[earlier, later], viewings=[first])
+    matches = tuples(current_matches(output), "added_at", "n_views", "first_watched_at")
+    assert matches == [(day(-10), 3, day(-9)), (day(-8), 2, day(-8))]
+
+
 def test_one_favourite_rewrites_one_bucket_of_counts(spark, live, site):
     live.start(partial(start_favourite_quota, live.stream("favourites"), site["favourites"]))
     before = live.deliver(favourites=[favourite(n, day(-2)) for n in IDS])
