ingest_viewings: read each kind of attempt from its own files

Symptom: The rate limit stored all attempts in one table, which the job then read whole five times.
Evidence: Each of those scans kept only the contested, lone or exempt rows. On 4.4M viewings: 51.7M rows read, 26 scans, 36 stages, 401 MB shuffled, 712 CPU s/GB, 84 MB in the largest task.
Fix: One unsorted write splits the attempts by kind, with a cheaper formula for their time cell to offset its cost. The search for refused rows now reaches Parquet and skips the lone attempts.
Effect: at 1 GB of input CPU 1048 -> 927 s, shuffle 4.11 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 3.36 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 379 -> 379 MB; at 6 GB of input CPU 3899 -> 3766 s, shuffle 25.95 -> 25.45 GB, spill 0.00 -> 0.00 GB, read 41.93 -> 20.36 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 1647 -> 1667 s, shuffle 3.07 -> 3.06 GB, spill 0.09 -> 0.11 GB, read 5.35 -> 3.38 GB, longest task 152 -> 152 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -6,18 +6,18 @@ accepted outright, and all of a user's attempts at one instant are a single step
 the walk through a flood, however many rows it has.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replaylake.functions.rules import holds
-from replaylake.functions.times import MICROSECOND, microseconds
+from replaylake.functions.times import MICROSECOND, at, microseconds
 from replaylake.operators.folds import Step, fold_numbered, let
 from replaylake.operators.joins import skew_join, stack
 from replaylake.operators.ordering import top_per_group
 from replaylake.policy import RATE_LIMIT, RATE_PERIOD
-from replaylake.session import materialize_as_table
+from replaylake.session import materialize_as_table, materialize_in_parts
 
 _INSTANT = ("user_id", "viewed_at")
 _BLOCK = ("user_id", "block")
@@ -53,9 +53,9 @@ def apply_rate_limit(
 
     # The bit is worked out again after the join, so that it is not shuffled.
     marked = _in_cells(skew_join(_in_cells(attempts, period), cells, _BLOCK, "left"), period)
-    flag = F.when(subject, holds(is_contested))
-    marked = materialize_as_table(marked.select(*attempts.columns, flag.alias("contested")))
-    contested, lone, exempt = (marked.where(F.col("contested").eqNullSafe(value)) for value in (True, False, None))
+    part = F.when(subject, F.when(is_contested, "contested").otherwise("lone")).otherwise("exempt")
+    marked = marked.select(*attempts.columns, part.alias("part"))
+    contested, lone, exempt = materialize_in_parts(marked, ["contested", "lone", "exempt"])
     if drop_copies:
         # Copies contest each other's cell, so a lone attempt has none.
         contested, exempt = materialize_as_table(contested.distinct()), exempt.distinct()
@@ -78,7 +78,6 @@ def apply_rate_limit(
     judged = judged.select(*attempts.columns, (F.col("n_before") + F.least(n_ahead, room)).alias("n_recent"))
     return (
         stack([materialize_as_table(judged), lone, exempt])
-        .drop("contested")
         .withColumn("n_recent", F.zeroifnull("n_recent"))
         .withColumn("over_limit", F.col("n_recent") >= limit)
     )
@@ -86,9 +85,10 @@ def apply_rate_limit(
 
 def _in_cells(events: DataFrame, period: timedelta) -> DataFrame:
     """Time is cut into cells of one `period`. Add the `block` of 64 cells that an event is in, and its cell's `bit`."""
-    into_block = F.pmod(microseconds("viewed_at"), F.lit(_CELLS_PER_BLOCK * (period // MICROSECOND)))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (into_block / (period // MICROSECOND)).cast("int"))
-    return events.withColumns({"block": microseconds("viewed_at") - into_block, "bit": bit})
+    cell = F.call_function("div", F.col("viewed_at") - at(datetime.min), F.lit(period))
+    place = F.pmod(cell, F.lit(_CELLS_PER_BLOCK))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+    return events.withColumns({"block": cell - place, "bit": bit})
 
 
 def _contested_cells(events: DataFrame) -> DataFrame:

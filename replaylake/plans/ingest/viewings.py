@@ -31,11 +31,13 @@ def ingest_viewings(
         attempts = refuse(site["viewings"], {"bad_reference": bad_reference()})
         attempts = refuse(refuse_unknown(attempts, VIEWINGS, site, ids_first=True), {"future": future_viewing()})
         attempts = apply_rate_limit(attempts, eligible=undecided(), drop_copies=True)
-        decided = settle(refuse(attempts, {"rate_limit": F.col("over_limit")}))
+        attempts = refuse(attempts, {"rate_limit": F.col("over_limit")})
+        # Filters before `settle` reach Parquet, so the search for refusals skips the files that hold none.
+        admitted, refused = settle(attempts.where(undecided())), settle(attempts.where(~undecided()))
         if strict:
-            require_all_accepted(decided)
+            require_all_accepted(refused)
         with Draft(spark, output_dir, site, by_day=["viewings"]) as draft:
-            draft.write_all({"viewings": decided.where(accepted())}, append={"refused_viewings": _refused(decided)})
+            draft.write_all({"viewings": admitted}, append={"refused_viewings": _refused(refused)})
     logged = draft["viewings"].withColumn("outcome", F.lit("accepted"))
     return stack([logged, draft["refused_viewings"]]).select("view_id", "outcome", "code")
 

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from replaylake.sources.files import Folder
+
 Result = TypeVar("Result")
 
 # A task sorts and groups this many narrow rows in a few hundred megabytes.
@@ -74,6 +76,22 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_parts(rows: DataFrame, names: Sequence[str]) -> list[DataFrame]:
+    """Split `rows` in one pass into a table for each of `names`, which are the few values of their column `part`.
+
+    Reading one part costs nothing for the others, and each has its real size. A setting of the session is changed
+    meanwhile, so another job that writes partitioned tables at the same time needs a session of its own.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, fresh_folder(spark))
+    # Spark sorts the rows by part, unless it may keep more files open than there are parts.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(names) + 1)}):
+        rows.write.parquet(folder.path, partitionBy="part", compression="zstd")
+    for name in names:
+        folder.make(f"part={name}")
+    return [spark.read.schema(rows.drop("part").schema).parquet(f"{folder.path}/part={name}") for name in names]
+
+
 def release_shuffles(computed: DataFrame) -> None:
     """Free the shuffle files of a frame that was just collected or passed to `materialize`, and is not used again.
 

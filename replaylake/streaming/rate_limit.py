@@ -49,7 +49,8 @@ def start_rate_limit(
         arrived = refuse(first_deliveries(batch, draft), rules).drop("logged_at")
         if not arrived.isEmpty():
             horizon = clock_of(draft) - patience
-            _decide(draft["waiting_viewings"].unionByName(arrived), horizon, horizon - RATE_PERIOD, draft)
+            # With the batch first, the work runs in this stream's own session, whose settings no other job shares.
+            _decide(arrived.unionByName(draft["waiting_viewings"]), horizon, horizon - RATE_PERIOD, draft)
 
     return publish_batches(viewings.drop("video_id", "archive_id"), output_dir, _TABLES, update, every=every)
 

@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -34,6 +34,33 @@ def test_rate_limit_examples(spark):
     assert refused == [second in refused_among[user_id][0] for user_id, second in events]
 
 
+def test_rate_limit_finds_neighbours_in_every_cell_of_a_block_and_in_any_age(spark):
+    period = timedelta(seconds=0.5)
+    ages = [datetime(2, 1, 1), datetime(1969, 12, 31, 23, 59, 50), datetime(9999, 12, 31)]
+    starts = [age + n * period for age in ages for n in range(64)]
+    rows = [(2 * user_id + n, user_id, str(start + n * period)) for user_id, start in enumerate(starts) for n in (0, 1)]
+    attempts = spark.createDataFrame(rows, "view_id long, user_id long, viewed_at string")
+    attempts = attempts.withColumn("viewed_at", F.col("viewed_at").cast("timestamp_ntz"))
+    refused = column(apply_rate_limit(attempts, limit=1, period=period), "over_limit", by="view_id")
+    assert refused == [False, True] * len(starts)
+
+
+@pytest.mark.parametrize("drop_copies", [False, True])
+def test_rate_limit_passes_attempts_that_it_does_not_apply_to(spark, as_on_a_cluster, drop_copies):
+    odd = attempts_at(spark, [(None, 0), (1, None), (None, None), *[(1, 0)] * 4, *[(2, 0)] * 4])
+    null_or_false = F.when(F.col("user_id") == 2, False)
+    decided = apply_rate_limit(odd.union(odd), eligible=null_or_false, drop_copies=drop_copies)
+    assert decided.columns == [*odd.columns, "n_recent", "over_limit"]
+    expected = [(n, 0, False) for n in range(11) for _ in range(1 if drop_copies else 2)]
+    assert tuples(decided, "view_id", "n_recent", "over_limit") == expected
+
+
+def test_rate_limit_takes_no_attempts_and_leaves_the_session_as_it_was(spark):
+    writers = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    assert apply_rate_limit(attempts_at(spark, []), stored=attempts_at(spark, [(1, 0)])).isEmpty()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == writers
+
+
 events = st.lists(st.tuples(st.integers(1, 2), st.integers(-20, 20).map(lambda n: 10 * n)), min_size=15, max_size=120)
 
 

@@ -1,4 +1,4 @@
-"""What jobs shuffle for each viewing, and that their tasks multiply with the log."""
+"""What jobs read and shuffle for each viewing, and that their tasks multiply with the log."""
 
 import random
 
@@ -14,6 +14,7 @@ from replaylake.plans.ingest.viewings import ingest_viewings
 from replaylake.plans.models.suggestions import learned_video_suggestions
 from replaylake.plans.personal.home_feed import user_home_feed
 from tests.support import shuffles
+from tests.support.reads import rows_read
 from tests.support.rows import category, histories, user, video, write_site
 
 N_USERS, N_VIDEOS, HISTORY = 400, 200, 50
@@ -88,6 +89,11 @@ def test_ingest_looks_for_copies_among_crowded_viewings_only(spark, site):
     assert bytes_per_viewing(spark, site, ingest_viewings) < 40
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_ingest_reads_its_lone_viewings_back_once(spark, site, strict):
+    assert rows_read(spark, lambda: ingest_viewings(spark, site, strict=strict)) / N_VIEWINGS < 7
+
+
 def test_the_walk_shuffles_its_edges_once(spark, site):
     assert bytes_per_viewing(spark, site, watch_next_rank) < 56
 
