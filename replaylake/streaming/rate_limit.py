stream_view_rate_limit: build state from the last minutes only

Symptom: Each micro-batch read all its decided viewings a second time, to keep a few dozen of them as state.
Evidence: That filter on a zoneless time does not reach Parquet. On 4.4M viewings, before this and the previous commit: 50.1M rows read, 90 scans, 94 stages, 286 MB shuffled, 91 s of JVM CPU.
Fix: The scan that finds the waiting viewings also keeps the minute before them. The state is those few rows less the refused ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1009 -> 922 s, shuffle 2.18 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4216 -> 4303 s, shuffle 19.41 -> 18.69 GB, spill 0.00 -> 0.00 GB, read 22.43 -> 14.07 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1738 -> 1926 s, shuffle 2.75 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.56 GB, longest task 54 -> 68 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from replaylake.functions.rules import future_viewing
 from replaylake.functions.times import at
-from replaylake.operators.admission import accepted, refuse, settle, undecided
+from replaylake.operators.admission import refuse, settle, undecided
 from replaylake.operators.rate_limit import apply_rate_limit
 from replaylake.policy import RATE_PERIOD
-from replaylake.session import fresh_folder
+from replaylake.session import fresh_folder, materialize_as_table
 from replaylake.sources.snapshots import Draft, Snapshot, Source, latest_snapshot, open_site
 from replaylake.streaming.exactly_once import clock_of, first_deliveries, publish_batches
 from replaylake.streaming.replay import MIN_DELIVERIES, Feed, replay
@@ -78,11 +78,13 @@ def _decide(attempts: DataFrame, horizon: datetime, remember_from: datetime, dra
     recent = draft["recent_viewings"]
     limited = apply_rate_limit(attempts.where(~must_wait), eligible=undecided(), stored=recent)
     decided = settle(refuse(limited, {"rate_limit": F.col("over_limit")}))
-    counted = recent.unionByName(decided.where(accepted()).select(*recent.columns))
+
+    # The state needs only the last minutes' attempts, less those over the limit, which are found among few rows.
+    is_recent = F.col("viewed_at") >= at(remember_from)
+    latest = materialize_as_table(attempts.where(undecided() & is_recent))
+    refused = limited.where(F.col("over_limit") & is_recent).select(*recent.columns)
+    counted = latest.where(~must_wait).select(*recent.columns).exceptAll(refused)
     draft.write_all(
-        {
-            "waiting_viewings": attempts.where(must_wait),
-            "recent_viewings": counted.dropna().where(F.col("viewed_at") >= at(remember_from)),
-        },
+        {"waiting_viewings": latest.where(must_wait), "recent_viewings": recent.where(is_recent).unionByName(counted)},
         append={"decisions": decided.select("view_id", "outcome", "code")},
     )

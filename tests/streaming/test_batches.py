@@ -81,6 +81,22 @@ def test_a_viewing_that_lags_by_hours_is_reported_as_late(live):
     assert tuples(live.deliver(viewings=[viewing(2, 1, 1, day(-1, -7200))])["decisions"]) == [(2, "late", None)]
 
 
+def test_the_rate_limit_does_not_reread_its_decisions_for_its_state(spark, live):
+    live.start(partial(start_rate_limit, live.stream("viewings")))
+    viewings = [viewing(n, n, n, day(-n, 60 * n)) for n in IDS]
+    assert rows_read(spark, partial(live.deliver, viewings=viewings)) < 2.75 * len(IDS)
+
+
+def test_the_rate_limit_remembers_accepted_viewings_only_and_copies_once(live):
+    live.start(partial(start_rate_limit, live.stream("viewings")))
+    at_once = [viewing(n, 1, 1, day(-1)) for n in range(5)]
+    blanks = [viewing(5, None, 1, day(-1)), viewing(6, 1, 1, None)]
+    future, late = viewing(7, 2, 1, day(5), logged_at=day(-1)), viewing(8, 2, 1, day(-1), logged_at=day(-1, 601))
+    output = live.deliver(viewings=[*at_once * 2, *blanks, future, late, viewing(9, 1, 1, day(-1, 630))])
+    assert tuples(output["recent_viewings"]) == [(1, day(-1))] * 3
+    assert tuples(output["waiting_viewings"], "view_id") == [(9,)]
+
+
 def test_one_lagging_viewing_changes_the_leaders_and_one_bucket(spark, live, site):
     live.start(partial(start_top_videos, live.stream("viewings"), site, k=2))
     before = live.deliver(viewings=[viewing(n, n, n, day(-1)) for n in IDS])
